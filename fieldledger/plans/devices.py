@@ -15,8 +15,8 @@ from ..functions.codes import (TEMPERATURE_DEVICE_TYPES, bare_serial, dataset_co
 from ..operators import series as ser
 from ..operators.files import match_files, substring_hits
 from ..operators.ledger import ledger_rows, union_ledgers
-from ..session import output_dir
-from ..sources.sinks import read_submission_counts, write_submission
+from ..session import materialize, output_dir
+from ..sources.sinks import write_csv_table, write_submission
 from ..sources.tables import read_table
 from .fieldlog import first_harmonized_per_code, load_harmonized
 from .loggers import load_catalogue, load_readings
@@ -246,41 +246,45 @@ def sensor_values_series(spark: SparkSession, root: str) -> DataFrame:
 def backfill(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Series-only submission: datasets with a file on stored deployments, minus stored datasets.
 
-    Returns (datasets with value counts and time range, values, warnings).
+    Returns (datasets with value counts and time range, values, warnings). The values are written
+    once to the checkpoint folder and reused by the counts and the CSV sink.
     """
     matches = load_matches(spark, root).where(F.col("file_id").isNotNull())
     dep = read_table(spark, root, "stored_deployments", ["id", "organization_code", "deployment_code"])
-    ds = read_table(spark, root, "stored_datasets", ["deployment_id", "sensor_dataset_code", "organization_code"])
-    cand = matches.join(dep.select("deployment_code"), "deployment_code", "left_semi")
-    twins = cand.select("deployment_code", "device_code", "sensor_dataset_code").join(dep, "deployment_code")
-    stored = twins.join(ds, (twins["id"] == ds["deployment_id"]) & (twins["sensor_dataset_code"] == ds["sensor_dataset_code"])
-                        & (twins["organization_code"] == ds["organization_code"]), "left_semi") \
+    ds = read_table(spark, root, "stored_datasets", ["deployment_id", "sensor_dataset_code", "organization_code"]) \
+        .withColumnRenamed("sensor_dataset_code", "__ds_code").withColumnRenamed("organization_code", "__ds_org")
+    cand = matches.join(dep.select("deployment_code"), "deployment_code", "left_semi") \
+        .select("deployment_code", "device_code", "sensor_dataset_code", "file_id")
+    twins = cand.join(dep, "deployment_code")
+    stored = twins.join(ds, (F.col("id") == F.col("deployment_id")) & (F.col("sensor_dataset_code") == F.col("__ds_code"))
+                        & (F.col("organization_code") == F.col("__ds_org")), "left_semi") \
         .select("deployment_code", "device_code").distinct()
     org = twins.groupBy("deployment_code", "device_code").agg(
         F.min_by("organization_code", "id").alias("organization_code"))
-    keep = cand.join(stored, ["deployment_code", "device_code"], "left_anti").join(org, ["deployment_code", "device_code"])
+    keep = materialize(cand.join(stored, ["deployment_code", "device_code"], "left_anti")
+                       .join(org, ["deployment_code", "device_code"]), "backfill-datasets")
     values, warnings = series_values(load_readings(spark, root), load_catalogue(spark, root),
                                      read_table(spark, root, "logger_files", ["file_id", "header_line"]),
                                      keep.select("deployment_code", "device_code", "sensor_dataset_code", "file_id"))
+    values = materialize(values.join(keep.select("deployment_code", "device_code", "organization_code"),
+                                      ["deployment_code", "device_code"]), "backfill-values")
     stats = values.groupBy("deployment_code", "device_code").agg(
         F.count(F.lit(1)).alias("n_values"), F.min("sensor_value_datetime").alias("first_value_at"),
         F.max("sensor_value_datetime").alias("last_value_at"))
     datasets = keep.join(stats, ["deployment_code", "device_code"], "left").fillna(0, ["n_values"]) \
         .select("deployment_code", "device_code", "sensor_dataset_code", "organization_code", "n_values",
                 "first_value_at", "last_value_at")
-    values = values.join(keep.select("deployment_code", "device_code", "organization_code"),
-                         ["deployment_code", "device_code"])
     return datasets, values, warnings
 
 
 def backfill_series(spark: SparkSession, root: str) -> DataFrame:
-    """Build, write (datasets, values and warnings as headered CSV) and return the datasets."""
+    """Build and write a series-only submission (datasets, values and warnings as headered CSV);
+    returns the datasets with their value counts and time ranges."""
     datasets, values, warnings = backfill(spark, root)
     folder = output_dir(spark, "backfill_series")
-    paths = {}
-    paths.update(write_submission({"sensor_datasets": datasets.drop("n_values", "first_value_at", "last_value_at"),
-                                   "warnings": warnings}, folder))
-    from ..sources.sinks import write_csv_table
+    write_submission({"sensor_datasets": datasets.select("organization_code", "deployment_code", "sensor_dataset_code",
+                                                         F.col("device_code").alias("sensor_dataset_device_code")),
+                      "warnings": warnings}, folder)
     write_csv_table(values.drop("file_id"), f"{folder}/sensor_values")
     return datasets
 

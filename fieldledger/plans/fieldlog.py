@@ -179,3 +179,16 @@ def scrub_invalid_utf8(spark: SparkSession, root: str) -> DataFrame:
     """Every field-log column with invalid byte sequences deleted from text cells."""
     from ..operators.validate import scrub_utf8
     return scrub_utf8(read_table(spark, root, "field_log"))
+
+
+def coordinates_out_of_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Harmonised deployments whose latitude or longitude lies outside valid bounds."""
+    from ..operators.validate import out_of_bounds
+    return out_of_bounds(load_harmonized(spark, root), ["row_id", "deployment_code"], "latitude", "longitude")
+
+
+def future_start_times(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Harmonised deployments whose start lies strictly after ``as_of`` (UTC); null never fails."""
+    h = load_harmonized(spark, root)
+    return h.where(F.col("deployment_datetime") > F.lit(as_of).cast("timestamp")) \
+        .select("row_id", "deployment_code", "deployment_datetime")
