@@ -46,17 +46,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``; when unset (local runs, tests) a fresh private folder is
-    created and registered, so later calls and ``DataFrame.checkpoint`` use the same place.
+    Read from ``spark.checkpoint.dir`` (or a folder already registered with the context); when
+    neither is set (local runs, tests) a fresh private folder is created and registered with the
+    context, so later calls and ``DataFrame.checkpoint`` use the same place.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    current = sc.getConf().get(CHECKPOINT_KEY, None)
     if not current:
-        jsc = spark.sparkContext._jsc
-        current = jsc.sc().getCheckpointDir().getOrElse(None) if jsc is not None else None
+        current = sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="fieldledger-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 
