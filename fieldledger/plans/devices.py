@@ -61,8 +61,10 @@ def roster(harmonized: DataFrame, stored_deployments: DataFrame, stored_devices:
 
 
 def load_roster(spark: SparkSession, root: str) -> DataFrame:
-    return roster(load_harmonized(spark, root), read_table(spark, root, "stored_deployments"),
-                  read_table(spark, root, "stored_devices"))
+    """The roster, written once to the checkpoint folder: it is device-sized and feeds several
+    branches of each job, which would otherwise each recompute its joins."""
+    return materialize(roster(load_harmonized(spark, root), read_table(spark, root, "stored_deployments"),
+                              read_table(spark, root, "stored_devices")), "roster")
 
 
 def device_roster(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +73,7 @@ def device_roster(spark: SparkSession, root: str) -> DataFrame:
 
 def load_matches(spark: SparkSession, root: str) -> DataFrame:
     trimmed = load_catalogue(spark, root).where("filtered")
-    return match_files(load_roster(spark, root), trimmed)
+    return materialize(match_files(load_roster(spark, root), trimmed), "matches")
 
 
 def match_logger_files(spark: SparkSession, root: str) -> DataFrame:
