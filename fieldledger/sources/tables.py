@@ -31,11 +31,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def as_instants(df: DataFrame) -> DataFrame:
+    """Read zone-less timestamp columns as UTC instants (the landed tables store UTC wall time)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampNTZType
+    ntz = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not ntz:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read one landed table, optionally projecting ``columns``."""
+    """Read one landed table, optionally projecting ``columns``; times come back as UTC instants."""
     use_utc(spark)
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    return as_instants(df.select(*columns) if columns else df)
 
 
 def read_with_row_id(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
@@ -50,4 +60,4 @@ def read_with_row_id(spark: SparkSession, root: str, name: str, columns: list[st
     cols = columns or [c for c in df.columns]
     from pyspark.sql import functions as F
     ident = F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
-    return df.select(*cols, ident.alias(row_id))
+    return as_instants(df.select(*cols, ident.alias(row_id)))
