@@ -18,6 +18,22 @@ DETECTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ANALYSIS_TIME_COLUMNS = ["analysis_start_datetime", "analysis_end_datetime"]
 
 
+# DuckDB statement of the exploded sound-source lists, over the landed tables as views.
+ANALYSIS_SOURCE_ITEMS_SQL = r"""
+WITH a AS (
+  SELECT deployment_code, analysis_code,
+         list_filter(string_split(analysis_sound_source_codes, ','), lambda x: x <> '') AS items
+  FROM analyses WHERE analysis_sound_source_codes IS NOT NULL
+)
+SELECT deployment_code, analysis_code, CAST(generate_subscripts(items, 1) AS INTEGER) AS position,
+       unnest(items) AS item
+FROM a
+UNION ALL
+SELECT deployment_code, analysis_code, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR)
+FROM analyses WHERE analysis_sound_source_codes IS NULL
+"""
+
+
 def vocabulary_codes(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Distinct codes of one vocabulary table (a small, fixed-size list)."""
     v = read_table(spark, root, "vocabulary", ["table_name", "code"])

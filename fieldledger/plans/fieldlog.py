@@ -26,6 +26,71 @@ DEVICE_COLUMNS = ["recorder_serial", "fpod_serial", "release_model", "release_se
                   "logger_serial", "ctd_serial"]
 
 
+# DuckDB statements of what some of these jobs return, over the landed tables as views; the tests
+# compare each job with its statement.
+HARMONIZED_FIELD_LOG_SQL = r"""
+SELECT row_id,
+       upper(regexp_replace(trim(deployment_name), '\s+', '', 'g')) AS deployment_code,
+       CASE WHEN NOT (project IS NULL OR upper(trim(project)) IN ('', 'NA', 'N/A')) THEN trim(project) END AS project_code,
+       upper(trim(status)) AS status,
+       CASE WHEN NOT (deploy_date IS NULL OR upper(trim(deploy_date)) IN ('', 'NA', 'N/A')) AND regexp_matches(trim(deploy_date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_strptime(trim(deploy_date) || ' ' || (CASE WHEN (deploy_time IS NULL OR upper(trim(deploy_time)) IN ('', 'NA', 'N/A')) THEN '0:0:0' WHEN regexp_matches(trim(deploy_time), '^[0-9]{1,2}$') THEN trim(deploy_time) || ':0:0' WHEN regexp_matches(trim(deploy_time), '^[0-9]{1,2}:[0-9]{1,2}$') THEN trim(deploy_time) || ':0' WHEN regexp_matches(trim(deploy_time), '^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$') THEN trim(deploy_time) END), '%m/%d/%Y %H:%M:%S') END AS deployment_datetime,
+       CASE WHEN NOT (recover_date IS NULL OR upper(trim(recover_date)) IN ('', 'NA', 'N/A')) AND regexp_matches(trim(recover_date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_strptime(trim(recover_date) || ' ' || (CASE WHEN (recover_time IS NULL OR upper(trim(recover_time)) IN ('', 'NA', 'N/A')) THEN '0:0:0' WHEN regexp_matches(trim(recover_time), '^[0-9]{1,2}$') THEN trim(recover_time) || ':0:0' WHEN regexp_matches(trim(recover_time), '^[0-9]{1,2}:[0-9]{1,2}$') THEN trim(recover_time) || ':0' WHEN regexp_matches(trim(recover_time), '^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$') THEN trim(recover_time) END), '%m/%d/%Y %H:%M:%S') END AS recovery_datetime,
+       CASE WHEN regexp_matches(trim(water_depth_m), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(water_depth_m) AS DOUBLE) END AS water_depth_m,
+       CASE WHEN regexp_matches(trim(water_depth_m), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(water_depth_m) AS DOUBLE) END - coalesce(CASE WHEN regexp_matches(trim(recorder_height_m), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(recorder_height_m) AS DOUBLE) END, 0.0) AS device_depth_m,
+       CASE WHEN regexp_matches(trim(latitude_dd), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(latitude_dd) AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_matches(trim(longitude_dd), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(longitude_dd) AS DOUBLE) END AS longitude,
+       coalesce(upper(trim(lost)) = 'Y', false) AS lost
+FROM field_log
+WHERE NOT (status IS NULL OR upper(trim(status)) IN ('', 'NA', 'N/A'))
+"""
+
+FIELD_LOG_ORGANIZATIONS_SQL = r"""
+SELECT row_id, trim(deployment_name) AS deployment_code,
+       CASE WHEN regexp_matches(trim(deployment_name), '^[A-Z]+_')
+            THEN regexp_extract(trim(deployment_name), '^([A-Z]+)_', 1)
+            ELSE trim(deployment_name) END AS organization_code
+FROM field_log
+WHERE deployment_name IS NOT NULL
+"""
+
+PROJECT_SITE_CODES_SQL = r"""
+WITH codes AS (
+  SELECT DISTINCT upper(regexp_replace(trim(deployment_name), '\s+', '', 'g')) AS deployment_code
+  FROM field_log WHERE NOT (status IS NULL OR upper(trim(status)) IN ('', 'NA', 'N/A'))
+)
+SELECT deployment_code,
+       CASE WHEN len(string_split(deployment_code, '_')) >= 3
+            THEN split_part(deployment_code, '_', 1) || '_' || split_part(deployment_code, '_', 2) END AS project_code,
+       CASE WHEN len(string_split(deployment_code, '_')) >= 3
+            THEN string_split(deployment_code, '_')[-1] END AS site_code
+FROM codes
+"""
+
+EXPORTABLE_DEPLOYMENTS_SQL = r"""
+SELECT row_id, deployment_code, status FROM (
+  SELECT row_id, upper(regexp_replace(trim(deployment_name), '\s+', '', 'g')) AS deployment_code,
+         CASE WHEN status IS NULL OR upper(trim(status)) IN ('', 'N/A') THEN 'NA' ELSE upper(trim(status)) END AS status
+  FROM field_log)
+WHERE status IN ('READY', 'PENDING', 'IMPORTED', 'LOST', 'NA')
+"""
+
+REPEATED_DEPLOYMENT_ROWS_SQL = r"""
+SELECT upper(trim(deployment_name)) AS deployment_code, count(*) AS n_rows, min(row_id) AS first_row_id
+FROM field_log
+WHERE deployment_name IS NOT NULL
+GROUP BY 1
+HAVING count(*) >= 2
+"""
+
+MOST_COMPLETE_FIELD_LOG_ROW_SQL = r"""
+SELECT deployment_code, row_id, n_null FROM (
+  SELECT upper(trim(deployment_name)) AS deployment_code, row_id,
+         CAST(deployment_name IS NULL AS BIGINT) + CAST(project IS NULL AS BIGINT) + CAST(status IS NULL AS BIGINT) + CAST(deploy_date IS NULL AS BIGINT) + CAST(deploy_time IS NULL AS BIGINT) + CAST(recover_date IS NULL AS BIGINT) + CAST(recover_time IS NULL AS BIGINT) + CAST(water_depth_m IS NULL AS BIGINT) + CAST(recorder_serial IS NULL AS BIGINT) + CAST(recorder_height_m IS NULL AS BIGINT) + CAST(fpod_serial IS NULL AS BIGINT) + CAST(release_model IS NULL AS BIGINT) + CAST(release_serial IS NULL AS BIGINT) + CAST(logger_model IS NULL AS BIGINT) + CAST(logger_serial IS NULL AS BIGINT) + CAST(ctd_serial IS NULL AS BIGINT) + CAST(lost IS NULL AS BIGINT) + CAST(latitude_dd IS NULL AS BIGINT) + CAST(longitude_dd IS NULL AS BIGINT) + CAST(latitude_ddm IS NULL AS BIGINT) + CAST(longitude_ddm IS NULL AS BIGINT) + CAST(vessel IS NULL AS BIGINT) + CAST(comments IS NULL AS BIGINT) + CAST(recording_uri IS NULL AS BIGINT) AS n_null
+  FROM field_log WHERE deployment_name IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY deployment_code ORDER BY n_null, row_id) = 1
+"""
+
+
 def harmonize(field_log: DataFrame) -> DataFrame:
     """Field-log rows to typed deployments.
 

@@ -23,6 +23,57 @@ READING_COLUMNS = ["file_id", "line_no", "time_text", "value_text"]
 SERIAL_IN_NAME = r"(?:^|_)([0-9]{7,})(?:_|\.|$)"
 
 
+# DuckDB statements of what some of these jobs return, over the landed tables as views.
+LOGGER_FILE_CATALOGUE_SQL = r"""
+WITH catalogue AS (
+  SELECT file_id,
+         CASE WHEN contains(lower(p[-2]), 'temperature') THEN p[-3] ELSE p[-2] END AS deployment_code,
+         p[-1] AS file_name,
+         CASE WHEN contains(p[-1], '_ST_') THEN 'SOUNDTRAP'
+              WHEN contains(p[-1], '_FPOD_') THEN 'FPOD'
+              WHEN contains(p[-1], '_VEMCO_') THEN 'VEMCO'
+              WHEN starts_with(p[-1], 'VR2AR') THEN 'VEMCO'
+              WHEN contains(p[-1], '_HOBO_') THEN 'HOBO'
+              WHEN contains(p[-1], '_CTD_') THEN 'CTD' END AS logger_type,
+         contains(p[-1], 'Filtered') AS filtered,
+         size_bytes = 0 AS empty
+  FROM (SELECT file_id, size_bytes, string_split(file_path, '/') AS p FROM logger_files
+        WHERE lower(file_path) LIKE '%csv')
+)
+SELECT * FROM catalogue
+"""
+
+UNTRIMMED_FILE_GROUPS_SQL = r"""
+WITH catalogue AS (
+  SELECT file_id,
+         CASE WHEN contains(lower(p[-2]), 'temperature') THEN p[-3] ELSE p[-2] END AS deployment_code,
+         p[-1] AS file_name,
+         CASE WHEN contains(p[-1], '_ST_') THEN 'SOUNDTRAP'
+              WHEN contains(p[-1], '_FPOD_') THEN 'FPOD'
+              WHEN contains(p[-1], '_VEMCO_') THEN 'VEMCO'
+              WHEN starts_with(p[-1], 'VR2AR') THEN 'VEMCO'
+              WHEN contains(p[-1], '_HOBO_') THEN 'HOBO'
+              WHEN contains(p[-1], '_CTD_') THEN 'CTD' END AS logger_type,
+         contains(p[-1], 'Filtered') AS filtered,
+         size_bytes = 0 AS empty
+  FROM (SELECT file_id, size_bytes, string_split(file_path, '/') AS p FROM logger_files
+        WHERE lower(file_path) LIKE '%csv')
+)
+SELECT deployment_code, logger_type, count(*) AS n_files,
+       string_agg(file_name, ',' ORDER BY file_name) AS file_names
+FROM catalogue
+WHERE logger_type IS NOT NULL
+GROUP BY deployment_code, logger_type
+HAVING NOT bool_or(filtered)
+"""
+
+DISTINCT_READINGS_SQL = r"""
+SELECT file_id, time_text, value_text, count(*) AS n_copies, min(line_no) AS first_line
+FROM logger_readings
+GROUP BY file_id, time_text, value_text
+"""
+
+
 def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "logger_files", ["file_id", "file_path", "size_bytes"])
     return classify_files(files)

@@ -27,6 +27,46 @@ DEPLOYMENT_DIFF_COLUMNS = [
 ]
 
 
+# DuckDB statements of what some of these jobs return, over the landed tables as views.
+PARENT_DEPLOYMENT_CODES_SQL = r"""
+SELECT d.id, d.deployment_code, p.deployment_code AS parent_deployment_code
+FROM stored_deployments d LEFT JOIN stored_deployments p ON p.id = d.parent_deployment_id
+"""
+
+SNAPSHOT_DEVICE_CODES_SQL = r"""
+WITH links AS (
+  SELECT id, unnest(device_ids) AS device_id, generate_subscripts(device_ids, 1) AS pos
+  FROM stored_deployments
+)
+SELECT d.id, d.deployment_code, string_agg(v.device_code, ',' ORDER BY l.pos) AS deployment_device_codes
+FROM stored_deployments d
+LEFT JOIN links l ON l.id = d.id
+LEFT JOIN stored_devices v ON v.id = l.device_id
+GROUP BY d.id, d.deployment_code
+"""
+
+DENORMALIZED_SNAPSHOT_SQL = r"""
+SELECT 'recording' AS kind, r.id, r.organization_code, r.recording_code AS child_code,
+       d.deployment_code, d.organization_code AS deployment_organization_code,
+       CAST(NULL AS VARCHAR) AS device_code
+FROM stored_recordings r LEFT JOIN stored_deployments d ON d.id = r.deployment_id
+UNION ALL
+SELECT 'dataset', s.id, s.organization_code, s.sensor_dataset_code, d.deployment_code, d.organization_code,
+       v.device_code
+FROM stored_datasets s
+LEFT JOIN stored_deployments d ON d.id = s.deployment_id
+LEFT JOIN stored_devices v ON v.id = s.device_id
+"""
+
+SPLIT_VOCABULARIES_SQL = r"""
+SELECT table_name, regexp_replace(table_name, 's$', '') || '_code' AS code_column,
+       CASE WHEN table_name = 'call_types' AND contains(code, ':') THEN split_part(code, ':', 1) ELSE code END AS code,
+       CASE WHEN table_name = 'call_types' AND contains(code, ':')
+            THEN substr(code, strpos(code, ':') + 1) END AS sound_source_code
+FROM vocabulary
+"""
+
+
 def stored_deployments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_deployments")
 

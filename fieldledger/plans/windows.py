@@ -28,6 +28,16 @@ FPOD_CONSTANTS = {
 COMPANION_STATUSES = ["READY", "PENDING", "IMPORTED", "LOST"]
 
 
+# DuckDB statement of the parsed usable windows, over the landed tables as views.
+USABLE_WINDOWS_PARSED_SQL = r"""
+SELECT trim(deployment) AS deployment_code,
+       CASE WHEN NOT (start_date IS NULL OR upper(trim(start_date)) IN ('', 'NA', 'N/A')) AND regexp_matches(trim(start_date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_strptime(trim(start_date) || ' ' || (CASE WHEN (start_time IS NULL OR upper(trim(start_time)) IN ('', 'NA', 'N/A')) THEN '0:0:0' WHEN regexp_matches(trim(start_time), '^[0-9]{1,2}$') THEN trim(start_time) || ':0:0' WHEN regexp_matches(trim(start_time), '^[0-9]{1,2}:[0-9]{1,2}$') THEN trim(start_time) || ':0' WHEN regexp_matches(trim(start_time), '^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$') THEN trim(start_time) END), '%m/%d/%Y %H:%M:%S') END AS usable_start,
+       CASE WHEN NOT (end_date IS NULL OR upper(trim(end_date)) IN ('', 'NA', 'N/A')) AND regexp_matches(trim(end_date), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_strptime(trim(end_date) || ' ' || (CASE WHEN (end_time IS NULL OR upper(trim(end_time)) IN ('', 'NA', 'N/A')) THEN '0:0:0' WHEN regexp_matches(trim(end_time), '^[0-9]{1,2}$') THEN trim(end_time) || ':0:0' WHEN regexp_matches(trim(end_time), '^[0-9]{1,2}:[0-9]{1,2}$') THEN trim(end_time) || ':0' WHEN regexp_matches(trim(end_time), '^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$') THEN trim(end_time) END), '%m/%d/%Y %H:%M:%S') END AS usable_end
+FROM (SELECT DISTINCT * FROM usable_windows)
+WHERE NOT (deployment IS NULL OR upper(trim(deployment)) IN ('', 'NA', 'N/A'))
+"""
+
+
 def parse_windows(windows: DataFrame) -> DataFrame:
     """One row per distinct window row with a deployment: usable start and end as UTC instants."""
     return (windows.distinct().where(~is_missing("deployment"))
