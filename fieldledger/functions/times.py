@@ -72,25 +72,35 @@ def logger_tokens(text_c) -> Column:
     return F.when(t.isNotNull() & (t != ""), F.split(t, LOGGER_FIELD_SEPARATORS))
 
 
-def order_instant(tokens_c, order: str) -> Column:
+def digits_only(text_c) -> Column:
+    """True when a logger time is only digit fields joined by separators (computed once per row)."""
+    return F.trim(col_(text_c)).rlike(r"^[0-9]+(" + LOGGER_FIELD_SEPARATORS + r"[0-9]+)*$")
+
+
+def order_instant(tokens_c, order: str, digits_c=None) -> Column:
     """Read a token array as a date in field ``order`` followed by up to three time fields.
 
-    The year must have four digits, the other fields one or two; missing time fields are zero.
+    The year must have four digits, the other fields one or two; missing time fields are zero and
+    a second of 60 is rejected. ``digits_c`` tells whether every token is made of digits (see
+    :func:`digits_only`); pass it precomputed so the check runs once per row, not once per order.
     Whether the number of time fields suits a format is checked separately (it is cheap), so each
     row is parsed once per field order rather than once per format.
     """
     tokens = col_(tokens_c)
+    digits = F.forall(tokens, lambda x: x.rlike(r"^[0-9]+$")) if digits_c is None else col_(digits_c)
     n = F.size(tokens)
     pos = {k: i for i, k in enumerate(order)}
     y, m, d = F.get(tokens, pos["y"]), F.get(tokens, pos["m"]), F.get(tokens, pos["d"])
     hh = F.coalesce(F.get(tokens, 3), F.lit("0"))
     mi = F.coalesce(F.get(tokens, 4), F.lit("0"))
     ss = F.coalesce(F.get(tokens, 5), F.lit("0"))
-    shape_ok = (F.forall(tokens, lambda x: x.rlike(r"^[0-9]+$")) & (n >= 3) & (n <= 6)
+    shape_ok = (digits & (n >= 3) & (n <= 6)
                 & (F.length(y) == 4) & (F.length(m) <= 2) & (F.length(d) <= 2)
                 & (F.length(hh) <= 2) & (F.length(mi) <= 2) & (F.length(ss) <= 2))
-    text = F.concat(F.concat_ws("-", y, m, d), F.lit(" "), F.concat_ws(":", hh, mi, ss))
-    return F.when(shape_ok, F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s")))
+    second = ss.cast("int")
+    return F.when(shape_ok & (second < 60),
+                  F.try_make_timestamp(y.cast("int"), m.cast("int"), d.cast("int"), hh.cast("int"),
+                                       mi.cast("int"), second.cast("decimal(8,6)")))
 
 
 FIELD_ORDERS = ["dmy", "mdy", "ymd"]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import as_number, is_blank
-from ..functions.times import (FIELD_ORDERS, MAX_CANDIDATES, logger_format_count, logger_format_name,
+from ..functions.times import (FIELD_ORDERS, MAX_CANDIDATES, digits_only, logger_format_count, logger_format_name,
                                logger_time, logger_time_candidate, logger_tokens, order_instant)
 from .relational import ordered_lag
 
@@ -27,9 +27,10 @@ VALUE_COLUMNS = ["Temp", "Temp_C", "Internal_temp_C", "Temperature_C"]
 
 def with_time_fields(df: DataFrame, text_col: str = "time_text") -> DataFrame:
     """Split each time text once and read it once per field order (``__ts_dmy`` and so on)."""
-    out = df.withColumn("__tok", logger_tokens(text_col)).withColumn("__n", F.size("__tok"))
+    out = (df.withColumn("__tok", logger_tokens(text_col)).withColumn("__n", F.size("__tok"))
+           .withColumn("__digits", digits_only(text_col)))
     for order in FIELD_ORDERS:
-        out = out.withColumn(f"__ts_{order}", order_instant(F.col("__tok"), order))
+        out = out.withColumn(f"__ts_{order}", order_instant(F.col("__tok"), order, F.col("__digits")))
     return out
 
 
@@ -38,7 +39,7 @@ def _instants() -> dict:
 
 
 def _drop_time_fields(df: DataFrame) -> DataFrame:
-    return df.drop("__tok", "__n", *[f"__ts_{o}" for o in FIELD_ORDERS])
+    return df.drop("__tok", "__n", "__digits", *[f"__ts_{o}" for o in FIELD_ORDERS])
 
 
 def elect_time_format(readings: DataFrame, files: DataFrame) -> DataFrame:
