@@ -51,6 +51,7 @@ def source_items(analyses: DataFrame) -> DataFrame:
 
 
 def analysis_source_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item of each analysis's comma list of sound sources, with its position."""
     return source_items(read_table(spark, root, "analyses", ["deployment_code", "analysis_code",
                                                              "analysis_sound_source_codes"]))
 
@@ -87,6 +88,7 @@ def invalid_detection_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_detection_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Detections whose sound source or call type is not in the stored vocabulary."""
     return invalid_detection_rows(spark, root)
 
 
@@ -104,6 +106,9 @@ def normalized_times(analyses: DataFrame) -> DataFrame:
 
 
 def normalize_analysis_times(spark: SparkSession, root: str) -> DataFrame:
+    """Analysis start and end times rewritten as UTC ISO-8601 text; text that is not a valid year-first
+    time is kept.
+    """
     return normalized_times(read_table(spark, root, "analyses", ["deployment_code", "analysis_code",
                                                                  *ANALYSIS_TIME_COLUMNS]))
 
@@ -117,6 +122,7 @@ def invalid_times(analyses: DataFrame) -> DataFrame:
 
 
 def invalid_time_text(spark: SparkSession, root: str) -> DataFrame:
+    """A warning for each analysis time cell holding non-blank text that is not a valid time."""
     return invalid_times(read_table(spark, root, "analyses", ["deployment_code", "analysis_code",
                                                               *ANALYSIS_TIME_COLUMNS]))
 

@@ -68,6 +68,7 @@ def load_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Every device per deployment expected to yield a temperature series, with its dataset code."""
     return load_roster(spark, root)
 
 
@@ -97,6 +98,7 @@ def audit(roster_df: DataFrame, harmonized: DataFrame, catalogue: DataFrame) ->
 
 
 def device_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each deployment's expected devices with status, lost flag and counts of candidate logger files."""
     return audit(load_roster(spark, root), load_harmonized(spark, root), load_catalogue(spark, root))
 
 
@@ -152,6 +154,9 @@ def resolve_codes(items: DataFrame, stored_devices: DataFrame) -> DataFrame:
 
 
 def resolve_device_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each sheet device code checked against stored devices under its organization; codes owned by one
+    other organization are rewritten.
+    """
     items = load_roster(spark, root).where(F.col("source") == "sheet").select(
         "deployment_code", "device_code", organization_from_code("deployment_code").alias("organization_code"))
     return resolve_codes(items, read_table(spark, root, "stored_devices")) \
@@ -170,6 +175,9 @@ def missing_dataset_warnings(matches: DataFrame) -> DataFrame:
 
 
 def missing_temperature_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """A warning for every expected temperature dataset with no logger file; such datasets stay out of the
+    submission.
+    """
     return missing_dataset_warnings(load_matches(spark, root))
 
 

@@ -173,6 +173,7 @@ def combine_comments(field_log: DataFrame) -> DataFrame:
 
 
 def combined_field_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Each field-log row's comment text with its vessel and recording link folded in under labels."""
     return combine_comments(read_table(spark, root, "field_log", ["row_id", "comments", "vessel", "recording_uri"]))
 
 
@@ -198,6 +199,7 @@ def device_codes_of_row(field_log: DataFrame) -> DataFrame:
 
 
 def deployment_device_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each field-log row's comma list of device codes, built from its model and serial columns."""
     return device_codes_of_row(read_table(spark, root, "field_log"))
 
 
@@ -212,6 +214,9 @@ def fill_status(field_log: DataFrame) -> DataFrame:
 
 
 def fill_status_within_deployment(spark: SparkSession, root: str) -> DataFrame:
+    """A missing field-log status filled from other rows of the same deployment, flagging conflicting
+    donors.
+    """
     return fill_status(read_table(spark, root, "field_log", ["row_id", "deployment_name", "status"]))
 
 
@@ -226,6 +231,7 @@ def most_complete_rows(field_log: DataFrame) -> DataFrame:
 
 
 def most_complete_field_log_row(spark: SparkSession, root: str) -> DataFrame:
+    """Per deployment, the field-log row with the fewest null cells (ties to the earliest row)."""
     return most_complete_rows(read_table(spark, root, "field_log"))
 
 
@@ -237,6 +243,7 @@ def repeated_deployments(field_log: DataFrame) -> DataFrame:
 
 
 def repeated_deployment_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Deployment codes entered on more than one field-log row."""
     return repeated_deployments(read_table(spark, root, "field_log", ["row_id", "deployment_name"]))
 
 

@@ -99,6 +99,7 @@ def untrimmed_groups(catalogue: DataFrame) -> DataFrame:
 
 
 def untrimmed_file_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Deployment and logger-type groups that have logger files but no trimmed file yet."""
     return untrimmed_groups(load_catalogue(spark, root))
 
 
@@ -130,6 +131,7 @@ def fpod_hourly(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def fpod_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean FPOD temperature per file and clock hour; one bad reading voids its hour."""
     return fpod_hourly(load_readings(spark, root), load_catalogue(spark, root))
 
 
@@ -147,6 +149,7 @@ def soundtrap_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calibrated_soundtrap_readings(spark: SparkSession, root: str) -> DataFrame:
+    """SOUNDTRAP readings taken from the temperature column, with the recorder's calibration applied."""
     return soundtrap_readings(spark, root)
 
 
@@ -160,6 +163,7 @@ def reading_rate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reading_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each logger reading's rate of temperature change per hour since the file's previous reading."""
     return reading_rate_rows(spark, root).select("file_id", "reading_time", "value", "rate_per_hour")
 
 
@@ -170,6 +174,7 @@ def temperature_spikes(spark: SparkSession, root: str, limit: float = 3.0) -> Da
 
 
 def distinct_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated logger readings within a file collapsed to one row with their copy count and first line."""
     return ser.distinct_readings(load_readings(spark, root))
 
 
@@ -195,6 +200,7 @@ def trim_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trim_readings_to_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per logger file, how many readings fall inside, before and after the deployment's in-water window."""
     return trim_counts(spark, root)
 
 
@@ -214,6 +220,7 @@ def temperature_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
 
 
 def file_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th temperature percentiles per trimmed logger file."""
     return temperature_quantiles(spark, root)
 
 

@@ -135,6 +135,7 @@ def invalid_timezone_rows(cells: DataFrame) -> DataFrame:
 
 
 def invalid_timezones(spark: SparkSession, root: str) -> DataFrame:
+    """QA recording rows whose timezone is missing or not of the UTC form."""
     return invalid_timezone_rows(load_cells(spark, root))
 
 
@@ -152,6 +153,7 @@ def missing_settings(cells: DataFrame) -> DataFrame:
 
 
 def missing_mandatory_recording_values(spark: SparkSession, root: str) -> DataFrame:
+    """Mandatory recording settings left blank on QA rows, waived for lost or unusable recorders."""
     return missing_settings(load_cells(spark, root))
 
 
@@ -169,6 +171,7 @@ def compromised(cells: DataFrame) -> DataFrame:
 
 
 def compromised_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """The numbered compromised-data start and end columns of QA rows, one row per interval."""
     return compromised(load_cells(spark, root))
 
 
@@ -181,6 +184,7 @@ def embedded_serials(cells: DataFrame) -> DataFrame:
 
 
 def qa_embedded_serials(spark: SparkSession, root: str) -> DataFrame:
+    """QA deployment cells carrying a recorder serial in parentheses, split into code and serial."""
     return embedded_serials(load_cells(spark, root))
 
 
@@ -215,6 +219,7 @@ def interval_rows(cells: DataFrame) -> DataFrame:
 
 
 def harmonize_interval_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The recording-intervals sheet of the QA workbook as a text table of interval rows."""
     return interval_rows(load_cells(spark, root))
 
 
@@ -306,6 +311,7 @@ def usable_sheet_choice(cells: DataFrame) -> DataFrame:
 
 
 def select_usable_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Per workbook, only the sheets named usable (or useable) when there are any, else all sheets."""
     return usable_sheet_choice(load_cells(spark, root))
 
 
@@ -348,6 +354,9 @@ def qa_with_field_log(qa: DataFrame, harmonized: DataFrame) -> DataFrame:
 
 
 def match_qa_to_field_log(spark: SparkSession, root: str) -> DataFrame:
+    """QA recorder rows joined to field-log rows by deployment, using serials or comment text where a
+    deployment has several recorders.
+    """
     qa, _ = harmonize_sheets(load_cells(spark, root))
     out = qa_with_field_log(qa, load_harmonized(spark, root))
     return out.select(*KEYS, "deployment_code", "st_serial_number", "row_id", "match_method")
@@ -376,5 +385,8 @@ def recordings_from_qa(cells: DataFrame) -> DataFrame:
 
 
 def attach_intervals_to_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Each recording interval with its recording and organization: by serial where a deployment has
+    several recorders, else by deployment.
+    """
     cells = load_cells(spark, root)
     return attach_intervals(interval_rows(cells), recordings_from_qa(cells))

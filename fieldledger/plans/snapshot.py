@@ -90,6 +90,7 @@ def denormalize(recordings: DataFrame, datasets: DataFrame, deployments: DataFra
 
 
 def denormalized_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Stored recordings and datasets resolved to their deployment and device codes."""
     return denormalize(read_table(spark, root, "stored_recordings"), read_table(spark, root, "stored_datasets"),
                        stored_deployments(spark, root), read_table(spark, root, "stored_devices"))
 
@@ -103,6 +104,7 @@ def parent_codes(deployments: DataFrame) -> DataFrame:
 
 
 def parent_deployment_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored deployment with the code of its parent deployment, one hop."""
     return parent_codes(stored_deployments(spark, root))
 
 
@@ -138,6 +140,7 @@ def merged_codes(deployments: DataFrame, devices: DataFrame, recordings: DataFra
 
 
 def merged_device_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A stored deployment's device codes merged with its recordings' device codes, first occurrence kept."""
     return merged_codes(stored_deployments(spark, root), read_table(spark, root, "stored_devices"),
                         read_table(spark, root, "stored_recordings"))
 
@@ -153,6 +156,7 @@ def split_vocabulary(vocab: DataFrame) -> DataFrame:
 
 
 def split_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """The long vocabulary split into per-table code lists, call types split into call and source codes."""
     return split_vocabulary(read_table(spark, root, "vocabulary"))
 
 

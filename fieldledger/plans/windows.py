@@ -47,6 +47,7 @@ def parse_windows(windows: DataFrame) -> DataFrame:
 
 
 def usable_windows_parsed(spark: SparkSession, root: str) -> DataFrame:
+    """The FPOD usable-window sheet parsed into one usable start and end instant per row."""
     return parse_windows(read_table(spark, root, "usable_windows"))
 
 
@@ -80,6 +81,9 @@ def companions(harmonized: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def companion_fpod_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """One FPOD recording per exportable deployment with an FPOD serial, filled from its usable window and
+    the instrument's fixed settings.
+    """
     return companions(load_harmonized(spark, root), usable_windows_parsed(spark, root))
 
 
@@ -104,4 +108,5 @@ def repaired_dates(windows: DataFrame) -> DataFrame:
 
 
 def repair_day_month(spark: SparkSession, root: str) -> DataFrame:
+    """Usable-window dates that a spreadsheet typed with day and month swapped, repaired."""
     return repaired_dates(read_table(spark, root, "usable_windows"))
