@@ -42,19 +42,17 @@ def _drop_time_fields(df: DataFrame) -> DataFrame:
     return df.drop("__tok", "__n", "__digits", *[f"__ts_{o}" for o in FIELD_ORDERS])
 
 
-def elect_time_format(readings: DataFrame, files: DataFrame) -> DataFrame:
-    """Choose one time format per file: the first of its type's formats that parses every
-    non-blank time in the file; if none does, the last. Blank times do not vote.
+def timed_readings(readings: DataFrame, files: DataFrame) -> DataFrame:
+    """Readings of ``files`` (file_id, logger_type) with their time text read once per field order."""
+    return with_time_fields(readings.join(files.select("file_id", "logger_type"), "file_id"))
 
-    ``files``: file_id, logger_type. Returns file_id, logger_type, format_index, time_format,
-    n_readings, n_blank, n_unparsed (non-blank times the chosen format rejects).
-    """
-    r = readings.select("file_id", "time_text").join(files.select("file_id", "logger_type"), "file_id")
-    r = with_time_fields(r)
+
+def elect_from_timed(timed: DataFrame) -> DataFrame:
+    """The per-file format election over readings from :func:`timed_readings`."""
     blank = is_blank("time_text")
     fails = [F.sum(F.when(~blank & logger_time_candidate("logger_type", "__n", _instants(), i).isNull(), 1)
                    .otherwise(0)).alias(f"__fail{i}") for i in range(MAX_CANDIDATES)]
-    agg = r.groupBy("file_id", "logger_type").agg(
+    agg = timed.groupBy("file_id", "logger_type").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.sum(blank.cast("long")).alias("n_blank"),
         *fails)
@@ -71,6 +69,16 @@ def elect_time_format(readings: DataFrame, files: DataFrame) -> DataFrame:
                       "n_readings", "n_blank", unparsed.cast("long").alias("n_unparsed"))
 
 
+def elect_time_format(readings: DataFrame, files: DataFrame) -> DataFrame:
+    """Choose one time format per file: the first of its type's formats that parses every
+    non-blank time in the file; if none does, the last. Blank times do not vote.
+
+    ``files``: file_id, logger_type. Returns file_id, logger_type, format_index, time_format,
+    n_readings, n_blank, n_unparsed (non-blank times the chosen format rejects).
+    """
+    return elect_from_timed(timed_readings(readings.select("file_id", "time_text"), files))
+
+
 def parse_readings(readings: DataFrame, elected: DataFrame) -> DataFrame:
     """Add reading_time (by the file's chosen format) and value (the number, else null)."""
     e = elected.select("file_id", "logger_type", "format_index")
@@ -80,6 +88,21 @@ def parse_readings(readings: DataFrame, elected: DataFrame) -> DataFrame:
     return _drop_time_fields(out)
 
 
+def parse_with_election(readings: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Elect each file's format and parse its readings from one time-annotated frame.
+
+    The election (a per-file aggregate) and the parse read the same subplan, so Spark reuses its
+    scan and shuffle instead of reading the readings twice. Returns (parsed readings with
+    logger_type, reading_time and value; the election table).
+    """
+    timed = timed_readings(readings, files)
+    elected = elect_from_timed(timed)
+    out = timed.join(elected.select("file_id", "format_index"), "file_id")
+    out = out.withColumn("reading_time", logger_time("logger_type", "format_index", "__n", _instants())) \
+        .withColumn("value", as_number("value_text"))
+    return _drop_time_fields(out), elected
+
+
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per distinct (file_id, time_text, value_text) with copy count and first line."""
     return readings.groupBy("file_id", "time_text", "value_text").agg(

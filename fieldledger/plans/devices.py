@@ -226,9 +226,8 @@ def series_values(readings: DataFrame, catalogue: DataFrame, files: DataFrame,
                            type="Missing Value Column",
                            message=F.concat(F.lit("No temperature column in "), F.col("file_name")))
     rows = ser.dedupe_readings(readings.join(usable.select("file_id"), "file_id", "left_semi"))
-    elected = ser.elect_time_format(rows, usable.select("file_id", "logger_type"))
-    parsed = ser.parse_readings(rows, elected) \
-        .withColumn("value", ser.calibrate(F.col("value"), F.col("logger_type")))
+    parsed, _ = ser.parse_with_election(rows, usable.select("file_id", "logger_type"))
+    parsed = parsed.withColumn("value", ser.calibrate(F.col("value"), F.col("logger_type")))
     hourly = ser.hourly_mean(parsed.where(F.col("logger_type") == "FPOD"), ["file_id"]) \
         .select("file_id", F.col("hour_start").alias("sensor_value_datetime"),
                 F.col("mean_value").alias("sensor_value_value"))

@@ -119,8 +119,8 @@ def parsed_readings(readings: DataFrame, files: DataFrame, dedupe: bool) -> Data
     The format is elected over all of a file's readings (repeats do not change the vote).
     """
     rows = ser.dedupe_readings(readings) if dedupe else readings
-    elected = ser.elect_time_format(rows, files)
-    return ser.parse_readings(rows, elected)
+    parsed, _ = ser.parse_with_election(rows, files)
+    return parsed
 
 
 def fpod_hourly(readings: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -125,8 +125,8 @@ def fpod_hourly_sink(spark: SparkSession, root: str, folder: str) -> SeriesUpser
     fpod = load_catalogue(spark, root).where(F.col("logger_type") == "FPOD").select("file_id", "logger_type").cache()
 
     def compute(readings: DataFrame) -> DataFrame:
-        elected = ser.elect_time_format(readings, fpod)
-        return ser.hourly_mean(ser.parse_readings(readings, elected), ["file_id"])
+        parsed, _ = ser.parse_with_election(readings, fpod)
+        return ser.hourly_mean(parsed, ["file_id"])
     return SeriesUpsert(folder, fpod.select("file_id"), compute)
 
 
