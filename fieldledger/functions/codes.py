@@ -82,3 +82,11 @@ def split_qualified(code_c, org_c) -> tuple[Column, Column]:
 def strip_org_prefix(code_c) -> Column:
     """A code with any ``ORG:`` qualifier removed."""
     return split_qualified(code_c, F.lit(None))[0]
+
+
+def soundtrap_label_serial(c) -> Column:
+    """The lower-cased serial of a SOUNDTRAP label of exactly two ``-`` parts (``ST-1234``), with
+    spaces and ``(copy)`` removed; null for any other label."""
+    t = F.regexp_replace(F.regexp_replace(col_(c), r"\(copy\)", ""), r"\s+", "")
+    parts = F.split(t, "-")
+    return F.when((F.size(parts) == 2) & (F.get(parts, 1) != ""), F.lower(F.get(parts, 1)))
