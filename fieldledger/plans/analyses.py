@@ -12,7 +12,7 @@ from ..functions.text import is_blank
 from ..functions.times import to_iso, year_first_instant
 from ..operators import relational as rel
 from ..sources.tables import read_table, read_with_row_id
-from .fieldlog import load_harmonized
+from .fieldlog import HARMONIZED_FIELD_LOG_SQL, load_harmonized
 
 DETECTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ANALYSIS_TIME_COLUMNS = ["analysis_start_datetime", "analysis_end_datetime"]
@@ -34,6 +34,63 @@ FROM analyses WHERE analysis_sound_source_codes IS NULL
 """
 
 
+REPEATED_ANALYSIS_KEYS_SQL = r"""
+SELECT deployment_code, analysis_code, count(*) AS n_rows
+FROM analyses
+WHERE deployment_code IS NOT NULL AND analysis_code IS NOT NULL
+GROUP BY deployment_code, analysis_code
+HAVING count(*) >= 2
+"""
+
+SPLIT_QUALIFIED_CODES_SQL = r"""
+SELECT CASE WHEN contains(deployment_code, ':') THEN split_part(deployment_code, ':', 1)
+            ELSE deployment_organization_code END AS deployment_organization_code,
+       CASE WHEN contains(deployment_code, ':') THEN substr(deployment_code, strpos(deployment_code, ':') + 1)
+            ELSE deployment_code END AS deployment_code,
+       analysis_code
+FROM analyses
+"""
+
+INVALID_DETECTION_VOCABULARY_SQL = r"""
+WITH sources AS (SELECT DISTINCT code FROM vocabulary WHERE table_name = 'sound_sources'),
+     calls AS (SELECT DISTINCT code FROM vocabulary WHERE table_name = 'call_types'),
+     d AS (SELECT deployment_code, analysis_code, detection_start_datetime, detection_sound_source_code AS src,
+                  detection_call_type_code || ':' || detection_sound_source_code AS pair
+           FROM detections)
+SELECT deployment_code, analysis_code, detection_start_datetime, 'Invalid Sound Source' AS type, src AS value
+FROM d WHERE src IS NULL OR src NOT IN (SELECT code FROM sources)
+UNION ALL
+SELECT deployment_code, analysis_code, detection_start_datetime, 'Invalid Call Type', pair
+FROM d WHERE pair IS NULL OR pair NOT IN (SELECT code FROM calls)
+"""
+
+ORPHAN_DETECTIONS_SQL = r"""
+WITH triples AS (
+  SELECT DISTINCT deployment_code, analysis_code, detection_sound_source_code AS sound_source_code FROM detections
+), an AS (
+  SELECT CASE WHEN contains(deployment_code, ':') THEN substr(deployment_code, strpos(deployment_code, ':') + 1)
+              ELSE deployment_code END AS deployment_code, analysis_code
+  FROM analyses
+)
+SELECT * FROM triples t
+WHERE NOT EXISTS (SELECT 1 FROM an WHERE an.deployment_code = t.deployment_code
+                                     AND an.analysis_code = t.analysis_code)
+"""
+
+START_AFTER_END_SQL = r"""
+WITH h AS (""" + HARMONIZED_FIELD_LOG_SQL + r"""),
+d AS (
+  SELECT deployment_code, try_strptime(detection_start_datetime, '%Y-%m-%d %H:%M:%S') AS s,
+         try_strptime(detection_end_datetime, '%Y-%m-%d %H:%M:%S') AS e
+  FROM detections
+)
+SELECT 'detections' AS "table", deployment_code, s AS start_time, e AS end_time FROM d WHERE s > e
+UNION ALL
+SELECT 'deployments', deployment_code, deployment_datetime, recovery_datetime FROM h
+WHERE deployment_datetime > recovery_datetime
+"""
+
+
 def vocabulary_codes(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Distinct codes of one vocabulary table (a small, fixed-size list)."""
     v = read_table(spark, root, "vocabulary", ["table_name", "code"])

@@ -22,6 +22,18 @@ from .fieldlog import first_harmonized_per_code, load_harmonized
 from .loggers import load_catalogue, load_readings
 
 
+# DuckDB statement of the typed stored devices, over the landed tables as views.
+DEVICE_TYPE_OF_CODE_SQL = r"""
+SELECT id, device_code, device_type, 'TEMP_DATA_' || device_type AS sensor_dataset_code FROM (
+  SELECT id, device_code,
+         CASE WHEN contains(device_code, 'CTD') THEN 'CTD'
+              WHEN split_part(device_code, '-', 1) = 'TIDBIT' THEN 'HOBO'
+              ELSE split_part(device_code, '-', 1) END AS device_type
+  FROM stored_devices)
+WHERE device_type IN ('SOUNDTRAP', 'FPOD', 'VEMCO', 'HOBO', 'CTD', 'TEMPERATURE_SENSOR')
+"""
+
+
 def roster(harmonized: DataFrame, stored_deployments: DataFrame, stored_devices: DataFrame) -> DataFrame:
     """Expected temperature devices per harmonised deployment code.
 

@@ -91,6 +91,22 @@ QUALIFY row_number() OVER (PARTITION BY deployment_code ORDER BY n_null, row_id)
 """
 
 
+COORDINATES_OUT_OF_BOUNDS_SQL = r"""
+WITH h AS (""" + HARMONIZED_FIELD_LOG_SQL + r""")
+SELECT row_id, deployment_code, 'Latitude Out of Bounds' AS type, latitude AS value FROM h
+WHERE latitude < -90 OR latitude > 90
+UNION ALL
+SELECT row_id, deployment_code, 'Longitude Out of Bounds', longitude FROM h
+WHERE longitude < -180 OR longitude > 180
+"""
+
+FUTURE_START_TIMES_SQL = r"""
+WITH h AS (""" + HARMONIZED_FIELD_LOG_SQL + r""")
+SELECT row_id, deployment_code, deployment_datetime FROM h
+WHERE deployment_datetime > TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+
 def harmonize(field_log: DataFrame) -> DataFrame:
     """Field-log rows to typed deployments.
 

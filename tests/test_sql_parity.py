@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from fieldledger.plans import analyses, fieldlog, loggers, snapshot, windows
+from fieldledger.plans import analyses, devices, fieldlog, loggers, snapshot, windows
 from helpers import duckdb_rows, spark_rows
 
 TABLES = ["logger_readings", "logger_files", "field_log", "qa_cells", "usable_windows", "stored_deployments",
@@ -29,6 +29,14 @@ CASES = {
     "denormalized_snapshot": (snapshot.denormalized_snapshot, snapshot.DENORMALIZED_SNAPSHOT_SQL),
     "split_vocabularies": (snapshot.split_vocabularies, snapshot.SPLIT_VOCABULARIES_SQL),
     "analysis_source_items": (analyses.analysis_source_items, analyses.ANALYSIS_SOURCE_ITEMS_SQL),
+    "repeated_analysis_keys": (analyses.repeated_analysis_keys, analyses.REPEATED_ANALYSIS_KEYS_SQL),
+    "split_qualified_codes": (analyses.split_qualified_codes, analyses.SPLIT_QUALIFIED_CODES_SQL),
+    "invalid_detection_vocabulary": (analyses.invalid_detection_vocabulary, analyses.INVALID_DETECTION_VOCABULARY_SQL),
+    "orphan_detections": (analyses.orphan_detections, analyses.ORPHAN_DETECTIONS_SQL),
+    "start_after_end": (analyses.start_after_end, analyses.START_AFTER_END_SQL),
+    "coordinates_out_of_bounds": (fieldlog.coordinates_out_of_bounds, fieldlog.COORDINATES_OUT_OF_BOUNDS_SQL),
+    "future_start_times": (fieldlog.future_start_times, fieldlog.FUTURE_START_TIMES_SQL),
+    "device_type_of_code": (devices.device_type_of_code, devices.DEVICE_TYPE_OF_CODE_SQL),
 }
 
 
