@@ -74,6 +74,55 @@ LOST_HEADERS = ["Device Lost?", "Lost"]
 QUALITY_HEADERS = ["Quality", "Recording Quality"]
 
 
+# DuckDB statements of what some of these jobs return, over the landed tables as views.
+_QA_RECORDER_ROWS = r"""
+SELECT workbook, sheet_name, row_no, split_part(trim(text_value), ' ', 1) AS deployment_code
+FROM qa_cells
+WHERE sheet_name <> 'Recording Intervals' AND row_no > 5 AND col_no = 1 AND kind = 'text'
+  AND text_value IS NOT NULL AND trim(text_value) <> ''
+"""
+
+FIRST_QA_ROW_PER_DEPLOYMENT_SQL = r"""
+SELECT deployment_code, workbook, sheet_name, row_no,
+       count(*) OVER (PARTITION BY deployment_code) AS n_rows
+FROM (""" + _QA_RECORDER_ROWS + r""")
+QUALIFY row_number() OVER (PARTITION BY deployment_code ORDER BY workbook, sheet_name, row_no) = 1
+"""
+
+RECORDING_CODES_NUMBERED_SQL = r"""
+SELECT workbook, sheet_name, row_no, deployment_code,
+       CASE WHEN count(*) OVER (PARTITION BY deployment_code) > 1
+            THEN deployment_code || '_SOUNDTRAP_'
+                 || CAST(row_number() OVER (PARTITION BY deployment_code ORDER BY workbook, sheet_name, row_no) AS VARCHAR)
+            ELSE deployment_code || '_SOUNDTRAP' END AS recording_code
+FROM (""" + _QA_RECORDER_ROWS + r""")
+"""
+
+QA_EMBEDDED_SERIALS_SQL = r"""
+SELECT workbook, sheet_name, row_no,
+       string_split_regex(trim(text_value), ' +')[1] AS deployment_code,
+       regexp_replace(string_split_regex(trim(text_value), ' +')[-1], '[()]', '', 'g') AS st_serial_number
+FROM qa_cells
+WHERE sheet_name <> 'Recording Intervals' AND row_no > 5 AND col_no = 1 AND contains(text_value, '(')
+"""
+
+INVALID_TIMEZONES_SQL = r"""
+WITH year AS (SELECT * FROM qa_cells WHERE sheet_name <> 'Recording Intervals'),
+tz_sheets AS (SELECT DISTINCT workbook, sheet_name FROM year
+              WHERE lower(trim(header)) IN ('timezone', 'time zone')),
+data_rows AS (SELECT DISTINCT y.workbook, y.sheet_name, y.row_no
+              FROM year y JOIN tz_sheets t ON t.workbook = y.workbook AND t.sheet_name = y.sheet_name
+              WHERE y.row_no > 5),
+tz AS (SELECT workbook, sheet_name, row_no, kind, text_value FROM year
+       WHERE row_no > 5 AND lower(trim(header)) IN ('timezone', 'time zone'))
+SELECT r.workbook, r.sheet_name, r.row_no, tz.text_value AS value
+FROM data_rows r
+LEFT JOIN tz ON tz.workbook = r.workbook AND tz.sheet_name = r.sheet_name AND tz.row_no = r.row_no
+WHERE tz.kind IS NULL OR tz.kind = 'missing'
+   OR NOT coalesce(regexp_matches(trim(tz.text_value), '^UTC[+-]?[0-9:]{0,5}$'), false)
+"""
+
+
 def load_cells(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "qa_cells")
 

@@ -14,7 +14,7 @@ from ..operators import relational as rel
 from ..session import output_dir
 from ..sources.sinks import write_csv_table
 from ..sources.tables import read_table
-from .fieldlog import first_harmonized_per_code, load_harmonized
+from .fieldlog import HARMONIZED_FIELD_LOG_SQL, first_harmonized_per_code, load_harmonized
 
 # Submitted deployment columns compared with their stored twins:
 # (reported name, submitted column, stored column, kind).
@@ -67,6 +67,57 @@ FROM vocabulary
 """
 
 
+_ORG_OF_CODE = (r"CASE WHEN regexp_matches(deployment_code, '^[A-Z]+_') "
+                r"THEN regexp_extract(deployment_code, '^([A-Z]+)_', 1) ELSE deployment_code END")
+
+MARK_NEW_DEPLOYMENTS_SQL = r"""
+WITH h AS (SELECT row_id, deployment_code, """ + _ORG_OF_CODE + r""" AS organization_code
+           FROM (""" + HARMONIZED_FIELD_LOG_SQL + r"""))
+SELECT row_id, deployment_code, organization_code,
+       NOT EXISTS (SELECT 1 FROM stored_deployments s
+                   WHERE s.organization_code = h.organization_code AND s.deployment_code = h.deployment_code) AS is_new
+FROM h
+"""
+
+DROP_ALREADY_STORED_SQL = r"""
+SELECT row_id, deployment_code, organization_code FROM (""" + MARK_NEW_DEPLOYMENTS_SQL + r""") WHERE is_new
+"""
+
+BACKFILL_CANDIDATES_SQL = r"""
+WITH h AS (""" + HARMONIZED_FIELD_LOG_SQL + r"""),
+s AS (SELECT deployment_code, max(CAST(recovery_datetime AS TIMESTAMP)) AS stored_recovery
+      FROM stored_deployments WHERE recovery_datetime IS NOT NULL GROUP BY deployment_code)
+SELECT h.row_id, h.deployment_code, s.stored_recovery
+FROM h JOIN s ON s.deployment_code = h.deployment_code
+WHERE h.recovery_datetime IS NULL
+"""
+
+FILL_FROM_SNAPSHOT_SQL = r"""
+WITH h AS (""" + HARMONIZED_FIELD_LOG_SQL + r"""),
+s AS (SELECT deployment_code, count(*) AS n, max(deployment_water_depth_m) AS depth,
+             count(deployment_water_depth_m) AS n_depth
+      FROM stored_deployments GROUP BY deployment_code)
+SELECT h.row_id, h.deployment_code,
+       CASE WHEN s.n = 1 AND s.n_depth = 1 THEN s.depth ELSE h.water_depth_m END AS water_depth_m,
+       coalesce(s.n = 1 AND s.n_depth = 1, false) AS filled,
+       coalesce(s.n > 1, false) AS multiple
+FROM h LEFT JOIN s ON s.deployment_code = h.deployment_code
+"""
+
+NEW_ORGANIZATIONS_SQL = r"""
+WITH used AS (
+  SELECT """ + _ORG_OF_CODE + r""" AS code FROM (""" + HARMONIZED_FIELD_LOG_SQL + r""")
+  UNION SELECT deployment_organization_code FROM analyses
+  UNION SELECT analysis_organization_code FROM analyses
+), known AS (
+  SELECT code FROM vocabulary WHERE table_name = 'organizations'
+  UNION SELECT organization_code FROM stored_deployments
+)
+SELECT DISTINCT code AS organization_code FROM used
+WHERE code IS NOT NULL AND code NOT IN (SELECT code FROM known WHERE code IS NOT NULL)
+"""
+
+
 def stored_deployments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_deployments")
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from fieldledger.plans import analyses, devices, fieldlog, loggers, snapshot, windows
+from fieldledger.plans import analyses, devices, fieldlog, loggers, qa, snapshot, windows
 from helpers import duckdb_rows, spark_rows
 
 TABLES = ["logger_readings", "logger_files", "field_log", "qa_cells", "usable_windows", "stored_deployments",
@@ -37,6 +37,15 @@ CASES = {
     "coordinates_out_of_bounds": (fieldlog.coordinates_out_of_bounds, fieldlog.COORDINATES_OUT_OF_BOUNDS_SQL),
     "future_start_times": (fieldlog.future_start_times, fieldlog.FUTURE_START_TIMES_SQL),
     "device_type_of_code": (devices.device_type_of_code, devices.DEVICE_TYPE_OF_CODE_SQL),
+    "mark_new_deployments": (snapshot.mark_new_deployments, snapshot.MARK_NEW_DEPLOYMENTS_SQL),
+    "drop_already_stored": (snapshot.drop_already_stored, snapshot.DROP_ALREADY_STORED_SQL),
+    "backfill_candidates": (snapshot.backfill_candidates, snapshot.BACKFILL_CANDIDATES_SQL),
+    "fill_from_snapshot": (snapshot.fill_from_snapshot, snapshot.FILL_FROM_SNAPSHOT_SQL),
+    "new_organizations": (snapshot.new_organizations, snapshot.NEW_ORGANIZATIONS_SQL),
+    "first_qa_row_per_deployment": (qa.first_qa_row_per_deployment, qa.FIRST_QA_ROW_PER_DEPLOYMENT_SQL),
+    "recording_codes_numbered": (qa.recording_codes_numbered, qa.RECORDING_CODES_NUMBERED_SQL),
+    "qa_embedded_serials": (qa.qa_embedded_serials, qa.QA_EMBEDDED_SERIALS_SQL),
+    "invalid_timezones": (qa.invalid_timezones, qa.INVALID_TIMEZONES_SQL),
 }
 
 
