@@ -19,7 +19,7 @@ from ..session import materialize, output_dir
 from ..sources.sinks import write_csv_table, write_submission
 from ..sources.tables import read_table
 from .fieldlog import first_harmonized_per_code, load_harmonized
-from .loggers import load_catalogue, load_readings
+from .loggers import LOGGER_FILE_CATALOGUE_SQL, load_catalogue, load_readings
 
 
 # DuckDB statement of the typed stored devices, over the landed tables as views.
@@ -34,6 +34,118 @@ WHERE device_type IN ('SOUNDTRAP', 'FPOD', 'VEMCO', 'HOBO', 'CTD', 'TEMPERATURE_
 """
 
 
+DEVICE_ROSTER_SQL = r"""
+WITH fl AS (
+  SELECT upper(regexp_replace(trim(deployment_name), '\s+', '', 'g')) AS deployment_code,
+         coalesce(upper(trim(lost)) = 'Y', false) AS lost,
+         recorder_serial, fpod_serial, release_serial, logger_serial, ctd_serial
+  FROM field_log WHERE NOT (status IS NULL OR upper(trim(status)) IN ('', 'NA', 'N/A'))
+),
+codes AS (SELECT DISTINCT deployment_code FROM fl WHERE deployment_code IS NOT NULL),
+from_store AS (
+  SELECT l.deployment_code, v.device_code, 'stored' AS source
+  FROM (SELECT deployment_code, unnest(device_ids) AS device_id FROM stored_deployments
+        WHERE deployment_code IN (SELECT deployment_code FROM codes)) l
+  JOIN stored_devices v ON v.id = l.device_id
+),
+sheet_rows AS (
+  SELECT * FROM fl WHERE deployment_code IS NOT NULL
+                     AND deployment_code NOT IN (SELECT deployment_code FROM stored_deployments)
+),
+recorders AS (
+  SELECT deployment_code, regexp_replace(item, '[*\s]', '', 'g') AS s
+  FROM (SELECT deployment_code, unnest(string_split(recorder_serial, ',')) AS item FROM sheet_rows
+        WHERE recorder_serial IS NOT NULL)
+),
+from_sheet AS (
+  SELECT deployment_code, 'SOUNDTRAP-' || s AS device_code FROM recorders
+  WHERE s <> '' AND upper(s) NOT IN ('NA', 'N/A')
+  UNION ALL SELECT deployment_code, 'FPOD-' || trim(fpod_serial) AS device_code FROM sheet_rows WHERE NOT (fpod_serial IS NULL OR upper(trim(fpod_serial)) IN ('', 'NA', 'N/A'))
+  UNION ALL SELECT deployment_code, 'VEMCO-' || trim(release_serial) AS device_code FROM sheet_rows WHERE NOT (release_serial IS NULL OR upper(trim(release_serial)) IN ('', 'NA', 'N/A'))
+  UNION ALL SELECT deployment_code, 'HOBO-' || trim(logger_serial) AS device_code FROM sheet_rows WHERE NOT (logger_serial IS NULL OR upper(trim(logger_serial)) IN ('', 'NA', 'N/A'))
+  UNION ALL SELECT deployment_code, 'CTD-' || trim(ctd_serial) AS device_code FROM sheet_rows WHERE NOT (ctd_serial IS NULL OR upper(trim(ctd_serial)) IN ('', 'NA', 'N/A'))
+),
+typed AS (
+  SELECT DISTINCT deployment_code, device_code, source,
+         CASE WHEN split_part(device_code, '-', 1) = 'TIDBIT' THEN 'HOBO'
+              ELSE split_part(device_code, '-', 1) END AS device_type
+  FROM (SELECT * FROM from_store UNION ALL SELECT deployment_code, device_code, 'sheet' FROM from_sheet)
+),
+dropped AS (
+  SELECT DISTINCT deployment_code FROM fl WHERE lost
+  INTERSECT SELECT deployment_code FROM typed WHERE device_type = 'SOUNDTRAP'
+),
+kept AS (
+  SELECT * FROM typed
+  WHERE deployment_code NOT IN (SELECT deployment_code FROM dropped)
+    AND device_type IN ('SOUNDTRAP', 'FPOD', 'VEMCO', 'HOBO', 'CTD', 'TEMPERATURE_SENSOR')
+)
+SELECT deployment_code, device_code, device_type,
+       CASE WHEN count(*) OVER (PARTITION BY deployment_code, device_type) > 1
+            THEN 'TEMP_DATA_' || device_type
+                 || CAST(row_number() OVER (PARTITION BY deployment_code, device_type ORDER BY device_code) AS VARCHAR)
+            ELSE 'TEMP_DATA_' || device_type END AS sensor_dataset_code,
+       source
+FROM kept
+"""
+
+
+MATCH_LOGGER_FILES_SQL = r"""
+WITH roster AS (""" + DEVICE_ROSTER_SQL + r"""),
+files AS (SELECT file_id, deployment_code, file_name, logger_type AS device_type
+          FROM (""" + LOGGER_FILE_CATALOGUE_SQL + r""") WHERE filtered),
+d AS (SELECT deployment_code, device_code, device_type, sensor_dataset_code,
+             CASE WHEN contains(device_code, '-') THEN substr(device_code, strpos(device_code, '-') + 1) END AS serial
+      FROM roster),
+nd AS (SELECT deployment_code, device_type, count(*) AS n_dev FROM d GROUP BY deployment_code, device_type),
+nf AS (SELECT deployment_code, device_type, count(*) AS n_file FROM files GROUP BY deployment_code, device_type),
+cnt AS (SELECT nd.deployment_code, nd.device_type, nd.n_dev, coalesce(nf.n_file, 0) AS n_file
+        FROM nd LEFT JOIN nf ON nf.deployment_code = nd.deployment_code AND nf.device_type = nd.device_type),
+multi AS (SELECT deployment_code, device_type FROM cnt WHERE n_dev = n_file AND n_dev > 1),
+hits AS (SELECT DISTINCT d.deployment_code, d.device_type, d.device_code, f.file_id
+         FROM d
+         JOIN multi m ON m.deployment_code = d.deployment_code AND m.device_type = d.device_type
+         JOIN files f ON f.deployment_code = d.deployment_code AND f.device_type = d.device_type
+         WHERE d.serial IS NOT NULL AND d.serial <> '' AND contains(f.file_name, d.serial)),
+per_dev AS (SELECT deployment_code, device_type, device_code, count(*) AS nf, min(file_id) AS fid
+            FROM hits GROUP BY deployment_code, device_type, device_code),
+sure0 AS (SELECT * FROM per_dev WHERE nf = 1),
+sure AS (SELECT s.deployment_code, s.device_type, s.device_code, s.fid AS serial_file FROM sure0 s
+         WHERE (SELECT count(*) FROM sure0 t WHERE t.deployment_code = s.deployment_code
+                AND t.device_type = s.device_type AND t.fid = s.fid) = 1),
+left_dev AS (SELECT d.deployment_code, d.device_type, d.device_code,
+                    row_number() OVER (PARTITION BY d.deployment_code, d.device_type ORDER BY d.device_code) AS rn
+             FROM d JOIN multi m ON m.deployment_code = d.deployment_code AND m.device_type = d.device_type
+             WHERE NOT EXISTS (SELECT 1 FROM sure s WHERE s.deployment_code = d.deployment_code
+                               AND s.device_type = d.device_type AND s.device_code = d.device_code)),
+left_file AS (SELECT f.deployment_code, f.device_type, f.file_id,
+                     row_number() OVER (PARTITION BY f.deployment_code, f.device_type ORDER BY f.file_name, f.file_id) AS rn
+              FROM files f JOIN multi m ON m.deployment_code = f.deployment_code AND m.device_type = f.device_type
+              WHERE NOT EXISTS (SELECT 1 FROM sure s WHERE s.deployment_code = f.deployment_code
+                                AND s.device_type = f.device_type AND s.serial_file = f.file_id)),
+pos AS (SELECT l.deployment_code, l.device_type, l.device_code, r.file_id AS pos_file
+        FROM left_dev l JOIN left_file r ON r.deployment_code = l.deployment_code
+                                        AND r.device_type = l.device_type AND r.rn = l.rn),
+single AS (SELECT f.deployment_code, f.device_type, f.file_id AS single_file
+           FROM files f JOIN cnt c ON c.deployment_code = f.deployment_code AND c.device_type = f.device_type
+           WHERE c.n_dev = 1 AND c.n_file = 1)
+SELECT d.deployment_code, d.device_code, d.sensor_dataset_code,
+       CASE WHEN c.n_dev <> c.n_file THEN NULL
+            WHEN c.n_dev = 1 THEN sg.single_file
+            ELSE coalesce(s.serial_file, p.pos_file) END AS file_id,
+       CASE WHEN c.n_dev <> c.n_file
+            THEN 'devices ' || CAST(c.n_dev AS VARCHAR) || ' files ' || CAST(c.n_file AS VARCHAR)
+            WHEN c.n_dev > 1 AND s.serial_file IS NULL THEN 'paired by position' END AS note
+FROM d
+JOIN cnt c ON c.deployment_code = d.deployment_code AND c.device_type = d.device_type
+LEFT JOIN sure s ON s.deployment_code = d.deployment_code AND s.device_type = d.device_type
+                AND s.device_code = d.device_code
+LEFT JOIN pos p ON p.deployment_code = d.deployment_code AND p.device_type = d.device_type
+               AND p.device_code = d.device_code
+LEFT JOIN single sg ON sg.deployment_code = d.deployment_code AND sg.device_type = d.device_type
+"""
+
+
 def roster(harmonized: DataFrame, stored_deployments: DataFrame, stored_devices: DataFrame) -> DataFrame:
     """Expected temperature devices per harmonised deployment code.
 

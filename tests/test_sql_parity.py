@@ -46,6 +46,8 @@ CASES = {
     "recording_codes_numbered": (qa.recording_codes_numbered, qa.RECORDING_CODES_NUMBERED_SQL),
     "qa_embedded_serials": (qa.qa_embedded_serials, qa.QA_EMBEDDED_SERIALS_SQL),
     "invalid_timezones": (qa.invalid_timezones, qa.INVALID_TIMEZONES_SQL),
+    "device_roster": (devices.device_roster, devices.DEVICE_ROSTER_SQL),
+    "match_logger_files": (devices.match_logger_files, devices.MATCH_LOGGER_FILES_SQL),
 }
 
 
