@@ -107,6 +107,55 @@ WHERE deployment_datetime > TIMESTAMP '2025-01-01 00:00:00'
 """
 
 
+COMBINED_FIELD_COMMENTS_SQL = r"""
+SELECT row_id,
+       concat_ws('; ', CASE WHEN comments <> '' THEN comments END,
+                 CASE WHEN vessel <> '' THEN 'Vessel ' || vessel END,
+                 CASE WHEN recording_uri <> '' THEN 'URI ' || recording_uri END) AS comments
+FROM field_log
+"""
+
+DEPLOYMENT_DEVICE_CODES_SQL = r"""
+WITH parts AS (
+  SELECT row_id,
+         coalesce(list_transform(
+             list_filter(list_transform(string_split(recorder_serial, ','),
+                                        lambda x: regexp_replace(x, '[*\s]', '', 'g')),
+                         lambda x: x <> '' AND upper(x) NOT IN ('NA', 'N/A')),
+             lambda s: 'SOUNDTRAP-' || s), CAST([] AS VARCHAR[])) AS recorders,
+         CASE WHEN NOT (fpod_serial IS NULL OR upper(trim(fpod_serial)) IN ('', 'NA', 'N/A')) THEN 'FPOD-' || trim(fpod_serial) END AS fpod,
+         CASE WHEN NOT (release_model IS NULL OR upper(trim(release_model)) IN ('', 'NA', 'N/A')) AND contains(upper(trim(release_model)), 'VR2AR')
+                   AND NOT (release_serial IS NULL OR upper(trim(release_serial)) IN ('', 'NA', 'N/A')) THEN 'VEMCO-' || trim(release_serial)
+              WHEN NOT (release_model IS NULL OR upper(trim(release_model)) IN ('', 'NA', 'N/A')) AND (release_serial IS NULL OR upper(trim(release_serial)) IN ('', 'NA', 'N/A')) THEN upper(trim(release_model)) END AS release,
+         CASE WHEN NOT (logger_serial IS NULL OR upper(trim(logger_serial)) IN ('', 'NA', 'N/A'))
+              THEN upper(coalesce(CASE WHEN NOT (logger_model IS NULL OR upper(trim(logger_model)) IN ('', 'NA', 'N/A')) THEN trim(logger_model) END, 'TIDBIT'))
+                   || '-' || trim(logger_serial) END AS logger,
+         CASE WHEN NOT (ctd_serial IS NULL OR upper(trim(ctd_serial)) IN ('', 'NA', 'N/A')) THEN 'CTD-' || trim(ctd_serial) END AS ctd
+  FROM field_log
+), items AS (
+  SELECT row_id, list_concat(recorders, list_filter([fpod, release, logger, ctd], lambda x: x IS NOT NULL)) AS items
+  FROM parts
+)
+SELECT row_id, CASE WHEN len(items) > 0 THEN array_to_string(items, ',') END AS device_codes FROM items
+"""
+
+FILL_STATUS_WITHIN_DEPLOYMENT_SQL = r"""
+WITH n AS (
+  SELECT row_id, upper(trim(deployment_name)) AS deployment_code,
+         CASE WHEN NOT (status IS NULL OR upper(trim(status)) IN ('', 'NA', 'N/A')) THEN upper(trim(status)) END AS s
+  FROM field_log WHERE deployment_name IS NOT NULL
+), g AS (
+  SELECT deployment_code, count(DISTINCT s) AS n_status FROM n GROUP BY deployment_code
+)
+SELECT n.row_id, n.deployment_code,
+       coalesce(n.s, first_value(n.s IGNORE NULLS) OVER (
+           PARTITION BY n.deployment_code ORDER BY n.row_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS status,
+       g.n_status > 1 AS conflict
+FROM n JOIN g ON g.deployment_code = n.deployment_code
+"""
+
+
 def harmonize(field_log: DataFrame) -> DataFrame:
     """Field-log rows to typed deployments.
 

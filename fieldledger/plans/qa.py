@@ -123,6 +123,40 @@ WHERE tz.kind IS NULL OR tz.kind = 'missing'
 """
 
 
+COMPROMISED_INTERVALS_SQL = r"""
+WITH c AS (
+  SELECT workbook, sheet_name, row_no, kind, time_value,
+         CAST(regexp_extract(header, '^Compromised Data([0-9]) (Start|End)$', 1) AS INTEGER) AS n,
+         regexp_extract(header, '^Compromised Data([0-9]) (Start|End)$', 2) AS side
+  FROM qa_cells
+  WHERE sheet_name <> 'Recording Intervals' AND row_no > 5
+    AND regexp_matches(header, '^Compromised Data([0-9]) (Start|End)$')
+)
+SELECT workbook, sheet_name, row_no, n,
+       max(CASE WHEN kind = 'datetime' AND side = 'Start' THEN time_value END) AS interval_start,
+       max(CASE WHEN kind = 'datetime' AND side = 'End' THEN time_value END) AS interval_end
+FROM c
+GROUP BY workbook, sheet_name, row_no, n
+HAVING bool_or(kind = 'datetime')
+"""
+
+MISSING_MANDATORY_RECORDING_VALUES_SQL = r"""
+WITH data AS (SELECT * FROM qa_cells WHERE sheet_name <> 'Recording Intervals' AND row_no > 5),
+waived AS (
+  SELECT DISTINCT workbook, sheet_name, row_no FROM data
+  WHERE (header IN ('Device Lost?', 'Lost') AND upper(trim(text_value)) = 'Y')
+     OR (header IN ('Quality', 'Recording Quality') AND upper(trim(text_value)) = 'UNUSABLE')
+)
+SELECT d.workbook, d.sheet_name, d.row_no, d.header
+FROM data d
+WHERE d.header IN ('Duration (s)', 'Duration secs', 'Interval (s)', 'Interval secs', 'Sample Rate (kHz)',
+                   'SR kHz', 'Channels', 'N Channels', 'Timezone', 'Time Zone')
+  AND (d.kind = 'missing' OR (d.kind = 'text' AND (d.text_value IS NULL OR trim(d.text_value) = '')))
+  AND NOT EXISTS (SELECT 1 FROM waived w WHERE w.workbook = d.workbook AND w.sheet_name = d.sheet_name
+                  AND w.row_no = d.row_no)
+"""
+
+
 def load_cells(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "qa_cells")
 

@@ -48,6 +48,13 @@ CASES = {
     "invalid_timezones": (qa.invalid_timezones, qa.INVALID_TIMEZONES_SQL),
     "device_roster": (devices.device_roster, devices.DEVICE_ROSTER_SQL),
     "match_logger_files": (devices.match_logger_files, devices.MATCH_LOGGER_FILES_SQL),
+    "combined_field_comments": (fieldlog.combined_field_comments, fieldlog.COMBINED_FIELD_COMMENTS_SQL),
+    "deployment_device_codes": (fieldlog.deployment_device_codes, fieldlog.DEPLOYMENT_DEVICE_CODES_SQL),
+    "fill_status_within_deployment": (fieldlog.fill_status_within_deployment,
+                                      fieldlog.FILL_STATUS_WITHIN_DEPLOYMENT_SQL),
+    "compromised_intervals": (qa.compromised_intervals, qa.COMPROMISED_INTERVALS_SQL),
+    "missing_mandatory_recording_values": (qa.missing_mandatory_recording_values,
+                                           qa.MISSING_MANDATORY_RECORDING_VALUES_SQL),
 }
 
 
