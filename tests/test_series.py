@@ -132,3 +132,85 @@ def test_quantiles_within_rank_error(spark, mid_dir):
             exact = math.ceil(q * n)
             ranks = np.nonzero(v == val)[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - exact)) <= 0.01 * n + 1
+
+
+# Candidate formats per logger type in order: (name, field order, fewest and most time fields).
+BRUTE_FORMATS = {
+    "FPOD": [("dmy_hm", "dmy", 2, 2)],
+    "SOUNDTRAP": [("mdy_hms", "mdy", 3, 3), ("dmy_hms", "dmy", 3, 3), ("ymd_hms", "ymd", 3, 3)],
+    "HOBO": [("mdy_hms", "mdy", 2, 3), ("ymd_hms", "ymd", 3, 3)],
+    "VEMCO": [("ymd_hms", "ymd", 0, 3), ("mdy_hm", "mdy", 2, 2)],
+    "CTD": [("mdy_hms", "mdy", 3, 3)],
+}
+
+
+def _brute_parse(text: str, order: str, tmin: int, tmax: int):
+    fields = re.split(r"[-/_ :]+", text.strip(" "))
+    if not all(re.fullmatch(r"[0-9]+", f) for f in fields) or not 3 + tmin <= len(fields) <= 3 + tmax:
+        return None
+    date = dict(zip(order, fields[:3]))
+    clock = fields[3:] + ["0"] * (6 - len(fields))
+    if len(date["y"]) != 4 or len(date["m"]) > 2 or len(date["d"]) > 2 or any(len(x) > 2 for x in clock):
+        return None
+    try:
+        return dt.datetime(int(date["y"]), int(date["m"]), int(date["d"]), *map(int, clock))
+    except ValueError:
+        return None
+
+
+def test_time_formats_match_brute_force(spark, mid_dir):
+    cat = loggers.load_catalogue(spark, mid_dir).where("logger_type IS NOT NULL") \
+        .select("file_id", "logger_type").toPandas()
+    raw = pd.read_parquet(os.path.join(mid_dir, "logger_readings.parquet"))
+    raw = raw.merge(cat, on="file_id")
+    expected = {}
+    for (fid, ltype), g in raw.groupby(["file_id", "logger_type"]):
+        texts = [t for t in g.time_text if isinstance(t, str) and t.strip(" ") != ""]
+        fails = [sum(_brute_parse(t, o, a, b) is None for t in texts) for _, o, a, b in BRUTE_FORMATS[ltype]]
+        pick = next((i for i, f in enumerate(fails) if f == 0), len(fails) - 1)
+        expected[fid] = (ltype, BRUTE_FORMATS[ltype][pick][0], len(g), len(g) - len(texts), fails[pick])
+    got = {r.file_id: (r.logger_type, r.time_format, r.n_readings, r.n_blank, r.n_unparsed)
+           for r in loggers.file_time_formats(spark, mid_dir).collect()}
+    assert got == expected
+
+
+def test_sensor_values_match_brute_force(spark, mid_dir):
+    from fieldledger.plans import devices
+    matches = devices.match_logger_files(spark, mid_dir).where("file_id IS NOT NULL").toPandas()
+    cat = loggers.load_catalogue(spark, mid_dir).select("file_id", "logger_type").toPandas()
+    files = pd.read_parquet(os.path.join(mid_dir, "logger_files.parquet"))[["file_id", "header_line"]]
+    raw = pd.read_parquet(os.path.join(mid_dir, "logger_readings.parquet"))
+    num = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    value_cols = {"Temp", "Temp_C", "Internal_temp_C", "Temperature_C"}
+    expected = []
+    for m in matches.merge(cat, on="file_id").merge(files, on="file_id").itertuples():
+        header = [h.strip(" ") for h in (m.header_line or "").split(",")]
+        if not value_cols & set(header):
+            continue
+        g = raw[raw.file_id == m.file_id][["time_text", "value_text"]].drop_duplicates()
+        texts = [t for t in g.time_text if isinstance(t, str) and t.strip(" ") != ""]
+        formats = BRUTE_FORMATS[m.logger_type]
+        fails = [sum(_brute_parse(t, o, a, b) is None for t in texts) for _, o, a, b in formats]
+        _, order, a, b = formats[next((i for i, f in enumerate(fails) if f == 0), len(fails) - 1)]
+        rows = []
+        for t, v in zip(g.time_text, g.value_text):
+            when = _brute_parse(t, order, a, b) if isinstance(t, str) and t.strip(" ") != "" else None
+            val = float(v.strip(" ")) if isinstance(v, str) and num.match(v.strip(" ")) else None
+            if val is not None and m.logger_type == "SOUNDTRAP":
+                val = val - (-0.060 * val - 1.26)
+            rows.append((when, val))
+        if m.logger_type == "FPOD":
+            hours = {}
+            for when, val in rows:
+                hours.setdefault(when.replace(minute=0, second=0) if when else None, []).append(val)
+            out = [(h, None if any(x is None for x in vs) else sum(vs) / len(vs)) for h, vs in hours.items()]
+        else:
+            out = [(w, v) for w, v in rows if w is not None]
+        for when, val in out:
+            expected.append((m.deployment_code, m.device_code, m.sensor_dataset_code, when,
+                             None if val is None else round(val, 9)))
+    got = [(r.deployment_code, r.device_code, r.sensor_dataset_code, r.sensor_value_datetime,
+            None if r.sensor_value_value is None else round(r.sensor_value_value, 9))
+           for r in devices.sensor_values_series(spark, mid_dir).collect()]
+    assert len(expected) > 0
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
