@@ -214,3 +214,38 @@ def test_sensor_values_match_brute_force(spark, mid_dir):
            for r in devices.sensor_values_series(spark, mid_dir).collect()]
     assert len(expected) > 0
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_trim_counts_match_brute_force(spark, mid_dir):
+    from fieldledger.plans import fieldlog
+    first = {}
+    for r in fieldlog.harmonize_field_log(spark, mid_dir).collect():
+        if r.deployment_code is not None and (r.deployment_code not in first or r.row_id < first[r.deployment_code].row_id):
+            first[r.deployment_code] = r
+    cat = loggers.load_catalogue(spark, mid_dir).where("logger_type IS NOT NULL").toPandas()
+    raw = pd.read_parquet(os.path.join(mid_dir, "logger_readings.parquet"))
+    expected = {}
+    for f in cat.itertuples():
+        w = first.get(f.deployment_code)
+        if w is None or w.deployment_datetime is None or w.recovery_datetime is None:
+            continue
+        g = raw[raw.file_id == f.file_id]
+        texts = [t for t in g.time_text if isinstance(t, str) and t.strip(" ") != ""]
+        if len(g) == 0:
+            continue
+        formats = BRUTE_FORMATS[f.logger_type]
+        fails = [sum(_brute_parse(t, o, a, b) is None for t in texts) for _, o, a, b in formats]
+        _, order, a, b = formats[next((i for i, x in enumerate(fails) if x == 0), len(fails) - 1)]
+        start = w.deployment_datetime.date() + dt.timedelta(days=2)
+        end = w.recovery_datetime.date() - dt.timedelta(days=1)
+        counts = [0, 0, 0]
+        for t in texts:
+            when = _brute_parse(t, order, a, b)
+            if when is not None:
+                counts[0 if when.date() < start else 2 if when.date() > end else 1] += 1
+        if sum(counts):
+            expected[f.file_id] = (f.deployment_code, counts[1], counts[0], counts[2])
+    got = {r.file_id: (r.deployment_code, r.n_kept, r.n_before, r.n_after)
+           for r in loggers.trim_readings_to_window(spark, mid_dir).collect()}
+    assert len(expected) > 0
+    assert got == expected
