@@ -146,6 +146,55 @@ LEFT JOIN single sg ON sg.deployment_code = d.deployment_code AND sg.device_type
 """
 
 
+RESOLVE_DEVICE_CODES_SQL = r"""
+WITH items AS (SELECT deployment_code, device_code, CASE WHEN regexp_matches(deployment_code, '^[A-Z]+_') THEN regexp_extract(deployment_code, '^([A-Z]+)_', 1) ELSE deployment_code END AS organization_code
+               FROM (""" + DEVICE_ROSTER_SQL + r""") WHERE source = 'sheet'),
+per_code AS (SELECT device_code, count(*) AS n, min(organization_code) AS owner
+             FROM stored_devices GROUP BY device_code)
+SELECT i.deployment_code, i.device_code,
+       CASE WHEN EXISTS (SELECT 1 FROM stored_devices s WHERE s.organization_code = i.organization_code
+                         AND s.device_code = i.device_code) THEN 'known'
+            WHEN coalesce(p.n, 0) = 0 THEN 'unknown'
+            WHEN p.n = 1 THEN 'replaced' ELSE 'ambiguous' END AS outcome,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM stored_devices s WHERE s.organization_code = i.organization_code
+                             AND s.device_code = i.device_code) AND p.n = 1
+            THEN p.owner || ':' || i.device_code ELSE i.device_code END AS resolved_code
+FROM items i LEFT JOIN per_code p ON p.device_code = i.device_code
+"""
+
+KNOWN_DEVICE_KEYS_SQL = r"""
+SELECT organization_code, device_code FROM stored_devices
+UNION
+SELECT CASE WHEN regexp_matches(deployment_code, '^[A-Z]+_') THEN regexp_extract(deployment_code, '^([A-Z]+)_', 1) ELSE deployment_code END, device_code FROM (""" + DEVICE_ROSTER_SQL + r""") WHERE source = 'sheet'
+"""
+
+STORED_PLUS_PENDING_DEVICES_SQL = r"""
+SELECT organization_code, device_code, 'stored' AS source FROM stored_devices
+UNION ALL
+SELECT CASE WHEN regexp_matches(first_code, '^[A-Z]+_') THEN regexp_extract(first_code, '^([A-Z]+)_', 1) ELSE first_code END, device_code, 'sheet'
+FROM (SELECT device_code, min(deployment_code) AS first_code FROM (""" + DEVICE_ROSTER_SQL + r""")
+      WHERE source = 'sheet' AND device_code NOT IN (SELECT device_code FROM stored_devices)
+      GROUP BY device_code)
+"""
+
+DATASET_COVERAGE_REPORT_SQL = r"""
+WITH cand AS (SELECT DISTINCT deployment_code, sensor_dataset_code FROM (""" + MATCH_LOGGER_FILES_SQL + r""")
+              WHERE file_id IS NOT NULL),
+stored AS (SELECT DISTINCT d.deployment_code, s.sensor_dataset_code
+           FROM stored_datasets s JOIN stored_deployments d ON d.id = s.deployment_id)
+SELECT 'not_reproduced' AS direction, * FROM (SELECT * FROM stored EXCEPT SELECT * FROM cand)
+UNION ALL
+SELECT 'not_stored', * FROM (SELECT * FROM cand EXCEPT SELECT * FROM stored)
+"""
+
+DATASET_COMPLETENESS_COUNTS_SQL = r"""
+SELECT deployment_code IN (SELECT deployment_code FROM stored_deployments) AS deployment_stored,
+       file_id IS NOT NULL AS has_file, count(*) AS n
+FROM (""" + MATCH_LOGGER_FILES_SQL + r""")
+GROUP BY 1, 2
+"""
+
+
 def roster(harmonized: DataFrame, stored_deployments: DataFrame, stored_devices: DataFrame) -> DataFrame:
     """Expected temperature devices per harmonised deployment code.
 

@@ -53,6 +53,11 @@ CASES = {
     "fill_status_within_deployment": (fieldlog.fill_status_within_deployment,
                                       fieldlog.FILL_STATUS_WITHIN_DEPLOYMENT_SQL),
     "compromised_intervals": (qa.compromised_intervals, qa.COMPROMISED_INTERVALS_SQL),
+    "resolve_device_codes": (devices.resolve_device_codes, devices.RESOLVE_DEVICE_CODES_SQL),
+    "known_device_keys": (devices.known_device_keys, devices.KNOWN_DEVICE_KEYS_SQL),
+    "stored_plus_pending_devices": (devices.stored_plus_pending_devices, devices.STORED_PLUS_PENDING_DEVICES_SQL),
+    "dataset_coverage_report": (devices.dataset_coverage_report, devices.DATASET_COVERAGE_REPORT_SQL),
+    "dataset_completeness_counts": (devices.dataset_completeness_counts, devices.DATASET_COMPLETENESS_COUNTS_SQL),
     "missing_mandatory_recording_values": (qa.missing_mandatory_recording_values,
                                            qa.MISSING_MANDATORY_RECORDING_VALUES_SQL),
 }
