@@ -91,6 +91,36 @@ WHERE deployment_datetime > recovery_datetime
 """
 
 
+INVALID_ANALYSIS_SOURCES_SQL = r"""
+WITH a AS (SELECT row_number() OVER () AS rid, deployment_code, analysis_code, analysis_sound_source_codes AS l
+           FROM analyses),
+raw AS (SELECT rid, deployment_code, analysis_code, unnest(string_split(l, ',')) AS item,
+               generate_subscripts(string_split(l, ','), 1) AS pos
+        FROM a WHERE l IS NOT NULL)
+SELECT deployment_code, analysis_code, string_agg(trim(item), ',' ORDER BY pos) AS bad_codes
+FROM raw
+WHERE trim(item) <> ''
+  AND trim(item) NOT IN (SELECT code FROM vocabulary WHERE table_name = 'sound_sources')
+GROUP BY rid, deployment_code, analysis_code
+"""
+
+UNDECLARED_DETECTION_SOURCES_SQL = r"""
+WITH triples AS (
+  SELECT DISTINCT deployment_code, analysis_code, detection_sound_source_code AS sound_source_code FROM detections
+), declared AS (
+  SELECT DISTINCT dep, analysis_code, trim(raw) AS item FROM (
+    SELECT CASE WHEN contains(deployment_code, ':') THEN substr(deployment_code, strpos(deployment_code, ':') + 1)
+                ELSE deployment_code END AS dep,
+           analysis_code, unnest(string_split(analysis_sound_source_codes, ',')) AS raw
+    FROM analyses WHERE analysis_sound_source_codes IS NOT NULL)
+  WHERE trim(raw) <> ''
+)
+SELECT * FROM triples t
+WHERE NOT EXISTS (SELECT 1 FROM declared d WHERE d.dep = t.deployment_code AND d.analysis_code = t.analysis_code
+                  AND d.item = t.sound_source_code)
+"""
+
+
 def vocabulary_codes(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Distinct codes of one vocabulary table (a small, fixed-size list)."""
     v = read_table(spark, root, "vocabulary", ["table_name", "code"])
@@ -117,7 +147,7 @@ def invalid_analysis_sources(spark: SparkSession, root: str) -> DataFrame:
     """Per analysis row, the declared sources missing from the vocabulary, in list order."""
     an = read_with_row_id(spark, root, "analyses", ["deployment_code", "analysis_code", "analysis_sound_source_codes"])
     items = an.select("_row", "deployment_code", "analysis_code",
-                      F.posexplode(F.filter(F.transform(F.split("analysis_sound_source_codes", ","), F.trim),
+                      F.posexplode(F.filter(F.transform(F.split("analysis_sound_source_codes", ","), lambda x: F.trim(x)),
                                             lambda x: x != "")).alias("pos", "item"))
     vocab = F.broadcast(vocabulary_codes(spark, root, "sound_sources"))
     bad = items.join(vocab, items["item"] == vocab["code"], "left_anti")
@@ -201,7 +231,7 @@ def undeclared_detection_sources(spark: SparkSession, root: str) -> DataFrame:
     """Detection sources that their analysis did not declare (orphans and null sources included)."""
     an = read_table(spark, root, "analyses", ["deployment_code", "analysis_code", "analysis_sound_source_codes"])
     declared = an.select(strip_org_prefix("deployment_code").alias("deployment_code"), "analysis_code",
-                         F.explode(F.filter(F.transform(F.split("analysis_sound_source_codes", ","), F.trim),
+                         F.explode(F.filter(F.transform(F.split("analysis_sound_source_codes", ","), lambda x: F.trim(x)),
                                             lambda x: x != "")).alias("sound_source_code")).distinct()
     triples = detection_triples(spark, root)
     keys = ["deployment_code", "analysis_code", "sound_source_code"]

@@ -77,7 +77,7 @@ def extract_record_type(lines: DataFrame, record_type: str, file_col: str = "fil
     offset = RECORD_VALUE_OFFSETS[record_type]
     fields = F.split(F.col(text_col), ",", -1)
     header = lines.where(F.col(line_col) == 2).select(
-        file_col, (F.array_position(F.transform(fields, F.trim), RECORD_TYPE_HEADER) - 1).alias("__type_ix"))
+        file_col, (F.array_position(F.transform(fields, lambda x: F.trim(x)), RECORD_TYPE_HEADER) - 1).alias("__type_ix"))
     data = lines.where(F.col(line_col) > 2).join(header.where(F.col("__type_ix") >= 0), file_col)
     f = F.split(F.col(text_col), ",", -1)
     rec = data.select(file_col, line_col, F.trim(F.get(f, F.col("__type_ix"))).alias("record_type"),

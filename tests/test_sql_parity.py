@@ -33,6 +33,8 @@ CASES = {
     "split_qualified_codes": (analyses.split_qualified_codes, analyses.SPLIT_QUALIFIED_CODES_SQL),
     "invalid_detection_vocabulary": (analyses.invalid_detection_vocabulary, analyses.INVALID_DETECTION_VOCABULARY_SQL),
     "orphan_detections": (analyses.orphan_detections, analyses.ORPHAN_DETECTIONS_SQL),
+    "invalid_analysis_sources": (analyses.invalid_analysis_sources, analyses.INVALID_ANALYSIS_SOURCES_SQL),
+    "undeclared_detection_sources": (analyses.undeclared_detection_sources, analyses.UNDECLARED_DETECTION_SOURCES_SQL),
     "start_after_end": (analyses.start_after_end, analyses.START_AFTER_END_SQL),
     "coordinates_out_of_bounds": (fieldlog.coordinates_out_of_bounds, fieldlog.COORDINATES_OUT_OF_BOUNDS_SQL),
     "future_start_times": (fieldlog.future_start_times, fieldlog.FUTURE_START_TIMES_SQL),
