@@ -111,16 +111,21 @@ def ordered_list(df: DataFrame, key, value: str, order: list[str], out: str, sep
 
 
 def capped_examples(df: DataFrame, key, value: str, n: int = 6, sep: str = ", ") -> DataFrame:
-    """Per key: the first ``n`` distinct non-null values in ascending order, and how many more."""
+    """Per key: the first ``n`` distinct non-null values in ascending order, and how many more.
+
+    The count is a distributed aggregate; the examples come from a rank filter (``row_number() <=
+    n``), which Spark runs as a per-partition group limit before the shuffle, so a key with very
+    many distinct values never sends them all to one task.
+    """
     key = _cols(key)
     d = df.where(F.col(value).isNotNull()).select(*key, value).distinct()
+    counts = d.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.partitionBy(*key).orderBy(F.col(value).asc())
-    d = d.withColumn("__rn", F.row_number().over(w))
-    return (d.groupBy(*key).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(
-            F.when(F.col("__rn") <= n, F.struct(F.col("__rn"), F.col(value).alias("v"))))),
-            lambda s: s["v"]), sep).alias("examples"),
-        F.greatest(F.count(F.lit(1)) - F.lit(n), F.lit(0)).cast("long").alias("n_more")))
+    top = d.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n)
+    examples = top.groupBy(*key).agg(F.array_join(F.transform(F.array_sort(F.collect_list(
+        F.struct(F.col("__rn"), F.col(value).alias("v")))), lambda s: s["v"]), sep).alias("examples"))
+    return examples.join(counts, key).select(
+        *key, "examples", F.greatest(F.col("__n") - F.lit(n), F.lit(0)).cast("long").alias("n_more"))
 
 
 def fill_within_group(df: DataFrame, key, col: str, order: list[Column], missing: Column,

@@ -121,6 +121,16 @@ WHERE NOT EXISTS (SELECT 1 FROM declared d WHERE d.dep = t.deployment_code AND d
 """
 
 
+EXAMPLE_OFFENDERS_SQL = r"""
+WITH d AS (SELECT DISTINCT type, value FROM (""" + INVALID_DETECTION_VOCABULARY_SQL + r""") WHERE value IS NOT NULL),
+r AS (SELECT type, value, row_number() OVER (PARTITION BY type ORDER BY value) AS rn,
+             count(*) OVER (PARTITION BY type) AS n
+      FROM d)
+SELECT type, string_agg(value, ', ' ORDER BY rn) AS examples, CAST(greatest(max(n) - 6, 0) AS BIGINT) AS n_more
+FROM r WHERE rn <= 6 GROUP BY type
+"""
+
+
 def vocabulary_codes(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Distinct codes of one vocabulary table (a small, fixed-size list)."""
     v = read_table(spark, root, "vocabulary", ["table_name", "code"])

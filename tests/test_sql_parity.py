@@ -33,6 +33,7 @@ CASES = {
     "split_qualified_codes": (analyses.split_qualified_codes, analyses.SPLIT_QUALIFIED_CODES_SQL),
     "invalid_detection_vocabulary": (analyses.invalid_detection_vocabulary, analyses.INVALID_DETECTION_VOCABULARY_SQL),
     "orphan_detections": (analyses.orphan_detections, analyses.ORPHAN_DETECTIONS_SQL),
+    "example_offenders": (analyses.example_offenders, analyses.EXAMPLE_OFFENDERS_SQL),
     "invalid_analysis_sources": (analyses.invalid_analysis_sources, analyses.INVALID_ANALYSIS_SOURCES_SQL),
     "undeclared_detection_sources": (analyses.undeclared_detection_sources, analyses.UNDECLARED_DETECTION_SOURCES_SQL),
     "start_after_end": (analyses.start_after_end, analyses.START_AFTER_END_SQL),
