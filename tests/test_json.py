@@ -65,3 +65,4 @@ def test_json_set_field_matches_python_json(spark, data_dir, scale):
     got = {r.id: (None if r.deployment_json is None else json.loads(r.deployment_json))
            for r in snapshot.json_set_field(spark, folder).collect()}
     assert got == expected
+
