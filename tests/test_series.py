@@ -249,3 +249,46 @@ def test_trim_counts_match_brute_force(spark, mid_dir):
            for r in loggers.trim_readings_to_window(spark, mid_dir).collect()}
     assert len(expected) > 0
     assert got == expected
+
+
+def _brute_rates(spark, mid_dir):
+    cat = loggers.load_catalogue(spark, mid_dir).where("logger_type IS NOT NULL") \
+        .select("file_id", "logger_type").toPandas()
+    raw = pd.read_parquet(os.path.join(mid_dir, "logger_readings.parquet")).merge(cat, on="file_id")
+    num = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    out = []
+    for (fid, ltype), g in raw.groupby(["file_id", "logger_type"]):
+        g = g[["time_text", "value_text"]].drop_duplicates()
+        texts = [t for t in g.time_text if isinstance(t, str) and t.strip(" ") != ""]
+        formats = BRUTE_FORMATS[ltype]
+        fails = [sum(_brute_parse(t, o, a, b) is None for t in texts) for _, o, a, b in formats]
+        _, order, a, b = formats[next((i for i, x in enumerate(fails) if x == 0), len(fails) - 1)]
+        kept = set()
+        for t, v in zip(g.time_text, g.value_text):
+            when = _brute_parse(t, order, a, b) if isinstance(t, str) and t.strip(" ") != "" else None
+            if when is not None and isinstance(v, str) and num.match(v.strip(" ")):
+                kept.add((when, float(v.strip(" "))))
+        prev = None
+        for when, val in sorted(kept):
+            if prev is None:
+                rate = 0.0
+            else:
+                hours = (when - prev[0]).total_seconds() / 3600
+                rate = None if hours == 0 else (val - prev[1]) / hours
+            out.append((fid, when, val, rate, prev[1] if prev else None))
+            prev = (when, val)
+    return out
+
+
+def test_rates_and_spikes_match_brute_force(spark, mid_dir):
+    expected = _brute_rates(spark, mid_dir)
+    def r9(x):
+        return None if x is None else round(x, 9)
+    got = sorted((r.file_id, r.reading_time, r.value, r9(r.rate_per_hour))
+                 for r in loggers.reading_rates(spark, mid_dir).collect())
+    assert got == sorted((f, w, v, r9(r)) for f, w, v, r, _ in expected)
+    spikes = sorted((r.file_id, r.reading_time, r.value) for r in loggers.temperature_spikes(spark, mid_dir).collect())
+    expected_spikes = sorted((f, w, v) for f, w, v, r, p in expected
+                             if (r is not None and abs(r) > 3.0) or (r is None and v != p))
+    assert len(expected_spikes) > 0
+    assert spikes == expected_spikes
