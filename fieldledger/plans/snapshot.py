@@ -118,6 +118,29 @@ WHERE code IS NOT NULL AND code NOT IN (SELECT code FROM known WHERE code IS NOT
 """
 
 
+MERGED_DEVICE_CODES_SQL = r"""
+WITH own AS (
+  SELECT u.id, 0 AS src, CAST(0 AS BIGINT) AS rid, u.pos, v.device_code
+  FROM (SELECT id, unnest(device_ids) AS device_id, generate_subscripts(device_ids, 1) AS pos
+        FROM stored_deployments) u
+  JOIN stored_devices v ON v.id = u.device_id
+), rec AS (
+  SELECT deployment_id AS id, 1 AS src, id AS rid,
+         generate_subscripts(string_split(regexp_replace(recording_device_codes, '\s', '', 'g'), ','), 1) AS pos,
+         unnest(string_split(regexp_replace(recording_device_codes, '\s', '', 'g'), ',')) AS device_code
+  FROM stored_recordings WHERE recording_device_codes IS NOT NULL
+), items AS (
+  SELECT id, src, rid, pos, regexp_replace(device_code, '\s', '', 'g') AS device_code
+  FROM (SELECT * FROM own UNION ALL SELECT * FROM rec)
+  WHERE device_code IS NOT NULL AND regexp_replace(device_code, '\s', '', 'g') <> ''
+  QUALIFY row_number() OVER (PARTITION BY id, regexp_replace(device_code, '\s', '', 'g') ORDER BY src, rid, pos) = 1
+)
+SELECT d.id, string_agg(i.device_code, ',' ORDER BY i.src, i.rid, i.pos) AS device_codes
+FROM stored_deployments d LEFT JOIN items i ON i.id = d.id
+GROUP BY d.id
+"""
+
+
 def stored_deployments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_deployments")
 

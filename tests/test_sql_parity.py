@@ -26,6 +26,7 @@ CASES = {
     "distinct_readings": (loggers.distinct_readings, loggers.DISTINCT_READINGS_SQL),
     "parent_deployment_codes": (snapshot.parent_deployment_codes, snapshot.PARENT_DEPLOYMENT_CODES_SQL),
     "snapshot_device_codes": (snapshot.snapshot_device_codes, snapshot.SNAPSHOT_DEVICE_CODES_SQL),
+    "merged_device_codes": (snapshot.merged_device_codes, snapshot.MERGED_DEVICE_CODES_SQL),
     "denormalized_snapshot": (snapshot.denormalized_snapshot, snapshot.DENORMALIZED_SNAPSHOT_SQL),
     "split_vocabularies": (snapshot.split_vocabularies, snapshot.SPLIT_VOCABULARIES_SQL),
     "analysis_source_items": (analyses.analysis_source_items, analyses.ANALYSIS_SOURCE_ITEMS_SQL),
