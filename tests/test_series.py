@@ -292,3 +292,27 @@ def test_rates_and_spikes_match_brute_force(spark, mid_dir):
                              if (r is not None and abs(r) > 3.0) or (r is None and v != p))
     assert len(expected_spikes) > 0
     assert spikes == expected_spikes
+
+
+def test_soundtrap_calibration_matches_brute_force(spark, mid_dir):
+    cat = loggers.load_catalogue(spark, mid_dir).where("logger_type = 'SOUNDTRAP'").select("file_id").toPandas()
+    files = pd.read_parquet(os.path.join(mid_dir, "logger_files.parquet"))
+    ok = {f for f, h in zip(files.file_id, files.header_line)
+          if isinstance(h, str) and {"Temp_C", "Internal_temp_C"} & {x.strip(" ") for x in h.split(",")}}
+    raw = pd.read_parquet(os.path.join(mid_dir, "logger_readings.parquet"))
+    raw = raw[raw.file_id.isin(set(cat.file_id) & ok)]
+    num = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    expected = []
+    for fid, g in raw.groupby("file_id"):
+        texts = [t for t in g.time_text if isinstance(t, str) and t.strip(" ") != ""]
+        formats = BRUTE_FORMATS["SOUNDTRAP"]
+        fails = [sum(_brute_parse(t, o, a, b) is None for t in texts) for _, o, a, b in formats]
+        _, order, a, b = formats[next((i for i, x in enumerate(fails) if x == 0), len(fails) - 1)]
+        for line, t, v in zip(g.line_no, g.time_text, g.value_text):
+            when = _brute_parse(t, order, a, b) if isinstance(t, str) and t.strip(" ") != "" else None
+            rawv = float(v.strip(" ")) if isinstance(v, str) and num.match(v.strip(" ")) else None
+            cal = None if rawv is None else rawv - (-0.060 * rawv - 1.26)
+            expected.append((fid, line, when, rawv, cal))
+    got = [tuple(r) for r in loggers.calibrated_soundtrap_readings(spark, mid_dir).collect()]
+    assert len(expected) > 0
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
