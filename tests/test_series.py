@@ -316,3 +316,40 @@ def test_soundtrap_calibration_matches_brute_force(spark, mid_dir):
     got = [tuple(r) for r in loggers.calibrated_soundtrap_readings(spark, mid_dir).collect()]
     assert len(expected) > 0
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_retrim_matches_brute_force(spark, mid_dir):
+    from fieldledger.plans import fieldlog
+    first = {}
+    for r in fieldlog.harmonize_field_log(spark, mid_dir).collect():
+        if r.deployment_code is not None and (r.deployment_code not in first
+                                              or r.row_id < first[r.deployment_code].row_id):
+            first[r.deployment_code] = r
+    cat = loggers.load_catalogue(spark, mid_dir).where("logger_type IS NOT NULL").toPandas()
+    trimmed_groups = {(d, t) for d, t, f in zip(cat.deployment_code, cat.logger_type, cat.filtered) if f}
+    raw = pd.read_parquet(os.path.join(mid_dir, "logger_readings.parquet"))
+    num = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    expected = set()
+    for f in cat.itertuples():
+        w = first.get(f.deployment_code)
+        if (f.deployment_code, f.logger_type) in trimmed_groups or w is None or w.recovery_datetime is None:
+            continue
+        g = raw[raw.file_id == f.file_id][["time_text", "value_text"]].drop_duplicates()
+        texts = [t for t in g.time_text if isinstance(t, str) and t.strip(" ") != ""]
+        if len(g) == 0:
+            continue
+        formats = BRUTE_FORMATS[f.logger_type]
+        fails = [sum(_brute_parse(t, o, a, b) is None for t in texts) for _, o, a, b in formats]
+        _, order, a, b = formats[next((i for i, x in enumerate(fails) if x == 0), len(fails) - 1)]
+        start = w.deployment_datetime.date() + dt.timedelta(days=2) if w.deployment_datetime else None
+        end = w.recovery_datetime.date() - dt.timedelta(days=1)
+        for t, v in zip(g.time_text, g.value_text):
+            when = _brute_parse(t, order, a, b) if isinstance(t, str) and t.strip(" ") != "" else None
+            if when is None or (start is not None and when.date() < start) or when.date() > end:
+                continue
+            val = float(v.strip(" ")) if isinstance(v, str) and num.match(v.strip(" ")) else None
+            expected.add((f.file_id, f.deployment_code, f.logger_type, when, val))
+    got = [tuple(r) for r in loggers.retrim_series(spark, mid_dir).collect()]
+    assert len(expected) > 0
+    assert len(got) == len(set(got))
+    assert set(got) == expected
