@@ -90,3 +90,29 @@ def test_merge_never_erases_stored_values(spark, data_dir, scale):
                     "deployment_datetime", "recovery_datetime"):
             if not _missing(getattr(s, col)):
                 assert not _missing(m[col]), (s.id, col)
+
+
+def test_backfill_datasets_match_python(spark, data_dir):
+    from fieldledger.plans import devices
+    folder = os.path.join(data_dir, "sf0.01")
+    matches = devices.match_logger_files(spark, folder).where("file_id IS NOT NULL").toPandas()
+    series = devices.sensor_values_series(spark, folder).toPandas()
+    dep = pd.read_parquet(os.path.join(folder, "stored_deployments.parquet"))
+    ds = pd.read_parquet(os.path.join(folder, "stored_datasets.parquet"))
+    stored_keys = set(zip(ds.deployment_id, ds.sensor_dataset_code, ds.organization_code))
+    expected = []
+    for m in matches.itertuples():
+        twins = dep[dep.deployment_code == m.deployment_code].sort_values("id")
+        if twins.empty:
+            continue
+        if any((t.id, m.sensor_dataset_code, t.organization_code) in stored_keys for t in twins.itertuples()):
+            continue
+        rows = series[(series.deployment_code == m.deployment_code) & (series.device_code == m.device_code)]
+        first = rows.sensor_value_datetime.min() if len(rows) else None
+        last = rows.sensor_value_datetime.max() if len(rows) else None
+        expected.append((m.deployment_code, m.device_code, m.sensor_dataset_code, twins.iloc[0].organization_code,
+                         len(rows), _instant(first), _instant(last)))
+    got = [(r.deployment_code, r.device_code, r.sensor_dataset_code, r.organization_code, r.n_values,
+            _instant(r.first_value_at), _instant(r.last_value_at))
+           for r in devices.backfill_series(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
