@@ -146,7 +146,7 @@ def apply_exclusions(df: DataFrame, rules: DataFrame) -> DataFrame:
     out = df
     for shape in shapes:
         if not shape:
-            return df.limit(0)
+            return df.where(F.lit(False))
         exact = [F.col(c).isNotNull() if c in shape else F.col(c).isNull() for c in rules.columns]
         part = rules.where(reduce(lambda a, b: a & b, exact)) \
             .select(*[F.col(c).alias(f"__r_{c}") for c in shape]).distinct()
