@@ -71,8 +71,11 @@ def write_series(df: DataFrame, folder: str, partition_by: list[str],
                  time_col: str = "reading_time", time_format: str = "yyyy-MM-dd HH:mm:ss") -> None:
     """One CSV folder per partition key (for example deployment and device) of a series.
 
-    Rows are clustered by the partition keys first, so each output folder is written by few tasks.
+    Rows are range-partitioned by the keys and then time, so each folder is written by few tasks
+    while a device holding a large share of all readings is split by time across several tasks
+    instead of landing in one; each file is in time order.
     """
-    out = df.withColumn(time_col, F.date_format(time_col, time_format))
-    (out.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    out = (df.repartitionByRange(*partition_by, time_col).sortWithinPartitions(*partition_by, time_col)
+           .withColumn(time_col, F.date_format(time_col, time_format)))
+    (out.write.mode("overwrite").partitionBy(*partition_by)
      .option("header", True).option("nullValue", "").csv(folder))
