@@ -48,3 +48,15 @@ def test_interval_sheet_matches_python(spark, data_dir, scale):
                          comments.text_value if comments is not None and comments.kind == "text" else None))
     got = [tuple(r) for r in qa.harmonize_interval_sheet(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_harmonized_qa_rows_are_the_recorder_rows(spark, data_dir, scale):
+    from fieldledger.plans import qa
+    folder = os.path.join(data_dir, scale)
+    harmonized = {(r.workbook, r.sheet_name, r.row_no): r.deployment_code
+                  for r in qa.harmonize_qa_sheets(spark, folder).collect()}
+    recorders = {(r.workbook, r.sheet_name, r.row_no): r.deployment_code
+                 for r in qa.recording_codes_numbered(spark, folder).collect()}
+    assert len(harmonized) > 0
+    assert harmonized == recorders
