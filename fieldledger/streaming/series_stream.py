@@ -4,8 +4,8 @@ Readings may arrive in any order and batching, repeated, and late. Each micro-ba
 ``foreachBatch``) does four things, all as Spark jobs:
 
 1. de-duplicates its readings and keeps those not seen in earlier batches (anti join against the
-   ``seen`` table, pruned to the batch's files);
-2. appends them to ``seen`` under a folder named by the batch id;
+   ``seen`` table, read only in the hash buckets of the batch's files);
+2. appends them to ``seen`` under a folder named by the batch id, partitioned by file bucket;
 3. recomputes the series of every file the batch touched from all its readings seen so far, with
    the same batch operators as the one-shot job (so a late reading revises its FPOD hour and a
    file's time format is re-elected over all its readings);
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,6 +58,15 @@ def _latest(folder: str, spark: SparkSession, value_cols: list[str]) -> DataFram
     return rows.join(latest, ["file_id", "epoch"]).select(*value_cols)
 
 
+# Buckets of the seen-readings table: each batch reads only the buckets of the files it touched.
+SEEN_BUCKETS = 256
+
+
+def file_bucket(file_id: Column) -> Column:
+    """The seen-table bucket of a file: a hash of its id over a fixed number of buckets."""
+    return F.pmod(F.xxhash64(file_id), F.lit(SEEN_BUCKETS)).cast("int")
+
+
 class SeriesUpsert:
     """``foreachBatch`` sink that maintains a series table by file, as described above.
 
@@ -70,30 +79,34 @@ class SeriesUpsert:
         self.keep = keep
         self.compute = compute
 
-    def _seen(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+    def _seen(self, spark: SparkSession) -> DataFrame | None:
         try:
-            seen = spark.read.parquet(f"{self.folder}/seen")
+            return spark.read.parquet(f"{self.folder}/seen")
         except Exception:
             return None
-        return seen.where(F.col("epoch") < epoch).drop("epoch")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        rows = ser.dedupe_readings(batch.join(self.keep, "file_id", "left_semi"))
-        seen = self._seen(spark, epoch)
-        touched = rows.select("file_id").distinct()
+        rows = ser.dedupe_readings(batch.join(self.keep, "file_id", "left_semi")) \
+            .withColumn("file_bucket", file_bucket(F.col("file_id")))
+        touched = rows.select("file_bucket", "file_id").distinct()
+        seen = self._seen(spark)
         if seen is not None:
-            rows = rows.join(seen.join(touched, "file_id", "left_semi"),
-                             [rows[c].eqNullSafe(seen[c]) for c in ("file_id", "time_text", "value_text")], "left_anti")
-        rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
-            .parquet(f"{self.folder}/seen/epoch={epoch}")
-        new = spark.read.parquet(f"{self.folder}/seen/epoch={epoch}").drop("epoch")
-        files = new.select("file_id").distinct()
-        everything = spark.read.parquet(f"{self.folder}/seen").where(F.col("epoch") <= epoch).drop("epoch")
-        mine = everything.join(files, "file_id", "left_semi")
-        self.compute(mine).withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
+            # At most SEEN_BUCKETS small numbers: filtering on them prunes ``seen`` to those folders.
+            buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
+            earlier = seen.where((F.col("epoch") < epoch) & F.col("file_bucket").isin(buckets)) \
+                .join(touched, ["file_bucket", "file_id"], "left_semi")
+            rows = rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in ("file_id", "time_text", "value_text")],
+                             "left_anti")
+        rows.write.mode("overwrite").partitionBy("file_bucket").parquet(f"{self.folder}/seen/epoch={epoch}")
+        new = spark.read.parquet(f"{self.folder}/seen/epoch={epoch}")
+        files = new.select("file_bucket", "file_id").distinct()
+        buckets = [r[0] for r in files.select("file_bucket").distinct().collect()]
+        everything = self._seen(spark).where((F.col("epoch") <= epoch) & F.col("file_bucket").isin(buckets)) \
+            .join(files, ["file_bucket", "file_id"], "left_semi").drop("epoch", "file_bucket")
+        self.compute(everything).withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
             .parquet(f"{self.folder}/series/epoch={epoch}")
-        files.withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
+        files.select("file_id").withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
             .parquet(f"{self.folder}/manifest/epoch={epoch}")
 
 
