@@ -51,6 +51,30 @@ def usable_windows_parsed(spark: SparkSession, root: str) -> DataFrame:
     return parse_windows(read_table(spark, root, "usable_windows"))
 
 
+COMPANION_FPOD_RECORDINGS_SQL = r"""
+WITH deps AS (
+  SELECT DISTINCT upper(regexp_replace(trim(deployment_name), '\s+', '', 'g')) AS deployment_code,
+         trim(fpod_serial) AS serial
+  FROM field_log
+  WHERE NOT (status IS NULL OR upper(trim(status)) IN ('', 'NA', 'N/A')) AND upper(trim(status)) IN ('READY', 'PENDING', 'IMPORTED', 'LOST')
+    AND NOT (fpod_serial IS NULL OR upper(trim(fpod_serial)) IN ('', 'NA', 'N/A'))
+), w AS (
+  SELECT * FROM (""" + USABLE_WINDOWS_PARSED_SQL + r""")
+  WHERE usable_start IS NOT NULL OR usable_end IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY deployment_code
+                             ORDER BY usable_start NULLS LAST, usable_end NULLS LAST) = 1
+)
+SELECT d.deployment_code, 'FPOD' AS recording_code, 'FPOD-' || d.serial AS recording_device_codes,
+       w.usable_start AS recording_start_datetime, w.usable_end AS recording_end_datetime,
+       w.usable_start AS recording_usable_start_datetime, w.usable_end AS recording_usable_end_datetime,
+       3600.0::DOUBLE AS recording_duration_secs, 3600.0::DOUBLE AS recording_interval_secs,
+       1000.0::DOUBLE AS recording_sample_rate_khz, 10::BIGINT AS recording_bit_depth,
+       1::BIGINT AS recording_n_channels, 'UTC' AS recording_timezone, 'GOOD' AS recording_quality_code,
+       false AS recording_device_lost
+FROM deps d LEFT JOIN w ON w.deployment_code = d.deployment_code
+"""
+
+
 def companions(harmonized: DataFrame, windows: DataFrame) -> DataFrame:
     """One FPOD recording per exportable deployment with an FPOD serial.
 

@@ -21,6 +21,7 @@ CASES = {
     "repeated_deployment_rows": (fieldlog.repeated_deployment_rows, fieldlog.REPEATED_DEPLOYMENT_ROWS_SQL),
     "most_complete_field_log_row": (fieldlog.most_complete_field_log_row, fieldlog.MOST_COMPLETE_FIELD_LOG_ROW_SQL),
     "usable_windows_parsed": (windows.usable_windows_parsed, windows.USABLE_WINDOWS_PARSED_SQL),
+    "companion_fpod_recordings": (windows.companion_fpod_recordings, windows.COMPANION_FPOD_RECORDINGS_SQL),
     "logger_file_catalogue": (loggers.logger_file_catalogue, loggers.LOGGER_FILE_CATALOGUE_SQL),
     "untrimmed_file_groups": (loggers.untrimmed_file_groups, loggers.UNTRIMMED_FILE_GROUPS_SQL),
     "distinct_readings": (loggers.distinct_readings, loggers.DISTINCT_READINGS_SQL),
