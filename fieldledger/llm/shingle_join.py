@@ -14,6 +14,7 @@ Documents with equal shingle sets are one node throughout, named by a 64-bit has
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +35,10 @@ COMMON_FROM = 10
 """A shingle counts as common from about this many documents on."""
 COMMON_MOST = 1 << 20
 """Common shingles known to every task, the most frequent first. Any set of them gives the same links."""
+REPEATED_MOST = 1 << 20
+"""Sets found in several partitions of which all but one copy is skipped, the most repeated first."""
 BUCKET_ROWS = 1 << 20
-BLOCK_DOCS = 1000
+BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1 << 19
 FILTER_BITS = 1 << 26
 
 SETS = "doc_id long, n_shingles long, node long, hashes binary"
@@ -68,14 +71,40 @@ def shingle_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     return docs.select(F.col(doc_id), F.col(text).cast("string")).mapInArrow(of, SETS)
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """(node, shingle hashes) of every row of (node, hashes)."""
-    for batch in batches:
-        for node, hashes in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            yield node, np.frombuffer(hashes.as_buffer(), np.uint64)
+class SetReader:
+    """Reads (node, shingle hashes) from rows of (doc_id, node, hashes), skipping most repeats of a set.
+
+    Repeats beyond those known change no result; they only cost time.
+    """
+
+    columns = ("doc_id", "node", "hashes")
+
+    def __init__(self, sets: DataFrame, most: int = REPEATED_MOST):
+        repeated = (sets.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
+                    .where("n > 1").orderBy(F.desc("n"), "node").limit(most).toPandas().sort_values("node"))
+        self.nodes = repeated["node"].to_numpy(np.int64)
+        self.keepers = repeated["doc_id"].to_numpy(np.int64)
+
+    def first(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch without the rows that repeat another partition's set."""
+        if not len(self.nodes):
+            return batch
+        node = batch.column(1).to_numpy()
+        at = np.minimum(np.searchsorted(self.nodes, node), len(self.nodes) - 1)
+        ids = batch.column(0).fill_null(self.keepers[0]).to_numpy()
+        return batch.filter(pa.array((self.nodes[at] != node) | (self.keepers[at] == ids)))
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in map(self.first, batches):
+            yield from _sets(batch)
 
 
-def common_shingles(sets: DataFrame, least: int = COMMON_FROM, most: int = COMMON_MOST) -> np.ndarray:
+def _sets(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    for node, hashes in zip(batch.column("node").to_pylist(), batch.column("hashes"), strict=True):
+        yield node, np.frombuffer(hashes.as_buffer(), np.uint64)
+
+
+def common_shingles(sets: DataFrame, read: SetReader, least: int = COMMON_FROM, most: int = COMMON_MOST) -> np.ndarray:
     """Shingles of about ``least`` documents or more, rarest first; at most ``most``.
 
     Counts leave out shingles that are single within a million, so that few rows are shuffled. They
@@ -90,7 +119,7 @@ def common_shingles(sets: DataFrame, least: int = COMMON_FROM, most: int = COMMO
                                               names=["shingle", "n"])
 
         parts, held = [], 0
-        for _, own in _sets(batches):
+        for _, own in read(batches):
             parts.append(own)
             held += len(own)
             if held > 4 * BUCKET_ROWS:
@@ -99,7 +128,7 @@ def common_shingles(sets: DataFrame, least: int = COMMON_FROM, most: int = COMMO
         if parts:
             yield counted(parts)
 
-    rows = (sets.select("node", "hashes").mapInArrow(repeated, "shingle long, n long")
+    rows = (sets.select(*read.columns).mapInArrow(repeated, "shingle long, n long")
             .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             .orderBy(F.desc("n"), "shingle").limit(most).toPandas())
     return rows["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
@@ -123,7 +152,7 @@ class Prefixes:
         return rare, np.sort(self.rank[at[known]])[:max(0, size - len(rare))], min(size, len(rare))
 
 
-def rare_pairs(sets: DataFrame, prefixes: Prefixes, n_shingles: int, orders: int = ORDERS) -> DataFrame:
+def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles: int, orders: int = ORDERS) -> DataFrame:
     """(a, b) for nodes that share a rare prefix shingle under each of the orders."""
     bits = max(0, math.ceil(math.log2(max(1, n_shingles * (100 - prefixes.percent) / 100 / BUCKET_ROWS))))
 
@@ -140,7 +169,7 @@ def rare_pairs(sets: DataFrame, prefixes: Prefixes, n_shingles: int, orders: int
                  pa.array([node[x:y].tobytes() for x, y in parts], pa.binary())], names=["bucket", "keys", "nodes"])
 
         keys, nodes, sizes = [[] for _ in range(orders)], [], []
-        for node, own in _sets(batches):
+        for node, own in read(batches):
             rare, _, size = prefixes.split(own)
             if not size:
                 continue
@@ -173,13 +202,13 @@ def rare_pairs(sets: DataFrame, prefixes: Prefixes, n_shingles: int, orders: int
                 np.full(pairs.shape[1], 1 << (bucket[0].as_py() >> 32)))], names=["a", "b", "ordering"])
             step += 1
 
-    found = (sets.select("node", "hashes").mapInArrow(postings, "bucket long, keys binary, nodes binary")
+    found = (sets.select(*read.columns).mapInArrow(postings, "bucket long, keys binary, nodes binary")
              .groupBy("bucket").applyInArrow(met, "a long, b long, ordering long"))
     return (found.groupBy("a", "b").agg(F.bit_or("ordering").alias("met"))
             .where(F.col("met") == (1 << orders) - 1).select("a", "b"))
 
 
-def _only_nodes(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+def _only_nodes(sets: DataFrame, read: SetReader, nodes: DataFrame) -> DataFrame:
     """The rows of ``sets`` whose node is among ``nodes``, with one row a node.
 
     A bit filter of fixed size goes to every task first, so that other sets aren't shuffled.
@@ -194,15 +223,15 @@ def _only_nodes(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     shared = sets.sparkSession.sparkContext.broadcast(bits)
 
     def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(0).to_numpy() % FILTER_BITS
-            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+        for batch in map(read.first, batches):
+            at = batch.column(1).to_numpy() % FILTER_BITS
+            yield batch.select([1, 2]).filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
 
-    return (sets.select("node", "hashes").mapInArrow(passed, "node long, hashes binary")
+    return (sets.select(*read.columns).mapInArrow(passed, "node long, hashes binary")
             .groupBy("node").agg(F.first("hashes").alias("hashes")))
 
 
-def linked_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def linked_pairs(sets: DataFrame, read: SetReader, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar enough."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,13 +248,13 @@ def linked_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = materialize(_only_nodes(sets, pairs.select(F.explode(F.array("a", "b")).alias("node"))), "pair-sets")
+    needed = materialize(_only_nodes(sets, read, pairs.select(F.explode(F.array("a", "b")).alias("node"))), "pair-sets")
     return (pairs.join(needed.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
             .join(needed.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
 
 
-def family_links(sets: DataFrame, prefixes: Prefixes, percent: int) -> DataFrame:
+def family_links(sets: DataFrame, read: SetReader, prefixes: Prefixes, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked among nodes with common shingles in their prefixes.
 
     Nodes whose prefixes are joined by common shingles form a family. A family is split by set size, as
@@ -235,7 +264,7 @@ def family_links(sets: DataFrame, prefixes: Prefixes, percent: int) -> DataFrame
 
     def touching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for _, own in _sets(batches):
+        for _, own in read(batches):
             ranks = prefixes.split(own)[1]
             if len(ranks) > 1:
                 a.append(ranks[1:])
@@ -244,35 +273,48 @@ def family_links(sets: DataFrame, prefixes: Prefixes, percent: int) -> DataFrame
         moved = np.flatnonzero(label != np.arange(n))
         yield pa.RecordBatch.from_arrays([pa.array(moved), pa.array(label[moved])], names=["a", "b"])
 
-    touched = sets.select("node", "hashes").mapInArrow(touching, "a long, b long").distinct().toPandas()
+    touched = sets.select(*read.columns).mapInArrow(touching, "a long, b long").distinct().toPandas()
     family = array_components(n, touched["a"].to_numpy(np.int64), touched["b"].to_numpy(np.int64))
     step = math.log(100 / percent)
 
+    def groups(own: np.ndarray) -> list[int]:
+        """The family of a set by its size class and the next one, so that sets of near sizes meet."""
+        ranks = prefixes.split(own)[1]
+        if not len(ranks):
+            return []
+        first = int(family[ranks[0]]) << 12 | int(math.log(len(own)) / step + 1e-9)
+        return [first, first + 1]
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, held = Counter(), Counter()
+        for _, own in read(batches):
+            for group in groups(own):
+                docs[group] += 1
+                held[group] += len(own)
+        yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (docs, docs.values(), held.values())],
+                                         names=["family", "docs", "shingles"])
+
+    blocks = {row.family: row.blocks for row in
+              sets.select(*read.columns).mapInArrow(measured, "family long, docs long, shingles long")
+              .groupBy("family").agg(F.ceil(F.greatest(F.sum("docs") / BLOCK_DOCS, F.sum("shingles") / BLOCK_SHINGLES))
+                                     .cast("int").alias("blocks")).where("blocks > 1").collect()}
+
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, groups = [], []
-            for i, (_, own) in enumerate(_sets([batch])):
-                ranks = prefixes.split(own)[1]
-                if len(ranks):
-                    size_class = int(math.log(len(own)) / step + 1e-9)
-                    rows += [i, i]
-                    groups += [int(family[ranks[0]]) << 12 | size_class, int(family[ranks[0]]) << 12 | size_class + 1]
-            yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), *batch.take(pa.array(rows, pa.int64())).columns],
-                                             names=["family", "node", "hashes"])
-
-    found = materialize(sets.select("node", "hashes").mapInArrow(members, "family long, node long, hashes binary"),
-                        "families")
-    blocks = (found.groupBy("family").count()
-              .select("family", F.ceil(F.col("count") / BLOCK_DOCS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (found.join(blocks, "family").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "node", "hashes"))
+        for batch in map(read.first, batches):
+            rows, places = [], []
+            for i, (node, own) in enumerate(_sets(batch)):
+                for group in groups(own):
+                    m = blocks.get(group, 1)
+                    block = (node >> 8) % m
+                    rows += [i] * m
+                    places += [(group, min(block, k), max(block, k)) for k in range(m)]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array([x[k] for x in places], pa.int64()) for k in range(3)),
+                 *batch.take(pa.array(rows, pa.int64())).columns[1:]], names=["family", "low", "high", "node", "hashes"])
 
     def compared(key: tuple, table: pa.Table) -> pa.Table:
         del key
-        sets_of = {node: own for node, own in _sets(table.select(["node", "hashes"]).to_batches())}
+        sets_of = {node: own for node, own in _sets(table)}
         order = sorted(sets_of, key=lambda k: (len(sets_of[k]), k))
         sizes = np.array([len(sets_of[k]) for k in order])
         _, codes, counts = np.unique(np.concatenate([sets_of[k] for k in order]), return_inverse=True,
@@ -298,7 +340,9 @@ def family_links(sets: DataFrame, prefixes: Prefixes, percent: int) -> DataFrame
         moved, nodes = np.flatnonzero(root != np.arange(len(order))), np.array(order, np.int64)
         return pa.table({"a": nodes[moved], "b": nodes[root[moved]]})
 
-    return dealt.groupBy("family", "low", "high").applyInArrow(compared, "a long, b long")
+    return (sets.select(*read.columns)
+            .mapInArrow(members, "family long, low long, high long, node long, hashes binary")
+            .groupBy("family", "low", "high").applyInArrow(compared, "a long, b long"))
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -311,11 +355,12 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     sets = materialize(shingle_sets(docs, doc_id, text, width), "shingle-sets")
     filled = sets.where("hashes is not null")
     total = filled.agg(F.sum("n_shingles")).first()[0] or 0
-    prefixes = Prefixes(common_shingles(filled), percent)
-    pairs = materialize(rare_pairs(filled, prefixes, total), "pairs")
-    links = linked_pairs(filled, pairs, percent)
+    read = SetReader(filled)
+    prefixes = Prefixes(common_shingles(filled, read), percent)
+    pairs = materialize(rare_pairs(filled, read, prefixes, total), "pairs")
+    links = linked_pairs(filled, read, pairs, percent)
     if len(prefixes.common):
-        links = links.union(family_links(filled, prefixes, percent))
+        links = links.union(family_links(filled, read, prefixes, percent))
     roots = link_components(links)
     smallest = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     named = smallest.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
