@@ -37,7 +37,7 @@ COMMON_MOST = 1 << 20
 """Common shingles known to every task, the most frequent first. Any set of them gives the same links."""
 REPEATED_MOST = 1 << 20
 """Sets found in several partitions of which all but one copy is skipped, the most repeated first."""
-BUCKET_ROWS = 1 << 20
+BUCKET_ROWS, CHUNK_ROWS = 1 << 21, 1 << 20
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1 << 19
 FILTER_BITS = 1 << 26
 
@@ -122,7 +122,7 @@ def common_shingles(sets: DataFrame, read: SetReader, least: int = COMMON_FROM,
         for _, own in read(batches):
             parts.append(own)
             held += len(own)
-            if held > 4 * BUCKET_ROWS:
+            if held > 4 * CHUNK_ROWS:
                 yield counted(parts)
                 parts, held = [], 0
         if parts:
@@ -152,60 +152,82 @@ class Prefixes:
         return rare, np.sort(self.rank[at[known]])[:max(0, size - len(rare))], min(size, len(rare))
 
 
-def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles: int, orders: int = ORDERS) -> DataFrame:
-    """(a, b) for nodes that share a rare prefix shingle under each of the orders."""
-    bits = max(0, math.ceil(math.log2(max(1, n_shingles * (100 - prefixes.percent) / 100 / BUCKET_ROWS))))
+def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles: int,
+               orders: int = ORDERS) -> DataFrame:
+    """(a, b) for nodes that share enough rare prefix shingles under each of the orders.
+
+    What two sets share is at most what their prefixes share and what lies behind the prefix of one of
+    them; a pair for which that sum is too small under some order can't link.
+    """
+    percent = prefixes.percent
+    bits = max(2, math.ceil(math.log2(max(1, n_shingles * (100 - percent) / 100 / BUCKET_ROWS))))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def dealt(order: int, keys: list[np.ndarray], nodes: list[int], sizes: list[int]) -> pa.RecordBatch:
-            key, node = np.concatenate(keys), np.repeat(np.array(nodes, np.int64), sizes)
+        def dealt(order: int) -> pa.RecordBatch:
+            key, doc = np.concatenate(keys[order]), np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
             by = np.argsort(key)
-            key, node = key[by], node[by]
-            ends = np.searchsorted(key >> np.uint64(64 - bits), np.arange(1 << bits), "right") if bits else [len(key)]
+            key, doc = key[by], doc[by]
+            ends = np.searchsorted(key >> np.uint64(64 - bits), np.arange(1 << bits), "right")
+            key = (key >> np.uint64(32 - bits)).astype(np.uint32)
             parts = list(zip([0, *ends[:-1]], ends, strict=True))
+            listed = np.array(docs, np.int64).tobytes()
             return pa.RecordBatch.from_arrays(
                 [pa.array([order << 32 | i for i in range(1 << bits)], pa.int64()),
                  pa.array([key[x:y].tobytes() for x, y in parts], pa.binary()),
-                 pa.array([node[x:y].tobytes() for x, y in parts], pa.binary())], names=["bucket", "keys", "nodes"])
+                 pa.array([doc[x:y].tobytes() for x, y in parts], pa.binary()),
+                 pa.array([listed] * len(parts), pa.binary())], names=["bucket", "keys", "places", "docs"])
 
-        keys, nodes, sizes = [[] for _ in range(orders)], [], []
+        keys, docs, sizes, held = [[] for _ in range(orders)], [], [], 0
         for node, own in read(batches):
             rare, _, size = prefixes.split(own)
             if not size:
                 continue
-            nodes.append(node)
+            docs.append((node, len(own), len(own) - size))
             sizes.append(size)
+            held += size
             for order in range(orders):
                 mixed = scramble(rare ^ np.uint64(order + 1))
                 keys[order].append(np.partition(mixed, size - 1)[:size] if size < len(mixed) else mixed)
-            if sum(sizes[-1:]) and len(sizes) % 256 == 0 and sum(sizes) > BUCKET_ROWS:
-                yield from (dealt(k, keys[k], nodes, sizes) for k in range(orders))
-                keys, nodes, sizes = [[] for _ in range(orders)], [], []
-        if nodes:
-            yield from (dealt(k, keys[k], nodes, sizes) for k in range(orders))
+            if held > CHUNK_ROWS:
+                yield from map(dealt, range(orders))
+                keys, docs, sizes, held = [[] for _ in range(orders)], [], [], 0
+        if docs:
+            yield from map(dealt, range(orders))
 
     def met(bucket: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes = [], []
+        keys, places, docs, held = [], [], [], 0
         for batch in batches:
-            keys += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("keys")]
-            nodes += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("nodes")]
-        key, node = np.concatenate(keys), np.concatenate(nodes)
-        by = np.lexsort((node, key))
-        key, node = key[by], node[by]
-        fresh = np.ones(len(key), bool)
-        fresh[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-        key, node = key[fresh], node[fresh]
-        step = 1
+            for key, place, listed in zip(*(batch.column(x) for x in ("keys", "places", "docs")), strict=True):
+                keys.append(np.frombuffer(key.as_buffer(), np.uint32))
+                places.append(np.frombuffer(place.as_buffer(), np.int32) + held)
+                docs.append(np.frombuffer(listed.as_buffer(), np.int64).reshape(-1, 3))
+                held += len(docs[-1])
+        docs = np.concatenate(docs)
+        order = np.argsort(docs[:, 0], kind="stable")
+        rank = np.empty(len(docs), np.int64)
+        rank[order] = np.cumsum(np.concatenate(([0], np.diff(docs[order, 0]) != 0)))
+        docs = docs[order[np.unique(rank[order], return_index=True)[1]]]
+        posting = np.unique(np.concatenate(keys).astype(np.int64) << 32 | rank[np.concatenate(places)])
+        key, place = posting >> 32, posting & 0xFFFFFFFF
+        found, step = [np.zeros(0, np.int64)], 1
         while len(live := np.flatnonzero(key[step:] == key[:-step])):
-            pairs = np.unique(np.stack((node[live], node[live + step])), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(
-                np.full(pairs.shape[1], 1 << (bucket[0].as_py() >> 32)))], names=["a", "b", "ordering"])
+            low, high = place[live], place[live + step]
+            size = docs[:, 1]
+            near = 100 * np.minimum(size[low], size[high]) >= percent * np.maximum(size[low], size[high])
+            found.append((low << 32 | high)[near])
             step += 1
-
-    found = (sets.select(*read.columns).mapInArrow(postings, "bucket long, keys binary, nodes binary")
-             .groupBy("bucket").applyInArrow(met, "a long, b long, ordering long"))
-    return (found.groupBy("a", "b").agg(F.bit_or("ordering").alias("met"))
-            .where(F.col("met") == (1 << orders) - 1).select("a", "b"))
+        pairs, shared = np.unique(np.concatenate(found), return_counts=True)
+        a, b = docs[pairs >> 32], docs[pairs & 0xFFFFFFFF]
+        least = -(-percent * (a[:, 1] + b[:, 1]) // (100 + percent)) - np.maximum(a[:, 2], b[:, 2])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (a[:, 0].copy(), b[:, 0].copy(), np.full(len(a), bucket[0].as_py() >> 32), shared, least)],
+            names=["a", "b", "ordering", "shared", "least"])
+
+    found = (sets.select(*read.columns).mapInArrow(postings, "bucket long, keys binary, places binary, docs binary")
+             .groupBy("bucket").applyInArrow(met, "a long, b long, ordering long, shared long, least long"))
+    by_order = [F.sum(F.when(F.col("ordering") == k, F.col("shared")).otherwise(0)) for k in range(orders)]
+    return (found.groupBy("a", "b").agg(F.least(*by_order).alias("shared"), F.max("least").alias("least"))
+            .where(F.col("shared") >= F.greatest(F.lit(1), "least")).select("a", "b"))
 
 
 def _only_nodes(sets: DataFrame, read: SetReader, nodes: DataFrame) -> DataFrame:
