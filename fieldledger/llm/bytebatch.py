@@ -12,6 +12,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
 UPPER = np.arange(ord("A"), ord("Z") + 1)
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+"""The separators of words split at ASCII white space."""
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1

@@ -22,12 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import WordHasher, scramble, shingles, text_slices
+from fieldledger.llm.bytebatch import SPACE, WordHasher, scramble, shingles, text_slices
 from fieldledger.llm.components import array_components, link_components
 from fieldledger.session import materialize
 from fieldledger.sources.tables import read_table
 
-SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 WIDTH = 5
 PERCENT = 80
 ORDERS = 2
