@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.llm import language, line_spread, packing, phrase_index, shingle_join, tokenizing
+from fieldledger.llm.bytebatch import read_texts
 from fieldledger.session import materialize
-from fieldledger.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold a passage of the ``benchmark`` table."""
-    found = phrase_index.find_contamination(docs, read_table(spark, root, "benchmark", ["item_id", "text"]))
+    found = phrase_index.find_contamination(docs, read_texts(spark, root, "benchmark", ["item_id", "text"]))
     return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply every stage to the ``documents`` table at ``root``."""
-    docs = read_table(spark, root, "documents")
+    docs = read_texts(spark, root, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, root), name.replace(" ", "-"))
     return docs

@@ -9,8 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 2 << 20
+from fieldledger.sources.tables import read_table
+
+BATCH_ROWS = 1000
+SLICE_BYTES = 1 << 19
 UPPER = np.arange(ord("A"), ord("Z") + 1)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 """The separators of words split at ASCII white space."""
@@ -19,6 +23,12 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
+def read_texts(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """A landed table whose rows hold whole texts; Python workers get them in batches of few rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return read_table(spark, root, name, columns)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows in them; a null row is empty."""
     if column.null_count:

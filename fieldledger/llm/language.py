@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from fieldledger.llm.bytebatch import UPPER, text_slices
-from fieldledger.sources.tables import read_table
+from fieldledger.llm.bytebatch import UPPER, read_texts, text_slices
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -147,6 +146,6 @@ def train_language_model(docs: DataFrame) -> LanguageModel | None:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every text of the ``documents`` table."""
-    model = train_language_model(read_table(spark, root, "documents", ["doc_id", "text", "lang"]))
-    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    model = train_language_model(read_texts(spark, root, "documents", ["doc_id", "text", "lang"]))
+    docs = read_texts(spark, root, "documents", ["doc_id", "text"])
     return identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -18,9 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldledger.llm.bytebatch import read_texts
 from fieldledger.llm.tokenizing import piece_tokenizer, tokenizer_file
 from fieldledger.session import materialize
-from fieldledger.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
@@ -192,4 +192,4 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, e
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Pack the ``documents`` table into training sequences."""
-    return pack_documents(read_table(spark, root, "documents", ["doc_id", "text"]), tokenizer_file(TOKENIZER))
+    return pack_documents(read_texts(spark, root, "documents", ["doc_id", "text"]), tokenizer_file(TOKENIZER))

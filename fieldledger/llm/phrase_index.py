@@ -18,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import UPPER, WordHasher, text_slices
+from fieldledger.llm.bytebatch import UPPER, WordHasher, read_texts, text_slices
 from fieldledger.session import materialize
-from fieldledger.sources.tables import read_table
 
 WINDOW = 10
+SEGMENT_BYTES = 1 << 20
 ITEM_BLOCK = 20_000
 """Test items looked up at a time; more come in further blocks, each broadcast by itself."""
 
@@ -36,7 +36,7 @@ def phrase_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SEPARATOR)
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column(1)):
+            for low, high, data, offsets in text_slices(batch.column(1), SEGMENT_BYTES):
                 words, bounds = hasher.words(data, offsets)
                 order = np.argsort(words, kind="stable")
                 terms, starts = np.unique(words[order], return_index=True)
@@ -165,8 +165,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW, s
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Passages of the ``benchmark`` table in the ``documents`` table, with a checksum of the items found."""
-    found = find_contamination(read_table(spark, root, "documents", ["doc_id", "text"]),
-                               read_table(spark, root, "benchmark", ["item_id", "text"]))
+    found = find_contamination(read_texts(spark, root, "documents", ["doc_id", "text"]),
+                               read_texts(spark, root, "benchmark", ["item_id", "text"]))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))

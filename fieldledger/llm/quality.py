@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fieldledger.llm.bytebatch import SPACE, UPPER, WordHasher, text_slices
+from fieldledger.llm.bytebatch import SPACE, UPPER, WordHasher, read_texts, text_slices
 from fieldledger.llm.language import held_out
-from fieldledger.sources.tables import read_table
 
 TRAINING_DOCS = 3000
 """About so many positives, and as many unlabelled documents, are learned from, drawn by a hash of the id."""
@@ -168,6 +167,6 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every text of the ``documents`` table, learned from ``labels``."""
-    docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    scored = score_quality(docs, train_quality_model(docs, read_table(spark, root, "labels", ["doc_id", "quality"])))
+    docs = read_texts(spark, root, "documents", ["doc_id", "text"])
+    scored = score_quality(docs, train_quality_model(docs, read_texts(spark, root, "labels", ["doc_id", "quality"])))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

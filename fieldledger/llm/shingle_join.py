@@ -22,10 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import SPACE, WordHasher, scramble, shingles, text_slices
+from fieldledger.llm.bytebatch import SPACE, WordHasher, read_texts, scramble, shingles, text_slices
 from fieldledger.llm.components import array_components, link_components
 from fieldledger.session import materialize
-from fieldledger.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 80
@@ -203,14 +202,19 @@ def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles:
                 held += len(docs[-1])
         docs = np.concatenate(docs)
         order = np.argsort(docs[:, 0], kind="stable")
-        rank = np.empty(len(docs), np.int64)
+        rank = np.empty(len(docs), np.int32)
         rank[order] = np.cumsum(np.concatenate(([0], np.diff(docs[order, 0]) != 0)))
         docs = docs[order[np.unique(rank[order], return_index=True)[1]]]
-        posting = np.unique(np.concatenate(keys).astype(np.int64) << 32 | rank[np.concatenate(places)])
-        key, place = posting >> 32, posting & 0xFFFFFFFF
+        posting = np.empty((sum(map(len, keys)), 2), "<u4")
+        posting[:, 0], posting[:, 1] = rank[np.concatenate(places)], np.concatenate(keys)
+        del keys, places
+        posting = posting.view("<u8").ravel()
+        posting.sort()
+        posting = posting[np.concatenate(([True], posting[1:] != posting[:-1]))].view("<u4").reshape(-1, 2)
+        place, key = posting[:, 0], posting[:, 1]
         found, step = [np.zeros(0, np.int64)], 1
         while len(live := np.flatnonzero(key[step:] == key[:-step])):
-            low, high = place[live], place[live + step]
+            low, high = place[live].astype(np.int64), place[live + step].astype(np.int64)
             size = docs[:, 1]
             near = 100 * np.minimum(size[low], size[high]) >= percent * np.maximum(size[low], size[high])
             found.append((low << 32 | high)[near])
@@ -394,4 +398,4 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
 
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """The near-copy class of every document of the ``documents`` table."""
-    return near_copies(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return near_copies(read_texts(spark, root, "documents", ["doc_id", "text"]))

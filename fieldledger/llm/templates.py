@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.llm.bytebatch import read_texts
 from fieldledger.session import materialize
-from fieldledger.sources.tables import read_table
 
 TEMPLATE_PAGES = 5
 """A block on at least so many pages of a host belongs to the site's template."""
@@ -152,4 +152,4 @@ def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Dat
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page of the ``pages`` table."""
-    return extract_pages(read_table(spark, root, "pages", ["page_id", "url", "html"]))
+    return extract_pages(read_texts(spark, root, "pages", ["page_id", "url", "html"]))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.llm.bytebatch import read_texts
 from fieldledger.llm.tokenizing import TOKENIZER_DIR
-from fieldledger.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -143,4 +143,4 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """The words and tokens of every text of the ``documents`` table."""
-    return count_tokens(read_table(spark, root, "documents", ["doc_id", "text"]), ranked_pieces())
+    return count_tokens(read_texts(spark, root, "documents", ["doc_id", "text"]), ranked_pieces())

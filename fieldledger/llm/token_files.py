@@ -18,9 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.llm.bytebatch import read_texts
 from fieldledger.llm.tokenizing import piece_tokenizer, tokenizer_file
 from fieldledger.session import output_dir
-from fieldledger.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -166,5 +166,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def corpus_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the ids of the ``documents`` table as token files and list what the files hold."""
     path = output_dir(spark, "token-files")
-    write_token_files(read_table(spark, root, "documents", ["doc_id", "text"]), path, tokenizer_file(TOKENIZER))
+    write_token_files(read_texts(spark, root, "documents", ["doc_id", "text"]), path, tokenizer_file(TOKENIZER))
     return read_token_files(spark, path)

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldledger.llm.bytebatch import read_texts
 from fieldledger.session import materialize
-from fieldledger.sources.tables import read_table
 
 SAMPLE = 20_000
 """Vectors that the centroids are fitted to, at most about."""
@@ -187,4 +187,4 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Data
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector of the ``embeddings`` table."""
-    return nearest_vectors(read_table(spark, root, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0)
+    return nearest_vectors(read_texts(spark, root, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0)
