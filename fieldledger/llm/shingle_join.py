@@ -35,7 +35,7 @@ COMMON_MOST = 1 << 20
 """Common shingles known to every task, the most frequent first. Any set of them gives the same links."""
 REPEATED_MOST = 1 << 20
 """Sets found in several partitions of which all but one copy is skipped, the most repeated first."""
-BUCKET_ROWS, CHUNK_ROWS = 1 << 21, 1 << 20
+BUCKET_ROWS, CHUNK_ROWS = 1 << 21, 1 << 19
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1 << 19
 FILTER_BITS = 1 << 26
 
@@ -168,12 +168,13 @@ def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles:
             ends = np.searchsorted(key >> np.uint64(64 - bits), np.arange(1 << bits), "right")
             key = (key >> np.uint64(32 - bits)).astype(np.uint32)
             parts = list(zip([0, *ends[:-1]], ends, strict=True))
-            listed = np.array(docs, np.int64).tobytes()
+            held = [np.unique(doc[x:y], return_inverse=True) for x, y in parts]
+            listed = np.array(docs, np.int64)
             return pa.RecordBatch.from_arrays(
                 [pa.array([order << 32 | i for i in range(1 << bits)], pa.int64()),
                  pa.array([key[x:y].tobytes() for x, y in parts], pa.binary()),
-                 pa.array([doc[x:y].tobytes() for x, y in parts], pa.binary()),
-                 pa.array([listed] * len(parts), pa.binary())], names=["bucket", "keys", "places", "docs"])
+                 pa.array([place.astype(np.int32).tobytes() for _, place in held], pa.binary()),
+                 pa.array([listed[own].tobytes() for own, _ in held], pa.binary())], names=["bucket", "keys", "places", "docs"])
 
         keys, docs, sizes, held = [[] for _ in range(orders)], [], [], 0
         for node, own in read(batches):
@@ -185,7 +186,7 @@ def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles:
             held += size
             for order in range(orders):
                 mixed = scramble(rare ^ np.uint64(order + 1))
-                keys[order].append(np.partition(mixed, size - 1)[:size] if size < len(mixed) else mixed)
+                keys[order].append(np.partition(mixed, size - 1)[:size].copy() if size < len(mixed) else mixed)
             if held > CHUNK_ROWS:
                 yield from map(dealt, range(orders))
                 keys, docs, sizes, held = [[] for _ in range(orders)], [], [], 0
