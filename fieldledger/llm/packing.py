@@ -38,7 +38,11 @@ def filling_patterns(present: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = STEPS) -> np.ndarray:
-    """Repeats x >= 0 that minimise the squared gap between the lengths they use and ``counts``."""
+    """Repeats x >= 0 that minimise the squared gap between the lengths they use and ``counts``.
+
+    Many fits are equally close. Starting from the pairs that the counts allow leads to one with few, often
+    repeated patterns, and keeps short pieces for the long ones that need them.
+    """
     size = len(counts)
 
     def used(x: np.ndarray) -> np.ndarray:
@@ -52,7 +56,8 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = STEPS) ->
         norm = sum(gap[patterns[:, k]] for k in range(3))
         scale = np.linalg.norm(norm)
         norm /= scale
-    x = y = np.zeros(len(patterns))
+    pairs = patterns[:, 2] == 0
+    x = y = np.where(pairs, np.minimum(counts[patterns[:, 0]], counts[patterns[:, 1]]), 0.0)
     t = 1.0
     for _ in range(steps):
         gap = counts - used(y)
@@ -97,8 +102,7 @@ def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[t
     left[capacity] = 0
     patterns = filling_patterns(left > 0, capacity)
     if len(patterns):
-        total = np.cumsum(fit_repeats(patterns, left.astype(float)))
-        repeats = np.diff(np.floor(total + 0.5), prepend=0).astype(np.int64)
+        repeats = np.floor(fit_repeats(patterns, left.astype(float)) + 0.5).astype(np.int64)
         for pattern, times in sorted(zip(patterns[repeats > 0].tolist(), repeats[repeats > 0].tolist(), strict=True),
                                      key=lambda x: -x[1]):
             lengths = tuple(x for x in pattern if x)

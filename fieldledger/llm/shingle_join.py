@@ -35,10 +35,13 @@ COMMON_MOST = 1 << 20
 """Common shingles known to every task, the most frequent first. Any set of them gives the same links."""
 REPEATED_MOST = 1 << 20
 """Sets found in several partitions of which all but one copy is skipped, the most repeated first."""
-BUCKET_ROWS, CHUNK_ROWS = 1 << 21, 1 << 19
+BUCKET_ROWS, CHUNK_ROWS = 1 << 20, 1 << 19
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1 << 19
 FILTER_BITS = 1 << 26
 
+DOC = np.dtype([("node", np.int64), ("size", np.int32), ("rest", np.int32)])
+"""A set in the postings: its hash, its size, and how much of it lies behind the prefix."""
+
 SETS = "doc_id long, n_shingles long, node long, hashes binary"
 
 
@@ -169,7 +172,7 @@ def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles:
             key = (key >> np.uint64(32 - bits)).astype(np.uint32)
             parts = list(zip([0, *ends[:-1]], ends, strict=True))
             held = [np.unique(doc[x:y], return_inverse=True) for x, y in parts]
-            listed = np.array(docs, np.int64)
+            listed = np.array(docs, DOC)
             return pa.RecordBatch.from_arrays(
                 [pa.array([order << 32 | i for i in range(1 << bits)], pa.int64()),
                  pa.array([key[x:y].tobytes() for x, y in parts], pa.binary()),
@@ -199,12 +202,12 @@ def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles:
             for key, place, listed in zip(*(batch.column(x) for x in ("keys", "places", "docs")), strict=True):
                 keys.append(np.frombuffer(key.as_buffer(), np.uint32))
                 places.append(np.frombuffer(place.as_buffer(), np.int32) + held)
-                docs.append(np.frombuffer(listed.as_buffer(), np.int64).reshape(-1, 3))
+                docs.append(np.frombuffer(listed.as_buffer(), DOC))
                 held += len(docs[-1])
         docs = np.concatenate(docs)
-        order = np.argsort(docs[:, 0], kind="stable")
+        order = np.argsort(docs["node"], kind="stable")
         rank = np.empty(len(docs), np.int32)
-        rank[order] = np.cumsum(np.concatenate(([0], np.diff(docs[order, 0]) != 0)))
+        rank[order] = np.cumsum(np.concatenate(([0], np.diff(docs["node"][order]) != 0)))
         docs = docs[order[np.unique(rank[order], return_index=True)[1]]]
         posting = np.empty((sum(map(len, keys)), 2), "<u4")
         posting[:, 0], posting[:, 1] = rank[np.concatenate(places)], np.concatenate(keys)
@@ -216,15 +219,16 @@ def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles:
         found, step = [np.zeros(0, np.int64)], 1
         while len(live := np.flatnonzero(key[step:] == key[:-step])):
             low, high = place[live].astype(np.int64), place[live + step].astype(np.int64)
-            size = docs[:, 1]
+            size = docs["size"].astype(np.int64)
             near = 100 * np.minimum(size[low], size[high]) >= percent * np.maximum(size[low], size[high])
             found.append((low << 32 | high)[near])
             step += 1
         pairs, shared = np.unique(np.concatenate(found), return_counts=True)
         a, b = docs[pairs >> 32], docs[pairs & 0xFFFFFFFF]
-        least = -(-percent * (a[:, 1] + b[:, 1]) // (100 + percent)) - np.maximum(a[:, 2], b[:, 2])
+        both = a["size"].astype(np.int64) + b["size"]
+        least = -(-percent * both // (100 + percent)) - np.maximum(a["rest"], b["rest"])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (a[:, 0].copy(), b[:, 0].copy(), np.full(len(a), bucket[0].as_py() >> 32), shared, least)],
+            [pa.array(x) for x in (a["node"].copy(), b["node"].copy(), np.full(len(a), bucket[0].as_py() >> 32), shared, least)],
             names=["a", "b", "ordering", "shared", "least"])
 
     found = (sets.select(*read.columns).mapInArrow(postings, "bucket long, keys binary, places binary, docs binary")
