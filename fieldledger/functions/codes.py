@@ -51,7 +51,7 @@ def device_type(code_c, ctd_anywhere: bool = False) -> Column:
 def bare_serial(code_c) -> Column:
     """The serial of a device code: the text after the first ``-``."""
     code_c = col_(code_c)
-    return F.when(code_c.contains("-"), F.substring(code_c, F.instr(code_c, "-") + 1, 1 << 20))
+    return F.when(code_c.contains("-"), F.substring(code_c, F.instr(code_c, "-") + 1, F.length(code_c)))
 
 
 def dataset_code(type_c) -> Column:
@@ -74,7 +74,7 @@ def split_qualified(code_c, org_c) -> tuple[Column, Column]:
     """``ORG:CODE`` gives (``CODE``, ``ORG``); other codes pass with the given organization."""
     code_c, org_c = col_(code_c), col_(org_c)
     qualified = code_c.contains(":")
-    bare = F.when(qualified, F.substring(code_c, F.instr(code_c, ":") + 1, 1 << 20)).otherwise(code_c)
+    bare = F.when(qualified, F.substring(code_c, F.instr(code_c, ":") + 1, F.length(code_c))).otherwise(code_c)
     org = F.when(qualified, F.substring_index(code_c, ":", 1)).otherwise(org_c)
     return bare, org
 

@@ -9,8 +9,12 @@ from .text import col_
 
 
 def _quote_bare_na(doc: Column) -> Column:
-    """Turn a bare ``NA`` value token into the string ``"NA"`` so the document parses."""
-    return F.regexp_replace(doc, r'([:\[,]\s*)NA(?=\s*[,}\]])', '$1"NA"')
+    """Turn a bare ``NA`` value token into the string ``"NA"`` so the document parses.
+
+    A token is bare when only whole strings follow it; text inside a string stays as it is.
+    """
+    whole_strings = r'''(?=(?:[^"\\]++|\\.|"(?:[^"\\]++|\\.)*+")*+$)'''
+    return F.regexp_replace(doc, r'(?s)([:\[,]\s*)NA(?=\s*[,}\]])' + whole_strings, '$1"NA"')
 
 
 def _element_is_na(v: Column) -> Column:
@@ -38,12 +42,14 @@ def json_na_keys(doc_c) -> Column:
 def json_set_number(doc_c, key: str, value_c) -> Column:
     """Set ``key`` to a number in a JSON object, replacing any existing value.
 
-    Single quotes are read as double quotes and a null document starts as ``{}``. A null value
-    leaves the document unchanged. The result is compact JSON text.
+    A document that only parses with its single quotes read as double quotes is read so, and a null
+    document starts as ``{}``. A null value leaves the document unchanged. The result is compact JSON text;
+    a document that isn't a readable object keeps its text.
     """
-    doc = F.coalesce(F.regexp_replace(col_(doc_c), "'", '"'), F.lit("{}"))
-    parsed = F.try_parse_json(doc).cast("map<string,variant>")
+    text = F.coalesce(col_(doc_c), F.lit("{}"))
+    document = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.regexp_replace(text, "'", '"')))
+    parsed = F.try_variant_get(document, "$", "map<string,variant>")
     value = col_(value_c)
     kept = F.map_filter(parsed, lambda k, v: k != F.lit(key))
     updated = F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(value.cast("string"))))
-    return F.when(value.isNull(), F.to_json(parsed)).otherwise(F.to_json(updated))
+    return F.coalesce(F.when(value.isNull(), F.to_json(parsed)).otherwise(F.to_json(updated)), text)

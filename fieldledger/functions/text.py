@@ -67,9 +67,15 @@ def join_nonempty(parts: list[Column], sep: str) -> Column:
 
 
 def number_text(c) -> Column:
-    """A number as text, without a trailing ``.0`` for whole values."""
+    """A number as plain decimal text, in the shortest form that reads back as the same number.
+
+    Whole values have no decimal point, and no size is written with an exponent unless 38 digits can't
+    hold it.
+    """
     c = col_(c)
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    return F.when(c.isNull(), F.lit(None).cast("string")) \
-        .when(whole, c.cast("decimal(20,0)").cast("string")) \
-        .otherwise(c.cast("string"))
+    forms = []
+    for scale in (20, 0, 37):
+        plain = c.cast("string").try_cast(f"decimal(38,{scale})")
+        text = F.regexp_replace(plain.cast("string"), r"(\.\d*?)0+$", "$1") if scale else plain.cast("string")
+        forms.append(F.when(plain.cast("double") == c.cast("double"), F.regexp_replace(text, r"\.$", "")))
+    return F.coalesce(*forms, c.cast("string"))

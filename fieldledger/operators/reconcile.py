@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import number_text
 from ..functions.times import to_iso
 from .ledger import ledger_rows
 
@@ -32,8 +33,7 @@ def cells_equal(new: Column, old: Column, kind: str) -> Column:
         return n.eqNullSafe(o)
     if kind == "number":
         diff = F.abs(new - old)
-        close = (diff <= F.lit(NUMBER_TOLERANCE) * F.abs(new)) | \
-                ((F.abs(new) < F.lit(NUMBER_TOLERANCE)) & (diff <= F.lit(NUMBER_TOLERANCE)))
+        close = diff <= F.lit(NUMBER_TOLERANCE) * F.abs(new)
         return (new.isNull() & old.isNull()) | F.coalesce(close, F.lit(False))
     if kind == "json":
         def norm(c):
@@ -52,6 +52,8 @@ def cell_text(c: Column, kind: str) -> Column:
     """A cell as text for the diff: instants in ISO form, numbers in shortest decimal form."""
     if kind == "instant":
         return to_iso(c)
+    if kind == "number":
+        return number_text(c)
     return c.cast("string")
 
 

@@ -76,7 +76,7 @@ def row_rules_ledger(df: DataFrame, table: str, deployment: str, row: str,
 
 def not_in_vocabulary(df: DataFrame, col: str, vocab: DataFrame, code_col: str = "code") -> DataFrame:
     """Rows of ``df`` whose ``col`` is null or not among the vocabulary codes (exact text)."""
-    codes = F.broadcast(vocab.select(F.col(code_col).alias("__code")).distinct())
+    codes = vocab.select(F.col(code_col).alias("__code")).distinct()
     return df.join(codes, df[col] == codes["__code"], "left_anti")
 
 

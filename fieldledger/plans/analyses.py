@@ -159,7 +159,7 @@ def invalid_analysis_sources(spark: SparkSession, root: str) -> DataFrame:
     items = an.select("_row", "deployment_code", "analysis_code",
                       F.posexplode(F.filter(F.transform(F.split("analysis_sound_source_codes", ","), lambda x: F.trim(x)),
                                             lambda x: x != "")).alias("pos", "item"))
-    vocab = F.broadcast(vocabulary_codes(spark, root, "sound_sources"))
+    vocab = vocabulary_codes(spark, root, "sound_sources")
     bad = items.join(vocab, items["item"] == vocab["code"], "left_anti")
     return rel.ordered_list(bad, ["_row", "deployment_code", "analysis_code"], "item", ["pos"], "bad_codes") \
         .select("deployment_code", "analysis_code", "bad_codes")
@@ -169,9 +169,9 @@ def invalid_detection_rows(spark: SparkSession, root: str) -> DataFrame:
     """Detections whose sound source or call type (as ``CALL:SOURCE``) is not in the vocabulary."""
     det = read_table(spark, root, "detections", ["deployment_code", "analysis_code", "detection_start_datetime",
                                                  "detection_sound_source_code", "detection_call_type_code"])
-    sources = F.broadcast(vocabulary_codes(spark, root, "sound_sources").withColumn("__src_ok", F.lit(True)))
-    calls = F.broadcast(vocabulary_codes(spark, root, "call_types").withColumn("__call_ok", F.lit(True))
-                        .withColumnRenamed("code", "__call"))
+    sources = vocabulary_codes(spark, root, "sound_sources").withColumn("__src_ok", F.lit(True))
+    calls = (vocabulary_codes(spark, root, "call_types").withColumn("__call_ok", F.lit(True))
+             .withColumnRenamed("code", "__call"))
     pair = F.concat(F.col("detection_call_type_code"), F.lit(":"), F.col("detection_sound_source_code"))
     d = det.withColumn("__pair", pair) \
         .join(sources, det["detection_sound_source_code"] == sources["code"], "left").drop("code") \
@@ -245,7 +245,7 @@ def undeclared_detection_sources(spark: SparkSession, root: str) -> DataFrame:
                                             lambda x: x != "")).alias("sound_source_code")).distinct()
     triples = detection_triples(spark, root)
     keys = ["deployment_code", "analysis_code", "sound_source_code"]
-    return triples.join(declared, [triples[k].eqNullSafe(declared[k]) for k in keys], "left_anti")
+    return triples.join(declared, [triples[k] == declared[k] for k in keys], "left_anti")
 
 
 def repeated_analysis_keys(spark: SparkSession, root: str) -> DataFrame:

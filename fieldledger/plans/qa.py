@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import organization_from_code
-from ..functions.text import is_blank, number_text
+from ..functions.text import is_blank, is_missing, number_text
 from ..functions.times import to_iso
 from ..operators import relational as rel
 from ..operators.files import substring_hits
@@ -408,7 +408,7 @@ def qa_with_field_log(qa: DataFrame, harmonized: DataFrame) -> DataFrame:
     fl = harmonized.where(F.col("deployment_code").isNotNull())
     serials = fl.select("deployment_code", "row_id",
                         F.explode(F.split(F.regexp_replace("recorder_serial", r"[*\s]", ""), ",")).alias("serial")) \
-        .where(F.col("serial") != "")
+        .where(~is_missing("serial"))
     w = Window.partitionBy("deployment_code")
     q = qa.withColumn("__n", F.count(F.lit(1)).over(w)) \
         .withColumn("__all_serial", F.bool_and(F.col("st_serial_number").isNotNull()

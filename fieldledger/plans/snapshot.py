@@ -225,7 +225,7 @@ def split_vocabulary(vocab: DataFrame) -> DataFrame:
     is_call = (F.col("table_name") == "call_types") & F.col("code").contains(":")
     return vocab.select("table_name", code_col.alias("code_column"),
                         F.when(is_call, F.substring_index("code", ":", 1)).otherwise(F.col("code")).alias("code"),
-                        F.when(is_call, F.substring(F.col("code"), F.instr(F.col("code"), ":") + 1, 1 << 20))
+                        F.when(is_call, F.substring(F.col("code"), F.instr(F.col("code"), ":") + 1, F.length("code")))
                         .alias("sound_source_code"))
 
 

@@ -47,7 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or a folder already registered with the context); when
-    neither is set (local runs, tests) a fresh private folder is created and registered with the
+    neither is set in a local run a fresh private folder is created and registered with the
     context, so later calls and ``DataFrame.checkpoint`` use the same place.
     """
     sc = spark.sparkContext
@@ -55,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="fieldledger-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)

@@ -24,9 +24,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import series as ser
 from ..plans.devices import load_matches, series_values
@@ -79,10 +81,14 @@ class SeriesUpsert:
         self.keep = keep
         self.compute = compute
 
-    def _seen(self, spark: SparkSession) -> DataFrame | None:
+    def _seen(self, spark: SparkSession, readings: StructType) -> DataFrame | None:
+        """The readings stored so far; none before the first batch. A batch may have stored no file."""
         try:
-            return spark.read.parquet(f"{self.folder}/seen")
-        except Exception:
+            return spark.read.schema(StructType([*readings, StructField("epoch", LongType())])) \
+                .parquet(f"{self.folder}/seen")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
@@ -90,7 +96,7 @@ class SeriesUpsert:
         rows = ser.dedupe_readings(batch.join(self.keep, "file_id", "left_semi")) \
             .withColumn("file_bucket", file_bucket(F.col("file_id")))
         touched = rows.select("file_bucket", "file_id").distinct()
-        seen = self._seen(spark)
+        seen = self._seen(spark, rows.schema)
         if seen is not None:
             # At most SEEN_BUCKETS small numbers: filtering on them prunes ``seen`` to those folders.
             buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
@@ -99,10 +105,10 @@ class SeriesUpsert:
             rows = rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in ("file_id", "time_text", "value_text")],
                              "left_anti")
         rows.write.mode("overwrite").partitionBy("file_bucket").parquet(f"{self.folder}/seen/epoch={epoch}")
-        new = spark.read.parquet(f"{self.folder}/seen/epoch={epoch}")
+        new = spark.read.schema(rows.schema).parquet(f"{self.folder}/seen/epoch={epoch}")
         files = new.select("file_bucket", "file_id").distinct()
         buckets = [r[0] for r in files.select("file_bucket").distinct().collect()]
-        everything = self._seen(spark).where((F.col("epoch") <= epoch) & F.col("file_bucket").isin(buckets)) \
+        everything = self._seen(spark, rows.schema).where((F.col("epoch") <= epoch) & F.col("file_bucket").isin(buckets)) \
             .join(files, ["file_bucket", "file_id"], "left_semi").drop("epoch", "file_bucket")
         self.compute(everything).withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
             .parquet(f"{self.folder}/series/epoch={epoch}")
