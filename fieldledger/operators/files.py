@@ -80,9 +80,10 @@ def match_files(devices: DataFrame, files: DataFrame) -> DataFrame:
 
     Per (deployment, type) group: when device and file counts differ nothing is matched and each
     device gets the note ``devices N files M``. One device and one file pair. Otherwise a device
-    whose bare serial occurs in exactly one file name of the group (a file claimed by no other
-    device) takes it; remaining devices and files pair in ascending device code and file name order
-    with the note ``paired by position``. One output row per device; file_id is null when unmatched.
+    whose bare serial occurs in exactly one file name of the group takes that file. When several
+    devices claim one file, the longest serial wins (12 is part of 123); equally long ones leave it
+    unclaimed. Remaining devices and files pair in ascending device code and file name order with the
+    note ``paired by position``. One output row per device; file_id is null when unmatched.
     """
     g = ["deployment_code", "device_type"]
     f = files.select("file_id", "deployment_code", F.col("logger_type").alias("device_type"), "file_name")
@@ -99,10 +100,12 @@ def match_files(devices: DataFrame, files: DataFrame) -> DataFrame:
     dm = d.join(multi, g, "left_semi").select(*g, "device_code", "__serial")
     hits = substring_hits(fm, "file_name", dm, "__serial", g).select(*g, "device_code", "file_id").distinct()
     per_dev = hits.groupBy(*g, "device_code").agg(F.count(F.lit(1)).alias("__nf"), F.first("file_id").alias("__fid"))
-    sure = per_dev.where("__nf = 1").select(*g, "device_code", "__fid")
-    claimed = sure.groupBy(*g, "__fid").agg(F.count(F.lit(1)).alias("__nd"))
-    sure = sure.join(claimed.where("__nd = 1").drop("__nd"), g + ["__fid"], "left_semi") \
-        .withColumnRenamed("__fid", "__serial_file")
+    # A short serial can be part of a longer one: the longest serial that a file name holds claims the file.
+    claims = Window.partitionBy(*g, "__fid")
+    sure = (per_dev.where("__nf = 1").withColumn("__len", F.length(bare_serial("device_code")))
+            .withColumn("__longest", F.max("__len").over(claims)).where("__len = __longest")
+            .withColumn("__nd", F.count(F.lit(1)).over(claims)).where("__nd = 1")
+            .select(*g, "device_code", F.col("__fid").alias("__serial_file")))
 
     d = d.join(sure, g + ["device_code"], "left")
     # Leftovers pair by position.

@@ -102,17 +102,17 @@ nf AS (SELECT deployment_code, device_type, count(*) AS n_file FROM files GROUP
 cnt AS (SELECT nd.deployment_code, nd.device_type, nd.n_dev, coalesce(nf.n_file, 0) AS n_file
         FROM nd LEFT JOIN nf ON nf.deployment_code = nd.deployment_code AND nf.device_type = nd.device_type),
 multi AS (SELECT deployment_code, device_type FROM cnt WHERE n_dev = n_file AND n_dev > 1),
-hits AS (SELECT DISTINCT d.deployment_code, d.device_type, d.device_code, f.file_id
+hits AS (SELECT DISTINCT d.deployment_code, d.device_type, d.device_code, length(d.serial) AS len, f.file_id
          FROM d
          JOIN multi m ON m.deployment_code = d.deployment_code AND m.device_type = d.device_type
          JOIN files f ON f.deployment_code = d.deployment_code AND f.device_type = d.device_type
          WHERE d.serial IS NOT NULL AND d.serial <> '' AND contains(f.file_name, d.serial)),
-per_dev AS (SELECT deployment_code, device_type, device_code, count(*) AS nf, min(file_id) AS fid
+per_dev AS (SELECT deployment_code, device_type, device_code, max(len) AS len, count(*) AS nf, min(file_id) AS fid
             FROM hits GROUP BY deployment_code, device_type, device_code),
 sure0 AS (SELECT * FROM per_dev WHERE nf = 1),
 sure AS (SELECT s.deployment_code, s.device_type, s.device_code, s.fid AS serial_file FROM sure0 s
          WHERE (SELECT count(*) FROM sure0 t WHERE t.deployment_code = s.deployment_code
-                AND t.device_type = s.device_type AND t.fid = s.fid) = 1),
+                AND t.device_type = s.device_type AND t.fid = s.fid AND t.len >= s.len) = 1),
 left_dev AS (SELECT d.deployment_code, d.device_type, d.device_code,
                     row_number() OVER (PARTITION BY d.deployment_code, d.device_type ORDER BY d.device_code) AS rn
              FROM d JOIN multi m ON m.deployment_code = d.deployment_code AND m.device_type = d.device_type

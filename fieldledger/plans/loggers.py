@@ -4,7 +4,7 @@ calibration, rates, spikes, trimming and quality screening.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import as_number
@@ -18,9 +18,8 @@ from .fieldlog import first_harmonized_per_code, load_harmonized
 
 READING_COLUMNS = ["file_id", "line_no", "time_text", "value_text"]
 
-# A logger serial inside a file name: a run of seven or more digits between separators (shorter
-# runs are the year-month of the deployment code).
-SERIAL_IN_NAME = r"(?:^|_)([0-9]{7,})(?:_|\.|$)"
+# A logger serial inside a file name without its deployment code: a run of digits between separators.
+SERIAL_IN_NAME = r"(?:^|_)([0-9]+)(?:_|\.|$)"
 
 
 # DuckDB statements of what some of these jobs return, over the landed tables as views.
@@ -224,6 +223,14 @@ def file_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return temperature_quantiles(spark, root)
 
 
+def file_device_code() -> Column:
+    """Device code of a catalogue row: its logger type and the serial in its file name, or the file id without one."""
+    own_name = F.replace(F.col("file_name"), F.col("deployment_code"), F.lit(""))
+    serial = F.regexp_extract(own_name, SERIAL_IN_NAME, 1)
+    return F.concat(F.col("logger_type"), F.lit("-"),
+                    F.when(serial != "", serial).otherwise(F.col("file_id").cast("string")))
+
+
 def retrimmed(spark: SparkSession, root: str) -> DataFrame:
     """Readings of untrimmed files, de-duplicated and cut to their in-water window."""
     catalogue = load_catalogue(spark, root)
@@ -237,11 +244,8 @@ def retrimmed(spark: SparkSession, root: str) -> DataFrame:
                                       "recovery_datetime"), "file_id")
     inside = ser.in_water_window(F.col("reading_time"), F.col("deployment_datetime"), F.col("recovery_datetime")) == 0
     kept = parsed.where(F.col("reading_time").isNotNull() & inside)
-    serial = F.regexp_extract("file_name", SERIAL_IN_NAME, 1)
-    device = F.concat(F.col("logger_type"), F.lit("-"),
-                      F.when(serial != "", serial).otherwise(F.col("file_id").cast("string")))
     return kept.select("file_id", "deployment_code", "logger_type", "reading_time", "value",
-                       device.alias("device_code")).dropDuplicates(["file_id", "reading_time", "value"])
+                       file_device_code().alias("device_code")).dropDuplicates(["file_id", "reading_time", "value"])
 
 
 def retrim_series(spark: SparkSession, root: str) -> DataFrame:

@@ -29,8 +29,8 @@ HEADER_ALIASES = {
     "deployment code": "deployment_code",
     "soundtrap sn": "st_serial_number",
     "st serial number": "st_serial_number",
-    "db status": "pacm_db_status",
-    "database status": "pacm_db_status",
+    "db status": "db_status",
+    "database status": "db_status",
     "deployment date": "deployment_datetime",
     "recovery date": "recovery_datetime",
     "recording start": "recording_start_datetime",
@@ -62,7 +62,7 @@ TIME_COLUMNS = ["deployment_datetime", "recovery_datetime", "recording_start_dat
                 "recording_end_datetime", "recording_usable_start_datetime", "recording_usable_end_datetime"]
 NUMBER_COLUMNS = ["recording_duration_secs", "recording_interval_secs", "recording_sample_rate_khz",
                   "recording_bit_depth", "recording_n_channels"]
-TEXT_COLUMNS = ["deployment_code", "st_serial_number", "pacm_db_status", "recording_timezone",
+TEXT_COLUMNS = ["deployment_code", "st_serial_number", "db_status", "recording_timezone",
                 "soundfile_type_1", "soundfile_type_2", "recording_quality_code", "recording_device_lost",
                 "recording_comments"]
 
@@ -310,24 +310,23 @@ def canonical_header(header: Column) -> Column:
     """Header text to its canonical column name, or null when it is not a known column."""
     key = F.regexp_replace(header_key(header), r"\s+(gmt|\(utc\))$", "")
     mapping = F.create_map(*[F.lit(x) for kv in HEADER_ALIASES.items() for x in kv])
-    comp = F.regexp_extract(F.trim(header), COMPROMISED_HEADER, 1)
-    comp_side = F.lower(F.regexp_extract(F.trim(header), COMPROMISED_HEADER, 2))
-    return F.when(comp != "", F.concat(F.lit("compromised_data"), comp, F.lit("_"), comp_side)) \
-        .otherwise(F.try_element_at(mapping, key))
+    return F.try_element_at(mapping, key)
 
 
-def harmonize_sheets(cells: DataFrame, n_compromised: int = 2) -> tuple[DataFrame, DataFrame]:
+def harmonize_sheets(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Year sheets with differing headers to one canonical recordings-QA table plus warnings.
 
     Cells are pivoted onto canonical names (an explicit column list, so the pivot plans in one
     pass). Times become ISO text (text cells are kept as written, missing cells ``''``, numbers
     null with a warning); settings become numbers; a deployment cell carrying ``(serial)`` is split.
+    ``compromised_data`` lists every numbered interval of the row as (n, start, end), null when it has none.
     """
-    comp_cols = [f"compromised_data{i}_{s}" for i in range(1, n_compromised + 1) for s in ("start", "end")]
-    names = TEXT_COLUMNS + TIME_COLUMNS + NUMBER_COLUMNS + comp_cols
+    names = TEXT_COLUMNS + TIME_COLUMNS + NUMBER_COLUMNS
     data = year_sheet_rows(cells).withColumn("__name", canonical_header(F.col("header"))) \
         .where(F.col("__name").isNotNull())
-    wide = data.groupBy(*KEYS).pivot("__name", names).agg(F.first(_cell_struct()))
+    intervals = compromised(cells).groupBy(*KEYS).agg(
+        F.sort_array(F.collect_list(F.struct("n", "interval_start", "interval_end"))).alias("compromised_data"))
+    wide = data.groupBy(*KEYS).pivot("__name", names).agg(F.first(_cell_struct())).join(intervals, KEYS, "left")
 
     def time_text(c):
         s = F.col(c)
@@ -359,7 +358,7 @@ def harmonize_sheets(cells: DataFrame, n_compromised: int = 2) -> tuple[DataFram
         (F.upper(text("recording_device_lost")) == "Y").alias("recording_device_lost"),
         *[time_text(c).alias(c) for c in TIME_COLUMNS],
         *[number(c).alias(c) for c in NUMBER_COLUMNS],
-        *[F.when(F.col(c)["kind"] == "datetime", F.col(c)["time_value"]).alias(c) for c in comp_cols],
+        "compromised_data",
         F.array(*[F.when(F.col(c)["kind"] == "number", F.lit(c)) for c in TIME_COLUMNS]).alias("__numeric_times"),
     ).where(F.col("deployment_code").isNotNull() & (F.col("deployment_code") != ""))
     n_ch = F.col("recording_n_channels")

@@ -30,6 +30,20 @@ def test_match_rules(spark):
     assert got["FPOD-6"] == (None, "devices 2 files 1")
 
 
+def test_serial_inside_a_longer_serial(spark):
+    devices = spark.createDataFrame([("D1", f"HOBO-{s}", "HOBO") for s in ("12", "123")]
+                                    + [("D2", f"HOBO-{s}", "HOBO") for s in ("45", "67")],
+                                    "deployment_code string, device_code string, device_type string")
+    files = spark.createDataFrame([
+        (1, "D1", "b_HOBO_123_Filtered.csv", "HOBO"), (2, "D1", "c_HOBO_999_Filtered.csv", "HOBO"),
+        # both serials of D2 are in one name and equally long: neither claims it
+        (3, "D2", "b_HOBO_45_67_Filtered.csv", "HOBO"), (4, "D2", "a_HOBO_999_Filtered.csv", "HOBO"),
+    ], "file_id long, deployment_code string, file_name string, logger_type string")
+    got = {r.device_code: (r.file_id, r.note) for r in match_files(devices, files).collect()}
+    assert got == {"HOBO-123": (1, None), "HOBO-12": (2, "paired by position"),
+                   "HOBO-45": (4, "paired by position"), "HOBO-67": (3, "paired by position")}
+
+
 def test_substring_hits_equal_brute_force(spark):
     rnd = random.Random(3)
     texts = [(g, i, "".join(rnd.choice("0123_ab") for _ in range(rnd.randint(0, 12))))
