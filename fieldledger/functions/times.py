@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_, is_missing
+from .text import col_, is_blank, is_missing
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
@@ -190,3 +190,9 @@ def year_first_instant(text_c) -> Column:
     text = F.concat(g(1), F.lit("-"), g(3), F.lit("-"), g(4), F.lit(" "), hh, F.lit(":"), mi,
                     F.lit(":"), ss, offset)
     return F.when(matched & form_ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+
+
+def year_first_text(text_c) -> Column:
+    """Year-first time text as UTC ISO-8601; other non-blank text is kept, blank becomes null."""
+    instant = year_first_instant(text_c)
+    return F.when(is_blank(text_c), None).when(instant.isNotNull(), to_iso(instant)).otherwise(col_(text_c))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import split_qualified, strip_org_prefix
 from ..functions.text import is_blank
-from ..functions.times import to_iso, year_first_instant
+from ..functions.times import year_first_instant, year_first_text
 from ..operators import relational as rel
 from ..sources.tables import read_table, read_with_row_id
 from .fieldlog import HARMONIZED_FIELD_LOG_SQL, load_harmonized
@@ -196,10 +196,7 @@ def example_offenders(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
 
 def normalized_times(analyses: DataFrame) -> DataFrame:
     """Analysis time text rewritten as UTC ISO-8601; invalid non-blank text is kept, blank is null."""
-    def norm(c):
-        inst = year_first_instant(c)
-        return F.when(is_blank(c), F.lit(None).cast("string")).when(inst.isNotNull(), to_iso(inst)).otherwise(F.col(c))
-    return analyses.select("deployment_code", "analysis_code", *[norm(c).alias(c) for c in ANALYSIS_TIME_COLUMNS])
+    return analyses.select("deployment_code", "analysis_code", *[year_first_text(c).alias(c) for c in ANALYSIS_TIME_COLUMNS])
 
 
 def normalize_analysis_times(spark: SparkSession, root: str) -> DataFrame:

@@ -328,7 +328,7 @@ def merge_into_snapshot_deployments(spark: SparkSession, root: str) -> DataFrame
     ledger, and return the merged table as written."""
     folder = output_dir(spark, "merge_into_snapshot_deployments")
     merge_deployments(spark, root).write.mode("overwrite").parquet(f"{folder}/deployments")
-    write_csv_table(protect_stored_values(spark, root), f"{folder}/warnings", single_file=True)
+    write_csv_table(protect_stored_values(spark, root), f"{folder}/warnings")
     return spark.read.parquet(f"{folder}/deployments")
 
 

@@ -2,7 +2,7 @@
 
 ``file_inventory`` lists files without reading their content. ``read_logger_files`` reads CSVs
 grouped by header, because one CSV read over files with different headers maps columns by
-position and would silently swap them. ``extract_record_type`` pulls one record type out of
+position and would silently swap them. ``record_temperatures`` pulls one record type out of
 mixed-record vendor logs already loaded as lines.
 """
 
@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Offset from the record-type column to the value column, per record type.
+from ..functions.text import as_number
+
+# Fields from a record's type to its value, per record type.
 RECORD_VALUE_OFFSETS = {"TEMP": 7, "TEMP_STATS": 9}
 
-# Header name of the record-type column in mixed-record logs.
-RECORD_TYPE_HEADER = "Record Type"
+# Header name of the record-type field in mixed-record logs.
+RECORD_TYPE_HEADER = "RECORD TYPE"
 
 
 def file_inventory(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
@@ -65,27 +67,32 @@ def read_logger_files(spark: SparkSession, manifest: DataFrame, headers: list[st
     return rows.join(manifest.drop("header_line"), "file_path")
 
 
-def extract_record_type(lines: DataFrame, record_type: str, file_col: str = "file_id",
-                        line_col: str = "line_no", text_col: str = "line") -> DataFrame:
-    """Records of one type from mixed-record logs loaded as (file, line number, line text).
+def with_record_place(lines: DataFrame) -> DataFrame:
+    """Each log's place of the record-type field, counted from one in its header (line 2); 0 without that field."""
+    return lines.where("line_no = 2").select("log_id", F.coalesce(
+        F.array_position(F.split("line_text", ","), RECORD_TYPE_HEADER), F.lit(0)).cast("int").alias("place"))
+
+
+def record_temperatures(lines: DataFrame) -> DataFrame:
+    """The temperature records of mixed-record logs: (log_id, line_no, file_name, line_text) rows in any order.
 
-    Each file has one preamble line, then a header naming the record-type column. The time is the
-    next column; the value sits at the type's offset from the record-type column. Files whose
-    header lacks that column, or that hold no such record, yield nothing (and are reported by
-    :func:`record_type_gaps`).
+    A record's time follows its type; its value lies a fixed number of fields further, by type. Unreadable
+    times and values are null. The device is the second part of the file's name.
     """
-    offset = RECORD_VALUE_OFFSETS[record_type]
-    fields = F.split(F.col(text_col), ",", -1)
-    header = lines.where(F.col(line_col) == 2).select(
-        file_col, (F.array_position(F.transform(fields, lambda x: F.trim(x)), RECORD_TYPE_HEADER) - 1).alias("__type_ix"))
-    data = lines.where(F.col(line_col) > 2).join(header.where(F.col("__type_ix") >= 0), file_col)
-    f = F.split(F.col(text_col), ",", -1)
-    rec = data.select(file_col, line_col, F.trim(F.get(f, F.col("__type_ix"))).alias("record_type"),
-                      F.trim(F.get(f, F.col("__type_ix") + 1)).alias("time_text"),
-                      F.trim(F.get(f, F.col("__type_ix") + offset)).alias("value_text"))
-    return rec.where(F.col("record_type") == record_type).drop("record_type")
-
-
-def record_type_gaps(lines: DataFrame, records: DataFrame, file_col: str = "file_id") -> DataFrame:
-    """Files of ``lines`` that produced no records: missing record-type column or no such rows."""
-    return lines.select(file_col).distinct().join(records.select(file_col).distinct(), file_col, "left_anti")
+    fields, place = F.split("line_text", ","), F.col("place")
+    record_type = F.get(fields, place - 1)
+    records = lines.where("line_no > 2").join(with_record_place(lines).where("place > 0"), "log_id")
+    value = F.coalesce(*[F.when(record_type == kind, F.get(fields, place - 1 + offset))
+                         for kind, offset in RECORD_VALUE_OFFSETS.items()])
+    return records.where(record_type.isin(*RECORD_VALUE_OFFSETS)).select(
+        "log_id", "line_no", F.get(F.split("file_name", "[ _]"), F.lit(1)).alias("device_id"), record_type.alias("record_type"),
+        F.try_to_timestamp(F.get(fields, place), F.lit("yyyy-MM-dd HH:mm:ss")).alias("reading_time"),
+        as_number(value).alias("value"))
+
+
+def record_type_gaps(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """(log_id, reason) of logs that gave no temperature records."""
+    known = with_record_place(lines).where("place > 0").withColumn("known", F.lit(True))
+    return (lines.select("log_id").distinct().join(records.select("log_id"), "log_id", "left_anti")
+            .join(known, "log_id", "left")
+            .select("log_id", F.when(F.col("known"), "No Temperature Records").otherwise("No Record Type Field").alias("reason")))

@@ -14,31 +14,24 @@ PAYLOAD_SCHEMA = ("struct<columns: array<struct<title: string>>, "
                   "rows: array<struct<cells: array<struct<value: string>>>>>")
 
 
-def payload_cells(payloads: DataFrame, payload_col: str = "payload", keys: list[str] | None = None) -> DataFrame:
-    """Long cells of sheet payloads: (keys..., row_index, column title, value), all text.
-
-    Cells are matched to titles by position; an absent value is null.
-    """
-    keys = keys or []
-    p = payloads.select(*keys, F.from_json(payload_col, PAYLOAD_SCHEMA).alias("__p"))
-    rows = p.select(*keys, F.col("__p.columns").alias("__cols"),
-                    F.posexplode("__p.rows").alias("row_index", "__row"))
-    return rows.select(*keys, "row_index",
-                       F.posexplode(F.col("__cols")).alias("__pos", "__col"),
-                       F.col("__row.cells").alias("__cells")) \
-        .select(*keys, "row_index", F.col("__col.title").alias("title"),
-                F.get(F.col("__cells"), F.col("__pos"))["value"].alias("value"))
-
-
 def flatten_sheet_payloads(payloads: DataFrame, titles: list[str], payload_col: str = "payload",
                            keys: list[str] | None = None) -> DataFrame:
-    """Sheet payloads to an all-text table with one column per title (in ``titles`` order).
+    """Sheet payloads to an all-text table: one row a sheet row, one column a title.
 
-    The pivot takes an explicit title list, so it plans in one pass without collecting titles.
+    A page's cells belong to its own titles by position, so column order may differ between pages. Absent
+    cells and titles are null; a payload that isn't such an object gives no rows.
     """
     keys = keys or []
-    cells = payload_cells(payloads, payload_col, keys)
-    return cells.groupBy(*keys, "row_index").pivot("title", titles).agg(F.first("value"))
+    page = payloads.select(*keys, F.from_json(payload_col, PAYLOAD_SCHEMA).alias("__page"))
+    rows = page.select(*keys, F.col("__page.columns.title").alias("__titles"), F.posexplode("__page.rows").alias("row_index", "__row"))
+    return rows.select(*keys, "row_index", *[
+        F.get("__row.cells", (F.array_position("__titles", t) - 1).cast("int"))["value"].alias(t) for t in titles])
+
+
+def unreadable_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """The payloads that aren't an object with columns and rows."""
+    page = F.from_json(payload_col, PAYLOAD_SCHEMA)
+    return payloads.where(page["columns"].isNull() | page["rows"].isNull())
 
 
 def select_usable_sheets(cells: DataFrame, workbook: str = "workbook", sheet: str = "sheet_name") -> DataFrame:

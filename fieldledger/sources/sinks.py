@@ -1,4 +1,4 @@
-"""Sinks: the submission folder (one headered CSV per table) and per-device series files."""
+"""Sinks: the submission folder (one folder of headered CSV files per table) and per-device series files."""
 
 from __future__ import annotations
 
@@ -26,16 +26,9 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write one headered CSV table; nulls are empty fields and quotes are escaped.
-
-    ``single_file`` coalesces to one part file for small tables meant for a person to open; large
-    tables keep their partitioning so the write stays parallel.
-    """
-    out = _as_text(df)
-    if single_file:
-        out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", True).option("nullValue", "")
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write one headered CSV table as a folder of part files; nulls are empty fields and quotes are escaped."""
+    (_as_text(df).write.mode("overwrite").option("header", True).option("nullValue", "")
      .option("emptyValue", "").option("escape", '"').csv(path))
 
 
@@ -51,14 +44,15 @@ def write_submission(bundle: Mapping[str, DataFrame], folder: str, scrub: bool =
         if df is None or not df.columns:
             continue
         path = f"{folder.rstrip('/')}/{name}"
-        write_csv_table(scrub_utf8(df) if scrub else df, path, single_file=True)
+        write_csv_table(scrub_utf8(df) if scrub else df, path)
         paths[name] = path
     return paths
 
 
 def read_submission_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Rows per written table, read back from the files themselves."""
-    parts = [spark.read.option("header", True).csv(p).select(F.lit(n).alias("table"), F.lit(p).alias("path"))
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    parts = [reader.csv(p).select(F.lit(n).alias("table"), F.lit(p).alias("path"))
              for n, p in paths.items()]
     if not parts:
         return spark.createDataFrame([], "table string, path string, n_rows long")

@@ -18,12 +18,13 @@ def test_submission_folder_round_trip(spark, data_dir, scale):
     assert "warnings" in tables and "deployments" in tables
     for r in written:
         parts = [p for p in glob.glob(os.path.join(r.path, "*.csv"))]
-        assert len(parts) == 1, r.table
-        with open(parts[0], encoding="utf-8") as fh:
-            lines = fh.read().splitlines()
-        header = lines[0].split(",")
-        assert len(header) == len(set(header)) and all(header)
-        assert not any(",null," in f",{line}," for line in lines[1:])
+        assert parts, r.table
+        for part in parts:
+            with open(part, encoding="utf-8") as fh:
+                lines = fh.read().splitlines()
+            header = lines[0].split(",")
+            assert len(header) == len(set(header)) and all(header)
+            assert not any(",null," in f",{line}," for line in lines[1:])
         assert r.n_rows == len(spark.read.option("header", True).option("multiLine", True)
                                 .option("escape", '"').csv(r.path).collect())
 
