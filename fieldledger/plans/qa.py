@@ -392,9 +392,15 @@ def usable_sheet_choice(cells: DataFrame) -> DataFrame:
             "%d usable sheets; all are read", F.col("n_usable"))))
 
 
+def usable_cells(cells: DataFrame) -> DataFrame:
+    """The cells of the sheets to read, with the warning of workbooks that have several usable sheets."""
+    chosen = usable_sheet_choice(cells).where("selected").select("workbook", "sheet_name", "warning")
+    return cells.join(chosen, ["workbook", "sheet_name"])
+
+
 def select_usable_sheets(spark: SparkSession, root: str) -> DataFrame:
-    """Per workbook, only the sheets named usable (or useable) when there are any, else all sheets."""
-    return usable_sheet_choice(load_cells(spark, root))
+    """Per workbook, the cells of the sheets named usable (or useable) when there are any, else of all sheets."""
+    return usable_cells(load_cells(spark, root))
 
 
 def qa_with_field_log(qa: DataFrame, harmonized: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ and reconcile them against the contract and the stored snapshot; write the submi
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import organization_from_code, project_from_code, site_from_code
 from ..functions.text import is_blank, split_items
-from ..functions.times import year_first_instant
+from ..functions.times import to_iso, year_first_instant
 from ..operators import relational as rel
+from ..operators.columns import apply_overrides
 from ..operators.ledger import TABLE_WIDE, ledger_rows, union_ledgers
 from ..operators.validate import (check_columns, row_rules_ledger, scrub_utf8, summarize_warnings,
                                   timezone_invalid)
@@ -18,10 +21,13 @@ from ..session import materialize, output_dir
 from ..sources.sinks import read_submission_counts, write_submission
 from ..sources.tables import read_table
 from . import analyses as an
+from .bundles import (RECORDING_HEADERS, link_ledger, load_reconciled, load_unknown_links, publish, recording_changes,
+                      recordings_with_serials, submission_deployments, submission_intervals)
 from .contract import CONTRACT, TABLE_KEYS, WAIVED_WHEN_LOST, conform
 from .devices import resolve_codes
 from .fieldlog import combine_comments, device_codes_of_row, first_harmonized_per_code, harmonize
-from .qa import attach_intervals, harmonize_sheets, interval_rows, numbered_recordings
+from .qa import (COMPROMISED_HEADER, INTERVAL_SHEET, attach_intervals, canonical_header, harmonize_sheets, interval_rows,
+                 load_cells, numbered_recordings)
 from .snapshot import protect_stored_values
 from .windows import companions, parse_windows
 
@@ -191,27 +197,98 @@ def check(spark: SparkSession, root: str, bundle: dict[str, DataFrame], with_sna
     return union_ledgers(spark, parts)
 
 
+def refilled_recordings(recordings: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """Typed recordings with the reconciled values, which hold the stored ones where the submission is blank."""
+    keys = ["deployment_code", "recording_code"]
+    values = reconciled.select(*keys, *[F.col(c).alias(f"__{c}") for c in RECORDING_HEADERS])
+    typed = conform(recordings, "recordings").join(values, keys, "left")
+    return conform(typed.withColumns({c: F.coalesce(f"__{c}", c) for c in RECORDING_HEADERS}), "recordings")
+
+
 def check_submission(spark: SparkSession, root: str) -> DataFrame:
-    """Validate and reconcile the bundle built from the sheets; returns the warnings ledger."""
+    """Validate the bundle built from the sheets and reconcile it with what is stored.
+
+    Writes the typed tables, stored recording values filled in where the submission is blank, beside the
+    warnings ledger; returns the ledger.
+    """
     bundle = {k: materialize(v, f"bundle-{k}") for k, v in load_bundle(spark, root).items()}
-    return check(spark, root, bundle)
+    reconciled = load_reconciled(spark, root)
+    ledger = materialize(union_ledgers(spark, [
+        check(spark, root, bundle), recording_changes(reconciled),
+        link_ledger(load_unknown_links(spark, root, with_datasets=False))]), "ledger")
+    publish(spark, "check_submission", {
+        "deployments": conform(bundle["deployments"], "deployments"),
+        "recordings": refilled_recordings(bundle["recordings"], reconciled),
+        "recording_intervals": conform(bundle["recording_intervals"], "recording_intervals"), "warnings": ledger})
+    return ledger
+
+
+def assemble(cells: DataFrame, field_log: DataFrame, windows: DataFrame,
+             patches: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The three metadata tables of every deployment marked ready, in contract order.
+
+    ``patches`` holds cell corrections by table name, keyed by deployment_code for deployments and by
+    recording_code for the others (see ``apply_overrides``).
+    """
+    deployments = submission_deployments(cells, field_log)
+    ready = deployments.select("deployment_code")
+    recordings = build_bundle(field_log, cells, windows)["recordings"]
+    intervals = submission_intervals(interval_rows(cells), recordings_with_serials(cells))
+    tables = {"deployments": deployments, "recordings": recordings.join(ready, "deployment_code", "left_semi"),
+              "recording_intervals": intervals.join(ready, "deployment_code", "left_semi")}
+    tables = {name: conform(df, name, keep_time_text=name != "deployments") for name, df in tables.items()}
+    for name, patch in (patches or {}).items():
+        tables[name] = apply_overrides(tables[name], patch, "deployment_code" if name == "deployments" else "recording_code")
+    return tables
 
 
 def assemble_submission_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Recordings assembled from the QA workbook, field log and usable windows, conformed to the
-    contract, each flagged when the database already stores it."""
-    bundle = load_bundle(spark, root, with_windows=True)
-    stored = read_table(spark, root, "stored_recordings", ["deployment_id", "organization_code", "recording_code"])
-    dep = read_table(spark, root, "stored_deployments", ["id", "deployment_code"])
-    stored = stored.join(dep, stored["deployment_id"] == dep["id"]).select("organization_code", "deployment_code",
-                                                                          "recording_code")
-    recs = conform(bundle["recordings"], "recordings", keep_time_text=True)
-    return rel.mark_new(recs, stored, TABLE_KEYS["recordings"], flag="is_new")
+    """Assemble and write the deployments, recordings and recording intervals of a submission.
+
+    Returns one row per row of each table, with its codes, times and whether its deployment or recording is new.
+    """
+    tables = {name: materialize(df, f"assembled-{name}") for name, df in assemble(
+        load_cells(spark, root), read_table(spark, root, "field_log"), read_table(spark, root, "usable_windows")).items()}
+    publish(spark, "assemble_submission_metadata", tables)
+    deployments = read_table(spark, root, "stored_deployments", ["id", "organization_code", "deployment_code"])
+    recordings = (read_table(spark, root, "stored_recordings", ["deployment_id", "organization_code", "recording_code"])
+                  .join(deployments.select(F.col("id").alias("deployment_id"), "deployment_code"), "deployment_id"))
+    spans = {"deployments": ("deployment_datetime", "recovery_datetime"),
+             "recordings": ("recording_start_datetime", "recording_end_datetime"),
+             "recording_intervals": ("recording_interval_start_datetime", "recording_interval_end_datetime")}
+    parts = []
+    for name, (start, end) in spans.items():
+        own, stored = (TABLE_KEYS["deployments"], deployments) if name == "deployments" else (TABLE_KEYS["recordings"], recordings)
+        df = rel.mark_new(tables[name], stored, own, flag="is_new")
+        code = F.lit(None).cast("string") if name == "deployments" else F.col("recording_code")
+        times = [(to_iso(c) if name == "deployments" else F.col(c)).alias(alias) for c, alias in ((start, "start_time"), (end, "end_time"))]
+        parts.append(df.select(F.lit(name).alias("table_name"), "organization_code", "deployment_code",
+                               code.alias("recording_code"), *times, "is_new"))
+    return rel.union_all(parts)
+
+
+def sheet_column_ledger(cells: DataFrame) -> DataFrame:
+    """Per year sheet: the mandatory and archive columns that its headers lack, and headers without a known column."""
+    numbered = F.col("header").rlike(COMPROMISED_HEADER)
+    headers = cells.where((F.col("sheet_name") != INTERVAL_SHEET) & F.col("header").isNotNull() & ~numbered) \
+        .select("workbook", "sheet_name", "header").distinct().withColumn("column", canonical_header(F.col("header")))
+    sheets = headers.groupBy("workbook", "sheet_name").agg(
+        F.collect_set("column").alias("known"), F.collect_set(F.when(F.col("column").isNull(), F.col("header"))).alias("extra"))
+    spec = [c for c in CONTRACT["recordings"] if c.name not in ("organization_code", "recording_code")]
+    wanted = {"Missing Columns": [c.name for c in spec if c.required],
+              "Missing NCEI Columns": [c.name for c in spec if c.archive and not c.required]}
+    found = [F.struct(F.lit(kind).alias("type"), F.array_except(F.array(*map(F.lit, names)), "known").alias("columns"))
+             for kind, names in wanted.items()]
+    found.append(F.struct(F.lit("Extra Columns").alias("type"), F.array_sort("extra").alias("columns")))
+    rows = sheets.select("workbook", "sheet_name", F.inline(F.array(*found))).where(F.size("columns") > 0)
+    return ledger_rows(rows, deployment=TABLE_WIDE, row=F.concat_ws(":", "workbook", "sheet_name"), table="recordings",
+                       type=F.col("type"), message=F.array_join("columns", ", "))
 
 
 def contract_column_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Schema findings of each bundle table against the column contract."""
-    return contract_ledger(spark, load_bundle(spark, root), keep_extra=True)
+    """Column findings against the contract: of each landed QA sheet, and of each table built from the sheets."""
+    return union_ledgers(spark, [sheet_column_ledger(load_cells(spark, root)),
+                                 contract_ledger(spark, load_bundle(spark, root), keep_extra=True)])
 
 
 def write_submission_folder(spark: SparkSession, root: str) -> DataFrame:

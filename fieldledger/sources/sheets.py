@@ -32,10 +32,3 @@ def unreadable_payloads(payloads: DataFrame, payload_col: str = "payload") -> Da
     """The payloads that aren't an object with columns and rows."""
     page = F.from_json(payload_col, PAYLOAD_SCHEMA)
     return payloads.where(page["columns"].isNull() | page["rows"].isNull())
-
-
-def select_usable_sheets(cells: DataFrame, workbook: str = "workbook", sheet: str = "sheet_name") -> DataFrame:
-    """Cells of the sheets to read per workbook: those named usable or useable, else all."""
-    usable = F.lower(F.col(sheet)).rlike("usable|useable")
-    per_book = cells.groupBy(workbook).agg(F.bool_or(usable).alias("__has_usable"))
-    return cells.join(per_book, workbook).where(~F.col("__has_usable") | usable).drop("__has_usable")

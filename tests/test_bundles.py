@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fieldledger.plans import bundles, comparisons, fieldlog, trackers
+from fieldledger.plans import bundles, comparisons, fieldlog, qa, submission, trackers
 
 CELL = ("workbook string, sheet_name string, row_no long, col_no int, header string, kind string, text_value string, "
         "number_value double, time_value timestamp")
@@ -159,3 +159,25 @@ def test_presence_counts_recorded_days_once(spark):
                                      "deployment_code string, sound_source_code string, day date")
     assert sorted(map(tuple, comparisons.monthly_presence(effort, declared, detected).collect())) == [
         ("D", "w", day(2020, 1, 1), 1, 0), ("D", "w", day(2020, 2, 1), 2, 1)]
+
+
+def test_assembled_tables_hold_ready_deployments_and_patches(spark, cells, field_log):
+    windows = spark.createDataFrame([], "deployment string, start_date string, start_time string, end_date string, end_time string")
+    patch = spark.createDataFrame([(f"{D1}_SOUNDTRAP_1", "recording_comments", "mended")],
+                                  "recording_code string, column_name string, value string")
+    tables = submission.assemble(cells, field_log, windows, {"recordings": patch})
+    assert {r.deployment_code for r in tables["deployments"].collect()} == {D1, D2}
+    assert {r.recording_code: r.recording_comments for r in tables["recordings"].collect()} == {
+        f"{D1}_SOUNDTRAP_1": "mended", f"{D1}_SOUNDTRAP_2": "new", f"{D2}_SOUNDTRAP": None, "FPOD": None}
+
+
+def test_sheet_columns_follow_the_landed_headers(cells):
+    found = {r["type"]: r["message"] for r in submission.sheet_column_ledger(cells).collect()}
+    assert found["Missing NCEI Columns"] == "recording_bit_depth, recording_quality_code"
+    assert "recording_timezone" in found["Missing Columns"] and "sample_rate" not in found["Missing Columns"]
+
+
+def test_usable_sheets_are_read_alone(spark):
+    cells = spark.createDataFrame([("a", "Usable 1", 1), ("a", "Other", 2), ("b", "Other", 3), ("c", "useable", 4), ("c", "USABLE", 5)],
+                                  "workbook string, sheet_name string, row_no int")
+    assert {r.row_no: r.warning is not None for r in qa.usable_cells(cells).collect()} == {1: False, 3: False, 4: True, 5: True}
