@@ -292,7 +292,7 @@ def contract_column_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_submission_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Write each conformed bundle table and the warnings ledger as one headered CSV per table
+    """Write each conformed bundle table and the warnings ledger as a folder of headered CSV files
     (nulls empty, text scrubbed); returns the rows written per table, read back from the files."""
     bundle = {k: materialize(v, f"bundle-{k}") for k, v in load_bundle(spark, root).items()}
     ledger = check(spark, root, bundle)
