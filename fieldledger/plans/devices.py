@@ -420,8 +420,9 @@ def load_series(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def sensor_values_series(spark: SparkSession, root: str) -> DataFrame:
-    """The long temperature series of every matched logger file."""
-    values, _ = load_series(spark, root)
+    """The long temperature series of every matched logger file; files without a value column are warned about."""
+    values, warnings = load_series(spark, root)
+    write_submission({"warnings": warnings}, output_dir(spark, "sensor_values_series"))
     return values.drop("file_id")
 
 
