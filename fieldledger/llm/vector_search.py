@@ -2,8 +2,8 @@
 
 Centroids come from splitting the largest group of a sample in two until there are enough, which keeps the
 lists alike in size. Every vector is listed at its nearest centroid and, if it lies near a boundary, at others
-that are hardly farther. A query walks a neighbour graph of the centroids held in memory, takes the lists
-whose centroids are within a ratio of the nearest one, and is compared exactly with all their vectors.
+that are hardly farther. A query takes the lists of the nearest centroids and is compared exactly with all their
+vectors. How many lists that needs depends on the vectors, so it is measured on a sample with known neighbours.
 
 Vectors get one more component that makes their lengths equal, so that the largest inner product is the
 smallest distance.
@@ -11,6 +11,7 @@ smallest distance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,12 @@ from fieldledger.session import materialize
 
 SAMPLE = 20_000
 """Vectors that the centroids are fitted to, at most about."""
-LIST_SIZE = 250
+ASKING = 400
+"""Queries that the number of searched lists is measured with, at most."""
+FOUND = 0.97
+"""Share of the nearest vectors that the searched lists should hold."""
 LISTED_WITHIN, MOST_LISTS = 1.1, 4
-SEARCHED_WITHIN, LEAST_LISTS = 1.35, 8
-BEAM, DEGREE = 48, 16
+LEAST_LISTS = 8
 BLOCK = 4000
 
 
@@ -52,45 +55,44 @@ def balanced_centroids(sample: np.ndarray, n: int, seed: int = 7) -> np.ndarray:
     return np.stack([sample[x].mean(axis=0) for x in [*groups, *done]])
 
 
-class CentroidGraph:
-    """Finds the nearest centroids by walking from neighbour to neighbour."""
+class Centroids:
+    """Finds the nearest of all centroids, and the lists that a vector stands in."""
 
-    def __init__(self, centroids: np.ndarray, degree: int = DEGREE, seed: int = 7):
+    def __init__(self, centroids: np.ndarray):
         self.centroids, self.squares = centroids, (centroids ** 2).sum(axis=1)
-        near = np.concatenate([self._gaps(centroids[k:k + 512]).argsort(axis=1)[:, 1:degree + 1]
-                               for k in range(0, len(centroids), 512)])
-        far = np.random.default_rng(seed).integers(0, len(centroids), (len(centroids), 4))
-        self.neighbours = np.concatenate((near, far), axis=1)
-
-    def _gaps(self, points: np.ndarray) -> np.ndarray:
-        return self.squares - 2 * points @ self.centroids.T
-
-    def nearest(self, points: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-        """(centroids, distances) of the nearest found, nearest first."""
-        n, row = len(self.centroids), np.arange(len(points))[:, None]
-        beam = min(beam, n)
-        seen = np.zeros((len(points), n), bool)
-        ids = np.tile(np.unique(np.linspace(0, n - 1, beam).astype(int)), (len(points), 1))
-        seen[row, ids] = True
-        gaps = self.squares[ids] - 2 * np.einsum("qd,qkd->qk", points, self.centroids[ids])
-        opened = np.zeros(ids.shape, bool)
-        while not opened.all():
-            best = np.where(opened, np.inf, gaps).argmin(axis=1)[:, None]
-            fresh = self.neighbours[ids[row, best][:, 0]]
-            opened[row, best] = True
-            gap = self.squares[fresh] - 2 * np.einsum("qd,qkd->qk", points, self.centroids[fresh])
-            gap[seen[row, fresh]] = np.inf
-            order = np.sort(fresh, axis=1)
-            if (order[:, 1:] == order[:, :-1]).any():
-                place = np.argsort(fresh, axis=1, kind="stable")
-                twice = np.concatenate((np.zeros((len(points), 1), bool), order[:, 1:] == order[:, :-1]), axis=1)
-                gap[row, place] = np.where(twice, np.inf, gap[row, place])
-            seen[row, fresh] = True
-            gaps, ids = np.concatenate((gaps, gap), axis=1), np.concatenate((ids, fresh), axis=1)
-            opened = np.concatenate((opened, np.isinf(gap)), axis=1)
-            keep = np.argsort(gaps, axis=1, kind="stable")[:, :beam]
-            gaps, ids, opened = gaps[row, keep], ids[row, keep], opened[row, keep]
-        return ids, np.sqrt(np.maximum(0, gaps + (points ** 2).sum(axis=1)[:, None]))
+
+    def nearest(self, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """(centroids, distances) of the ``most`` nearest, nearest first."""
+        gaps = self.squares - 2 * points @ self.centroids.T
+        ids = np.argsort(gaps, axis=1, kind="stable")[:, :most]
+        return ids, np.sqrt(np.maximum(0, np.take_along_axis(gaps, ids, axis=1) + (points ** 2).sum(axis=1)[:, None]))
+
+    def listed(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(centroids, whether the vector is listed there): the nearest and others hardly farther."""
+        ids, gaps = self.nearest(points, MOST_LISTS)
+        keep = gaps <= LISTED_WITHIN * np.maximum(gaps[:, :1], 1e-9)
+        keep[:, 0] = True
+        return ids, keep
+
+
+def lists_to_search(centroids: Centroids, asking: np.ndarray, own: np.ndarray, points: np.ndarray, near: int) -> int:
+    """So many nearest lists hold the share FOUND of the ``near`` best of ``points`` for the queries ``asking``.
+
+    ``own`` tells which pairs are a query and itself. The centroids must not be fitted to ``points``, as they
+    would lie nearer to them than to other vectors.
+    """
+    n = len(centroids.centroids)
+    if not len(asking) or not len(points):
+        return n
+    ids, keep = centroids.listed(points)
+    scores = np.where(own, -np.inf, asking @ points.T)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :near]
+    order = centroids.nearest(asking, n)[0]
+    place = np.empty_like(order)
+    np.put_along_axis(place, order, np.arange(n)[None, :], axis=1)
+    row = np.arange(len(asking))[:, None, None]
+    needed = np.where(keep[best], place[row, ids[best]], n).min(axis=2)
+    return int(np.quantile(needed, FOUND, method="higher")) + 1
 
 
 def _array(column: pa.Array) -> np.ndarray:
@@ -125,29 +127,32 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Data
     def levelled(points: np.ndarray) -> np.ndarray:
         return np.column_stack((points, np.sqrt(np.maximum(0, longest - (points ** 2).sum(axis=1)))))
 
-    drawn = own.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(min(1, SAMPLE / total) * 1_000_000) + 1)
-    sample = levelled(np.array(drawn.orderBy("vec_id").select("embedding").toPandas()["embedding"].tolist() or
-                               [own.first().embedding], np.float64))
-    graph = CentroidGraph(balanced_centroids(sample, int(np.clip(total // LIST_SIZE, 1, max(1, len(sample) // 10)))))
-    shared = own.sparkSession.sparkContext.broadcast(graph)
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
+    drawn = (own.where(draw < int(min(1, 2 * SAMPLE / total) * 1_000_000) + 1).orderBy("vec_id")
+             .select("vec_id", "embedding").toPandas())
+    sample = levelled(np.array(drawn["embedding"].tolist() or [own.first().embedding], np.float64))
+    fitted, fresh = sample[::2], sample[1::2]
+    centroids = Centroids(balanced_centroids(fitted, int(np.clip(math.isqrt(total), 1, max(1, len(fitted) // 10)))))
+    queries = own.where("asks").orderBy(draw, "vec_id").select("vec_id", "embedding").limit(ASKING).toPandas()
+    reach = LEAST_LISTS
+    if len(queries):
+        itself = queries["vec_id"].to_numpy()[:, None] == drawn["vec_id"].to_numpy()[None, 1::2]
+        reach = max(reach, lists_to_search(centroids, levelled(np.array(queries["embedding"].tolist(), np.float64)), itself,
+                                           fresh, max(1, round(k * len(fresh) / total))))
+    shared = own.sparkSession.sparkContext.broadcast(centroids)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                points = levelled(_array(part.column(1)))
-                ids, gaps = shared.value.nearest(points)
-                ratio = gaps / np.maximum(gaps[:, :1], 1e-9)
-                for asks in (False, True):
-                    if asks:
-                        keep = (ratio <= SEARCHED_WITHIN) | (np.arange(ids.shape[1]) < LEAST_LISTS)
-                        keep &= part.column(2).to_numpy(zero_copy_only=False).astype(bool)[:, None]
-                    else:
-                        keep = (ratio <= LISTED_WITHIN) & (np.arange(ids.shape[1]) < MOST_LISTS)
-                        keep[:, 0] = True
-                    row, place = np.nonzero(keep)
-                    taken = part.select([0, 1]).take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[row, place]), pa.array(np.full(len(row), asks)), *taken.columns],
+                points, asks = levelled(_array(part.column(1))), part.column(2).to_numpy(zero_copy_only=False).astype(bool)
+                ids, keep = shared.value.listed(points)
+                row, at = np.nonzero(keep)
+                sought = shared.value.nearest(points[asks], reach)[0]
+                for seeks, rows, found in ((False, row, ids[row, at]),
+                                           (True, np.repeat(np.flatnonzero(asks), sought.shape[1]), sought.ravel())):
+                    taken = part.select([0, 1]).take(pa.array(rows))
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), seeks)), *taken.columns],
                                                      names=["list", "asks", "vec_id", "embedding"])
 
     lists = materialize(own.select("vec_id", "embedding", F.coalesce("asks", F.lit(False)).alias("asks"))

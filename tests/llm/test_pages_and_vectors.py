@@ -39,6 +39,23 @@ def test_recall_against_brute_force(spark):
     assert np.allclose(found.score, (points[found.query_id] * points[found.vec_id]).sum(axis=1))
 
 
+def test_searched_lists_suffice_among_many():
+    points = np.random.default_rng(2).normal(size=(30_000, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    fitted, fresh, others = np.split(points, 3)
+    centroids = vector_search.Centroids(vector_search.balanced_centroids(fitted, 800))
+    reach = vector_search.lists_to_search(centroids, others[:300], np.zeros((300, len(fresh)), bool), fresh, 10)
+    asking, stored = others[300:500], others[500:]
+    best = np.argsort(-asking @ stored.T, axis=1)[:, :10]
+    ids, keep = centroids.listed(stored)
+
+    def recall(lists):
+        sought = centroids.nearest(asking, lists)[0]
+        return np.mean([(np.isin(ids[own], found) & keep[own]).any(axis=1).mean() for own, found in zip(best, sought, strict=True)])
+
+    assert recall(48) < 0.9 < 0.95 <= recall(reach)
+
+
 def test_no_usable_vector(spark):
     rows = spark.createDataFrame([(1, None)], "vec_id long, embedding array<double>")
     assert vector_search.nearest_vectors(rows, F.lit(True)).count() == 0
