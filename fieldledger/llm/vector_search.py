@@ -5,8 +5,8 @@ lists alike in size. Every vector is listed at its nearest centroid and, if it l
 that are hardly farther. A query takes the lists of the nearest centroids and is compared exactly with all their
 vectors. How many lists that needs depends on the vectors, so it is measured on a sample with known neighbours.
 
-Vectors get one more component that makes their lengths equal, so that the largest inner product is the
-smallest distance.
+Stored vectors get one more component that makes their lengths equal. Queries are scaled to that length and have
+0 there, so that the largest inner product is the smallest distance.
 """
 
 from __future__ import annotations
@@ -127,6 +127,9 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Data
     def levelled(points: np.ndarray) -> np.ndarray:
         return np.column_stack((points, np.sqrt(np.maximum(0, longest - (points ** 2).sum(axis=1)))))
 
+    def aimed(points: np.ndarray) -> np.ndarray:
+        return np.column_stack((points * np.sqrt(longest / (points ** 2).sum(axis=1))[:, None], np.zeros(len(points))))
+
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
     drawn = (own.where(draw < int(min(1, 2 * SAMPLE / total) * 1_000_000) + 1).orderBy("vec_id")
              .select("vec_id", "embedding").toPandas())
@@ -137,7 +140,7 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Data
     reach = LEAST_LISTS
     if len(queries):
         itself = queries["vec_id"].to_numpy()[:, None] == drawn["vec_id"].to_numpy()[None, 1::2]
-        reach = max(reach, lists_to_search(centroids, levelled(np.array(queries["embedding"].tolist(), np.float64)), itself,
+        reach = max(reach, lists_to_search(centroids, aimed(np.array(queries["embedding"].tolist(), np.float64)), itself,
                                            fresh, max(1, round(k * len(fresh) / total))))
     shared = own.sparkSession.sparkContext.broadcast(centroids)
 
@@ -145,10 +148,10 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Data
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                points, asks = levelled(_array(part.column(1))), part.column(2).to_numpy(zero_copy_only=False).astype(bool)
-                ids, keep = shared.value.listed(points)
+                points, asks = _array(part.column(1)), part.column(2).to_numpy(zero_copy_only=False).astype(bool)
+                ids, keep = shared.value.listed(levelled(points))
                 row, at = np.nonzero(keep)
-                sought = shared.value.nearest(points[asks], reach)[0]
+                sought = shared.value.nearest(aimed(points[asks]), reach)[0]
                 for seeks, rows, found in ((False, row, ids[row, at]),
                                            (True, np.repeat(np.flatnonzero(asks), sought.shape[1]), sought.ravel())):
                     taken = part.select([0, 1]).take(pa.array(rows))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fieldledger.llm import templates, vector_search
@@ -25,17 +26,20 @@ def test_page_texts(spark):
     assert found[10] == found[11] == ("", 0) and found[13] == ("A\nB", 3)
 
 
-def test_recall_against_brute_force(spark):
-    points = np.random.default_rng(1).normal(size=(3000, 16))
+@pytest.mark.parametrize(("n", "spread"), [(3000, 0), (12_000, 0.8)])
+def test_recall_against_brute_force(spark, n, spread):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(n, 16))
+    points *= np.exp(spread * random.normal(size=(n, 1)))
     rows = [(k, x.tolist()) for k, x in enumerate(points)]
-    rows += [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] * 16), (9060, [None] * 16), (9080, [1.0])]
+    rows += [(90000, None), (90020, [0.0] * 16), (90040, [float("nan")] * 16), (90060, [None] * 16), (90080, [1.0])]
     found = vector_search.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
                                           F.col("vec_id") % 20 == 0, 10).toPandas()
     scores, hits = points[::20] @ points.T, 0
     for k, own in enumerate(scores):
         own[20 * k] = -np.inf
         hits += len(set(np.argsort(-own)[:10]) & set(found.vec_id[found.query_id == 20 * k]))
-    assert set(found.query_id) == set(range(0, 3000, 20)) and hits >= 0.9 * 10 * len(scores)
+    assert set(found.query_id) == set(range(0, n, 20)) and hits >= 0.9 * 10 * len(scores)
     assert np.allclose(found.score, (points[found.query_id] * points[found.vec_id]).sum(axis=1))
 
 
