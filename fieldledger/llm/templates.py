@@ -1,8 +1,8 @@
 """Main text of web pages, with the parts that a site repeats on its pages taken out.
 
 Every block of a page that isn't running text (menus, boxes, lists, tables) is named by a hash of its markup.
-Spark counts on how many pages of a host each block stands; blocks on many pages are the site's template and
-are deleted. Elements whose name or class says what they are, such as footers, forms and adverts, go as well.
+Spark counts on how many different pages of a host each block stands; blocks on many of them are the site's
+template and are deleted, unless they hold the page's article. Elements whose name or class says what they are, such as footers, forms and adverts, go as well.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from fieldledger.llm.bytebatch import read_texts
 from fieldledger.session import materialize
 
-TEMPLATE_PAGES = 5
-"""A block on at least so many pages of a host belongs to the site's template."""
+TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.01
+"""A block on at least so many different pages of a host, and this share of them, belongs to the site's template."""
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)"
                    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
@@ -65,10 +65,16 @@ def page_blocks(html: str) -> list[tuple[int, int, str, str, bool]]:
     return found
 
 
-def box_hashes(html: str) -> list[int]:
-    """The hash of each distinct box of a page."""
-    return list({xxhash.xxh3_64_intdigest(html[start:end].encode("utf-8", "surrogatepass")) - (1 << 63)
-                 for start, end, name, _, _ in page_blocks(html) if name in BOXES})
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def page_hashes(html: str) -> tuple[int, list[int]]:
+    """The hash of what a page says, in its articles if it has any, and that of each distinct box."""
+    blocks = page_blocks(html)
+    said = [html[x[0]:x[1]] for x in blocks if x[2] in ("article", "main") and not x[4]] or [html]
+    return (_hash(" ".join(TOKEN.sub(" ", "".join(said)).split())),
+            list({_hash(html[start:end]) for start, end, name, _, _ in blocks if name in BOXES}))
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
@@ -83,12 +89,18 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
             inside[end] -= 1
         drop[:-1] += np.cumsum(inside)[:-1] == 0
         drop = np.diff(drop, prepend=0).astype(np.int32)
+    held = articles or [(x[0], x[1]) for x in blocks if x[2] == "p"]
+
+    def holds_article(start: int, end: int) -> bool:
+        """Whether an article, or without any most of the page's paragraphs, lies within."""
+        within = sum(y - x for x, y in held if start <= x and y <= end)
+        return within > 0 and (bool(articles) or 2 * within > sum(y - x for x, y in held))
+
     for start, end, name, attributes, _ in blocks:
         if name in ("html", "body", "article", "main"):
             continue
         if (name in NEVER_TEXT and not (name == "header" and "<h1" in html[start:end])) or ROLES.search(attributes) or (
-                template and name in BOXES
-                and xxhash.xxh3_64_intdigest(html[start:end].encode("utf-8", "surrogatepass")) - (1 << 63) in template):
+                template and name in BOXES and _hash(html[start:end]) in template and not holds_article(start, end)):
             drop[start] += 1
             drop[end] -= 1
     dropped = np.cumsum(drop) > 0
@@ -115,25 +127,30 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(lines)
 
 
-def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
+                  template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """(page_id, url, text, n_chars) of every row of (page_id, url, html).
 
-    Null or empty markup gives an empty text. Pages without a url count as one host. Rows that repeat a page
-    count once each, and each gives a row. Other columns are left aside.
+    Null or empty markup gives an empty text. Pages without a url count as one host. Pages that say the
+    same, such as copies under several addresses, count as one for the template, and each gives a row. Other columns are left aside.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [box_hashes(html or "") for html in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
-                                             names=["page_id", "url", "boxes"])
+            found = [page_hashes(html or "") for html in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([x[0] for x in found], pa.int64()),
+                                              pa.array([x[1] for x in found], pa.list_(pa.int64()))],
+                                             names=["page_id", "url", "said", "boxes"])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]*://([^/?#]*)", 1)), F.lit(""))
-    boxes = materialize(pages.mapInArrow(hashed, "page_id long, url string, boxes array<long>")
-                        .select("page_id", host.alias("host"), F.explode("boxes").alias("box")), "page-boxes")
-    template = materialize(boxes.groupBy("host", "box").count().where(F.col("count") >= template_pages)
-                           .select("host", "box"), "site-templates")
+    hashes = materialize(pages.mapInArrow(hashed, "page_id long, url string, said long, boxes array<long>")
+                         .select("page_id", host.alias("host"), "said", "boxes"), "page-boxes")
+    boxes = hashes.select("page_id", "host", "said", F.explode("boxes").alias("box"))
+    hosts = hashes.groupBy("host").agg(F.count_distinct("said").alias("different"))
+    template = materialize(boxes.groupBy("host", "box").agg(F.count_distinct("said").alias("pages"))
+                           .where(F.col("pages") >= template_pages).join(hosts, "host")
+                           .where(F.col("pages") >= template_share * F.col("different")).select("host", "box"), "site-templates")
     of_page = (boxes.join(template, ["host", "box"]).groupBy(F.col("page_id").alias("_page"))
                .agg(F.collect_set("box").alias("boxes")))
 

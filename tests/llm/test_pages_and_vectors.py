@@ -26,6 +26,20 @@ def test_page_texts(spark):
     assert found[10] == found[11] == ("", 0) and found[13] == ("A\nB", 3)
 
 
+def test_repeated_and_chance_boxes_stay(spark):
+    copied = "<div><h1>A</h1><p>Long story</p><ul><li>Point</li></ul></div>"
+    rows = [(k, f"http://a.example/{k}", copied) for k in range(8)]
+    # The same article with another date on each page.
+    rows += [(k, f"http://b.example/{k}", f"<span>{k}</span><div><article><p>Story</p><ul><li>Point</li></ul></article></div>")
+             for k in range(10, 18)]
+    rows += [(k, "http://c.example/", f"<p>Page {k}</p>" + "<ul><li>Yes</li></ul>" * (k < 106) + "<ul><li>Menu</li></ul>")
+             for k in range(100, 1100)]
+    found = {r.page_id: r.text for r in templates.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "A\nLong story\nPoint" and found[12] == "Story\nPoint"
+    assert found[101] == "Page 101\nYes" and found[900] == "Page 900"
+
+
 @pytest.mark.parametrize(("n", "spread"), [(3000, 0), (12_000, 0.8)])
 def test_recall_against_brute_force(spark, n, spread):
     random = np.random.default_rng(1)
