@@ -1,7 +1,9 @@
 """Removal of lines that many sites share, such as notices and menus.
 
 How many sites a line is on is estimated by a HyperLogLog sketch a line, merged in the aggregation. Only lines
-whose estimate is too near the limit to tell are counted exactly. A widespread line stays in the document
+whose estimate is too near the limit to tell are counted exactly. Short lines such as "And." recur on many sites
+by chance, the more the larger the table is; a line stays if the frequency of its words explains how often it
+stands there. A widespread line stays in the document
 with the smallest id and goes from all others, so that no text is lost altogether. Everything runs as
 built-in column functions.
 """
@@ -19,12 +21,18 @@ MOST_SITES = 9
 SKETCH_BITS = 10
 NEAR = 0.15
 """Estimates within this share of the limit are checked; the sketches err by about 0.03."""
+BEYOND_CHANCE = 50
+"""A line must be so many times as frequent as lines of its length would be if their words were drawn alone."""
+WORD_DOCS = 20_000
+"""Documents that the frequency of words is taken from, at about most."""
+RUNNING_WORDS = 5
+"""Words are counted in lines of at least so many, so that notices of a word or two don't explain themselves."""
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, site, line) with each line as the hash of its trimmed text; blank lines are left out."""
+    """(doc_id, site, own, line): each trimmed line and its hash; blank lines are left out."""
     line = F.explode(F.filter(F.transform(F.split("text", "\n"), lambda x: F.trim(x)), lambda x: x != ""))
-    return docs.select("doc_id", "site", line.alias("line")).select("doc_id", "site", F.xxhash64("line").alias("line"))
+    return docs.select("doc_id", "site", line.alias("own")).select("doc_id", "site", "own", F.xxhash64("own").alias("line"))
 
 
 def widespread_lines(docs: DataFrame, most_sites: int = MOST_SITES) -> DataFrame:
@@ -41,16 +49,42 @@ def widespread_lines(docs: DataFrame, most_sites: int = MOST_SITES) -> DataFrame
     return spread.where(sure).select("line", "keeper", "sites").unionByName(exact)
 
 
+def _words(line: str) -> F.Column:
+    plain = F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}\s]+", "")
+    return F.filter(F.split(plain, r"\s+"), lambda x: x != "")
+
+
+def lines_by_chance(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(line) of those of ``found`` that are about as frequent in ``docs`` as their words let expect."""
+    share = min(1.0, WORD_DOCS / max(1, docs.count()))
+    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    words = _lines(drawn).select(_words("own").alias("words")).withColumn("size", F.size("words"))
+    lengths = words.groupBy("size").agg((F.count(F.lit(1)) / share).alias("lines"))
+    counts = materialize(words.where(F.col("size") >= RUNNING_WORDS).select(F.explode("words").alias("word"))
+                         .groupBy("word").agg(F.count(F.lit(1)).alias("uses")), "word-uses")
+    total = counts.agg(F.sum("uses")).first()[0] or 1
+    named = (_lines(docs).join(found.select("line"), "line").groupBy("line")
+             .agg(F.count(F.lit(1)).alias("times"), F.min("own").alias("own"))
+             .select("line", "times", _words("own").alias("words")))
+    likely = (named.select("line", "times", F.size("words").alias("size"), F.explode("words").alias("word"))
+              .join(counts, "word").groupBy("line", "times", "size")
+              .agg(F.count(F.lit(1)).alias("known"), F.sum(F.log(F.col("uses") / total)).alias("chance"))
+              .where(F.col("known") == F.col("size")))
+    return (likely.join(lengths, "size")
+            .where(F.col("times") <= BEYOND_CHANCE * F.col("lines") * F.exp("chance")).select("line"))
+
+
 def drop_widespread_lines(docs: DataFrame, most_sites: int = MOST_SITES, site: str = "source") -> DataFrame:
     """``docs`` with ``text`` less the lines that are on more than ``most_sites`` sites, and ``lines_removed``.
 
-    A null text stays null, and a null site counts as none. Rows that repeat an id are treated alike. A row
-    without an id keeps no widespread line. All rows and other columns stay as they are; a column named
-    ``lines_removed`` is replaced.
+    Lines that are on so many sites by chance stay. A null text stays null, and a null site counts as none. Rows
+    that repeat an id are treated alike. A row without an id keeps no widespread line. All rows and other columns
+    stay as they are; a column named ``lines_removed`` is replaced.
     """
     docs = docs.drop("lines_removed")
     own = docs.select("doc_id", F.col(site).cast("string").alias("site"), "text")
-    shared = materialize(widespread_lines(own, most_sites), "widespread-lines")
+    spread = materialize(widespread_lines(own, most_sites), "widespread-lines")
+    shared = materialize(spread.join(lines_by_chance(own, spread), "line", "left_anti"), "shared-lines")
     found = (_lines(own).select("doc_id", "line").distinct().join(shared.select("line", "keeper"), "line")
              .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
              .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines")))

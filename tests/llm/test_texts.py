@@ -145,6 +145,16 @@ def test_widespread_lines(spark):
     assert (7, "own line 7\nrare 1", 1) in texts and texts.count((101, "", 1)) == 2
 
 
+@pytest.mark.parametrize("n", [200, 2000])
+def test_clean_texts_stay_whole_as_the_corpus_grows(spark, n):
+    random.seed(6)
+    words = [f"{a}{b}" for a in "bdfgklmn" for b in "aeiou"]
+    clean = ["\n".join([" ".join(random.choices(words, k=12)), f"{random.choice(words).title()}."]) for _ in range(n)]
+    rows = [(k, f"site{k % 20}", f"{text}\nMenu\nAll rights reserved.") for k, text in enumerate(clean)]
+    found = line_spread.drop_widespread_lines(frame(spark, rows, "doc_id long, source string, text string"))
+    assert {r.doc_id: r.text for r in found.where("doc_id > 0").collect()} == dict(list(enumerate(clean))[1:])
+
+
 def test_languages(spark):
     model = language.LanguageModel({"en": ["the cat and the dog went to the house "] * 5, "de": ["der hund und die katze gehen nach haus "] * 5})
     docs = frame(spark, [(1, "the dog and the house", "x"), (2, "der hund und die katze", None), (3, None, None), (4, "12 !", None)],
