@@ -16,9 +16,15 @@ from fieldledger.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Label each document with its predicted language; documents without any language go."""
+    """Label each document with its predicted language; documents without any language go.
+
+    Where no labels are there to learn from, documents with a letter stay as they are.
+    """
     del spark, root
-    known = language.identify_languages(docs, language.train_language_model(docs))
+    model = language.train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language.identify_languages(docs, model)
     known = known.where(F.col("lang_pred") != language.UNDETERMINED)
     return known.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 

@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fieldledger.llm import (language, line_spread, packing, phrase_index, quality, shingle_join, token_counts,
                              token_files, tokenizing)
 
@@ -163,6 +164,13 @@ def test_languages(spark):
     assert found[1][0] == "en" and found[2][0] == "de" and found[3] == found[4] == ("und", 0.0)
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = frame(spark, [(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "日本", None)],
+                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
+
+
 def test_quality_on_held_out_rows(spark):
     random.seed(4)
     words = "some plain words that make a quiet little text about rivers and boats".split()
