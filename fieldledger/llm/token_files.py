@@ -2,8 +2,9 @@
 
 A segment is one binary value: a header, the low bits of the boundaries, their high bits in unary, the
 document ids, and the token ids in the narrowest fixed width. Boundaries cost about two bits and
-log2(tokens / documents) bits a document. Segments lie in Parquet files, so that Spark's commit protocol
-guards the write and any store that Spark reaches can hold them; ``shard`` and ``segment`` give their order.
+log2(tokens / documents) bits a document. Documents without an id come first, and the header says how many.
+Segments lie in Parquet files, so that Spark's commit protocol guards the write and any store that Spark reaches
+can hold them; ``shard`` and ``segment`` give their order.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ END_ID = 1
 SEGMENT_TOKENS = 1 << 20
 SAMPLE_EVERY = 64
 
-_HEAD = struct.Struct("<4sBBxxqqqq")
-_MAGIC = b"EFT1"
+_HEAD = struct.Struct("<4sBBxxqqqqq")
+_MAGIC = b"EFT2"
 
 
 class Boundaries:
@@ -74,7 +75,7 @@ class Segment:
     """Documents' ids as one array; ``document(i)`` gives those of the i-th."""
 
     def __init__(self, data: bytes | memoryview):
-        magic, self.width, low_bits, n, self.n_tokens, low, high = _HEAD.unpack_from(data)
+        magic, self.width, low_bits, n, self.n_tokens, low, high, self.n_unnamed = _HEAD.unpack_from(data)
         if magic != _MAGIC:
             raise ValueError("not a token segment")
         at = _HEAD.size
@@ -84,12 +85,13 @@ class Segment:
         self.tokens = np.frombuffer(data, f"<u{self.width}", self.n_tokens, at + low + high + 8 * n)
 
     @staticmethod
-    def pack(doc_ids: list[int], tokens: list[np.ndarray]) -> bytes:
+    def pack(doc_ids: list[int | None], tokens: list[np.ndarray]) -> bytes:
         ids = np.concatenate(tokens)
         width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
         bounds = Boundaries.of(np.cumsum([len(x) for x in tokens]))
-        return b"".join((_HEAD.pack(_MAGIC, width, bounds.low_bits, bounds.n, len(ids), len(bounds.low), len(bounds.high)),
-                         bounds.low.tobytes(), bounds.high.tobytes(), np.array(doc_ids, "<i8").tobytes(),
+        return b"".join((_HEAD.pack(_MAGIC, width, bounds.low_bits, bounds.n, len(ids), len(bounds.low), len(bounds.high),
+                                    doc_ids.count(None)),
+                         bounds.low.tobytes(), bounds.high.tobytes(), np.array([x or 0 for x in doc_ids], "<i8").tobytes(),
                          ids.astype(f"<u{width}").tobytes()))
 
     def document(self, i: int) -> np.ndarray:
@@ -101,7 +103,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, keeps_spaces:
     """Write every document's ids and ``end_id`` to ``path``, in ascending order of ``doc_id``.
 
     A null text counts as empty. Rows that repeat an id are all written, beside each other. Rows without an
-    id have no place in the order and are refused with an error. Other columns are left aside.
+    id come first. Other columns are left aside.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +120,6 @@ def write_token_files(docs: DataFrame, path: str, definition: str, keeps_spaces:
             for low in range(0, len(batch), 256):
                 part = batch.slice(low, 256)
                 for doc, own in zip(part.column(0).to_pylist(), tokenizer.encode_all(part.column(1).to_pylist()), strict=True):
-                    if doc is None:
-                        raise ValueError("a document without an id has no place in the files")
                     ids.append(doc)
                     tokens.append(np.concatenate((own, end)))
                     held += len(own) + 1
@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, keeps_spaces:
             yield packed()
 
     (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .repartitionByRange(F.asc_nulls_first("doc_id")).sortWithinPartitions(F.asc_nulls_first("doc_id"))
      .mapInArrow(encoded, "shard long, segment long, first_token long, n_tokens long, data binary")
      .write.parquet(path))
 
@@ -154,7 +154,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 begins = np.concatenate(([0], ends[:-1]))
                 tokens = segment.tokens.astype("<u4")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(segment.doc_ids), pa.array(begins + (starts[shard.as_py()] + first.as_py())),
+                    [pa.array(segment.doc_ids, mask=np.arange(len(ends)) < segment.n_unnamed),
+                     pa.array(begins + (starts[shard.as_py()] + first.as_py())),
                      pa.array(ends - begins),
                      pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(begins, ends, strict=True)], pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])

@@ -86,11 +86,13 @@ def test_piece_tokenizer_equals_the_library(name, keeps):
 
 def test_token_files(spark, tmp_path):
     definition = tokenizing.tokenizer_file(token_files.TOKENIZER)
-    token_files.write_token_files(frame(spark, ODD), str(tmp_path / "ids"), definition)
+    docs = [(None, "no id"), (None, None), *ODD]
+    token_files.write_token_files(frame(spark, docs), str(tmp_path / "ids"), definition)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
     own, at = tokenizing.piece_tokenizer(definition, False), 0
-    assert [r.doc_id for r in rows] == [doc for doc, _ in ODD]
-    for row, (_, text) in zip(rows, ODD, strict=True):
+    assert [r.doc_id for r in rows] == [doc for doc, _ in docs]
+    unnamed = sorted(docs[:2], key=lambda x: len(own.encode(x[1])) != rows[0].n_tokens - 1)
+    for row, (_, text) in zip(rows, [*unnamed, *ODD], strict=True):
         ids = np.append(own.encode(text), 1).astype("<u4")
         assert (row.start, row.n_tokens, row.ids_crc32) == (at, len(ids), zlib.crc32(ids))
         at += len(ids)
