@@ -4,12 +4,13 @@ upserts and single-match fills.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import number_text
+from ..functions.text import is_blank, number_text
 from ..functions.times import to_iso
 from .ledger import ledger_rows
 
@@ -89,6 +90,32 @@ def keep_stored_when_null(new: str, old: str) -> Column:
     return F.coalesce(F.col(new), F.col(old))
 
 
+def keep_stored_values(submitted: DataFrame, stored: DataFrame, keys: list[str], kinds: Mapping[str, str]) -> DataFrame:
+    """``submitted`` with every null or blank cell taken from its stored twin, and the differing cells as ``changes``.
+
+    ``kinds`` names the columns that both tables have and how each is compared (see :func:`cells_equal`). The
+    twin is the stored row with equal ``keys`` and, of several, the lowest ``id``. A change holds type,
+    column_name, stored_value and final_value; rows without a twin have none.
+    """
+    texts = {f.name for df in (submitted, stored) for f in df.schema.fields if f.dataType.typeName() == "string"}
+
+    def filled(c: Column, name: str) -> Column:
+        return F.when(~is_blank(c), c) if name in texts else c
+
+    twins = stored.groupBy(*keys).agg(F.min_by(F.struct("id", *kinds), "id").alias("__twin"))
+    changes, values = [], {}
+    for name, kind in kinds.items():
+        new, old = filled(F.col(name), name), filled(F.col("__twin")[name], name)
+        final = F.coalesce(new, old)
+        differs = F.col("__twin").isNotNull() & ~cells_equal(new, old, kind)
+        changes.append(F.when(differs, F.struct(
+            F.when(new.isNull(), PREVENTED).otherwise(UPDATED).alias("type"), F.lit(name).alias("column_name"),
+            cell_text(old, kind).alias("stored_value"), cell_text(final, kind).alias("final_value"))))
+        values[name] = final
+    listed = F.filter(F.array(*changes), lambda x: x.isNotNull())
+    return submitted.join(twins, keys, "left").withColumn("changes", listed).withColumns(values).drop("__twin")
+
+
 def single_match_fill(x: DataFrame, y: DataFrame, on: str, col: str, source_col: str,
                       overwrite: bool = True) -> DataFrame:
     """Copy ``source_col`` of the single matching ``y`` row into ``col``; several matches leave the
@@ -117,5 +144,5 @@ def merge_rows(stored: DataFrame, matched_new: DataFrame, key: list[str], pairs:
     return out.drop("__matched", *[f"__new_{s}" for s, _ in pairs])
 
 
-__all__ = ["cells_equal", "diff_cells", "protect_ledger", "keep_stored_when_null", "single_match_fill",
+__all__ = ["cells_equal", "diff_cells", "protect_ledger", "keep_stored_when_null", "keep_stored_values", "single_match_fill",
            "merge_rows", "reduce"]

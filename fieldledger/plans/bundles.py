@@ -175,6 +175,14 @@ def submission_intervals(intervals: DataFrame, recordings: DataFrame) -> DataFra
                     "recording_interval_comments", "row_no"))
 
 
+def attach_intervals_to_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Each recording interval with its recording and organization: by serial where a deployment has
+    several recorders, else by deployment.
+    """
+    cells = load_cells(spark, root)
+    return submission_intervals(interval_rows(cells), recordings_with_serials(cells))
+
+
 def interval_ledger(spark: SparkSession, intervals: DataFrame) -> DataFrame:
     """Intervals without a recording, with unreadable times, or that end before they start."""
     names = ["recording_interval_start_datetime", "recording_interval_end_datetime"]

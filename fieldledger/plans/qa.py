@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import organization_from_code
 from ..functions.text import is_blank, is_missing, number_text
 from ..functions.times import to_iso
 from ..operators import relational as rel
@@ -448,33 +447,3 @@ def match_qa_to_field_log(spark: SparkSession, root: str) -> DataFrame:
     qa, _ = harmonize_sheets(load_cells(spark, root))
     out = qa_with_field_log(qa, load_harmonized(spark, root))
     return out.select(*KEYS, "deployment_code", "st_serial_number", "row_id", "match_method")
-
-
-def attach_intervals(intervals: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Give each interval its recording and organization: by deployment and serial where the
-    deployment has several recorders, else by deployment. Decided per row."""
-    rec = recordings.select("deployment_code", "st_serial_number", "recording_code")
-    n = rec.groupBy("deployment_code").agg(F.count(F.lit(1)).alias("__n"))
-    iv = intervals.join(n, "deployment_code", "left")
-    single = rec.join(n.where("__n = 1"), "deployment_code", "left_semi") \
-        .select("deployment_code", F.col("recording_code").alias("__single"))
-    by_serial = rec.where(F.col("st_serial_number").isNotNull()) \
-        .groupBy("deployment_code", "st_serial_number").agg(F.min("recording_code").alias("__by_serial"))
-    out = iv.join(single, "deployment_code", "left").join(by_serial, ["deployment_code", "st_serial_number"], "left")
-    return out.withColumn("recording_code", F.when(F.col("__n") > 1, F.col("__by_serial")).otherwise(F.col("__single"))) \
-        .withColumn("organization_code", organization_from_code("deployment_code")) \
-        .drop("__n", "__single", "__by_serial")
-
-
-def recordings_from_qa(cells: DataFrame) -> DataFrame:
-    qa, _ = harmonize_sheets(cells)
-    numbered = numbered_recordings(cells).select(*KEYS, "recording_code")
-    return qa.join(numbered, KEYS, "left")
-
-
-def attach_intervals_to_recordings(spark: SparkSession, root: str) -> DataFrame:
-    """Each recording interval with its recording and organization: by serial where a deployment has
-    several recorders, else by deployment.
-    """
-    cells = load_cells(spark, root)
-    return attach_intervals(interval_rows(cells), recordings_from_qa(cells))

@@ -26,9 +26,9 @@ from .bundles import (RECORDING_HEADERS, link_ledger, load_reconciled, load_unkn
 from .contract import CONTRACT, TABLE_KEYS, WAIVED_WHEN_LOST, conform
 from .devices import resolve_codes
 from .fieldlog import combine_comments, device_codes_of_row, first_harmonized_per_code, harmonize
-from .qa import (COMPROMISED_HEADER, INTERVAL_SHEET, attach_intervals, canonical_header, harmonize_sheets, interval_rows,
+from .kept_values import change_ledger, kept_deployments, load_stored_deployments
+from .qa import (COMPROMISED_HEADER, INTERVAL_SHEET, canonical_header, harmonize_sheets, interval_rows,
                  load_cells, numbered_recordings)
-from .snapshot import protect_stored_values
 from .windows import companions, parse_windows
 
 AS_OF = "2025-01-01 00:00:00"
@@ -76,8 +76,7 @@ def build_bundle(field_log: DataFrame, cells: DataFrame, windows: DataFrame | No
                              for c in fpod.columns])
         recordings = rel.union_all([recordings, fpod]).dropDuplicates(["deployment_code", "recording_device_codes",
                                                                        "recording_code"])
-    rec_with_serial = qa.select("deployment_code", "st_serial_number", "recording_code")
-    intervals = attach_intervals(interval_rows(cells), rec_with_serial).withColumn(
+    intervals = submission_intervals(interval_rows(cells), recordings_with_serials(cells)).withColumn(
         "row_id", F.concat_ws(":", F.lit("intervals"), F.col("row_no").cast("string")))
     return {"deployments": deployments, "recordings": recordings, "recording_intervals": intervals}
 
@@ -182,7 +181,8 @@ def snapshot_ledger(spark: SparkSession, root: str, bundle: dict[str, DataFrame]
     parts.append(ledger_rows(resolved, deployment=F.col("deployment_code"), row=F.col("row_id"), table="deployments",
                              type=F.concat(F.lit("Device Code "), F.initcap("outcome")),
                              message=F.concat(F.col("device_code"), F.lit(" -> "), F.col("resolved_code"))))
-    parts.append(protect_stored_values(spark, root))
+    kept = kept_deployments(bundle["deployments"], load_stored_deployments(spark, root))
+    parts.append(change_ledger(kept, "deployments", "deployment_code"))
     return union_ledgers(spark, parts)
 
 
@@ -208,8 +208,8 @@ def refilled_recordings(recordings: DataFrame, reconciled: DataFrame) -> DataFra
 def check_submission(spark: SparkSession, root: str) -> DataFrame:
     """Validate the bundle built from the sheets and reconcile it with what is stored.
 
-    Writes the typed tables, stored recording values filled in where the submission is blank, beside the
-    warnings ledger; returns the ledger.
+    Writes the typed tables beside the warnings ledger, with stored values of deployments and recordings filled in
+    where the submission is blank; returns the ledger.
     """
     bundle = {k: materialize(v, f"bundle-{k}") for k, v in load_bundle(spark, root).items()}
     reconciled = load_reconciled(spark, root)
@@ -217,7 +217,7 @@ def check_submission(spark: SparkSession, root: str) -> DataFrame:
         check(spark, root, bundle), recording_changes(reconciled),
         link_ledger(load_unknown_links(spark, root, with_datasets=False))]), "ledger")
     publish(spark, "check_submission", {
-        "deployments": conform(bundle["deployments"], "deployments"),
+        "deployments": conform(kept_deployments(bundle["deployments"], load_stored_deployments(spark, root)), "deployments"),
         "recordings": refilled_recordings(bundle["recordings"], reconciled),
         "recording_intervals": conform(bundle["recording_intervals"], "recording_intervals"), "warnings": ledger})
     return ledger
@@ -296,6 +296,7 @@ def write_submission_folder(spark: SparkSession, root: str) -> DataFrame:
     (nulls empty, text scrubbed); returns the rows written per table, read back from the files."""
     bundle = {k: materialize(v, f"bundle-{k}") for k, v in load_bundle(spark, root).items()}
     ledger = check(spark, root, bundle)
+    bundle["deployments"] = kept_deployments(bundle["deployments"], load_stored_deployments(spark, root))
     out = {k: conform(scrub_utf8(v), k, keep_time_text=(k != "deployments")) for k, v in bundle.items()}
     out["warnings"] = ledger
     folder = output_dir(spark, "submission")
