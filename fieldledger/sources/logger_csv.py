@@ -1,19 +1,21 @@
 """Readers for trees of landed logger files.
 
-``file_inventory`` lists files without reading their content. ``read_logger_files`` reads CSVs
-grouped by header, because one CSV read over files with different headers maps columns by
-position and would silently swap them. ``record_temperatures`` pulls one record type out of
-mixed-record vendor logs already loaded as lines.
+``file_inventory`` lists files without reading their content. ``read_file_tree`` reads CSVs under their own
+headers; a plain CSV read over files with different headers would map columns by position and silently swap
+them. ``record_temperatures`` pulls one record type out of mixed-record vendor logs already loaded as lines.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import as_number
+from ..operators.series import VALUE_COLUMNS
+from ..session import materialize
+
+# Header names of the time column, in order of preference.
+TIME_COLUMNS = ["ChunkEnd", "Datetime_UTC", "Time_UTC"]
 
 # Fields from a record's type to its value, per record type.
 RECORD_VALUE_OFFSETS = {"TEMP": 7, "TEMP_STATS": 9}
@@ -33,38 +35,52 @@ def file_inventory(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
                      F.col("modificationTime").alias("modified_at"))
 
 
-def header_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first line of each file, read as text by Spark (one small job over the files)."""
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_path"),
-                                          F.col("value").alias("line"))
-    w_first = lines.groupBy("file_path").agg(F.first("line").alias("header_line"))
-    return w_first
+def file_headers(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """(file_path, names): the comma-separated names in the first line of each file under ``folder``.
+
+    Lines are numbered in reading order within a file's first block, so the first is the smallest.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
+             .where("_metadata.file_block_start = 0")
+             .select(F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("__place")))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "__place").alias("line"))
+    return first.select("file_path", F.split(F.regexp_replace("line", "\r$", ""), ",").alias("names"))
+
+
+def first_named(names: Column, wanted: list[str]) -> Column:
+    """The first of ``wanted`` that the array ``names`` holds, else null."""
+    return F.coalesce(*[F.when(F.array_contains(names, w), F.lit(w)) for w in wanted])
 
 
-def read_logger_files(spark: SparkSession, manifest: DataFrame, headers: list[str]) -> DataFrame:
-    """Read the files of ``manifest`` (file_path, header_line, plus keys) one header group at a
-    time and return long rows (file_path, time_text, value_text) tagged with the manifest keys.
+def read_file_tree(spark: SparkSession, folder: str, pattern: str = "*") -> tuple[DataFrame, DataFrame]:
+    """All readings of a tree of logger CSVs, each file under its own header, and the headers.
 
-    ``headers`` is the small list of distinct header lines (one read per header shape); paths of
-    each group are passed to the reader so unrelated files are never opened.
+    Returns (file_path, time_text, value_text, value_column) with a row per data line, and (file_path, time_column,
+    value_column) with a row per file. Column order and number may differ between files: lines are read once by place,
+    and each file's header says which places hold time and value. A file without a known time or value column gives
+    no readings. Empty text and ``NA`` are null; other text stays as it is, line breaks in quotes included, for which a
+    file is read by one task from start to end.
     """
-    parts = []
-    for header in headers:
-        names = [h.strip() for h in header.split(",")]
-        group = manifest.where(F.col("header_line") == header).select("file_path")
-        paths = [r.file_path for r in group.collect()]
-        if not paths:
-            continue
-        schema = ", ".join(f"`{n}` string" for n in names)
-        df = (spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
-              .schema(schema).csv(paths)
-              .select(F.col("_metadata.file_path").alias("file_path"),
-                      F.col(f"`{names[0]}`").alias("time_text"), F.col(f"`{names[1]}`").alias("value_text")))
-        parts.append(df)
-    if not parts:
-        return spark.createDataFrame([], "file_path string, time_text string, value_text string")
-    rows = reduce(lambda a, b: a.unionByName(b), parts)
-    return rows.join(manifest.drop("header_line"), "file_path")
+    headers = materialize(file_headers(spark, folder, pattern).select(
+        "*", first_named(F.col("names"), TIME_COLUMNS).alias("time_column"),
+        first_named(F.col("names"), VALUE_COLUMNS).alias("value_column")), "file-headers")
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    places = headers.where("time_column is not null and value_column is not null").select(
+        F.col("file_path").alias("__path"), "value_column", (F.array_position("names", F.col("time_column")) - 1).cast("int").alias("__time"),
+        (F.array_position("names", F.col("value_column")) - 1).cast("int").alias("__value"))
+    fields = [f"c{k}" for k in range(width)]
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("header", "true")
+             .option("enforceSchema", "true").option("multiLine", "true").option("escape", '"').option("lineSep", "\n")
+             .schema(", ".join(f"{c} string" for c in fields)).csv(folder)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.array(*fields).alias("__fields")))
+
+    def text(place: str) -> Column:
+        own = F.get("__fields", F.col(place))
+        return F.when(~own.isin("", "NA"), own)
+
+    readings = lines.join(places, F.col("file_path") == F.col("__path")).select(
+        "file_path", text("__time").alias("time_text"), text("__value").alias("value_text"), "value_column")
+    return readings, headers.select("file_path", "time_column", "value_column")
 
 
 def with_record_place(lines: DataFrame) -> DataFrame:
