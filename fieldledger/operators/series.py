@@ -24,6 +24,9 @@ SOUNDTRAP_OFFSET = -1.26
 # Header names of the temperature value column.
 VALUE_COLUMNS = ["Temp", "Temp_C", "Internal_temp_C", "Temperature_C"]
 
+FEW_FILES, BLOCK_LINES = 20_000, 1 << 16
+"""So many files at most are sent to every task; with more, long files are joined in blocks of lines."""
+
 
 def with_time_fields(df: DataFrame, text_col: str = "time_text") -> DataFrame:
     """Split each time text once and read it once per field order (``__ts_dmy`` and so on)."""
@@ -47,6 +50,20 @@ def timed_readings(readings: DataFrame, files: DataFrame) -> DataFrame:
     return with_time_fields(readings.join(files.select("file_id", "logger_type"), "file_id"))
 
 
+def elected_index() -> Column:
+    """The first format under which ``__fail<i>`` is 0, else the last of the logger type."""
+    n_cand = logger_format_count("logger_type")
+    choice = n_cand - 1
+    for i in reversed(range(MAX_CANDIDATES)):
+        choice = F.when((F.lit(i) < n_cand) & (F.col(f"__fail{i}") == 0), F.lit(i)).otherwise(choice)
+    return choice
+
+
+def of_elected(prefix: str) -> Column:
+    """The column ``<prefix><i>`` of the format with index ``format_index``."""
+    return F.coalesce(*[F.when(F.col("format_index") == i, F.col(f"{prefix}{i}")) for i in range(MAX_CANDIDATES)])
+
+
 def elect_from_timed(timed: DataFrame) -> DataFrame:
     """The per-file format election over readings from :func:`timed_readings`."""
     blank = is_blank("time_text")
@@ -56,14 +73,8 @@ def elect_from_timed(timed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"),
         F.sum(blank.cast("long")).alias("n_blank"),
         *fails)
-    n_cand = logger_format_count("logger_type")
-    choice = n_cand - 1
-    for i in reversed(range(MAX_CANDIDATES)):
-        choice = F.when((F.lit(i) < n_cand) & (F.col(f"__fail{i}") == 0), F.lit(i)).otherwise(choice)
-    agg = agg.withColumn("format_index", choice)
-    unparsed = F.lit(None).cast("long")
-    for i in range(MAX_CANDIDATES):
-        unparsed = F.when(F.col("format_index") == i, F.col(f"__fail{i}")).otherwise(unparsed)
+    agg = agg.withColumn("format_index", elected_index())
+    unparsed = of_elected("__fail")
     return agg.select("file_id", "logger_type", "format_index",
                       logger_format_name("logger_type", "format_index").alias("time_format"),
                       "n_readings", "n_blank", unparsed.cast("long").alias("n_unparsed"))
@@ -103,6 +114,38 @@ def parse_with_election(readings: DataFrame, files: DataFrame) -> tuple[DataFram
     return _drop_time_fields(out), elected
 
 
+def with_file_facts(readings: DataFrame, files: DataFrame, few: int = FEW_FILES, lines: int = BLOCK_LINES) -> DataFrame:
+    """``readings`` with the columns that ``files`` (one row a file) has about their file.
+
+    Up to ``few`` files are sent to every task. More are joined by file and block of ``lines`` lines, so that a long
+    file is spread over many tasks.
+    """
+    if files.count() <= few:
+        return readings.join(F.broadcast(files), "file_id")
+    block = F.floor(F.col("line_no") / lines).alias("__block")
+    blocks = readings.select("file_id", block).distinct().join(files, "file_id")
+    return readings.select("*", block).join(blocks, ["file_id", "__block"]).drop("__block")
+
+
+def counts_around_window(readings: DataFrame) -> DataFrame:
+    """Per file, its readings inside, before and after the in-water window, all in one pass.
+
+    ``readings`` carry their file's logger_type, deployment_code, deployment_datetime and recovery_datetime. They are counted
+    under each time format that the file may have, and the elected format's counts are kept. Files without a
+    readable time have no row.
+    """
+    blank, counts = is_blank("time_text"), []
+    for i in range(MAX_CANDIDATES):
+        time = logger_time_candidate("logger_type", "__n", _instants(), i)
+        place = F.when(time.isNotNull(), in_water_window(time, F.col("deployment_datetime"), F.col("recovery_datetime")))
+        counts += [F.count_if(~blank & time.isNull()).alias(f"__fail{i}"), F.count_if(place == 0).alias(f"__kept{i}"),
+                   F.count_if(place < 0).alias(f"__before{i}"), F.count_if(place > 0).alias(f"__after{i}")]
+    found = with_time_fields(readings).groupBy("file_id", "logger_type", "deployment_code").agg(*counts)
+    found = found.withColumn("format_index", elected_index()).select(
+        "file_id", "deployment_code", *[of_elected(f"__{name}").alias(f"n_{name}") for name in ("kept", "before", "after")])
+    return found.where("n_kept + n_before + n_after > 0")
+
+
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per distinct (file_id, time_text, value_text) with copy count and first line."""
     return readings.groupBy("file_id", "time_text", "value_text").agg(

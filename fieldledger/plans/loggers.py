@@ -11,7 +11,7 @@ from ..functions.text import as_number
 from ..operators import series as ser
 from ..operators.files import classify_files
 from ..operators.ledger import ledger_rows
-from ..session import output_dir
+from ..session import materialize, output_dir
 from ..sources.sinks import write_series
 from ..sources.tables import read_table
 from .fieldlog import first_harmonized_per_code, load_harmonized
@@ -187,15 +187,10 @@ def trim_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per typed file: readings before, inside and after its deployment's in-water window."""
     windows = deployment_windows(spark, root).where(
         F.col("deployment_datetime").isNotNull() & F.col("recovery_datetime").isNotNull())
-    files = typed_files(load_catalogue(spark, root)).join(windows, "deployment_code")
-    parsed = parsed_readings(load_readings(spark, root).join(files.select("file_id"), "file_id", "left_semi"),
-                             files.select("file_id", "logger_type"), dedupe=False)
-    parsed = parsed.where(F.col("reading_time").isNotNull()) \
-        .join(files.select("file_id", "deployment_code", "deployment_datetime", "recovery_datetime"), "file_id")
-    where = ser.in_water_window(F.col("reading_time"), F.col("deployment_datetime"), F.col("recovery_datetime"))
-    return parsed.groupBy("file_id", "deployment_code").agg(
-        F.count_if(where == 0).alias("n_kept"), F.count_if(where < 0).alias("n_before"),
-        F.count_if(where > 0).alias("n_after"))
+    files = materialize(typed_files(load_catalogue(spark, root)).join(windows, "deployment_code").select(
+        "file_id", "logger_type", "deployment_code", "deployment_datetime", "recovery_datetime"), "files-in-water")
+    readings = load_readings(spark, root).select("file_id", "line_no", "time_text")
+    return ser.counts_around_window(ser.with_file_facts(readings, files))
 
 
 def trim_readings_to_window(spark: SparkSession, root: str) -> DataFrame:

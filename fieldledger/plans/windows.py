@@ -4,7 +4,7 @@ recording each exportable deployment gets from its window and the instrument's c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import is_missing
@@ -111,26 +111,43 @@ def companion_fpod_recordings(spark: SparkSession, root: str) -> DataFrame:
     return companions(load_harmonized(spark, root), usable_windows_parsed(spark, root))
 
 
-def repaired_dates(windows: DataFrame) -> DataFrame:
-    """Window dates that only read as day-first (their month field is above 12) are repaired by
-    swapping day and month; dates that read month-first are kept. Ambiguous dates are not swapped.
+def repaired_dates(windows: DataFrame, deployments: DataFrame | None = None) -> DataFrame:
+    """Usable windows with dates repaired that were typed with day and month swapped.
 
-    One row per distinct window row with a deployment, with the repaired instants and flags.
-    """
-    w = windows.distinct().where(~is_missing("deployment"))
-
-    def fix(d, t):
-        mf = month_first_datetime(d, t)
-        df = day_first_datetime(d, t)
-        return F.coalesce(mf, df), mf.isNull() & df.isNotNull()
+    A date may read month first or day first. Of the readings of a window's start and end, those win that give a
+    span in order, then those that lie within the time in the water (``deployments``: deployment_code,
+    deployment_datetime, recovery_datetime; a day's leeway), then those with the fewest swaps. So a swapped date is
+    found even if both its numbers are below 13. A side that can't be read is null.
 
-    start, start_fixed = fix("start_date", "start_time")
-    end, end_fixed = fix("end_date", "end_time")
-    return w.select(F.trim("deployment").alias("deployment_code"), "start_date", "end_date",
-                    start.alias("usable_start"), end.alias("usable_end"),
-                    start_fixed.alias("start_repaired"), end_fixed.alias("end_repaired"))
+    One row per distinct window row with a deployment, with both instants and whether each was repaired.
+    """
+    w = windows.distinct().where(~is_missing("deployment")).withColumn("deployment_code", F.trim("deployment"))
+    if deployments is None:
+        w = w.withColumns({c: F.lit(None).cast("timestamp") for c in ("deployment_datetime", "recovery_datetime")})
+    else:
+        known = deployments.groupBy("deployment_code").agg(F.min("deployment_datetime").alias("deployment_datetime"),
+                                                           F.max("recovery_datetime").alias("recovery_datetime"))
+        w = w.join(known, "deployment_code", "left")
+    day = F.expr("interval 1 day")
+
+    def outside(time: Column) -> Column:
+        """1 for a time before deployment or after recovery, 0 for any other, an unknown one included."""
+        early, late = time < F.col("deployment_datetime") - day, time > F.col("recovery_datetime") + day
+        return F.when(F.coalesce(early, F.lit(False)) | F.coalesce(late, F.lit(False)), 1).otherwise(0)
+
+    def readings(side: str) -> list[tuple[Column, int]]:
+        plain, swapped = (read(f"{side}_date", f"{side}_time") for read in (month_first_datetime, day_first_datetime))
+        return [(F.coalesce(plain, swapped), 0), (F.coalesce(swapped, plain), 1)]
+
+    choices = [F.struct(F.coalesce((start > end).cast("int"), F.lit(0)).alias("disorder"), (outside(start) + outside(end)).alias("outside"),
+                        F.lit(a + b).alias("swaps"), start.alias("usable_start"), end.alias("usable_end"))
+               for start, a in readings("start") for end, b in readings("end")]
+    best = w.withColumn("best", F.array_min(F.array(*choices))).select("*", "best.usable_start", "best.usable_end")
+    repaired = [(F.col(f"usable_{side}").isNotNull() & ~F.col(f"usable_{side}").eqNullSafe(
+        month_first_datetime(f"{side}_date", f"{side}_time"))).alias(f"{side}_repaired") for side in ("start", "end")]
+    return best.select("deployment_code", "start_date", "end_date", "usable_start", "usable_end", *repaired)
 
 
 def repair_day_month(spark: SparkSession, root: str) -> DataFrame:
-    """Usable-window dates that a spreadsheet typed with day and month swapped, repaired."""
-    return repaired_dates(read_table(spark, root, "usable_windows"))
+    """Usable-window dates that a spreadsheet typed with day and month swapped, repaired by the field log's times."""
+    return repaired_dates(read_table(spark, root, "usable_windows"), load_harmonized(spark, root))
