@@ -56,15 +56,23 @@ def clean_name(name: str) -> str:
     return "x" + s if s[0].isdigit() else s
 
 
+def unique_names(names: Iterable[str]) -> list[str]:
+    """``names`` with ``_2``, ``_3`` ... behind repeats, skipping what is taken; case doesn't tell names apart."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        own, n = name, 1
+        while own.lower() in taken:
+            n += 1
+            own = f"{name}_{n}"
+        taken.add(own.lower())
+        out.append(own)
+    return out
+
+
 def clean_names(df: DataFrame) -> DataFrame:
     """Headers to unique snake_case names; repeats get ``_2``, ``_3`` ... in column order."""
-    seen: dict[str, int] = {}
-    out = []
-    for n in df.columns:
-        c = clean_name(n)
-        seen[c] = seen.get(c, 0) + 1
-        out.append(c if seen[c] == 1 else f"{c}_{seen[c]}")
-    return df.toDF(*out)
+    return df.toDF(*unique_names(map(clean_name, df.columns)))
 
 
 def select_columns(df: DataFrame, cols: list[str], strict: bool = True) -> DataFrame:

@@ -56,20 +56,19 @@ def substring_hits(texts: DataFrame, text_col: str, patterns: DataFrame, pattern
                    group: list[str]) -> DataFrame:
     """Pairs (text row, pattern row) of the same group where the pattern occurs in the text.
 
-    ``texts`` and ``patterns`` keep all their columns (pattern columns must not clash). Each text
-    is exploded into its substrings of every pattern length present in its group, then joined on
-    equality, so no group is expanded into all text-pattern pairs.
+    Both sides keep their columns but for the text itself (pattern columns must not clash). Each text is exploded into
+    its distinct substrings of every pattern length present in its group, then joined on equality, so no group is
+    expanded into all text-pattern pairs.
     """
     lengths = (patterns.where(F.col(pattern_col).isNotNull() & (F.length(pattern_col) > 0))
                .select(*group, F.length(pattern_col).alias("__len")).distinct())
-    grams = (texts.join(lengths, group, "inner")
-             .where(F.length(text_col) >= F.col("__len"))
-             .withColumn("__pos", F.explode(F.sequence(F.lit(1), F.length(text_col) - F.col("__len") + 1)))
-             .withColumn("__gram", F.expr(f"substring({text_col}, __pos, __len)"))
-             .drop("__pos", "__len").dropDuplicates())
+    places = F.sequence(F.lit(1), F.length(text_col) - F.col("__len") + 1)
+    parts = F.array_distinct(F.transform(places, lambda at: F.substring(F.col(text_col), at, F.col("__len"))))
+    grams = (texts.join(lengths, group, "inner").where(F.length(text_col) >= F.col("__len"))
+             .select(*[c for c in texts.columns if c != text_col], F.explode(parts).alias("__gram")))
     pats = patterns.select(*[F.col(c).alias(f"__p_{c}") if c in group else F.col(c) for c in patterns.columns])
     cond = [F.col(g) == F.col(f"__p_{g}") for g in group] + [F.col("__gram") == F.col(pattern_col)]
-    return grams.join(pats, cond, "inner").drop(*[f"__p_{g}" for g in group], "__gram")
+    return grams.join(pats, cond, "inner").drop(*[f"__p_{g}" for g in group], "__gram").distinct()
 
 
 def match_files(devices: DataFrame, files: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from ..functions.text import as_number, is_blank, present
 from ..operators.ledger import ledger_rows, union_ledgers
 from ..session import materialize
 from ..sources.logger_csv import record_temperatures, record_type_gaps
-from ..sources.sheets import flatten_sheet_payloads, unreadable_payloads
+from ..sources.sheets import flatten_sheet_payloads, sheet_titles, unreadable_payloads
 from ..sources.tables import read_table
 from .bundles import publish
 
 STATION_ORGANIZATION = "PIF"
 UPLOAD_SHEET = "Upload Tracker"
-# Column titles of the tracker sheets.
-TRACKER_TITLES = ["Project Name", "Item", "Instrument Type", "Status", "Remarks", "Item ID", "Sensitivity"]
+# Column titles of the upload tracker.
+TRACKER_TITLES = ["Project Name", "Item", "Instrument Type", "Status", "Remarks"]
 
 
 def codes_of_stations(stations: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def recordings_awaiting_upload(spark: SparkSession, root: str) -> DataFrame:
 
 def flattened_tracker_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the landed tracker sheets as text, one column a title; titles that a sheet lacks are null."""
-    return flatten_sheet_payloads(read_table(spark, root, "sheet_payloads"), TRACKER_TITLES,
-                                  keys=["sheet_name", "page_no", "payload_id"])
+    pages = read_table(spark, root, "sheet_payloads")
+    return flatten_sheet_payloads(pages, sheet_titles(pages), keys=["sheet_name", "page_no", "payload_id"])
 
 
 def mixed_record_temperatures(spark: SparkSession, root: str) -> DataFrame:
