@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.llm.bytebatch import SPACE, WordHasher, scramble, shingles, text_slices
 from fieldledger.llm.components import link_components
 from fieldledger.session import materialize
 
@@ -23,6 +24,20 @@ BLOCK_DOCS, BLOCK_SHINGLES = 2000, 1 << 20
 TASK_SHINGLES = 1 << 21
 
 
+def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, sorted distinct hashes of its runs of ``width`` words) of a text column; ASCII case is ignored."""
+    hasher = WordHasher(SPACE)
+    for low, _, data, offsets in text_slices(column):
+        runs, bounds = shingles(*hasher.words(data, offsets), width)
+        for k, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            yield low + k, np.unique(runs[start:end])
+
+
+def node_of(own: np.ndarray) -> int:
+    """A 64-bit hash of a whole set; documents with equal sets are one node."""
+    return int(scramble(np.array([scramble(own).sum() + np.uint64(len(own))])).view(np.int64)[0])
+
+
 def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links (a, b) that connect all of ``n`` members that ``near`` (member, others) -> mask connects."""
     left, waiting, a, b = np.arange(n), [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -103,6 +118,31 @@ def in_blocks(rows: DataFrame, group: str, blocks: F.Column, tasks: int) -> Data
             .withColumn("high", F.greatest("own", "other")).drop("blocks", "own", "other"))
 
 
+def family_members(docs: DataFrame, text: str, width: int, nodes: DataFrame, families: DataFrame) -> DataFrame:
+    """(family, node, hashes): the shingle sets of the nodes in ``families`` (node, root), made from the texts again.
+
+    ``nodes`` has a 64-bit hash of one text for each node, as ``mark``. A bit filter of them keeps other texts out.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(nodes.join(families, "node").select("mark")))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            batch = batch.filter(pa.array(marked(bits.value, batch.column(1).to_numpy())))
+            found, hashes = [], []
+            for _, own in shingle_sets(batch.column(0), width):
+                if len(own) and (node := node_of(own)) not in seen:
+                    seen.add(node)
+                    found.append(node)
+                    hashes.append(own.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(hashes, pa.binary())], names=["node", "hashes"])
+
+    texts = docs.select(F.col(text).cast("string").alias("text"))
+    sets = texts.select("text", F.xxhash64("text")).mapInArrow(wanted, "node long, hashes binary")
+    sets = sets.groupBy("node").agg(F.first("hashes").alias("hashes"))
+    return sets.join(families, "node").select(F.col("root").alias("family"), "node", "hashes")
+
+
 def exact_links(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect what is similar enough within each family of ``members`` (family, node, hashes)."""
     members = materialize(members.withColumn("size", F.octet_length("hashes") / 8), "family-sets")
@@ -142,9 +182,3 @@ def classes_of(sets: DataFrame, links: DataFrame) -> DataFrame:
     components = materialize(named.join(classes, "root").select("node", "component_id"), "components")
     return (sets.select("doc_id", "n_shingles", "node").join(components, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
-
-
-def sets_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """(node, shingle hashes) of every row."""
-    for node, hashes in zip(batch.column("node").to_pylist(), batch.column("hashes"), strict=True):
-        yield node, np.frombuffer(hashes.as_buffer(), np.uint64)

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import SPACE, WordHasher, read_texts, scramble, shingles, text_slices
+from fieldledger.llm.bytebatch import read_texts, scramble
 from fieldledger.llm.components import link_components
-from fieldledger.llm.families import bit_filter, classes_of, exact_links, in_blocks, marked, spanning_links
+from fieldledger.llm.families import classes_of, exact_links, family_members, in_blocks, node_of, shingle_sets, spanning_links
 from fieldledger.session import materialize
 
 WIDTH, PERCENT = 5, 85
@@ -66,28 +66,15 @@ def estimated(agreeing: np.ndarray, chance: np.ndarray) -> np.ndarray:
     return (agreeing - chance) / (1 - chance)
 
 
-def _shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(row, sorted distinct shingle hashes) of a text column."""
-    hasher = WordHasher(SPACE)
-    for low, _, data, offsets in text_slices(column):
-        runs, bounds = shingles(*hasher.words(data, offsets), width)
-        for k, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            yield low + k, np.unique(runs[start:end])
-
-
-def _node(own: np.ndarray) -> int:
-    return int(scramble(np.array([scramble(own).sum() + np.uint64(len(own))])).view(np.int64)[0])
-
-
 def sketches(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
     """(doc_id, n_shingles, node, registers, mark): each document's sketch, with hashes of its set and its text."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, kept = [], [], []
-            for _, own in _shingle_sets(batch.column(1), width):
+            for _, own in shingle_sets(batch.column(1), width):
                 sizes.append(len(own))
-                nodes.append(_node(own) if len(own) else None)
+                nodes.append(node_of(own) if len(own) else None)
                 kept.append(registers(own).tobytes() if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(kept, pa.binary()), batch.column(2)],
@@ -97,6 +84,12 @@ def sketches(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long"), own, F.xxhash64(own)).mapInArrow(sketched, SKETCH + ", mark long")
 
 
+def distinct_sketches(own: DataFrame) -> DataFrame:
+    """(node, size, registers, mark) of every distinct shingle set."""
+    return own.where("node is not null").groupBy("node").agg(
+        F.first("n_shingles").alias("size"), F.first("registers").alias("registers"), F.min("mark").alias("mark"))
+
+
 def similar_families(nodes: DataFrame, percent: int) -> DataFrame:
     """(node, root): nodes (node, size, registers) that estimated similarity connects share a root."""
     bands = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", k * BAND + 1, BAND)) for k in range(BUCKETS // BAND)))
@@ -148,27 +141,9 @@ def near_copy_sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     id is kept only if no row of its group has one. An empty table gives an empty result, and other columns are left aside.
     """
     own = materialize(sketches(docs, doc_id, text, width), "sketches")
-    nodes = materialize(own.where("node is not null").groupBy("node").agg(
-        F.first("n_shingles").alias("size"), F.first("registers").alias("registers"), F.min("mark").alias("mark")), "sketch-nodes")
+    nodes = materialize(distinct_sketches(own), "sketch-nodes")
     families = materialize(similar_families(nodes.drop("mark"), percent), "sketch-families")
-    bits = own.sparkSession.sparkContext.broadcast(bit_filter(nodes.join(families, "node").select("mark")))
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            batch = batch.filter(pa.array(marked(bits.value, batch.column(1).to_numpy())))
-            nodes, hashes = [], []
-            for _, own in _shingle_sets(batch.column(0), width):
-                if len(own) and (node := _node(own)) not in seen:
-                    seen.add(node)
-                    nodes.append(node)
-                    hashes.append(own.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(hashes, pa.binary())], names=["node", "hashes"])
-
-    texts = docs.select(F.col(text).cast("string").alias("text"))
-    sets = texts.select("text", F.xxhash64("text")).mapInArrow(wanted, "node long, hashes binary")
-    sets = sets.groupBy("node").agg(F.first("hashes").alias("hashes"))
-    members = sets.join(families, "node").select(F.col("root").alias("family"), "node", "hashes")
+    members = family_members(docs, text, width, nodes, families)
     found = classes_of(own, exact_links(members, percent))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

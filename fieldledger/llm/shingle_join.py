@@ -1,29 +1,29 @@
 """Near copies by exact Jaccard similarity of word shingles, grouped into classes of linked documents.
 
-Two documents link when the shingles they share are at least ``percent`` of all shingles of both. Every such
-pair must share a shingle in its prefix, the first fifth or so of a document's shingles, under any order of
-all shingles. Several orders are used: each puts common shingles last and the others in its own random
-order. A pair that shares rare shingles must meet under every order before its sets are compared. Documents
-whose prefixes hold common shingles meet in families instead, which are split into blocks and compared
-inside tasks; only links that connect something leave a task. No pair is lost, and no group's pairs are
-written out.
-
-Documents with equal shingle sets are one node throughout, named by a 64-bit hash of the set.
+Two documents link when the shingles they share are at least ``percent`` of all shingles of both. Whatever order all
+shingles are put in, such a pair shares one among its first fifth or so. So documents that share one of these
+prefix shingles, and whose sizes and short sketches allow a link, are candidates. Candidates form families, and each
+further order splits the families again: only documents that met under every order stay together. What is left is
+compared on whole sets. The first order puts common shingles last, so that passages of many documents bring few of
+them together.
+
+Inside a task, documents of one shingle are searched like a graph, and only links that connect something leave the task.
+So what is written grows with the number of documents, however large a group of copies is.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import SPACE, WordHasher, read_texts, scramble, shingles, text_slices
+from fieldledger.llm.bytebatch import read_texts, scramble
 from fieldledger.llm.components import array_components, link_components
+from fieldledger.llm.families import classes_of, exact_links, family_members, node_of, shingle_sets, spanning_links
+from fieldledger.llm.hyper_minhash import BUCKETS, distinct_sketches, registers, sketches
 from fieldledger.session import materialize
 
 WIDTH = 5
@@ -33,346 +33,148 @@ COMMON_FROM = 10
 """A shingle counts as common from about this many documents on."""
 COMMON_MOST = 1 << 20
 """Common shingles known to every task, the most frequent first. Any set of them gives the same links."""
-REPEATED_MOST = 1 << 20
-"""Sets found in several partitions of which all but one copy is skipped, the most repeated first."""
-BUCKET_ROWS, CHUNK_ROWS = 1 << 20, 1 << 19
-BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1 << 19
-FILTER_BITS = 1 << 26
+TASK_POSTINGS, CHUNK_POSTINGS = 1 << 22, 1 << 19
+SPREAD = 5
+"""Standard errors by which a sketch may agree less than a link lets expect."""
 
-DOC = np.dtype([("node", np.int64), ("size", np.int32), ("rest", np.int32)])
-"""A set in the postings: its hash, its size, and how much of it lies behind the prefix."""
+DOC = np.dtype([("family", np.int64), ("node", np.int64), ("size", np.int32), ("sketch", np.uint64, BUCKETS // 64)])
 
-SETS = "doc_id long, n_shingles long, node long, hashes binary"
+Sets = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, int, np.ndarray]]]
 
 
-def shingle_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
-    """(doc_id, n_shingles, node, hashes): each document's set, its hash, and the sorted shingle hashes.
+def text_sets(width: int) -> Sets:
+    """Reads (0, node, shingle hashes) from rows of texts, each set once a task."""
 
-    ``hashes`` is filled once per distinct set and partition. A text without words has no node.
-    """
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = WordHasher(SPACE), set()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        seen: set[int] = set()
         for batch in batches:
-            for low, high, data, offsets in text_slices(batch.column(1)):
-                runs, bounds = shingles(*hasher.words(data, offsets), width)
-                sizes, nodes, hashes = [], [], []
-                for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                    own = np.unique(runs[start:end])
-                    node = int(scramble(np.array([scramble(own).sum() + np.uint64(len(own))])).view(np.int64)[0])
-                    sizes.append(len(own))
-                    nodes.append(node if len(own) else None)
-                    hashes.append(own.tobytes() if len(own) and node not in seen else None)
+            for _, own in shingle_sets(batch.column(0), width):
+                if len(own) and (node := node_of(own)) not in seen:
                     seen.add(node)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:high].cast(pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(nodes, pa.int64()), pa.array(hashes, pa.binary())],
-                    names=["doc_id", "n_shingles", "node", "hashes"])
-
-    return docs.select(F.col(doc_id), F.col(text).cast("string")).mapInArrow(of, SETS)
+                    yield 0, node, own
 
+    return read
 
-class SetReader:
-    """Reads (node, shingle hashes) from rows of (doc_id, node, hashes), skipping most repeats of a set.
-
-    Repeats beyond those known change no result; they only cost time.
-    """
-
-    columns = ("doc_id", "node", "hashes")
 
-    def __init__(self, sets: DataFrame, most: int = REPEATED_MOST):
-        repeated = (sets.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
-                    .where("n > 1").orderBy(F.desc("n"), "node").limit(most).toPandas().sort_values("node"))
-        self.nodes = repeated["node"].to_numpy(np.int64)
-        self.keepers = repeated["doc_id"].to_numpy(np.int64)
+def member_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Reads (family, node, shingle hashes) from rows of family members."""
+    for batch in batches:
+        for family, node, hashes in zip(*(batch.column(k).to_pylist() for k in range(2)), batch.column(2), strict=True):
+            yield family, node, np.frombuffer(hashes.as_buffer(), np.uint64)
 
-    def first(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The batch without the rows that repeat another partition's set."""
-        if not len(self.nodes):
-            return batch
-        node = batch.column(1).to_numpy()
-        at = np.minimum(np.searchsorted(self.nodes, node), len(self.nodes) - 1)
-        ids = batch.column(0).fill_null(self.keepers[0]).to_numpy()
-        return batch.filter(pa.array((self.nodes[at] != node) | (self.keepers[at] == ids)))
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in map(self.first, batches):
-            yield from _sets(batch)
+def common_shingles(rows: DataFrame, read: Sets, least: int = COMMON_FROM, most: int = COMMON_MOST) -> np.ndarray:
+    """Shingles of about ``least`` documents or more, in order of their hashes; at most ``most``.
 
-
-def _sets(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    for node, hashes in zip(batch.column("node").to_pylist(), batch.column("hashes"), strict=True):
-        yield node, np.frombuffer(hashes.as_buffer(), np.uint64)
-
-
-def common_shingles(sets: DataFrame, read: SetReader, least: int = COMMON_FROM, most: int = COMMON_MOST) -> np.ndarray:
-    """Shingles of about ``least`` documents or more, rarest first; at most ``most``.
-
-    Counts leave out shingles that are single within a million, so that few rows are shuffled. They
-    only steer the order of shingles, which may be any.
+    Counts leave out shingles that are single within a few million, so that few rows are shuffled. They only steer the
+    order of shingles, which may be any.
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(parts), return_counts=True)
             keep = counts > 1
-            return pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(counts[keep])],
-                                              names=["shingle", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(counts[keep])], names=["shingle", "n"])
 
         parts, held = [], 0
-        for _, own in read(batches):
+        for _, _, own in read(batches):
             parts.append(own)
             held += len(own)
-            if held > 4 * CHUNK_ROWS:
+            if held > 4 * CHUNK_POSTINGS:
                 yield counted(parts)
                 parts, held = [], 0
         if parts:
             yield counted(parts)
 
-    rows = (sets.select(*read.columns).mapInArrow(repeated, "shingle long, n long")
-            .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .orderBy(F.desc("n"), "shingle").limit(most).toPandas())
-    return rows["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
-
+    found = (rows.mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toArrow())
+    return np.sort(found.column("shingle").to_numpy().astype(np.int64).view(np.uint64))
 
-class Prefixes:
-    """The prefix of a shingle set under orders that put common shingles last."""
 
-    def __init__(self, common: np.ndarray, percent: int):
-        self.rank = np.argsort(common)
-        self.common, self.percent = common[self.rank], percent
+def prefix(own: np.ndarray, percent: int, order: int, last: np.ndarray) -> np.ndarray:
+    """The first shingles of a set under an order, as many as a link needs to share one; those in ``last`` come last."""
+    size = len(own) - -(-percent * len(own) // 100) + 1
+    mixed = scramble(own ^ np.uint64(order + 1)) >> np.uint64(1)
+    if len(last):
+        at = np.minimum(np.searchsorted(last, own), len(last) - 1)
+        mixed |= (last[at] == own).astype(np.uint64) << np.uint64(63)
+    return np.partition(mixed, size - 1)[:size] if size < len(mixed) else mixed
 
-    def split(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """(rare shingles, ranks of the common ones in the prefix, rare ones in the prefix)."""
-        size = len(own) - -(-self.percent * len(own) // 100) + 1
-        if not len(self.common):
-            return own, np.zeros(0, np.int64), size
-        at = np.minimum(np.searchsorted(self.common, own), len(self.common) - 1)
-        known = self.common[at] == own
-        rare = own[~known]
-        return rare, np.sort(self.rank[at[known]])[:max(0, size - len(rare))], min(size, len(rare))
 
+def token_links(rows: DataFrame, read: Sets, percent: int, order: int, last: np.ndarray, total: int) -> DataFrame:
+    """Links (a, b) that connect nodes of one family which share a prefix shingle and may be similar enough.
 
-def rare_pairs(sets: DataFrame, read: SetReader, prefixes: Prefixes, n_shingles: int,
-               orders: int = ORDERS) -> DataFrame:
-    """(a, b) for nodes that share enough rare prefix shingles under each of the orders.
-
-    What two sets share is at most what their prefixes share and what lies behind the prefix of one of
-    them; a pair for which that sum is too small under some order can't link.
+    ``total`` is about how many shingles ``rows`` hold.
     """
-    percent = prefixes.percent
-    bits = max(2, math.ceil(math.log2(max(1, n_shingles * (100 - percent) / 100 / BUCKET_ROWS))))
+    buckets = int(total * (100 - percent) / 100 // TASK_POSTINGS) + 2
+    agreeing = (1 + percent / 100) / 2
+    most = BUCKETS * (1 - agreeing + SPREAD * (agreeing * (1 - agreeing) / BUCKETS) ** 0.5)
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def dealt(order: int) -> pa.RecordBatch:
-            key, doc = np.concatenate(keys[order]), np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
-            by = np.argsort(key)
+        def dealt() -> pa.RecordBatch:
+            key = scramble(np.concatenate(keys))
+            doc = np.repeat(np.arange(len(docs), dtype=np.uint32), [len(x) for x in keys])
+            by = np.argsort(key % np.uint64(buckets), kind="stable")
             key, doc = key[by], doc[by]
-            ends = np.searchsorted(key >> np.uint64(64 - bits), np.arange(1 << bits), "right")
-            key = (key >> np.uint64(32 - bits)).astype(np.uint32)
-            parts = list(zip([0, *ends[:-1]], ends, strict=True))
-            held = [np.unique(doc[x:y], return_inverse=True) for x, y in parts]
-            listed = np.array(docs, DOC)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([order << 32 | i for i in range(1 << bits)], pa.int64()),
-                 pa.array([key[x:y].tobytes() for x, y in parts], pa.binary()),
-                 pa.array([place.astype(np.int32).tobytes() for _, place in held], pa.binary()),
-                 pa.array([listed[own].tobytes() for own, _ in held], pa.binary())], names=["bucket", "keys", "places", "docs"])
-
-        keys, docs, sizes, held = [[] for _ in range(orders)], [], [], 0
-        for node, own in read(batches):
-            rare, _, size = prefixes.split(own)
-            if not size:
-                continue
-            docs.append((node, len(own), len(own) - size))
-            sizes.append(size)
-            held += size
-            for order in range(orders):
-                mixed = scramble(rare ^ np.uint64(order + 1))
-                keys[order].append(np.partition(mixed, size - 1)[:size].copy() if size < len(mixed) else mixed)
-            if held > CHUNK_ROWS:
-                yield from map(dealt, range(orders))
-                keys, docs, sizes, held = [[] for _ in range(orders)], [], [], 0
+            edges = np.searchsorted(key % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
+            listed, parts = np.array(docs, DOC), []
+            for low, high in zip(edges[:-1], edges[1:], strict=True):
+                held, place = np.unique(doc[low:high], return_inverse=True)
+                parts.append(((key[low:high] >> np.uint64(32)).astype(np.uint32).tobytes(), place.astype(np.uint32).tobytes(), listed[held].tobytes()))
+            return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int64()), *(pa.array(x, pa.binary()) for x in zip(*parts, strict=True))],
+                                              names=["bucket", "keys", "places", "docs"])
+
+        keys, docs, held = [], [], 0
+        for family, node, own in read(batches):
+            keys.append(prefix(own, percent, order, last) ^ scramble(np.array([family]))[0])
+            docs.append((family, node, len(own), np.packbits(registers(own) & 1).view(np.uint64)))
+            held += len(keys[-1])
+            if held > CHUNK_POSTINGS:
+                yield dealt()
+                keys, docs, held = [], [], 0
         if docs:
-            yield from map(dealt, range(orders))
+            yield dealt()
 
-    def met(bucket: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, places, docs, held = [], [], [], 0
-        for batch in batches:
-            for key, place, listed in zip(*(batch.column(x) for x in ("keys", "places", "docs")), strict=True):
-                keys.append(np.frombuffer(key.as_buffer(), np.uint32))
-                places.append(np.frombuffer(place.as_buffer(), np.int32) + held)
-                docs.append(np.frombuffer(listed.as_buffer(), DOC))
-                held += len(docs[-1])
+    def met(table: pa.Table) -> pa.Table:
+        docs = [np.frombuffer(x.as_buffer(), DOC) for x in table.column("docs")]
+        shift = np.cumsum([0, *map(len, docs)])
         docs = np.concatenate(docs)
-        order = np.argsort(docs["node"], kind="stable")
-        rank = np.empty(len(docs), np.int32)
-        rank[order] = np.cumsum(np.concatenate(([0], np.diff(docs["node"][order]) != 0)))
-        docs = docs[order[np.unique(rank[order], return_index=True)[1]]]
-        posting = np.empty((sum(map(len, keys)), 2), "<u4")
-        posting[:, 0], posting[:, 1] = rank[np.concatenate(places)], np.concatenate(keys)
-        del keys, places
-        posting = posting.view("<u8").ravel()
-        posting.sort()
-        posting = posting[np.concatenate(([True], posting[1:] != posting[:-1]))].view("<u4").reshape(-1, 2)
-        place, key = posting[:, 0], posting[:, 1]
-        found, step = [np.zeros(0, np.int64)], 1
-        while len(live := np.flatnonzero(key[step:] == key[:-step])):
-            low, high = place[live].astype(np.int64), place[live + step].astype(np.int64)
-            size = docs["size"].astype(np.int64)
-            near = 100 * np.minimum(size[low], size[high]) >= percent * np.maximum(size[low], size[high])
-            found.append((low << 32 | high)[near])
-            step += 1
-        pairs, shared = np.unique(np.concatenate(found), return_counts=True)
-        a, b = docs[pairs >> 32], docs[pairs & 0xFFFFFFFF]
-        both = a["size"].astype(np.int64) + b["size"]
-        least = -(-percent * both // (100 + percent)) - np.maximum(a["rest"], b["rest"])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (a["node"].copy(), b["node"].copy(), np.full(len(a), bucket[0].as_py() >> 32), shared, least)],
-            names=["a", "b", "ordering", "shared", "least"])
-
-    found = (sets.select(*read.columns).mapInArrow(postings, "bucket long, keys binary, places binary, docs binary")
-             .groupBy("bucket").applyInArrow(met, "a long, b long, ordering long, shared long, least long"))
-    by_order = [F.sum(F.when(F.col("ordering") == k, F.col("shared")).otherwise(0)) for k in range(orders)]
-    return (found.groupBy("a", "b").agg(F.least(*by_order).alias("shared"), F.max("least").alias("least"))
-            .where(F.col("shared") >= F.greatest(F.lit(1), "least")).select("a", "b"))
-
-
-def _only_nodes(sets: DataFrame, read: SetReader, nodes: DataFrame) -> DataFrame:
-    """The rows of ``sets`` whose node is among ``nodes``, with one row a node.
-
-    A bit filter of fixed size goes to every task first, so that other sets aren't shuffled.
-    """
-    place = F.pmod(F.col("node"), F.lit(FILTER_BITS))
-    bitmap = (nodes.select(place.alias("place"))
-              .groupBy(F.floor(F.col("place") / 32768).cast("int").alias("page"))
-              .agg(F.bitmap_construct_agg(F.pmod("place", F.lit(32768))).alias("bits")).collect())
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in bitmap:
-        bits[row.page * 4096:(row.page + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    shared = sets.sparkSession.sparkContext.broadcast(bits)
-
-    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(read.first, batches):
-            at = batch.column(1).to_numpy() % FILTER_BITS
-            yield batch.select([1, 2]).filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
-
-    return (sets.select(*read.columns).mapInArrow(passed, "node long, hashes binary")
-            .groupBy("node").agg(F.first("hashes").alias("hashes")))
-
-
-def linked_pairs(sets: DataFrame, read: SetReader, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough."""
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
-                both = np.concatenate((x, y))
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    needed = materialize(_only_nodes(sets, read, pairs.select(F.explode(F.array("a", "b")).alias("node"))), "pair-sets")
-    return (pairs.join(needed.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
-            .join(needed.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
-
-
-def family_links(sets: DataFrame, read: SetReader, prefixes: Prefixes, percent: int) -> DataFrame:
-    """Links (a, b) that connect what is linked among nodes with common shingles in their prefixes.
-
-    Nodes whose prefixes are joined by common shingles form a family. A family is split by set size, as
-    linked sets differ by less than a fifth, and then into blocks; every two blocks meet in one task.
-    """
-    n = len(prefixes.common)
-
-    def touching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for _, own in read(batches):
-            ranks = prefixes.split(own)[1]
-            if len(ranks) > 1:
-                a.append(ranks[1:])
-                b.append(np.full(len(ranks) - 1, ranks[0]))
-        label = array_components(n, np.concatenate(a), np.concatenate(b))
-        moved = np.flatnonzero(label != np.arange(n))
-        yield pa.RecordBatch.from_arrays([pa.array(moved), pa.array(label[moved])], names=["a", "b"])
-
-    touched = sets.select(*read.columns).mapInArrow(touching, "a long, b long").distinct().toPandas()
-    family = array_components(n, touched["a"].to_numpy(np.int64), touched["b"].to_numpy(np.int64))
-    step = math.log(100 / percent)
-
-    def groups(own: np.ndarray) -> list[int]:
-        """The family of a set by its size class and the next one, so that sets of near sizes meet."""
-        ranks = prefixes.split(own)[1]
-        if not len(ranks):
-            return []
-        first = int(family[ranks[0]]) << 12 | int(math.log(len(own)) / step + 1e-9)
-        return [first, first + 1]
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, held = Counter(), Counter()
-        for _, own in read(batches):
-            for group in groups(own):
-                docs[group] += 1
-                held[group] += len(own)
-        yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (docs, docs.values(), held.values())],
-                                         names=["family", "docs", "shingles"])
-
-    blocks = {row.family: row.blocks for row in
-              sets.select(*read.columns).mapInArrow(measured, "family long, docs long, shingles long")
-              .groupBy("family").agg(F.ceil(F.greatest(F.sum("docs") / BLOCK_DOCS, F.sum("shingles") / BLOCK_SHINGLES))
-                                     .cast("int").alias("blocks")).where("blocks > 1").collect()}
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(read.first, batches):
-            rows, places = [], []
-            for i, (node, own) in enumerate(_sets(batch)):
-                for group in groups(own):
-                    m = blocks.get(group, 1)
-                    block = (node >> 8) % m
-                    rows += [i] * m
-                    places += [(group, min(block, k), max(block, k)) for k in range(m)]
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array([x[k] for x in places], pa.int64()) for k in range(3)),
-                 *batch.take(pa.array(rows, pa.int64())).columns[1:]], names=["family", "low", "high", "node", "hashes"])
-
-    def compared(key: tuple, table: pa.Table) -> pa.Table:
-        del key
-        sets_of = {node: own for node, own in _sets(table)}
-        order = sorted(sets_of, key=lambda k: (len(sets_of[k]), k))
-        sizes = np.array([len(sets_of[k]) for k in order])
-        _, codes, counts = np.unique(np.concatenate([sets_of[k] for k in order]), return_inverse=True,
-                                     return_counts=True)
-        row = np.repeat(np.arange(len(order)), sizes)
-        shared = counts[codes] > 1
-        codes, row = codes[shared], row[shared]
-        starts = np.searchsorted(row, np.arange(len(order) + 1))
-        ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
-        mark = np.zeros(len(counts), bool)
-        a, b = [], []
-        for i in range(len(order) - 1):
-            if ends[i] <= i + 1 or starts[i] == starts[i + 1]:
-                continue
-            low, high = starts[i + 1], starts[ends[i]]
-            mark[codes[starts[i]:starts[i + 1]]] = True
-            overlap = np.bincount(row[low:high][mark[codes[low:high]]] - i - 1, minlength=ends[i] - i - 1)
-            mark[codes[starts[i]:starts[i + 1]]] = False
-            hit = np.flatnonzero(100 * overlap >= percent * (sizes[i] + sizes[i + 1:ends[i]] - overlap)) + i + 1
-            a.append(np.full(len(hit), i))
-            b.append(hit)
-        root = array_components(len(order), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b)))
-        moved, nodes = np.flatnonzero(root != np.arange(len(order))), np.array(order, np.int64)
-        return pa.table({"a": nodes[moved], "b": nodes[root[moved]]})
-
-    return (sets.select(*read.columns)
-            .mapInArrow(members, "family long, low long, high long, node long, hashes binary")
-            .groupBy("family", "low", "high").applyInArrow(compared, "a long, b long"))
+        _, first, same = np.unique(docs["node"], return_index=True, return_inverse=True)
+        docs = docs[first]
+        posting = np.concatenate([
+            np.frombuffer(key.as_buffer(), np.uint32).astype(np.uint64) << np.uint64(32)
+            | same[np.frombuffer(place.as_buffer(), np.uint32) + low].astype(np.uint64)
+            for key, place, low in zip(table.column("keys"), table.column("places"), shift, strict=False)])
+        posting = np.unique(posting)
+        key, place = posting >> np.uint64(32), (posting & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        del posting
+        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))[:len(key)]
+        sizes = np.diff(np.append(starts, len(key)))
+        # Copies share many shingles; a list of documents that was there before tells nothing new.
+        lists = np.add.reduceat(scramble(place.astype(np.uint64)), starts) if len(starts) else np.zeros(0, np.uint64)
+        own = np.flatnonzero(sizes > 1)
+        own = own[np.unique(lists[own], return_index=True)[1]]
+
+        def near(a: int | np.ndarray, b: np.ndarray) -> np.ndarray:
+            apart = np.bitwise_count(docs["sketch"][a] ^ docs["sketch"][b]).sum(axis=1)
+            x, y = docs["size"][a].astype(np.int64), docs["size"][b].astype(np.int64)
+            return (apart <= most) & (100 * np.minimum(x, y) >= percent * np.maximum(x, y)) & (docs["family"][a] == docs["family"][b])
+
+        pairs = starts[own[sizes[own] == 2]]
+        a, b = place[pairs], place[pairs + 1]
+        hit = near(a, b)
+        low, high = [a[hit]], [b[hit]]
+        for k in own[sizes[own] > 2].tolist():
+            members = place[starts[k]:starts[k] + sizes[k]]
+            a, b = spanning_links(len(members), lambda x, others, members=members: near(members[x], members[others]))
+            low.append(members[a])
+            high.append(members[b])
+        label = array_components(len(docs), np.concatenate(low), np.concatenate(high))
+        moved = np.flatnonzero(label != np.arange(len(docs)))
+        return pa.table({"a": docs["node"][moved], "b": docs["node"][label[moved]]})
+
+    return (rows.mapInArrow(postings, "bucket long, keys binary, places binary, docs binary")
+            .groupBy("bucket").applyInArrow(met, "a long, b long"))
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -380,25 +182,21 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     """(doc_id, n_shingles, component_id): the smallest id that links lead to from each document.
 
     A null or wordless text has no shingles and stays alone; rows with the same text, or the same id, each
-    give a row. An empty table gives an empty result. Other columns of ``docs`` are left aside.
+    give a row. A row without an id takes its class's smallest id, if there is one. An empty table gives an empty result.
+    Other columns of ``docs`` are left aside.
     """
-    sets = materialize(shingle_sets(docs, doc_id, text, width), "shingle-sets")
-    filled = sets.where("hashes is not null")
-    total = filled.agg(F.sum("n_shingles")).first()[0] or 0
-    read = SetReader(filled)
-    prefixes = Prefixes(common_shingles(filled, read), percent)
-    pairs = materialize(rare_pairs(filled, read, prefixes, total), "pairs")
-    links = linked_pairs(filled, read, pairs, percent)
-    if len(prefixes.common):
-        links = links.union(family_links(filled, read, prefixes, percent))
-    roots = link_components(links)
-    smallest = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    named = smallest.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
-    named = materialize(named, "named-nodes")
-    classes = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = materialize(named.join(classes, "root").select("node", "component_id"), "components")
-    return (sets.select("doc_id", "n_shingles", "node").join(components, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    own = materialize(sketches(docs, doc_id, text, width), "sketches")
+    nodes = materialize(distinct_sketches(own).drop("registers"), "nodes")
+    texts, read = docs.select(F.col(text).cast("string")), text_sets(width)
+    total = nodes.agg(F.sum("size")).first()[0] or 0
+    links = token_links(texts, read, percent, 0, common_shingles(texts, read), total)
+    families = materialize(link_components(links), "candidate-families")
+    members = materialize(family_members(docs, text, width, nodes, families), "candidate-sets")
+    for order in range(1, ORDERS):
+        held = members.agg(F.sum(F.octet_length("hashes")) / 8).first()[0] or 0
+        roots = link_components(token_links(members, member_sets, percent, order, np.zeros(0, np.uint64), held))
+        members = members.drop("family").join(roots, "node").select(F.col("root").alias("family"), "node", "hashes")
+    return classes_of(own, exact_links(members, percent))
 
 
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
