@@ -21,6 +21,8 @@ from fieldledger.llm.bytebatch import UPPER, read_texts, text_slices
 UNDETERMINED = "und"
 ORDER = 3
 CLASSES = 48
+UNIT = 2048
+"""Code lengths are kept as whole numbers of this part of a bit, in 16 bits each."""
 TRAINING_DOCS = 1500
 """About so many documents a language are learned from, drawn by a hash of the id."""
 
@@ -69,8 +71,9 @@ class LanguageModel:
         data = {k: np.frombuffer(f"{blank}{blank.join(texts[k])}{blank}".encode(), np.uint8) for k in self.languages}
         counts = sum(np.bincount(x, minlength=256) for x in data.values())
         self.table = byte_classes(counts, classes)
-        self.bits = np.stack([code_lengths(self.table[data[k]], classes, order).astype(np.float32)
-                              for k in self.languages], axis=1)
+        self.bits = np.empty((classes ** (order + 1), len(self.languages)), np.uint16)
+        for i, k in enumerate(self.languages):
+            self.bits[:, i] = np.minimum(np.rint(code_lengths(self.table[data[k]], classes, order) * UNIT), 65535)
 
     def lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits of each row in each language; a row starts as if after blanks."""
@@ -80,9 +83,9 @@ class LanguageModel:
         code = np.zeros(len(data), np.int32)
         for k in range(self.order, -1, -1):
             code = code * self.classes + symbols[place - k]
-        total = np.zeros((len(data) + 1, len(self.languages)))
-        np.cumsum(self.bits[code], axis=0, out=total[1:], dtype=np.float64)
-        return np.diff(total[offsets], axis=0)
+        total = np.zeros((len(data) + 1, len(self.languages)), np.int64)
+        np.cumsum(self.bits[code], axis=0, out=total[1:], dtype=np.int64)
+        return np.diff(total[offsets], axis=0) / UNIT
 
 
 def training_texts(docs: DataFrame, most: int = TRAINING_DOCS) -> dict[str, list[str]]:
@@ -113,7 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
         own = shared.value
         for batch in batches:
             names, scores = [], []
-            for low, high, data, offsets in text_slices(batch.column(place), 1 << 20):
+            for low, high, data, offsets in text_slices(batch.column(place), 1 << 18):
                 if own is None:
                     names += [UNDETERMINED] * (high - low)
                     scores += [0.0] * (high - low)

@@ -23,8 +23,6 @@ NEAR = 0.15
 """Estimates within this share of the limit are checked; the sketches err by about 0.03."""
 BEYOND_CHANCE = 50
 """A line must be so many times as frequent as lines of its length would be if their words were drawn alone."""
-WORD_DOCS = 20_000
-"""Documents that the frequency of words is taken from, at about most."""
 RUNNING_WORDS = 5
 """Words are counted in lines of at least so many, so that notices of a word or two don't explain themselves."""
 
@@ -50,18 +48,22 @@ def widespread_lines(docs: DataFrame, most_sites: int = MOST_SITES) -> DataFrame
 
 
 def _words(line: str) -> F.Column:
-    plain = F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}\s]+", "")
-    return F.filter(F.split(plain, r"\s+"), lambda x: x != "")
+    return F.filter(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), lambda x: x != "")
 
 
 def lines_by_chance(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(line) of those of ``found`` that are about as frequent in ``docs`` as their words let expect."""
-    share = min(1.0, WORD_DOCS / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    words = _lines(drawn).select(_words("own").alias("words")).withColumn("size", F.size("words"))
-    lengths = words.groupBy("size").agg((F.count(F.lit(1)) / share).alias("lines"))
-    counts = materialize(words.where(F.col("size") >= RUNNING_WORDS).select(F.explode("words").alias("word"))
+    """(line) of those of ``found`` that are about as frequent in ``docs`` as their words let expect.
+
+    Words, and lines of each length, are counted over all documents.
+    """
+    words = _lines(docs).select(_words("own").alias("words")).select("words", F.size("words").alias("size"))
+    running = F.when(F.col("size") >= RUNNING_WORDS, F.col("words")).otherwise(F.array().cast("array<string>"))
+    # One pass counts both: a line's length stands among its words, told apart by a blank.
+    counts = materialize(words.select(F.explode(F.concat(running, F.array(F.concat(F.lit(" "), F.col("size").cast("string"))))).alias("word"))
                          .groupBy("word").agg(F.count(F.lit(1)).alias("uses")), "word-uses")
+    is_length = F.col("word").startswith(" ")
+    lengths = counts.where(is_length).select(F.trim("word").cast("int").alias("size"), F.col("uses").alias("lines"))
+    counts = counts.where(~is_length)
     total = counts.agg(F.sum("uses")).first()[0] or 1
     named = (_lines(docs).join(found.select("line"), "line").groupBy("line")
              .agg(F.count(F.lit(1)).alias("times"), F.min("own").alias("own"))
@@ -85,13 +87,15 @@ def drop_widespread_lines(docs: DataFrame, most_sites: int = MOST_SITES, site: s
     own = docs.select("doc_id", F.col(site).cast("string").alias("site"), "text")
     spread = materialize(widespread_lines(own, most_sites), "widespread-lines")
     shared = materialize(spread.join(lines_by_chance(own, spread), "line", "left_anti"), "shared-lines")
+    names = set(docs.columns)
+    doc, cut = (next(f"{name}{k}" for k in range(len(names) + 1) if f"{name}{k}" not in names) for name in ("doc", "cut"))
     found = (_lines(own).select("doc_id", "line").distinct().join(shared.select("line", "keeper"), "line")
              .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines")))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]), "left")
+             .groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("line").alias(cut)))
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found[doc]), "left")
     parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda x: ~F.array_contains("_lines", F.xxhash64(F.trim(x))))
-    touched = F.col("_lines").isNotNull() & F.col("text").isNotNull()
+    kept = F.filter(parts, lambda x: ~F.array_contains(cut, F.xxhash64(F.trim(x))))
+    touched = F.col(cut).isNotNull() & F.col("text").isNotNull()
     columns = [F.when(touched, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text"
                else docs[c] for c in docs.columns]
     removed = F.when(touched, F.size(parts) - F.size(kept)).otherwise(0).alias("lines_removed")
