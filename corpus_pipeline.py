@@ -38,17 +38,29 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Da
     return left.withColumn("n_chars", length.cast("long")).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for every row, and its name; written, so that the numbers stay the same.
+
+    Rows may repeat an id or have none, so decisions about single rows need a key of their own.
+    """
+    row = next(name for k in range(len(docs.columns) + 1) if (name := f"row{k}") not in docs.columns)
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the first document of every group of near copies."""
     del spark, root
-    extra = shingle_join.near_copies(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    rows, row = numbered(docs)
+    extra = shingle_join.near_copies(rows, row).where("component_id <> doc_id").select(F.col("doc_id").alias(row))
+    return rows.join(extra, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold a passage of the ``benchmark`` table."""
-    found = phrase_index.find_contamination(docs, read_texts(spark, root, "benchmark", ["item_id", "text"]))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows, row = numbered(docs)
+    found = phrase_index.find_contamination(rows.select(F.col(row).alias("doc_id"), "text"),
+                                            read_texts(spark, root, "benchmark", ["item_id", "text"]))
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
