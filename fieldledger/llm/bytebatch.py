@@ -5,7 +5,9 @@ The helpers work on the UTF-8 bytes of a whole batch at once, so no Python strin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,25 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a worker that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``of``, a function over a task's batches, with its memory handed back when the task ends."""
+
+    @wraps(of)
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from of(batches)
+        release_memory()
+
+    return wrapped
+
+
 def read_texts(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """A landed table whose rows hold whole texts; Python workers get them in batches of few rows."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import SPACE, WordHasher, scramble, shingles, text_slices
+from fieldledger.llm.bytebatch import SPACE, WordHasher, release_memory, releasing, scramble, shingles, text_slices
 from fieldledger.llm.components import link_components
 from fieldledger.session import materialize
 
@@ -125,6 +125,7 @@ def family_members(docs: DataFrame, text: str, width: int, nodes: DataFrame, fam
     """
     bits = docs.sparkSession.sparkContext.broadcast(bit_filter(nodes.join(families, "node").select("mark")))
 
+    @releasing
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -155,6 +156,7 @@ def exact_links(members: DataFrame, percent: int) -> DataFrame:
                       max(4 * cores, int(total // TASK_SHINGLES) + 1))
 
     def compared(table: pa.Table) -> pa.Table:
+        release_memory()
         table = table.combine_chunks()
         family, nodes = table.column("family").to_numpy(), table.column("node").to_numpy()
         hashes, a, b = table.column("hashes").chunk(0), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import read_texts, scramble
+from fieldledger.llm.bytebatch import read_texts, release_memory, releasing, scramble
 from fieldledger.llm.components import link_components
 from fieldledger.llm.families import classes_of, exact_links, family_members, in_blocks, node_of, shingle_sets, spanning_links
 from fieldledger.session import materialize
@@ -69,6 +69,7 @@ def estimated(agreeing: np.ndarray, chance: np.ndarray) -> np.ndarray:
 def sketches(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
     """(doc_id, n_shingles, node, registers, mark): each document's sketch, with hashes of its set and its text."""
 
+    @releasing
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, kept = [], [], []
@@ -102,6 +103,7 @@ def similar_families(nodes: DataFrame, percent: int) -> DataFrame:
     least = wanted - SPREAD * (wanted * (1 - wanted) / BUCKETS) ** 0.5
 
     def compared(table: pa.Table) -> pa.Table:
+        release_memory()
         key, node, size = (table.column(x).to_numpy() for x in ("key", "node", "size"))
         sketch = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint8).reshape(-1, BUCKETS)
         order = np.lexsort((node, key))

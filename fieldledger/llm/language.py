@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from fieldledger.llm.bytebatch import UPPER, read_texts, text_slices
+from fieldledger.llm.bytebatch import UPPER, read_texts, releasing, text_slices
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -112,6 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
     place = docs.columns.index(text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @releasing
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:

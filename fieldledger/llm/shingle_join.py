@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import read_texts, scramble
+from fieldledger.llm.bytebatch import read_texts, release_memory, releasing, scramble
 from fieldledger.llm.components import array_components, link_components
 from fieldledger.llm.families import classes_of, exact_links, family_members, node_of, shingle_sets, spanning_links
 from fieldledger.llm.hyper_minhash import BUCKETS, distinct_sketches, registers, sketches
@@ -33,7 +33,7 @@ COMMON_FROM = 10
 """A shingle counts as common from about this many documents on."""
 COMMON_MOST = 1 << 20
 """Common shingles known to every task, the most frequent first. Any set of them gives the same links."""
-TASK_POSTINGS, CHUNK_POSTINGS = 1 << 22, 1 << 19
+TASK_POSTINGS, CHUNK_POSTINGS = 1 << 21, 1 << 18
 SPREAD = 5
 """Standard errors by which a sketch may agree less than a link lets expect."""
 
@@ -70,6 +70,7 @@ def common_shingles(rows: DataFrame, read: Sets, least: int = COMMON_FROM, most:
     order of shingles, which may be any.
     """
 
+    @releasing
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(parts), return_counts=True)
@@ -110,6 +111,7 @@ def token_links(rows: DataFrame, read: Sets, percent: int, order: int, last: np.
     agreeing = (1 + percent / 100) / 2
     most = BUCKETS * (1 - agreeing + SPREAD * (agreeing * (1 - agreeing) / BUCKETS) ** 0.5)
 
+    @releasing
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def dealt() -> pa.RecordBatch:
             key = scramble(np.concatenate(keys))
@@ -136,6 +138,7 @@ def token_links(rows: DataFrame, read: Sets, percent: int, order: int, last: np.
             yield dealt()
 
     def met(table: pa.Table) -> pa.Table:
+        release_memory()
         docs = [np.frombuffer(x.as_buffer(), DOC) for x in table.column("docs")]
         shift = np.cumsum([0, *map(len, docs)])
         docs = np.concatenate(docs)
@@ -145,13 +148,14 @@ def token_links(rows: DataFrame, read: Sets, percent: int, order: int, last: np.
             np.frombuffer(key.as_buffer(), np.uint32).astype(np.uint64) << np.uint64(32)
             | same[np.frombuffer(place.as_buffer(), np.uint32) + low].astype(np.uint64)
             for key, place, low in zip(table.column("keys"), table.column("places"), shift, strict=False)])
-        posting = np.unique(posting)
-        key, place = posting >> np.uint64(32), (posting & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        del posting
+        posting.sort()
+        posting = posting[np.concatenate(([True], posting[1:] != posting[:-1]))[:len(posting)]]
+        key, place = (posting >> np.uint64(32)).astype(np.uint32), posting.astype(np.uint32)
+        del posting, same
         starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))[:len(key)]
         sizes = np.diff(np.append(starts, len(key)))
         # Copies share many shingles; a list of documents that was there before tells nothing new.
-        lists = np.add.reduceat(scramble(place.astype(np.uint64)), starts) if len(starts) else np.zeros(0, np.uint64)
+        lists = np.add.reduceat(scramble(place), starts) if len(starts) else np.zeros(0, np.uint64)
         own = np.flatnonzero(sizes > 1)
         own = own[np.unique(lists[own], return_index=True)[1]]
 
