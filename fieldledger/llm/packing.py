@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import read_texts
+from fieldledger.llm.bytebatch import read_texts, releasing
 from fieldledger.llm.tokenizing import piece_tokenizer, tokenizer_file
 from fieldledger.session import materialize
 
@@ -145,6 +145,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end
     ``part`` and ``nth`` number the pieces of a length within the task that made them.
     """
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = piece_tokenizer(definition, True), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)

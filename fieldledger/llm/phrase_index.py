@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.bytebatch import UPPER, WordHasher, read_texts, text_slices
+from fieldledger.llm.bytebatch import UPPER, WordHasher, read_texts, releasing, text_slices
 from fieldledger.session import materialize
 
 WINDOW = 10
@@ -33,6 +33,7 @@ SEPARATOR[[*range(0x30, 0x3A), *UPPER, *range(0x61, 0x7B), *range(0x80, 0x100)]]
 def phrase_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The index of whole texts, one row a segment: documents, their word bounds, words and positions."""
 
+    @releasing
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SEPARATOR)
         for batch in batches:
@@ -126,6 +127,7 @@ def contaminated_documents(index: DataFrame, blocks: list[Broadcast], slop: int
     ``n_hit`` counts the words inside any occurrence, ``n_items`` the items that occur; ``items`` lists them.
     """
 
+    @releasing
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):

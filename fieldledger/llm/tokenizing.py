@@ -23,7 +23,8 @@ WITH_SPACES = re.compile(f" ?(?:[{_LETTER}]++(?=[{_MARK}{_WS}]|$)|[{_MARK}]++(?=
 WITHOUT_SPACES = re.compile(f"[{_LETTER}]++(?=[{_MARK}{_WS}]|$)|[{_MARK}]++(?=[{_LETTER}{_WS}]|$)|[^{_WS}]+")
 """Cuts for tokenizers that drop white space."""
 
-MOST_PIECES = 1_000_000
+MOST_PIECES = 300_000
+"""Pieces that a worker remembers at most; beyond that it starts anew."""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
