@@ -38,29 +38,29 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Da
     return left.withColumn("n_chars", length.cast("long")).select(docs.columns)
 
 
-def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number for every row, and its name; written, so that the numbers stay the same.
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of every group of near copies; documents without words stay.
 
-    Rows may repeat an id or have none, so decisions about single rows need a key of their own.
+    Texts are told apart by a 64-bit hash, as rows may repeat an id or have none. Of rows with one text the least stays.
     """
-    row = next(name for k in range(len(docs.columns) + 1) if (name := f"row{k}") not in docs.columns)
-    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
-
-
-def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
     del spark, root
-    rows, row = numbered(docs)
-    extra = shingle_join.near_copies(rows, row).where("component_id <> doc_id").select(F.col("doc_id").alias(row))
-    return rows.join(extra, row, "left_anti").select(docs.columns)
+    mark = F.xxhash64("text").alias("doc_id")
+    worded = docs.where(F.col("text").rlike(r"[^ \t-\r]"))
+    classes = shingle_join.near_copies(worded.select(mark, "text"))
+    first = materialize(classes.where("doc_id = component_id").select(F.col("doc_id").alias("mark")).distinct(), "first-copies")
+    single = worded.groupBy(mark.alias("mark")).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return (single.join(first, "mark", "left_semi").select("row.*")
+            .union(docs.where(~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table."""
-    rows, row = numbered(docs)
-    found = phrase_index.find_contamination(rows.select(F.col(row).alias("doc_id"), "text"),
+    """Drop the documents that hold a passage of the ``benchmark`` table; each row is judged by its own text."""
+    mark = F.xxhash64("text")
+    found = phrase_index.find_contamination(docs.select(mark.alias("doc_id"), "text"),
                                             read_texts(spark, root, "benchmark", ["item_id", "text"]))
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
+    # Written first, so that Spark knows its size: as long as it is small, no text is shuffled.
+    leaks = materialize(found.where("n_hit > 0").select(F.col("doc_id").alias("mark")).distinct(), "leaks")
+    return docs.join(leaks, mark == leaks["mark"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
