@@ -44,6 +44,15 @@ RECORDING_HEADERS = {
     "recording_quality_code": QUALITY_HEADERS,
     "recording_comments": ["Comments", "Notes"],
 }
+SETTING_HEADERS = {
+    "recording_usable_start_datetime": ["Usable Start (UTC)", "Usable Start GMT"],
+    "recording_usable_end_datetime": ["Usable End (UTC)", "Usable End GMT"],
+    "recording_duration_secs": ["Duration (s)", "Duration secs"],
+    "recording_interval_secs": ["Interval (s)", "Interval secs"],
+    "recording_bit_depth": ["Bit Depth"],
+    "recording_n_channels": ["Channels", "N Channels"],
+    "recording_timezone": ["Timezone", "Time Zone"],
+}
 # How each reconciled recording column is compared, and its name in the stored table where that differs.
 RECORDING_KINDS = {"recording_start_datetime": "instant", "recording_end_datetime": "instant",
                    "recording_sample_rate_khz": "number"}
@@ -117,13 +126,17 @@ def deployment_times_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     return deployment_times(load_cells(spark, root), load_harmonized(spark, root))
 
 
+def ready_rows(cells: DataFrame) -> DataFrame:
+    """Keys of the QA rows whose status cell says that they are ready."""
+    is_ready = F.col("header").isin(*STATUS_HEADERS) & (F.upper(F.trim("text_value")) == "READY")
+    return year_sheet_rows(cells).where(is_ready).select(*KEYS).distinct()
+
+
 def submission_deployments(cells: DataFrame, field_log: DataFrame) -> DataFrame:
     """One row per deployment with a QA row marked ready; ``row_id`` tells its field-log row, null without one."""
-    is_ready = F.col("header").isin(*STATUS_HEADERS) & (F.upper(F.trim("text_value")) == "READY")
-    ready = year_sheet_rows(cells).where(is_ready).select(*KEYS).distinct()
     place = F.struct(*KEYS)
     recordings = recordings_with_serials(cells)
-    codes = recordings.join(ready, KEYS, "left_semi").select("deployment_code").distinct()
+    codes = recordings.join(ready_rows(cells), KEYS, "left_semi").select("deployment_code").distinct()
     times = deployment_times(cells, harmonize(field_log)).groupBy("deployment_code").agg(*[
         F.min_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in ("deployment_datetime", "recovery_datetime")])
     recorders = (recordings.where("st_serial_number is not null")
@@ -210,19 +223,24 @@ def recording_intervals_bundle(spark: SparkSession, root: str) -> DataFrame:
 def submitted_recordings(cells: DataFrame) -> DataFrame:
     """Numbered recordings with the typed values of their QA cells; unreadable cells are null."""
     def text(c):
-        return F.when(F.col(c)["kind"] == "text", present(F.col(c)["text_value"]))
+        return F.when(F.col(c)["kind"] == "text", present(F.col(c)["text_value"])).alias(c)
+
+    def number(c):
+        return (F.when(F.col(c)["kind"] == "number", F.col(c)["number_value"])
+                .when(F.col(c)["kind"] == "text", as_number(F.col(c)["text_value"])).alias(c))
+
+    def whole(c):
+        return F.when(number(c) == F.floor(number(c)), number(c).cast("long")).alias(c)
 
-    rate = F.col("recording_sample_rate_khz")
     lost = text("recording_device_lost")
+    times = [c for c in (*RECORDING_HEADERS, *SETTING_HEADERS) if c.endswith("_datetime")]
     return (numbered_recordings(cells).select(*KEYS, "deployment_code", "recording_code")
-            .join(leftmost_cells(cells, RECORDING_HEADERS), KEYS, "left")
-            .select("deployment_code", "recording_code",
-                    *[cell_instant(F.col(c)).alias(c) for c in ("recording_start_datetime", "recording_end_datetime")],
-                    F.when(rate["kind"] == "number", rate["number_value"])
-                    .when(rate["kind"] == "text", as_number(rate["text_value"])).alias("recording_sample_rate_khz"),
+            .join(leftmost_cells(cells, RECORDING_HEADERS | SETTING_HEADERS), KEYS, "left")
+            .select(*KEYS, "deployment_code", "recording_code", *[cell_instant(F.col(c)).alias(c) for c in times],
+                    *map(number, ("recording_duration_secs", "recording_interval_secs", "recording_sample_rate_khz")),
+                    *map(whole, ("recording_bit_depth", "recording_n_channels")),
                     F.when(lost == "Y", True).when(lost == "N", False).alias("recording_device_lost"),
-                    text("recording_quality_code").alias("recording_quality_code"),
-                    text("recording_comments").alias("recording_comments")))
+                    *map(text, ("recording_timezone", "recording_quality_code", "recording_comments"))))
 
 
 def reconcile_recordings(submitted: DataFrame, stored: DataFrame, stored_deployments: DataFrame) -> DataFrame:
