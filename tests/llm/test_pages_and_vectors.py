@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,32 @@ def test_page_texts(spark):
     assert found[10] == found[11] == ("", 0) and found[13] == ("A\nB", 3)
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div class='page has-sidebar'><article><p>A</p></article></div>", "A"),
+    ("<form id=main><div class='site sidebar'><article><p>A</p></article></div></form>", "A"),
+    ("<article><p class='notice-period'>A</p><div class='cookie-notice'>x</div><p id=siteFooter>y</p></article>", "A"),
+    ("<article><p>Long story</p><article><p>Nice!</p></article></article><article class='comment-body'><p>x</p></article>",
+     "Long story"),
+    ("<div><p>Story</p></div><section id=comments><article><p>Longer comment</p></article></section>", "Story"),
+    ("<main><article><p>A</p></article></main><div class='related posts'><article><p>Teaser</p></article></div>", "A"),
+    ("<form><h1>A</h1><p>Story</p></form><footer><p>x</p></footer>", "A\nStory"),
+    ("<p>A<a title='1 > 0' href=x>b</a> it's <i class=don't>c</i><!-- x", "Ab it's c"),
+    ("<p>A</p><a href='x", "A")])
+def test_what_belongs_to_the_article(html, text):
+    assert templates.main_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<li>", "<div>", "<a href=\"", "<!", "<i>", "<div><i></p>", "<article>", "</i x='", "<p><b class="])
+def test_broken_pages_take_time_in_proportion(part):
+    def seconds(n):
+        page = "<h1>A</h1>" + part * n
+        start = time.process_time()
+        templates.page_hashes(page), templates.main_text(page)
+        return time.process_time() - start
+
+    assert min(seconds(40_000) for _ in range(2)) < 4 * min(seconds(20_000) for _ in range(3)) + 0.05
+
+
 def test_repeated_and_chance_boxes_stay(spark):
     copied = "<div><h1>A</h1><p>Long story</p><ul><li>Point</li></ul></div>"
     rows = [(k, f"http://a.example/{k}", copied) for k in range(8)]
