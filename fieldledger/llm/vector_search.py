@@ -2,8 +2,9 @@
 
 Centroids come from splitting the largest group of a sample in two until there are enough, which keeps the
 lists alike in size. Every vector is listed at its nearest centroid and, if it lies near a boundary, at others
-that are hardly farther. A query takes the lists of the nearest centroids and is compared exactly with all their
-vectors. How many lists that needs depends on the vectors, so it is measured on a sample with known neighbours.
+that are hardly farther. Centroids are found by walking a graph that links each with those around it. A query takes the
+lists whose centroids are at most some ratio farther than its nearest one, and is compared exactly with all their
+vectors. Which ratio is enough depends on the vectors, so it is measured on a sample with known neighbours.
 
 Stored vectors get one more component that makes their lengths equal. Queries are scaled to that length and have
 0 there, so that the largest inner product is the smallest distance.
@@ -25,11 +26,15 @@ from fieldledger.session import materialize
 SAMPLE = 20_000
 """Vectors that the centroids are fitted to, at most about."""
 ASKING = 400
-"""Queries that the number of searched lists is measured with, at most."""
+"""Queries that the ratio of distances is measured with, at most."""
 FOUND = 0.97
 """Share of the nearest vectors that the searched lists should hold."""
 LISTED_WITHIN, MOST_LISTS = 1.1, 4
 LEAST_LISTS = 8
+"""So many nearest lists are searched in any case."""
+NEAR_LINKS, FAR_LINKS = 24, 6
+"""Links of a centroid in the graph: to its nearest ones, and to any, which keep far parts within few steps."""
+BEYOND = 24
 BLOCK = 4000
 
 
@@ -56,16 +61,60 @@ def balanced_centroids(sample: np.ndarray, n: int, seed: int = 7) -> np.ndarray:
 
 
 class Centroids:
-    """Finds the nearest of all centroids, and the lists that a vector stands in."""
-
-    def __init__(self, centroids: np.ndarray):
-        self.centroids, self.squares = centroids, (centroids ** 2).sum(axis=1)
+    """A graph of centroids, which finds those near a vector and the lists that it stands in."""
+
+    def __init__(self, centroids: np.ndarray, seed: int = 7):
+        n = len(centroids)
+        self.centroids, self.squares = centroids.astype(np.float32), (centroids ** 2).sum(axis=1).astype(np.float32)
+        itself = np.arange(n)[:, None]
+        near = np.concatenate([np.argsort(self.gaps(self.centroids[low:low + 500]), axis=1, kind="stable")[:, :NEAR_LINKS + 1]
+                               for low in range(0, n, 500)])
+        far = np.random.default_rng(seed).integers(0, n, (n, FAR_LINKS))
+        # The link to the next centroid makes every one reachable.
+        self.links = np.concatenate((near, far, (itself + 1) % n), axis=1)
+        self.entries = np.unique(np.linspace(0, n - 1, 16).astype(int))
+
+    def gaps(self, points: np.ndarray) -> np.ndarray:
+        """Squared distances to all centroids, less the points' own squares."""
+        return self.squares - 2 * points.astype(np.float32) @ self.centroids.T
 
     def nearest(self, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """(centroids, distances) of the ``most`` nearest, nearest first."""
-        gaps = self.squares - 2 * points @ self.centroids.T
-        ids = np.argsort(gaps, axis=1, kind="stable")[:, :most]
-        return ids, np.sqrt(np.maximum(0, np.take_along_axis(gaps, ids, axis=1) + (points ** 2).sum(axis=1)[:, None]))
+        """(centroids, distances) of about the ``most`` nearest, nearest first.
+
+        Starts at a few centroids and goes on from the nearest ones known, BEYOND more than are asked for, until
+        all of them have been left by all their links.
+        """
+        most, m = min(most, len(self.centroids)), len(points)
+        beam = min(most + BEYOND, len(self.centroids))
+        points, row = points.astype(np.float32), np.arange(m)[:, None]
+        ids = np.broadcast_to(self.entries, (m, len(self.entries)))
+        gaps = self.squares[ids] - 2 * points @ self.centroids[self.entries].T
+        seen, left = np.zeros((m, len(self.centroids)), bool), np.zeros((m, len(self.centroids)), bool)
+        seen[:, self.entries] = True
+        step = max(1, beam // 16)
+        while True:
+            order = np.argsort(gaps, axis=1, kind="stable")[:, :beam]
+            ids, gaps = np.take_along_axis(ids, order, axis=1), np.take_along_axis(gaps, order, axis=1)
+            waiting = ~left[row, ids] & np.isfinite(gaps)
+            going = np.flatnonzero(waiting.any(axis=1))
+            if not len(going):
+                break
+            start = np.argsort(~waiting[going], axis=1, kind="stable")[:, :step]
+            start = np.take_along_axis(ids[going], start, axis=1)
+            left[going[:, None], start] = True
+            fresh = np.zeros((len(going), len(self.centroids)), bool)
+            fresh[np.arange(len(going))[:, None], self.links[start].reshape(len(going), -1)] = True
+            fresh &= ~seen[going]
+            seen[going] |= fresh
+            at, to = np.nonzero(fresh)
+            place = np.arange(len(at)) - np.searchsorted(at, at)
+            more_ids = np.zeros((m, place.max(initial=-1) + 1), ids.dtype)
+            more = np.full(more_ids.shape, np.inf, np.float32)
+            more_ids[going[at], place] = to
+            more[going[at], place] = self.squares[to] - 2 * np.einsum("ij,ij->i", points[going[at]], self.centroids[to])
+            ids, gaps = np.concatenate((ids, more_ids), axis=1), np.concatenate((gaps, more), axis=1)
+        squares = (points ** 2).sum(axis=1)[:, None]
+        return ids[:, :most], np.sqrt(np.maximum(0, gaps[:, :most] + squares))
 
     def listed(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(centroids, whether the vector is listed there): the nearest and others hardly farther."""
@@ -74,25 +123,37 @@ class Centroids:
         keep[:, 0] = True
         return ids, keep
 
-
-def lists_to_search(centroids: Centroids, asking: np.ndarray, own: np.ndarray, points: np.ndarray, near: int) -> int:
-    """So many nearest lists hold the share FOUND of the ``near`` best of ``points`` for the queries ``asking``.
+    def within(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """(row, centroid) for each centroid at most ``ratio`` times as far from a point as its nearest one."""
+        rows, found, going, most = [], [], np.arange(len(points)), 4 * LEAST_LISTS
+        while len(going):
+            ids, gaps = self.nearest(points[going], most)
+            keep = gaps <= ratio * gaps[:, :1]
+            keep[:, :LEAST_LISTS] = True
+            # Where even the last one found is near enough, there may be more.
+            done = ~keep[:, -1] | (ids.shape[1] == len(self.centroids))
+            row, at = np.nonzero(keep & done[:, None])
+            rows.append(going[row])
+            found.append(ids[row, at])
+            going, most = going[~done], 4 * most
+        return np.concatenate([np.zeros(0, int), *rows]), np.concatenate([np.zeros(0, int), *found])
+
+
+def ratio_to_search(centroids: Centroids, asking: np.ndarray, own: np.ndarray, points: np.ndarray, near: int) -> float:
+    """Lists within this ratio of distances hold the share FOUND of the ``near`` best of ``points`` for ``asking``.
 
     ``own`` tells which pairs are a query and itself. The centroids must not be fitted to ``points``, as they
     would lie nearer to them than to other vectors.
     """
-    n = len(centroids.centroids)
     if not len(asking) or not len(points):
-        return n
+        return np.inf
     ids, keep = centroids.listed(points)
     scores = np.where(own, -np.inf, asking @ points.T)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :near]
-    order = centroids.nearest(asking, n)[0]
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(n)[None, :], axis=1)
+    gaps = np.sqrt(np.maximum(0, centroids.gaps(asking) + (asking ** 2).sum(axis=1)[:, None]))
     row = np.arange(len(asking))[:, None, None]
-    needed = np.where(keep[best], place[row, ids[best]], n).min(axis=2)
-    return int(np.quantile(needed, FOUND, method="higher")) + 1
+    needed = np.where(keep[best], gaps[row, ids[best]], np.inf).min(axis=2) / np.maximum(gaps.min(axis=1), 1e-9)[:, None]
+    return float(np.quantile(needed, FOUND, method="higher")) * (1 + 1e-6)
 
 
 def _array(column: pa.Array) -> np.ndarray:
@@ -102,21 +163,21 @@ def _array(column: pa.Array) -> np.ndarray:
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding as doubles) without vectors that are null, zero, or hold null or non-finite parts.
 
-    Vectors of another length than most can't be compared and are left out too.
+    Vectors of another length than most can't be compared and are left out too. Repeated rows count once.
     """
     own = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     own = own.where(F.col("vec_id").isNotNull() & fine & F.exists("embedding", lambda x: x != 0))
     usual = own.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return own.where(F.size("embedding") == (usual.n if usual else 0))
+    return own.where(F.size("embedding") == (usual.n if usual else 0)).distinct()
 
 
 def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` found vectors with the largest inner product for each query.
 
     Queries are the rows of ``vectors`` (vec_id, embedding) for which ``is_query`` holds; a query isn't its own
-    neighbour. Equal scores rank by vec_id. Unusable vectors take no part; rows that repeat an id count as one
-    vector if they are equal. Other columns are left aside. Without usable vectors the result is empty.
+    neighbour. Equal scores rank by vec_id. Unusable vectors take no part; of different vectors with one id, the
+    best for a query counts. Other columns are left aside. Without usable vectors the result is empty.
     """
     own = materialize(usable_vectors(vectors).select("vec_id", "embedding", is_query.alias("asks")), "vectors")
     length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
@@ -137,11 +198,11 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Data
     fitted, fresh = sample[::2], sample[1::2]
     centroids = Centroids(balanced_centroids(fitted, int(np.clip(math.isqrt(total), 1, max(1, len(fitted) // 10)))))
     queries = own.where("asks").orderBy(draw, "vec_id").select("vec_id", "embedding").limit(ASKING).toPandas()
-    reach = LEAST_LISTS
+    ratio = 1.0
     if len(queries):
         itself = queries["vec_id"].to_numpy()[:, None] == drawn["vec_id"].to_numpy()[None, 1::2]
-        reach = max(reach, lists_to_search(centroids, aimed(np.array(queries["embedding"].tolist(), np.float64)), itself,
-                                           fresh, max(1, round(k * len(fresh) / total))))
+        ratio = ratio_to_search(centroids, aimed(np.array(queries["embedding"].tolist(), np.float64)), itself, fresh,
+                                max(1, round(k * len(fresh) / total)))
     shared = own.sparkSession.sparkContext.broadcast(centroids)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +212,8 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Data
                 points, asks = _array(part.column(1)), part.column(2).to_numpy(zero_copy_only=False).astype(bool)
                 ids, keep = shared.value.listed(levelled(points))
                 row, at = np.nonzero(keep)
-                sought = shared.value.nearest(aimed(points[asks]), reach)[0]
-                for seeks, rows, found in ((False, row, ids[row, at]),
-                                           (True, np.repeat(np.flatnonzero(asks), sought.shape[1]), sought.ravel())):
+                asker, sought = shared.value.within(aimed(points[asks]), ratio)
+                for seeks, rows, found in ((False, row, ids[row, at]), (True, np.flatnonzero(asks)[asker], sought)):
                     taken = part.select([0, 1]).take(pa.array(rows))
                     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), seeks)), *taken.columns],
                                                      names=["list", "asks", "vec_id", "embedding"])
@@ -175,11 +235,15 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Data
         asks = table.column("asks").to_numpy().astype(bool)
         ids, points = table.column("vec_id").to_numpy(), _array(table.column("embedding").combine_chunks())
         order = np.flatnonzero(~asks)[np.argsort(ids[~asks], kind="stable")]
+        first = np.flatnonzero(np.diff(ids[order], prepend=-1 - ids[order][:1]))
         asking, found = np.flatnonzero(asks), [np.zeros((0, 2), np.int64)]
         for low in range(0, len(asking), 256):
             some = asking[low:low + 256]
             scores = points[some] @ points[order].T
             scores[ids[some][:, None] == ids[order]] = -np.inf
+            if len(first) < len(order):
+                top = np.maximum.reduceat(scores, first, axis=1)
+                scores[scores < np.repeat(top, np.diff(first, append=len(order)), axis=1)] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             row = np.repeat(np.arange(len(some)), best.shape[1])
             fine = np.isfinite(scores[row, best.ravel()])

@@ -90,16 +90,39 @@ def test_searched_lists_suffice_among_many():
     points /= np.linalg.norm(points, axis=1)[:, None]
     fitted, fresh, others = np.split(points, 3)
     centroids = vector_search.Centroids(vector_search.balanced_centroids(fitted, 800))
-    reach = vector_search.lists_to_search(centroids, others[:300], np.zeros((300, len(fresh)), bool), fresh, 10)
+    ratio = vector_search.ratio_to_search(centroids, others[:300], np.zeros((300, len(fresh)), bool), fresh, 10)
     asking, stored = others[300:500], others[500:]
     best = np.argsort(-asking @ stored.T, axis=1)[:, :10]
     ids, keep = centroids.listed(stored)
-
-    def recall(lists):
-        sought = centroids.nearest(asking, lists)[0]
-        return np.mean([(np.isin(ids[own], found) & keep[own]).any(axis=1).mean() for own, found in zip(best, sought, strict=True)])
-
-    assert recall(48) < 0.9 < 0.95 <= recall(reach)
+    row, found = centroids.within(asking, ratio)
+    sought = np.zeros((200, 800), bool)
+    sought[row, found] = True
+    assert np.mean([(sought[k][ids[own]] & keep[own]).any(axis=1).mean() for k, own in enumerate(best)]) >= 0.95
+    assert len(row) < 0.6 * sought.size
+
+
+@pytest.mark.parametrize("n", [1, 2, 30, 900])
+def test_graph_finds_nearest_centroids(n):
+    random = np.random.default_rng(3)
+    points, asking = random.normal(size=(n, 24)), random.normal(size=(150, 24))
+    graph, most = vector_search.Centroids(points), min(n, 20)
+    ids, gaps = graph.nearest(asking, 20)
+    real = np.linalg.norm(asking[:, None] - points, axis=2)
+    assert ids.shape == (150, most) and all(len(set(x)) == most for x in ids.tolist())
+    assert np.allclose(gaps, np.take_along_axis(real, ids, axis=1), atol=1e-3)
+    assert np.mean([len(set(x) & set(y)) / most for x, y in zip(ids, np.argsort(real, axis=1)[:, :most], strict=True)]) > 0.95
+
+
+def test_copies_take_no_places(spark):
+    points = np.random.default_rng(4).normal(size=(400, 8))
+    rows = [(k, x.tolist()) for k, x in enumerate(points)] * 4 + [(7, (points[7] * x).tolist()) for x in (1.1, 1.2, 1.3)]
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                          F.col("vec_id") % 20 == 0, 10).toPandas()
+    scores = points[::20] @ points.T
+    scores[:, 7] = np.maximum(scores[:, 7], 1.3 * scores[:, 7])
+    scores[np.arange(20), np.arange(0, 400, 20)] = -np.inf
+    expected = {(20 * k, x) for k, own in enumerate(scores) for x in np.argsort(-own)[:10].tolist()}
+    assert len(found) == 200 and len(expected & set(zip(found.query_id, found.vec_id, strict=True))) >= 180
 
 
 def test_no_usable_vector(spark):
