@@ -115,6 +115,20 @@ class Segment:
             found = self.postings[np.minimum(np.searchsorted(self.postings, sought | wanted), len(self.postings) - 1)]
             keep = ~used[row, place] | (found >= (sought | wanted)) & (found <= sought + start + place + slop)
             row, start = row[keep], start[keep]
+        if slop:
+            # The nearest words found may belong to a neighbouring document: look for all again within the rarest one's.
+            doc = np.searchsorted(self.bounds, start + rarest[row, 0], "right") - 1
+            low, end = self.bounds[doc], self.bounds[doc + 1]
+            fine = np.ones(len(row), bool)
+            for place in range(width):
+                sought = term[row, place] << 32
+                wanted = sought | np.maximum(start + place - slop, low)
+                found = self.postings[np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)]
+                fine &= ~used[row, place] | (found >= wanted) & (found <= sought + np.minimum(start + place + slop, end - 1))
+            row, start, low, end = row[fine], start[fine], low[fine], end[fine]
+            # A window that would reach out of its document is moved into it.
+            size = np.minimum(windows.sizes[window[row]], end - low)
+            return window[row], np.clip(start, low, end - size)
         size = windows.sizes[window[row]]
         doc = np.searchsorted(self.bounds, start, "right") - 1
         keep = (start >= 0) & (start + size <= self.bounds[np.minimum(doc + 1, len(self.bounds) - 1)])
@@ -141,8 +155,8 @@ def contaminated_documents(index: DataFrame, blocks: list[Broadcast], slop: int
                     windows = block.value
                     window, start = segment.find(windows, slop)
                     np.add.at(depth, start, 1)
-                    np.add.at(depth, start + windows.sizes[window], -1)
                     doc = np.searchsorted(bounds, start, "right") - 1
+                    np.add.at(depth, np.minimum(start + windows.sizes[window], bounds[doc + 1]), -1)
                     for one, item in np.unique(np.stack((doc, windows.items[window]), axis=1), axis=0).tolist():
                         items[one].add(windows.ids[item])
                 hit = np.concatenate(([0], np.cumsum(np.cumsum(depth[:-1]) > 0)))

@@ -28,6 +28,8 @@ GOOD = 0.7
 DRAWN_BYTES, DRAWN_WORDS = 40, 4
 STEPS = 400
 RATE = 0.05
+UNSURE = 0.1
+"""Chance that the estimated share of good text lies outside the leeway allowed for small samples."""
 
 
 def shape_classes() -> np.ndarray:
@@ -92,10 +94,32 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return weights.astype(np.float32), float(values[-1] - weights @ middle)
 
 
+def share_of_good(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The class prior, from the scores of positives and of unlabelled rows that the scorer hasn't seen.
+
+    Above any score, unlabelled rows hold at least the good ones among them. So their share there, divided by that of the
+    positives, is never below the prior, and meets it where no bad row scores as high. The score is taken at which
+    this ratio is least, with leeway for the few rows that high scores leave.
+    """
+    cuts = np.sort(positive)
+    good = 1 - np.arange(len(cuts)) / len(cuts)
+    either = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
+    leeway = sum(np.sqrt(np.log(4 / UNSURE) / 2 / len(x)) for x in (positive, unlabelled))
+    best = np.argmin((either + leeway) / good)
+    return float(np.clip(either[best] / good[best], 0.02, 0.98))
+
+
 class QualityModel:
-    """Scores texts by a linear model over their shares."""
+    """Scores texts by a linear model over their shares.
+
+    Without a ``prior`` it is estimated: a model of one half of the rows scores the other half.
+    """
 
-    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray, prior: float):
+    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None):
+        if prior is None:
+            first = QualityModel(positive[::2], unlabelled[::2], 0.5)
+            prior = share_of_good(*(first._shares(x[1::2] if len(x) > 1 else x) @ first.weights for x in (positive, unlabelled)))
+        self.prior = prior
         counts = np.concatenate((positive, unlabelled))
         totals = np.maximum(1, counts[:, -2:])
         self.middle = np.append((counts[:, :-3] / totals[:, :1]).mean(axis=0), (counts[:, -3] / totals[:, 1]).mean())
@@ -120,17 +144,15 @@ class QualityModel:
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """A model from (doc_id, text) and (doc_id, quality) outside the held-out quarter; none without positives.
 
-    The prior is the share of good ones among the labelled documents; labels serve for nothing else than
-    that and to name the positives.
+    Labels serve for nothing else than to name the positives. Documents without a text, and an empty table, teach nothing.
     """
-    docs, labels = docs.where(~held_out() & F.col("text").isNotNull()), labels.where(~held_out() & F.col("quality").isNotNull())
-    counts = {row.quality: row["count"] for row in labels.groupBy("quality").count().collect()}
-    if not counts.get(1):
+    docs, labels = docs.where(~held_out() & F.col("text").isNotNull()), labels.where(~held_out() & (F.col("quality") == 1))
+    positives = labels.count()
+    if not positives:
         return None
-    prior = min(0.98, counts[1] / sum(counts.values()))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    share = int(min(1, TRAINING_DOCS / counts[1]) * 1_000_000)
-    good = labels.where((F.col("quality") == 1) & (place < share)).select("doc_id")
+    share = int(min(1, TRAINING_DOCS / positives) * 1_000_000)
+    good = labels.where(place < share).select("doc_id")
     total = docs.count()
     positive = docs.join(good, "doc_id", "left_semi").select("text", F.lit(True).alias("good"))
     unlabelled = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
@@ -141,7 +163,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | No
         rows[is_good].append(described(text, hasher))
     if not rows[True] or not rows[False]:
         return None
-    return QualityModel(np.array(rows[True]), np.array(rows[False]), prior)
+    return QualityModel(np.array(rows[True]), np.array(rows[False]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:

@@ -5,12 +5,15 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
 import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from fieldledger.llm import (language, line_spread, packing, phrase_index, quality, shingle_join, token_counts,
@@ -71,6 +74,53 @@ def test_contamination(spark):
     assert found[13] == (2, 2, ["2"]) and found[1] == (0, 0, []) and found[5] == (30_000, 0, [])
     near = phrase_index.find_contamination(frame(spark, [(1, "a b c x d e f g h i j")]), items, slop=1).first()
     assert near["items"] == ["1"]
+    # A word of the document before or after completes no phrase.
+    split = frame(spark, [(1, "x a b c d e f g h i"), (2, "j k"), (3, "b c d e f g h i j"), (4, "y a b c d e f g h h i j")]).coalesce(1)
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in phrase_index.find_contamination(split, items, slop=1).collect()}
+    assert found[1] == found[2] == found[3] == (0, []) and found[4][1] == ["1"]
+
+
+def test_contamination_against_every_window(spark, small_dir):
+    def words(text):
+        lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+
+    windows = {}
+    for row in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect():
+        own = words(row.text)
+        for at in range(max(len(own) - 9, min(len(own), 1))):
+            windows.setdefault(tuple(own[at:at + 10]), set()).add(str(row.item_id))
+    expected = {}
+    for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
+        own, hit, items = words(row.text), set(), set()
+        for size in {len(x) for x in windows}:
+            for at in range(len(own) - size + 1):
+                if tuple(own[at:at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    items |= windows[tuple(own[at:at + size])]
+        listed = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        expected[row.doc_id] = (len(own), len(hit), len(items), listed, bool(hit))
+    found = phrase_index.benchmark_contamination(spark, small_dir)
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == expected and any(x[4] for x in expected.values())
+
+
+def test_packed_pieces_give_back_every_document(spark, small_dir):
+    tokenizer = Tokenizer.from_str(tokenizing.tokenizer_file(packing.TOKENIZER))
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    pieces, places = {}, {}
+    for r in packing.packed_corpus(spark, small_dir).collect():
+        pieces.setdefault(r.doc_id, []).append((r.piece, r.start, r.length, r.ids_crc32))
+        places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for doc_id, text in texts.items():
+        ids, at = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4"), 0
+        for k, (piece, start, length, crc) in enumerate(sorted(pieces[doc_id])):
+            assert (piece, start, crc) == (k, at, zlib.crc32(ids[at:at + length].tobytes())) and (k == 0 or length == 2048)
+            at += length
+        assert at == len(ids) and (len(pieces[doc_id]) == 1 or len(ids) > 2048)
+    for own in places.values():
+        own.sort()
+        assert [x for x, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1]] and sum(n for _, n in own) <= 2048
+    assert pieces.keys() == texts.keys()
 
 
 @pytest.mark.parametrize(("name", "keeps"), [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
@@ -127,7 +177,6 @@ def test_plan_uses_every_piece_once():
 
 
 def test_token_counts_equal_a_unigram_model(spark):
-    from tokenizers import Tokenizer, models
 
     pieces = token_counts.ranked_pieces()
     model = Tokenizer(models.Unigram([*pieces.items(), ("<unk>", -1e3)], unk_id=len(pieces)))
@@ -182,3 +231,10 @@ def test_quality_on_held_out_rows(spark):
     docs = frame(spark, rows)
     scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.train_quality_model(docs, labels)).collect()}
     assert all((scores[k] >= 0.7) == bool(k % 4) for k in range(300, 400))
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_share_of_good_from_scores(share):
+    draw = np.random.default_rng(5)
+    unlabelled = draw.normal(size=5000) + 3 * (draw.random(5000) < share)
+    assert abs(quality.share_of_good(draw.normal(size=3000) + 3, unlabelled) - share) < 0.05
