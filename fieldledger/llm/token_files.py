@@ -1,8 +1,9 @@
 """Token-id files: documents' ids in one array a segment, with Elias-Fano coded document boundaries.
 
 A segment is one binary value: a header, the low bits of the boundaries, their high bits in unary, the
-document ids, and the token ids in the narrowest fixed width. Boundaries cost about two bits and
-log2(tokens / documents) bits a document. Documents without an id come first, and the header says how many.
+place of each block of boundaries in them, the document ids, and the token ids in the narrowest fixed width.
+Boundaries cost about two and a half bits and log2(tokens / documents) bits a document. Documents without an id come
+first, and the header says how many.
 Segments lie in Parquet files, so that Spark's commit protocol guards the write and any store that Spark reaches
 can hold them; ``shard`` and ``segment`` give their order.
 """
@@ -26,49 +27,48 @@ from fieldledger.session import output_dir
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
-SAMPLE_EVERY = 64
+BLOCK = 64
+"""Document boundaries are read in blocks of so many; a multiple of 8, so that a block's low bits start at a byte."""
 
 _HEAD = struct.Struct("<4sBBxxqqqqq")
-_MAGIC = b"EFT2"
+_MAGIC = b"EFT3"
 
 
 class Boundaries:
-    """A rising sequence in Elias-Fano form, with selection of single values.
+    """A rising sequence in Elias-Fano form, read in blocks of ``BLOCK`` values or one by one.
 
-    Value i is its high part, the place of the i-th set bit less i, above its ``low_bits`` low bits.
+    Value i is its high part, the place of the i-th set bit less i, above its ``low_bits`` low bits. ``places`` has
+    the place of the first set bit of every block, so that no table of all values is ever built.
     """
 
-    def __init__(self, n: int, low_bits: int, low: np.ndarray, high: np.ndarray):
-        self.n, self.low_bits, self.low, self.high = n, low_bits, low, high
-        counts = np.concatenate(([0], np.cumsum(np.bitwise_count(high[:len(high)]).astype(np.int64))))
-        self.samples = np.searchsorted(counts, np.arange(0, n, SAMPLE_EVERY), "right") - 1
-        self.before = counts[self.samples]
+    def __init__(self, n: int, low_bits: int, low: np.ndarray, high: np.ndarray, places: np.ndarray):
+        self.n, self.low_bits, self.low, self.high, self.places = n, low_bits, low, high, places
 
     @classmethod
     def of(cls, values: np.ndarray) -> Boundaries:
         n, top = len(values), int(values[-1]) if len(values) else 0
         low_bits = max(0, (top // max(1, n)).bit_length() - 1)
         bits = (values[:, None] >> np.arange(low_bits) & 1).astype(np.uint8)
+        places = (values >> low_bits) + np.arange(n)
         high = np.zeros((top >> low_bits) + n + 1, np.uint8)
-        high[(values >> low_bits) + np.arange(n)] = 1
-        return cls(n, low_bits, np.packbits(bits.ravel(), bitorder="little"), np.packbits(high, bitorder="little"))
+        high[places] = 1
+        return cls(n, low_bits, np.packbits(bits.ravel(), bitorder="little"), np.packbits(high, bitorder="little"),
+                   places[::BLOCK].astype("<u4"))
+
+    def block(self, b: int) -> np.ndarray:
+        """The values from number ``b * BLOCK`` on, ``BLOCK`` of them or those that are left."""
+        first, end = b * BLOCK, min(self.n, (b + 1) * BLOCK)
+        place = int(self.places[b])
+        stop = int(self.places[b + 1]) // 8 + 1 if b + 1 < len(self.places) else len(self.high)
+        ones = np.flatnonzero(np.unpackbits(self.high[place // 8:stop], bitorder="little")) + place // 8 * 8
+        high = ones[np.searchsorted(ones, place):][:end - first] - np.arange(first, end)
+        low = np.unpackbits(self.low[first * self.low_bits // 8:-(-end * self.low_bits // 8)], bitorder="little")
+        low = low[:(end - first) * self.low_bits].reshape(end - first, self.low_bits).astype(np.int64)
+        return high << self.low_bits | low @ (1 << np.arange(self.low_bits, dtype=np.int64))
 
     def select(self, i: int) -> int:
-        """The i-th value, found from the nearest sampled place."""
-        byte, left = int(self.samples[i // SAMPLE_EVERY]), i - int(self.before[i // SAMPLE_EVERY])
-        while (own := int(self.high[byte]).bit_count()) <= left:
-            byte, left = byte + 1, left - own
-        place = byte * 8 + int(np.flatnonzero(np.unpackbits(self.high[byte:byte + 1], bitorder="little"))[left])
-        start = i * self.low_bits
-        part = np.unpackbits(self.low[start >> 3:(start + self.low_bits + 7) >> 3], bitorder="little")
-        low = sum(int(b) << k for k, b in enumerate(part[start & 7:(start & 7) + self.low_bits]))
-        return (place - i) << self.low_bits | low
-
-    def all(self) -> np.ndarray:
-        """Every value."""
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.n] - np.arange(self.n)
-        bits = np.unpackbits(self.low, bitorder="little")[:self.n * self.low_bits].reshape(self.n, self.low_bits)
-        return high << self.low_bits | bits.astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
+        """The i-th value."""
+        return int(self.block(i // BLOCK)[i % BLOCK])
 
 
 class Segment:
@@ -79,10 +79,13 @@ class Segment:
         if magic != _MAGIC:
             raise ValueError("not a token segment")
         at = _HEAD.size
+        blocks = -(-n // BLOCK)
         self.bounds = Boundaries(n, low_bits, np.frombuffer(data, np.uint8, low, at),
-                                 np.frombuffer(data, np.uint8, high, at + low))
-        self.doc_ids = np.frombuffer(data, "<i8", n, at + low + high)
-        self.tokens = np.frombuffer(data, f"<u{self.width}", self.n_tokens, at + low + high + 8 * n)
+                                 np.frombuffer(data, np.uint8, high, at + low),
+                                 np.frombuffer(data, "<u4", blocks, at + low + high))
+        at += low + high + 4 * blocks
+        self.doc_ids = np.frombuffer(data, "<i8", n, at)
+        self.tokens = np.frombuffer(data, f"<u{self.width}", self.n_tokens, at + 8 * n)
 
     @staticmethod
     def pack(doc_ids: list[int | None], tokens: list[np.ndarray]) -> bytes:
@@ -91,7 +94,7 @@ class Segment:
         bounds = Boundaries.of(np.cumsum([len(x) for x in tokens]))
         return b"".join((_HEAD.pack(_MAGIC, width, bounds.low_bits, bounds.n, len(ids), len(bounds.low), len(bounds.high),
                                     doc_ids.count(None)),
-                         bounds.low.tobytes(), bounds.high.tobytes(), np.array([x or 0 for x in doc_ids], "<i8").tobytes(),
+                         bounds.low.tobytes(), bounds.high.tobytes(), bounds.places.tobytes(), np.array([x or 0 for x in doc_ids], "<i8").tobytes(),
                          ids.astype(f"<u{width}").tobytes()))
 
     def document(self, i: int) -> np.ndarray:
@@ -103,7 +106,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, keeps_spaces:
     """Write every document's ids and ``end_id`` to ``path``, in ascending order of ``doc_id``.
 
     A null text counts as empty. Rows that repeat an id are all written, beside each other. Rows without an
-    id come first. Other columns are left aside.
+    id come first. Other columns are left aside. Without documents the files hold no segment.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,16 +152,19 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, first, data in zip(*(batch.column(k) for k in range(3)), strict=True):
-                segment = Segment(data.as_buffer())
-                ends = segment.bounds.all()
-                begins = np.concatenate(([0], ends[:-1]))
-                tokens = segment.tokens.astype("<u4")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(segment.doc_ids, mask=np.arange(len(ends)) < segment.n_unnamed),
-                     pa.array(begins + (starts[shard.as_py()] + first.as_py())),
-                     pa.array(ends - begins),
-                     pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(begins, ends, strict=True)], pa.int64())],
-                    names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                segment, begin = Segment(data.as_buffer()), 0
+                for b in range(len(segment.bounds.places)):
+                    ends = segment.bounds.block(b)
+                    begins = np.concatenate(([begin], ends[:-1]))
+                    numbers = np.arange(b * BLOCK, b * BLOCK + len(ends))
+                    tokens = segment.tokens[begin:ends[-1]].astype("<u4")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(segment.doc_ids[numbers], mask=numbers < segment.n_unnamed),
+                         pa.array(begins + (starts[shard.as_py()] + first.as_py())),
+                         pa.array(ends - begins),
+                         pa.array([zlib.crc32(tokens[a:z]) for a, z in zip(begins - begin, ends - begin, strict=True)], pa.int64())],
+                        names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                    begin = int(ends[-1])
 
     return segments.select("shard", "first_token", "data").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -151,7 +152,8 @@ def test_token_files(spark, tmp_path):
 def test_boundaries_select():
     values = np.cumsum(np.random.default_rng(2).integers(0, 900, 1000))
     bounds = token_files.Boundaries.of(values)
-    assert bounds.all().tolist() == values.tolist() == [bounds.select(i) for i in range(1000)]
+    assert values.tolist() == [bounds.select(i) for i in range(1000)]
+    assert values.tolist() == [x for b in range(len(bounds.places)) for x in bounds.block(b).tolist()]
 
 
 def test_packing(spark):
@@ -208,13 +210,54 @@ def test_clean_texts_stay_whole_as_the_corpus_grows(spark, n):
 
 
 def test_languages(spark):
-    model = language.LanguageModel({"en": ["the cat and the dog went to the house "] * 5, "de": ["der hund und die katze gehen nach haus "] * 5})
+    model = language.LanguageModel({"en": language.context_tree(["the cat and the dog went to the house "] * 5),
+                                    "de": language.context_tree(["der hund und die katze gehen nach haus "] * 5)})
     docs = frame(spark, [(1, "the dog and the house", "x"), (2, "der hund und die katze", None), (3, None, None), (4, "12 !", None)],
                  "doc_id long, text string, score string")
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs, model).collect()}
     assert found[1][0] == "en" and found[2][0] == "de" and found[3] == found[4] == ("und", 0.0)
 
 
+def code_length(text, learned):
+    """Bits of ``text`` by prediction by partial matching, counted byte by byte."""
+    blank, total = b"   ", 0.0
+    seen = blank + blank.join(x.encode() for x in learned) + blank
+    data = blank + text.encode()
+    for at in range(3, len(data)):
+        for order in (3, 2, 1, 0):
+            context = data[at - order:at]
+            after = Counter(seen[k + order] for k in range(len(seen) - order) if seen[k:k + order] == context)
+            n = sum(after.values()) + len(after)
+            if data[at] in after:
+                total += np.log2(n / after[data[at]])
+                break
+            total += np.log2(n / len(after)) if after else 0
+        else:
+            total += 8
+    return total
+
+
+def test_code_lengths_are_exact(monkeypatch):
+    monkeypatch.setattr(language, "STEP", 14)
+    learned = {"a": ["the cat, the hat", "a thé"], "b": ["日本の猫", "the"], "c": ["zz"]}
+    texts = ["the hat", "", "日本 thé", "q", "   "]
+    model = language.LanguageModel({k: language.context_tree(x) for k, x in learned.items()})
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(x.encode()) for x in texts)])
+    expected = [[code_length(x, learned[k]) for k in "abc"] for x in texts]
+    assert np.allclose(model.lengths(data, offsets), expected, atol=1e-4)
+
+
+def test_learned_languages_on_odd_rows(spark):
+    assert language.train_language_model(frame(spark, [], "doc_id long, text string, lang string")) is None
+    rows = [(None, "the cat and the dog", "en"), (1, None, "en"), (3, "der hund und die katze " * 5000, "de"), (4, "", "fr"), (5, "x", None)]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs)
+    found = [(r.doc_id, r.lang_pred) for r in language.identify_languages(docs, model).collect()]
+    assert {"en", "de"} <= set(model.languages)
+    assert found[:4] == [(None, "en"), (1, "und"), (3, "de"), (4, "und")]
+
+
 def test_unlabelled_documents_stay(spark):
     docs = frame(spark, [(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "日本", None)],
                  "doc_id long, text string, lang string")
