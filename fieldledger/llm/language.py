@@ -30,6 +30,8 @@ TRAINING_BYTES = 2_000_000
 """About so much text of each language is learned from, drawn by a hash; of a longer text, so many characters."""
 STEP = 1 << 20
 """At most so many pairs of a byte and a language are summed at once."""
+CELLS = 1 << 22
+"""Up to so many pairs of a node and a language are also kept as a full table, which is read faster than lists."""
 
 
 def node_codes(data: np.ndarray, length: int) -> np.ndarray:
@@ -82,6 +84,10 @@ class LanguageModel:
         self.language, self.escape = language[by_node], escape[by_node]
         self.bits = gain[by_node] + self.escape
         self.each = self.bits[:len(trees)].astype(float)
+        self.table = None
+        if len(known) * len(trees) <= CELLS:
+            self.table = np.zeros((len(known) + 1, len(trees)), np.float32)
+            self.table[np.repeat(np.arange(len(known)), np.diff(self.first)), self.language] = self.bits
         blanks = node_codes(np.full(order, BLANK, np.uint8), order) >> 8 * np.arange(order)
         self.start = self._sum(blanks, np.zeros(order, int), 1, self.escape)
 
@@ -95,6 +101,16 @@ class LanguageModel:
         place = np.repeat(rows * len(self.languages), count) + self.language[entry]
         return np.bincount(place, values[entry], n * len(self.languages)).reshape(n, len(self.languages))
 
+    def _bits(self, nodes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+        """The bits of the nodes in each language, summed by row; ``rows`` rise."""
+        if self.table is None:
+            return self._sum(nodes, rows, n, self.bits)
+        # An unknown node has number -1, the table's last row, which is zero.
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        total = np.zeros((n, len(self.languages)))
+        total[rows[starts]] = np.add.reduceat(self.table.take(self.index.get_indexer(nodes), axis=0, mode="wrap"), starts, dtype=float)
+        return total
+
     def lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits of each row in each language; a row starts as if after blanks."""
         n, sizes = len(offsets) - 1, np.diff(offsets)
@@ -110,7 +126,7 @@ class LanguageModel:
             codes = node_codes(padded[begin:here[-1] + 1], self.order + 1)[here - here[0]]
             for length in range(1, self.order + 2):
                 top = 1 << 8 * length
-                total[rows[0]:rows[-1] + 1] += self._sum(codes & top - 1 | top, rows - rows[0], rows[-1] - rows[0] + 1, self.bits)
+                total[rows[0]:rows[-1] + 1] += self._bits(codes & top - 1 | top, rows - rows[0], rows[-1] - rows[0] + 1)
         # The nodes before a row's first byte can escape too, those of its last byte no more.
         filled = np.flatnonzero(sizes)
         total[filled] += self.start

@@ -237,8 +237,10 @@ def code_length(text, learned):
     return total
 
 
-def test_code_lengths_are_exact(monkeypatch):
+@pytest.mark.parametrize("cells", [0, language.CELLS])
+def test_code_lengths_are_exact(monkeypatch, cells):
     monkeypatch.setattr(language, "STEP", 14)
+    monkeypatch.setattr(language, "CELLS", cells)
     learned = {"a": ["the cat, the hat", "a thé"], "b": ["日本の猫", "the"], "c": ["zz"]}
     texts = ["the hat", "", "日本 thé", "q", "   "]
     model = language.LanguageModel({k: language.context_tree(x) for k, x in learned.items()})
