@@ -197,12 +197,17 @@ def check(spark: SparkSession, root: str, bundle: dict[str, DataFrame], with_sna
     return union_ledgers(spark, parts)
 
 
-def refilled_recordings(recordings: DataFrame, reconciled: DataFrame) -> DataFrame:
-    """Typed recordings with the reconciled values, which hold the stored ones where the submission is blank."""
+def refilled_recordings(recordings: DataFrame, reconciled: DataFrame, keep_time_text: bool = False) -> DataFrame:
+    """Recordings with the reconciled values, which hold the stored ones where the submission is blank.
+
+    With ``keep_time_text`` times are text: as submitted, even if invalid, and where blank the stored time.
+    """
     keys = ["deployment_code", "recording_code"]
     values = reconciled.select(*keys, *[F.col(c).alias(f"__{c}") for c in RECORDING_HEADERS])
-    typed = conform(recordings, "recordings").join(values, keys, "left")
-    return conform(typed.withColumns({c: F.coalesce(f"__{c}", c) for c in RECORDING_HEADERS}), "recordings")
+    own = conform(recordings, "recordings", keep_time_text=keep_time_text).join(values, keys, "left")
+    filled = {c: F.coalesce(F.when(~is_blank(c), F.col(c)), to_iso(f"__{c}")) if keep_time_text and c.endswith("_datetime")
+              else F.coalesce(f"__{c}", c) for c in RECORDING_HEADERS}
+    return conform(own.withColumns(filled), "recordings", keep_time_text=keep_time_text)
 
 
 def check_submission(spark: SparkSession, root: str) -> DataFrame:
@@ -293,11 +298,14 @@ def contract_column_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def write_submission_folder(spark: SparkSession, root: str) -> DataFrame:
     """Write each conformed bundle table and the warnings ledger as a folder of headered CSV files
-    (nulls empty, text scrubbed); returns the rows written per table, read back from the files."""
+    (nulls empty, text scrubbed, stored values where the submission is blank); returns the rows written per table,
+    read back from the files."""
     bundle = {k: materialize(v, f"bundle-{k}") for k, v in load_bundle(spark, root).items()}
     ledger = check(spark, root, bundle)
     bundle["deployments"] = kept_deployments(bundle["deployments"], load_stored_deployments(spark, root))
     out = {k: conform(scrub_utf8(v), k, keep_time_text=(k != "deployments")) for k, v in bundle.items()}
+    out["recordings"] = refilled_recordings(scrub_utf8(bundle["recordings"]), scrub_utf8(load_reconciled(spark, root)),
+                                            keep_time_text=True)
     out["warnings"] = ledger
     folder = output_dir(spark, "submission")
     return read_submission_counts(spark, write_submission(out, folder))

@@ -41,3 +41,20 @@ def test_summary_splits_table_wide_and_row_findings(spark):
     got = {r.scope: (r.n_warnings, r.types, r.n_deployments) for r in summarize_warnings(ledger).collect()}
     assert got == {"table": (2, "Extra Columns, Missing Columns", 1),
                    "row": (3, "Invalid Call Type, Start After End", 2)}
+
+
+def test_blank_recording_cells_take_stored_values(spark):
+    recordings = spark.createDataFrame([
+        ("D1", "R1", None, "2024-03-01T00:00:00Z"), ("D1", "R2", "not a time", " "), ("D2", "R1", None, None)],
+        "deployment_code string, recording_code string, recording_start_datetime string, recording_end_datetime string")
+    reconciled = spark.sql("""
+        SELECT *, CAST(NULL AS double) AS recording_sample_rate_khz, CAST(NULL AS boolean) AS recording_device_lost,
+               CAST(NULL AS string) AS recording_quality_code, 'kept' AS recording_comments
+        FROM VALUES ('D1', 'R1', TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-03-01 00:00:00'),
+                    ('D1', 'R2', TIMESTAMP '2024-01-02 00:00:00', TIMESTAMP '2024-03-02 00:00:00')
+             AS t(deployment_code, recording_code, recording_start_datetime, recording_end_datetime)""")
+    rows = submission.refilled_recordings(recordings, reconciled, keep_time_text=True).collect()
+    found = {(r.deployment_code, r.recording_code): (r.recording_start_datetime, r.recording_end_datetime, r.recording_comments)
+             for r in rows}
+    assert found == {("D1", "R1"): ("2024-01-01T00:00:00Z", "2024-03-01T00:00:00Z", "kept"),
+                     ("D1", "R2"): ("not a time", "2024-03-02T00:00:00Z", "kept"), ("D2", "R1"): (None, None, None)}
