@@ -77,9 +77,11 @@ def digits_only(text_c) -> Column:
     return F.trim(col_(text_c)).rlike(r"^[0-9]+(" + LOGGER_FIELD_SEPARATORS + r"[0-9]+)*$")
 
 
-def order_instant(tokens_c, order: str, digits_c=None) -> Column:
+def order_instant(tokens_c, order: str | Column, digits_c=None) -> Column:
     """Read a token array as a date in field ``order`` followed by up to three time fields.
 
+    ``order`` is text such as ``dmy``, or a column of it where rows differ.
+
     The year must have four digits, the other fields one or two; missing time fields are zero and
     a second of 60 is rejected. ``digits_c`` tells whether every token is made of digits (see
     :func:`digits_only`); pass it precomputed so the check runs once per row, not once per order.
@@ -89,7 +91,7 @@ def order_instant(tokens_c, order: str, digits_c=None) -> Column:
     tokens = col_(tokens_c)
     digits = F.forall(tokens, lambda x: x.rlike(r"^[0-9]+$")) if digits_c is None else col_(digits_c)
     n = F.size(tokens)
-    pos = {k: i for i, k in enumerate(order)}
+    pos = {k: order.index(k) if isinstance(order, str) else F.instr(order, k) - 1 for k in "ymd"}
     y, m, d = F.get(tokens, pos["y"]), F.get(tokens, pos["m"]), F.get(tokens, pos["d"])
     hh = F.coalesce(F.get(tokens, 3), F.lit("0"))
     mi = F.coalesce(F.get(tokens, 4), F.lit("0"))
@@ -143,6 +145,11 @@ def logger_format_name(type_c, index_c) -> Column:
     return out
 
 
+def logger_format_order(type_c, index_c) -> Column:
+    """The field order of a logger type's ``index``-th format, with which the format's name begins."""
+    return F.substring(logger_format_name(type_c, index_c), 1, 3)
+
+
 def logger_format_count(type_c) -> Column:
     """How many formats a logger type tries."""
     type_c = col_(type_c)

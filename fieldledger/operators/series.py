@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import as_number, is_blank
 from ..functions.times import (FIELD_ORDERS, MAX_CANDIDATES, digits_only, logger_format_count, logger_format_name,
-                               logger_time, logger_time_candidate, logger_tokens, order_instant)
+                               logger_format_order, logger_time, logger_time_candidate, logger_tokens, order_instant)
+from ..session import materialize
 from .relational import ordered_lag
 
 # SOUNDTRAP internal temperature correction: v - (slope * v + offset), kept in this form because
@@ -24,8 +25,8 @@ SOUNDTRAP_OFFSET = -1.26
 # Header names of the temperature value column.
 VALUE_COLUMNS = ["Temp", "Temp_C", "Internal_temp_C", "Temperature_C"]
 
-FEW_FILES, BLOCK_LINES = 20_000, 1 << 16
-"""So many files at most are sent to every task; with more, long files are joined in blocks of lines."""
+FEW_FILES, FILE_PARTS = 200_000, 64
+"""So many files at most (some 20 MB of facts) are sent to every task; with more, each file is joined in so many parts."""
 
 
 def with_time_fields(df: DataFrame, text_col: str = "time_text") -> DataFrame:
@@ -41,13 +42,9 @@ def _instants() -> dict:
     return {o: F.col(f"__ts_{o}") for o in FIELD_ORDERS}
 
 
-def _drop_time_fields(df: DataFrame) -> DataFrame:
-    return df.drop("__tok", "__n", "__digits", *[f"__ts_{o}" for o in FIELD_ORDERS])
-
-
 def timed_readings(readings: DataFrame, files: DataFrame) -> DataFrame:
     """Readings of ``files`` (file_id, logger_type) with their time text read once per field order."""
-    return with_time_fields(readings.join(files.select("file_id", "logger_type"), "file_id"))
+    return with_time_fields(with_file_facts(readings, files.select("file_id", "logger_type")))
 
 
 def elected_index() -> Column:
@@ -93,38 +90,46 @@ def elect_time_format(readings: DataFrame, files: DataFrame) -> DataFrame:
 def parse_readings(readings: DataFrame, elected: DataFrame) -> DataFrame:
     """Add reading_time (by the file's chosen format) and value (the number, else null)."""
     e = elected.select("file_id", "logger_type", "format_index")
-    out = with_time_fields(readings.join(e, "file_id"))
-    out = out.withColumn("reading_time", logger_time("logger_type", "format_index", "__n", _instants())) \
-        .withColumn("value", as_number("value_text"))
-    return _drop_time_fields(out)
+    return _parse(with_file_facts(readings, e))
+
+
+def _parse(readings: DataFrame) -> DataFrame:
+    """Add reading_time and value to readings that carry their file's logger_type and format_index.
+
+    The time is exploded from an array of one, so that no later filter on it repeats the whole parse.
+    """
+    out = readings.withColumn("__tok", logger_tokens("time_text"))
+    out = out.withColumn("__order", logger_format_order("logger_type", "format_index"))
+    suits = logger_time("logger_type", "format_index", F.size("__tok"), {o: F.lit(True) for o in FIELD_ORDERS})
+    time = F.when(suits, order_instant(F.col("__tok"), F.col("__order"), digits_only("time_text")))
+    return out.select("*", F.explode(F.array(time)).alias("reading_time"), as_number("value_text").alias("value")) \
+        .drop("__tok", "__order")
 
 
-def parse_with_election(readings: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Elect each file's format and parse its readings from one time-annotated frame.
+def parse_with_election(readings: DataFrame, files: DataFrame, dedupe: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Elect the format of each of ``files`` (one row a file) over all its readings, then parse them by it.
 
-    The election (a per-file aggregate) and the parse read the same subplan, so Spark reuses its
-    scan and shuffle instead of reading the readings twice. Returns (parsed readings with
-    logger_type, reading_time and value; the election table).
+    With ``dedupe``, repeated (time_text, value_text) within a file count once; repeats don't change the vote. The
+    election is one small row a file and is written once. Returns (parsed readings with logger_type, reading_time and
+    value; the election table).
     """
-    timed = timed_readings(readings, files)
-    elected = elect_from_timed(timed)
-    out = timed.join(elected.select("file_id", "format_index"), "file_id")
-    out = out.withColumn("reading_time", logger_time("logger_type", "format_index", "__n", _instants())) \
-        .withColumn("value", as_number("value_text"))
-    return _drop_time_fields(out), elected
+    elected = materialize(elect_time_format(readings, files), "time-formats")
+    rows = with_file_facts(readings, elected.select("file_id", "logger_type", "format_index"))
+    return _parse(rows.drop("line_no").distinct() if dedupe else rows), elected
 
 
-def with_file_facts(readings: DataFrame, files: DataFrame, few: int = FEW_FILES, lines: int = BLOCK_LINES) -> DataFrame:
-    """``readings`` with the columns that ``files`` (one row a file) has about their file.
+def with_file_facts(rows: DataFrame, files: DataFrame, few: int = FEW_FILES, parts: int = FILE_PARTS) -> DataFrame:
+    """``rows`` of ``files`` (one row a file) with the columns that ``files`` has about their file.
 
-    Up to ``few`` files are sent to every task. More are joined by file and block of ``lines`` lines, so that a long
-    file is spread over many tasks.
+    A join by file alone would bring a long file to a single task, and every later grouping within files with it. So
+    up to ``few`` files are sent to every task. With more, the rows of each file are dealt over ``parts`` parts by
+    their content, and the facts are repeated for each part.
     """
     if files.count() <= few:
-        return readings.join(F.broadcast(files), "file_id")
-    block = F.floor(F.col("line_no") / lines).alias("__block")
-    blocks = readings.select("file_id", block).distinct().join(files, "file_id")
-    return readings.select("*", block).join(blocks, ["file_id", "__block"]).drop("__block")
+        return rows.join(F.broadcast(files), "file_id")
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
+    dealt = files.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("__part", part).join(dealt, ["file_id", "__part"]).drop("__part")
 
 
 def counts_around_window(readings: DataFrame) -> DataFrame:

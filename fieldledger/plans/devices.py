@@ -391,15 +391,14 @@ def series_values(readings: DataFrame, catalogue: DataFrame, files: DataFrame,
     """
     m = matches.where(F.col("file_id").isNotNull()) \
         .select("deployment_code", "device_code", "sensor_dataset_code", "file_id")
-    info = m.join(catalogue.select("file_id", "logger_type", "file_name"), "file_id") \
-        .join(files.select("file_id", "header_line"), "file_id")
+    info = materialize(m.join(catalogue.select("file_id", "logger_type", "file_name"), "file_id")
+                       .join(files.select("file_id", "header_line"), "file_id"), "matched-files")
     usable = info.where(ser.header_has_value_column(F.col("header_line")))
     skipped = info.where(~ser.header_has_value_column(F.col("header_line")))
     warnings = ledger_rows(skipped, deployment=F.col("deployment_code"), row=None, table="sensor_values",
                            type="Missing Value Column",
                            message=F.concat(F.lit("No temperature column in "), F.col("file_name")))
-    rows = ser.dedupe_readings(readings.join(usable.select("file_id"), "file_id", "left_semi"))
-    parsed, _ = ser.parse_with_election(rows, usable.select("file_id", "logger_type"))
+    parsed, _ = ser.parse_with_election(readings, usable.select("file_id", "logger_type"), dedupe=True)
     parsed = parsed.withColumn("value", ser.calibrate(F.col("value"), F.col("logger_type")))
     hourly = ser.hourly_mean(parsed.where(F.col("logger_type") == "FPOD"), ["file_id"]) \
         .select("file_id", F.col("hour_start").alias("sensor_value_datetime"),
@@ -407,8 +406,8 @@ def series_values(readings: DataFrame, catalogue: DataFrame, files: DataFrame,
     single = parsed.where((F.col("logger_type") != "FPOD") & F.col("reading_time").isNotNull()) \
         .select("file_id", F.col("reading_time").alias("sensor_value_datetime"),
                 F.col("value").alias("sensor_value_value"))
-    values = hourly.unionByName(single).join(usable.select("file_id", "deployment_code", "device_code",
-                                                           "sensor_dataset_code"), "file_id")
+    values = ser.with_file_facts(hourly.unionByName(single), usable.select("file_id", "deployment_code", "device_code",
+                                                                           "sensor_dataset_code"))
     return values.select("deployment_code", "device_code", "sensor_dataset_code", "sensor_value_datetime",
                          "sensor_value_value", "file_id"), warnings
 

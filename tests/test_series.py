@@ -58,6 +58,36 @@ def test_parsed_times_and_calibration(spark):
     assert out[1].c == v and out[2].c is None
 
 
+def _tasks_of(df) -> int:
+    """How many tasks hold rows of ``df``, joins and groupings planned as for tables too large to send around."""
+    spark = df.sparkSession
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        return df.select(ser.F.spark_partition_id()).distinct().count()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
+def test_long_file_is_spread_over_tasks(spark):
+    rows = [(1, n, f"03/25/2021 {n % 24}:{n // 24}:00", str(n)) for n in range(400)]
+    parsed = loggers.parsed_readings(_readings(spark, rows), _files(spark, [(1, "CTD")]), dedupe=True)
+    assert _tasks_of(parsed) > 1
+    assert parsed.where("reading_time is not null").count() == 400
+
+
+def test_file_facts_are_the_same_for_few_and_many_files(spark):
+    rows = _readings(spark, [(n % 3, n, None if n % 5 == 0 else f"t{n}", "1") for n in range(300)])
+    files = _files(spark, [(0, "CTD"), (1, None), (7, "HOBO")])
+    few, many = ser.with_file_facts(rows, files), ser.with_file_facts(rows, files, few=0)
+    assert few.columns == many.columns and few.count() == 200
+    assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
+    assert _tasks_of(many.where("file_id = 0")) > 1
+
+
 def test_hourly_mean_voids_bad_hours(spark):
     rows = [(7, 2, "01/02/2021 10:00", "1.0"), (7, 3, "01/02/2021 10:30", "3.0"),
             (7, 4, "01/02/2021 11:00", "NA"), (7, 5, "01/02/2021 11:10", "5.0"),
