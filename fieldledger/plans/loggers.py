@@ -117,16 +117,14 @@ def parsed_readings(readings: DataFrame, files: DataFrame, dedupe: bool) -> Data
 
     The format is elected over all of a file's readings (repeats do not change the vote).
     """
-    rows = ser.dedupe_readings(readings) if dedupe else readings
-    parsed, _ = ser.parse_with_election(rows, files)
+    parsed, _ = ser.parse_with_election(readings, files, dedupe)
     return parsed
 
 
 def fpod_hourly(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Hourly mean temperature per FPOD file; one bad value voids the hour."""
     fpod = catalogue.where(F.col("logger_type") == "FPOD").select("file_id", "logger_type")
-    parsed = parsed_readings(readings.join(fpod.select("file_id"), "file_id", "left_semi"), fpod, dedupe=True)
-    return ser.hourly_mean(parsed, ["file_id"])
+    return ser.hourly_mean(parsed_readings(readings, fpod, dedupe=True), ["file_id"])
 
 
 def fpod_hourly_means(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +139,7 @@ def soundtrap_readings(spark: SparkSession, root: str) -> DataFrame:
     ok = files.where(F.exists(fields, lambda x: x.isin("Temp_C", "Internal_temp_C"))).select("file_id")
     st = load_catalogue(spark, root).where(F.col("logger_type") == "SOUNDTRAP") \
         .join(ok, "file_id", "left_semi").select("file_id", "logger_type")
-    readings = load_readings(spark, root).join(st.select("file_id"), "file_id", "left_semi")
-    parsed = parsed_readings(readings, st, dedupe=False)
+    parsed = parsed_readings(load_readings(spark, root), st, dedupe=False)
     return parsed.select("file_id", "line_no", "reading_time", F.col("value").alias("raw_value"),
                          ser.calibrate(F.col("value"), F.col("logger_type")).alias("calibrated_value"))
 
