@@ -229,11 +229,10 @@ def retrimmed(spark: SparkSession, root: str) -> DataFrame:
     groups = untrimmed_groups(catalogue).select("deployment_code", "logger_type")
     files = catalogue.join(groups, ["deployment_code", "logger_type"], "left_semi")
     windows = deployment_windows(spark, root).where(F.col("recovery_datetime").isNotNull())
-    files = files.join(windows, "deployment_code")
-    parsed = parsed_readings(load_readings(spark, root).join(files.select("file_id"), "file_id", "left_semi"),
-                             files.select("file_id", "logger_type"), dedupe=True)
-    parsed = parsed.join(files.select("file_id", "deployment_code", "file_name", "deployment_datetime",
-                                      "recovery_datetime"), "file_id")
+    files = materialize(files.join(windows, "deployment_code"), "untrimmed-files")
+    parsed = parsed_readings(load_readings(spark, root), files.select("file_id", "logger_type"), dedupe=True)
+    parsed = ser.with_file_facts(parsed, files.select("file_id", "deployment_code", "file_name", "deployment_datetime",
+                                                      "recovery_datetime"))
     inside = ser.in_water_window(F.col("reading_time"), F.col("deployment_datetime"), F.col("recovery_datetime")) == 0
     kept = parsed.where(F.col("reading_time").isNotNull() & inside)
     return kept.select("file_id", "deployment_code", "logger_type", "reading_time", "value",
