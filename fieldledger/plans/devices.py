@@ -448,8 +448,7 @@ def backfill(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
     values, warnings = series_values(load_readings(spark, root), load_catalogue(spark, root),
                                      read_table(spark, root, "logger_files", ["file_id", "header_line"]),
                                      keep.select("deployment_code", "device_code", "sensor_dataset_code", "file_id"))
-    values = materialize(values.join(keep.select("deployment_code", "device_code", "organization_code"),
-                                      ["deployment_code", "device_code"]), "backfill-values")
+    values = materialize(ser.with_file_facts(values, keep.select("file_id", "organization_code")), "backfill-values")
     stats = values.groupBy("deployment_code", "device_code").agg(
         F.count(F.lit(1)).alias("n_values"), F.min("sensor_value_datetime").alias("first_value_at"),
         F.max("sensor_value_datetime").alias("last_value_at"))
