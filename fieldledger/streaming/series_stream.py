@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..operators import series as ser
 from ..plans.devices import load_matches, series_values
 from ..plans.loggers import READING_COLUMNS, load_catalogue
-from ..session import checkpoint_dir, output_dir
+from ..session import checkpoint_dir, materialize, output_dir
 from ..sources.tables import read_table, table_path
 
 
@@ -57,7 +57,7 @@ def _latest(folder: str, spark: SparkSession, value_cols: list[str]) -> DataFram
     manifest = spark.read.parquet(f"{folder}/manifest")
     latest = manifest.groupBy("file_id").agg(F.max("epoch").alias("epoch"))
     rows = spark.read.parquet(f"{folder}/series")
-    return rows.join(latest, ["file_id", "epoch"]).select(*value_cols)
+    return ser.with_file_facts(rows, latest.withColumnRenamed("epoch", "__latest")).where("epoch = __latest").select(*value_cols)
 
 
 # Buckets of the seen-readings table: each batch reads only the buckets of the files it touched.
@@ -93,26 +93,25 @@ class SeriesUpsert:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        rows = ser.dedupe_readings(batch.join(self.keep, "file_id", "left_semi")) \
-            .withColumn("file_bucket", file_bucket(F.col("file_id")))
-        touched = rows.select("file_bucket", "file_id").distinct()
+        batch = ser.with_file_facts(batch, self.keep.select("file_id"))
+        rows = ser.dedupe_readings(batch).withColumn("file_bucket", file_bucket(F.col("file_id")))
         seen = self._seen(spark, rows.schema)
         if seen is not None:
+            touched = materialize(batch.select("file_id").distinct(), "touched-files")
             # At most SEEN_BUCKETS small numbers: filtering on them prunes ``seen`` to those folders.
-            buckets = [r[0] for r in touched.select("file_bucket").distinct().collect()]
-            earlier = seen.where((F.col("epoch") < epoch) & F.col("file_bucket").isin(buckets)) \
-                .join(touched, ["file_bucket", "file_id"], "left_semi")
+            buckets = [r[0] for r in touched.select(file_bucket(F.col("file_id"))).distinct().collect()]
+            earlier = ser.with_file_facts(seen.where((F.col("epoch") < epoch) & F.col("file_bucket").isin(buckets)), touched)
             rows = rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in ("file_id", "time_text", "value_text")],
                              "left_anti")
         rows.write.mode("overwrite").partitionBy("file_bucket").parquet(f"{self.folder}/seen/epoch={epoch}")
         new = spark.read.schema(rows.schema).parquet(f"{self.folder}/seen/epoch={epoch}")
-        files = new.select("file_bucket", "file_id").distinct()
-        buckets = [r[0] for r in files.select("file_bucket").distinct().collect()]
-        everything = self._seen(spark, rows.schema).where((F.col("epoch") <= epoch) & F.col("file_bucket").isin(buckets)) \
-            .join(files, ["file_bucket", "file_id"], "left_semi").drop("epoch", "file_bucket")
+        files = materialize(new.select("file_id").distinct(), "new-files")
+        buckets = [r[0] for r in files.select(file_bucket(F.col("file_id"))).distinct().collect()]
+        everything = self._seen(spark, rows.schema).where((F.col("epoch") <= epoch) & F.col("file_bucket").isin(buckets))
+        everything = ser.with_file_facts(everything, files).drop("epoch", "file_bucket")
         self.compute(everything).withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
             .parquet(f"{self.folder}/series/epoch={epoch}")
-        files.select("file_id").withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
+        files.withColumn("epoch", F.lit(epoch)).write.mode("overwrite") \
             .parquet(f"{self.folder}/manifest/epoch={epoch}")
 
 
