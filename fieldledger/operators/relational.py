@@ -167,9 +167,10 @@ def ordered_lag(df: DataFrame, part: list[str], order: list[str], cols: list[str
     (part, bucket) instead, where ``bucket`` is monotone in ``order`` (such as the day of a
     timestamp). The first row of each bucket then takes the last row of the nearest earlier
     non-empty bucket, found from a per-bucket aggregate that is small (one row per bucket).
+    Rows are dealt by (part, bucket) once, for the window and the aggregate alike.
     """
     b = "__bucket"
-    data = df.withColumn(b, bucket)
+    data = df.withColumn(b, bucket).repartition(*part, b)
     w = Window.partitionBy(*part, b).orderBy(*order)
     for c in cols:
         data = data.withColumn(prefix + c, F.lag(c).over(w))

@@ -191,10 +191,13 @@ def rates(parsed: DataFrame, key: str = "file_id") -> DataFrame:
 
     Input: key, reading_time, value (non-null). Order is by time, equal times by value. The first
     reading's rate is 0; zero elapsed time gives null. The window is bucketed by day so one long
-    series does not go to a single task.
+    series does not go to a single task. Repeated (time, value) of a key count once: they follow each
+    other in that order, so they are told by the reading before, without a table of all readings in memory.
     """
     lagged = ordered_lag(parsed, [key], ["reading_time", "value"], ["reading_time", "value"],
                          F.to_date("reading_time"))
+    repeats = F.col("__has_prev") & (F.col("prev_reading_time") == F.col("reading_time")) & (F.col("prev_value") == F.col("value"))
+    lagged = lagged.where(~repeats)
     hours = (F.unix_micros(F.col("reading_time")) - F.unix_micros(F.col("prev_reading_time"))) / F.lit(3.6e9)
     rate = F.when(~F.col("__has_prev"), F.lit(0.0)) \
         .otherwise(F.try_divide(F.col("value") - F.col("prev_value"), F.when(hours != 0, hours)))

@@ -152,10 +152,10 @@ def calibrated_soundtrap_readings(spark: SparkSession, root: str) -> DataFrame:
 def reading_rate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (time, value) readings of typed files with their rate of change per hour."""
     typed = typed_files(load_catalogue(spark, root)).select("file_id", "logger_type")
-    parsed = parsed_readings(load_readings(spark, root), typed, dedupe=True)
-    kept = parsed.where(F.col("reading_time").isNotNull() & F.col("value").isNotNull()) \
-        .select("file_id", "reading_time", "value").dropDuplicates()
-    return ser.rates(kept)
+    parsed = parsed_readings(load_readings(spark, root), typed, dedupe=False)
+    kept = parsed.where(F.col("reading_time").isNotNull() & F.col("value").isNotNull())
+    # Adding zero turns minus zero into zero.
+    return ser.rates(kept.select("file_id", "reading_time", (F.col("value") + 0.0).alias("value")))
 
 
 def reading_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -117,6 +117,13 @@ def test_rates_and_spikes(spark):
     assert spikes == {(1, 20.0), (1, 10.0)}
 
 
+def test_repeated_readings_have_one_rate(spark):
+    t0 = dt.datetime(2021, 1, 1, 23)
+    rows = [(1, t0 + dt.timedelta(hours=h), v) for h, v in ((0, 10.0), (2, 12.0), (2, 12.0), (2, 13.0), (2, 12.0), (3, 15.0), (0, 10.0))]
+    r = ser.rates(spark.createDataFrame(rows, "file_id long, reading_time timestamp, value double"))
+    assert sorted((x.value, x.rate_per_hour) for x in r.collect()) == [(10.0, 0.0), (12.0, 1.0), (13.0, None), (15.0, 2.0)]
+
+
 def _brute_fpod(readings: pd.DataFrame) -> dict:
     """Hourly means of FPOD readings in plain Python, reading dd/MM/yyyy HH:mm by hand."""
     out = {}
