@@ -29,16 +29,15 @@ def landed_readings(spark: SparkSession, folder: str, files: DataFrame) -> DataF
     A file lies in a folder named by its id. Writes a warning for each of ``files`` (file_id, file_path) that is absent,
     and for each file without a time or value column.
     """
-    readings, headers = read_file_tree(spark, folder)
-    file_id = F.regexp_extract("file_path", r"([0-9]+)/[^/]+$", 1).cast("long")
-    found = materialize(headers.select(file_id.alias("file_id"), "time_column", "value_column"), "found-files")
+    readings, found = read_file_tree(spark, folder, file_id=F.regexp_extract("file_path", r"([0-9]+)/[^/]+$", 1).cast("long"))
+    found = found.drop("file_path")
     absent = files.join(found, "file_id", "left_anti")
     unnamed = found.where("time_column is null or value_column is null").join(files, "file_id", "left")
     warnings = rel.union_all([
         ledger_rows(df, deployment=None, row=F.col("file_id"), table="logger_files", type=kind, message=F.col("file_path"))
         for df, kind in ((absent, "Missing File"), (unnamed, "Missing Time or Value Column"))])
     publish(spark, "landed_readings", {"warnings": warnings})
-    return readings.select(file_id.alias("file_id"), "time_text", "value_text", "value_column")
+    return readings.select("file_id", "time_text", "value_text", "value_column")
 
 
 def last_listing(spark: SparkSession, store: str, run: int) -> DataFrame:

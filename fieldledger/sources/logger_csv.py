@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import as_number
-from ..operators.series import VALUE_COLUMNS
+from ..operators.series import FEW_FILES, VALUE_COLUMNS
 from ..session import materialize
 
 # Header names of the time column, in order of preference.
@@ -23,6 +23,14 @@ RECORD_VALUE_OFFSETS = {"TEMP": 7, "TEMP_STATS": 9}
 # Header name of the record-type field in mixed-record logs.
 RECORD_TYPE_HEADER = "RECORD TYPE"
 
+# A line that is a CSV record of its own: each field is wholly in quotes or has none, so no quoted text goes on in the next line.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+BLANK_LINE = r"^[\x00-\x20]+\z"
+
+FEW_PATHS = 1000
+"""Up to so many files with records over several lines are picked by name, so that no other file is opened for them."""
+
 
 def file_inventory(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """One row per file under ``root`` matching ``pattern``: path, size and modification time.
@@ -36,15 +44,18 @@ def file_inventory(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
 
 
 def file_headers(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """(file_path, names): the comma-separated names in the first line of each file under ``folder``.
+    """(file_path, names, whole): the comma-separated names in the first line of each file under ``folder``, and whether
+    a record may go on over several lines, or a line is blank but not empty, so that the file must be read whole.
 
     Lines are numbered in reading order within a file's first block, so the first is the smallest.
     """
+    first, value = F.col("_metadata.file_block_start") == 0, F.col("value")
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
-             .where("_metadata.file_block_start = 0")
-             .select(F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("__place")))
-    first = lines.groupBy("file_path").agg(F.min_by("value", "__place").alias("line"))
-    return first.select("file_path", F.split(F.regexp_replace("line", "\r$", ""), ",").alias("names"))
+             .select(F.col("_metadata.file_path").alias("file_path"), F.when(first, value).alias("line"),
+                     F.when(first, F.monotonically_increasing_id()).alias("__place"),
+                     (value.rlike(BLANK_LINE) | ~value.rlike(WHOLE_RECORD)).alias("whole")))
+    found = lines.groupBy("file_path").agg(F.min_by("line", "__place").alias("line"), F.bool_or("whole").alias("whole"))
+    return found.select("file_path", F.split(F.regexp_replace("line", "\r$", ""), ",").alias("names"), "whole")
 
 
 def first_named(names: Column, wanted: list[str]) -> Column:
@@ -52,35 +63,46 @@ def first_named(names: Column, wanted: list[str]) -> Column:
     return F.coalesce(*[F.when(F.array_contains(names, w), F.lit(w)) for w in wanted])
 
 
-def read_file_tree(spark: SparkSession, folder: str, pattern: str = "*") -> tuple[DataFrame, DataFrame]:
+def read_file_tree(spark: SparkSession, folder: str, pattern: str = "*", **facts: Column) -> tuple[DataFrame, DataFrame]:
     """All readings of a tree of logger CSVs, each file under its own header, and the headers.
 
     Returns (file_path, time_text, value_text, value_column) with a row per data line, and (file_path, time_column,
-    value_column) with a row per file. Column order and number may differ between files: lines are read once by place,
-    and each file's header says which places hold time and value. A file without a known time or value column gives
-    no readings. Empty text and ``NA`` are null; other text stays as it is, line breaks in quotes included, for which a
-    file is read by one task from start to end.
+    value_column) with a row per file, both with the ``facts`` about a file, made of its file_path once. Column order and
+    number may differ between files: lines are read once by place, and each file's header says which places hold time and
+    value. A file without a known time or value column gives no readings. Empty text and ``NA`` are null; other text stays
+    as it is, line breaks in quotes included. Only files that may have such line breaks are read by one task from start to
+    end; others are read in parts.
     """
     headers = materialize(file_headers(spark, folder, pattern).select(
         "*", first_named(F.col("names"), TIME_COLUMNS).alias("time_column"),
-        first_named(F.col("names"), VALUE_COLUMNS).alias("value_column")), "file-headers")
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+        first_named(F.col("names"), VALUE_COLUMNS).alias("value_column"), *[c.alias(k) for k, c in facts.items()]), "file-headers")
+    width, n_files = headers.agg(F.max(F.size("names")), F.count(F.lit(1))).first()
     places = headers.where("time_column is not null and value_column is not null").select(
-        F.col("file_path").alias("__path"), "value_column", (F.array_position("names", F.col("time_column")) - 1).cast("int").alias("__time"),
+        F.col("file_path").alias("__path"), "whole", "value_column", *facts,
+        (F.array_position("names", F.col("time_column")) - 1).cast("int").alias("__time"),
         (F.array_position("names", F.col("value_column")) - 1).cast("int").alias("__value"))
-    fields = [f"c{k}" for k in range(width)]
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("header", "true")
-             .option("enforceSchema", "true").option("multiLine", "true").option("escape", '"').option("lineSep", "\n")
-             .schema(", ".join(f"{c} string" for c in fields)).csv(folder)
-             .select(F.col("_metadata.file_path").alias("file_path"), F.array(*fields).alias("__fields")))
+    if n_files <= FEW_FILES:
+        places = F.broadcast(places)
+    fields = [f"c{k}" for k in range(width or 1)]
+    some = [r[0] for r in places.where("whole").select("__path").limit(FEW_PATHS + 1).collect()]
+
+    def lines(whole_files: bool) -> DataFrame:
+        read = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("header", "true")
+                .option("enforceSchema", "true").option("multiLine", whole_files).option("escape", '"').option("lineSep", "\n")
+                .schema(", ".join(f"{c} string" for c in fields)).csv(folder))
+        if whole_files and len(some) <= FEW_PATHS:
+            read = read.where(F.col("_metadata.file_path").isin(some))
+        return read.select(F.col("_metadata.file_path").alias("file_path"), F.array(*fields).alias("__fields")) \
+            .join(places, (F.col("file_path") == F.col("__path")) & (F.col("whole") == whole_files))
 
     def text(place: str) -> Column:
         own = F.get("__fields", F.col(place))
         return F.when(~own.isin("", "NA"), own)
 
-    readings = lines.join(places, F.col("file_path") == F.col("__path")).select(
-        "file_path", text("__time").alias("time_text"), text("__value").alias("value_text"), "value_column")
-    return readings, headers.select("file_path", "time_column", "value_column")
+    rows = lines(False).union(lines(True)) if some else lines(False)
+    readings = rows.select(
+        "file_path", text("__time").alias("time_text"), text("__value").alias("value_text"), "value_column", *facts)
+    return readings, headers.select("file_path", "time_column", "value_column", *facts)
 
 
 def with_record_place(lines: DataFrame) -> DataFrame:

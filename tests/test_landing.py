@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fieldledger.plans import landing
 from fieldledger.session import output_dir
 from fieldledger.sources.logger_csv import read_file_tree
@@ -30,6 +32,19 @@ def test_files_are_read_under_their_own_headers(spark, tmp_path, monkeypatch):
                                                                         }
 
 
+def test_a_long_file_is_read_in_parts(spark, tmp_path):
+    write(tmp_path, 1, "Time_UTC,Temp\n" + "".join(f'"t{n}","{n}"\n' for n in range(500)))
+    write(tmp_path, 2, 'Time_UTC,Temp\n"a\nb","1"\n' + "".join(f'"u{n}","{n}"\n' for n in range(500)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_file_tree(spark, str(tmp_path))[0].withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.time_text, r.value_text) for r in rows) == sorted(
+        [("a\nb", "1")] + [(f"{c}{n}", str(n)) for c in "tu" for n in range(500)])
+    assert len({r.task for r in rows if r.time_text.startswith("t")}) > 1
+
+
 def test_an_empty_tree_gives_no_readings(spark, tmp_path):
     write(tmp_path, 1, "")
     readings, headers = read_file_tree(spark, str(tmp_path))
