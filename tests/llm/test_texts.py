@@ -135,6 +135,16 @@ def test_piece_tokenizer_equals_the_library(name, keeps):
         assert own.encode(text).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_frequent_pieces_outlast_rare_ones(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MOST_PIECES", 10)
+    own = tokenizing.PieceTokenizer(tokenizing.tokenizer_file("word_bpe_49k.json"), tokenizing.WITHOUT_SPACES)
+    rare = " ".join(f"rare{chr(97 + i)}" for i in range(12))
+    for text in ("The déjà sea, The déjà sea,", rare, "new The", rare.upper(), "sea déjà newer"):
+        assert own.encode(text).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert text == rare or {"The", "déjà", "sea"} <= own.places.keys()
+    assert len(own.places) <= 10
+
+
 def test_token_files(spark, tmp_path):
     definition = tokenizing.tokenizer_file(token_files.TOKENIZER)
     docs = [(None, "no id"), (None, None), *ODD]
