landed_file_readings: find file headers without sorting all lines

Symptom: Reading a tree of logger files spilled to disk while it looked for the header of each file.
Evidence: The header search took one text and one flag a file, and Spark sorted every line of a task by file for that. On 36.3 million readings (8 cores, 4 GB, event log) this stage spilled 2785 of the query's 2986 MB.
Fix: The flags are gathered as a set of at most two values, so that Spark keeps one entry a file in a hash table and sorts nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2750 -> 2360 s, shuffle 2.43 -> 2.43 GB, spill 0.18 -> 0.00 GB, read 6.55 -> 6.55 GB, longest task 64 -> 40 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 11947 -> 10928 s, shuffle 14.70 -> 14.70 GB, spill 1.27 -> 0.80 GB, read 39.25 -> 39.25 GB, longest task 356 -> 347 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2738 -> 2267 s, shuffle 2.43 -> 2.43 GB, spill 0.18 -> 0.00 GB, read 6.55 -> 6.55 GB, longest task 63 -> 58 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -47,15 +47,18 @@ def file_headers(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
     """(file_path, names, whole): the comma-separated names in the first line of each file under ``folder``, and whether
     a record may go on over several lines, or a line is blank but not empty, so that the file must be read whole.
 
-    Lines are numbered in reading order within a file's first block, so the first is the smallest.
+    Lines are numbered in reading order within a file's first block, so the first is the smallest. Whether a line needs the
+    whole file is gathered as a set of at most two values: with a set, Spark keeps one entry a file in a hash table, while a
+    text beside plain flags would have it sort all lines of a task by file.
     """
     first, value = F.col("_metadata.file_block_start") == 0, F.col("value")
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
              .select(F.col("_metadata.file_path").alias("file_path"), F.when(first, value).alias("line"),
                      F.when(first, F.monotonically_increasing_id()).alias("__place"),
                      (value.rlike(BLANK_LINE) | ~value.rlike(WHOLE_RECORD)).alias("whole")))
-    found = lines.groupBy("file_path").agg(F.min_by("line", "__place").alias("line"), F.bool_or("whole").alias("whole"))
-    return found.select("file_path", F.split(F.regexp_replace("line", "\r$", ""), ",").alias("names"), "whole")
+    found = lines.groupBy("file_path").agg(F.min_by("line", "__place").alias("line"), F.collect_set("whole").alias("whole"))
+    return found.select("file_path", F.split(F.regexp_replace("line", "\r$", ""), ",").alias("names"),
+                        F.array_contains("whole", True).alias("whole"))
 
 
 def first_named(names: Column, wanted: list[str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.plans import landing
 from fieldledger.session import output_dir
-from fieldledger.sources.logger_csv import read_file_tree
+from fieldledger.sources.logger_csv import file_headers, read_file_tree
 
 
 def write(folder, file_id, text):
@@ -45,6 +45,19 @@ def test_a_long_file_is_read_in_parts(spark, tmp_path):
     assert len({r.task for r in rows if r.time_text.startswith("t")}) > 1
 
 
+def test_headers_are_found_without_sorting_all_lines(spark, tmp_path):
+    write(tmp_path, 1, "Time_UTC,Temp\r\n02,5\r\n01,6\r\n")
+    write(tmp_path, 2, 'Temp,Time_UTC\n5,"a\nb"\n6,c\n')
+    write(tmp_path, 3, "Time_UTC,Temp\n01,5\n \n")
+    write(tmp_path, 4, "\nTime_UTC,Temp\n")
+    write(tmp_path, 5, "")
+    headers = file_headers(spark, str(tmp_path))
+    assert {(r.file_path.split("/")[-2], *r.names, r.whole) for r in headers.collect()} == {
+        ("1", "Time_UTC", "Temp", False), ("2", "Temp", "Time_UTC", True), ("3", "Time_UTC", "Temp", True), ("4", "", False)}
+    plan = headers._jdf.queryExecution().sparkPlan().toString()
+    assert "ObjectHashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_an_empty_tree_gives_no_readings(spark, tmp_path):
     write(tmp_path, 1, "")
     readings, headers = read_file_tree(spark, str(tmp_path))
