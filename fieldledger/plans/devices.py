@@ -381,13 +381,14 @@ def dataset_completeness_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_values(readings: DataFrame, catalogue: DataFrame, files: DataFrame,
-                  matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+                  matches: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse, calibrate and resample the readings of matched files into the long series table.
 
     ``matches``: deployment_code, device_code, sensor_dataset_code, file_id. Files whose header
     names no temperature column are skipped with a warning. Repeated readings count once. FPOD
     readings become hourly means (an hour with a bad value is null; unparsed times form one null
-    hour); other types keep one row per reading with a parsed time. Returns (values, warnings).
+    hour); other types keep one row per reading with a parsed time. Without ``dedupe`` the readings
+    must hold no repeats. Returns (values, warnings).
     """
     m = matches.where(F.col("file_id").isNotNull()) \
         .select("deployment_code", "device_code", "sensor_dataset_code", "file_id")
@@ -398,7 +399,7 @@ def series_values(readings: DataFrame, catalogue: DataFrame, files: DataFrame,
     warnings = ledger_rows(skipped, deployment=F.col("deployment_code"), row=None, table="sensor_values",
                            type="Missing Value Column",
                            message=F.concat(F.lit("No temperature column in "), F.col("file_name")))
-    parsed, _ = ser.parse_with_election(readings, usable.select("file_id", "logger_type"), dedupe=True)
+    parsed, _ = ser.parse_with_election(readings, usable.select("file_id", "logger_type"), dedupe)
     parsed = parsed.withColumn("value", ser.calibrate(F.col("value"), F.col("logger_type")))
     hourly = ser.hourly_mean(parsed.where(F.col("logger_type") == "FPOD"), ["file_id"]) \
         .select("file_id", F.col("hour_start").alias("sensor_value_datetime"),

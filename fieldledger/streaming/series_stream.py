@@ -134,7 +134,7 @@ def sensor_values_sink(spark: SparkSession, root: str, folder: str) -> SeriesUps
     files = read_table(spark, root, "logger_files", ["file_id", "header_line"]).cache()
 
     def compute(readings: DataFrame) -> DataFrame:
-        values, _ = series_values(readings, catalogue, files, matches)
+        values, _ = series_values(readings, catalogue, files, matches, dedupe=False)
         return values
     return SeriesUpsert(folder, matches.select("file_id"), compute)
 

@@ -57,3 +57,25 @@ def test_stream_sensor_values_with_restart(spark, small_dir):
     got = ss.read_sensor_values(spark, out)
     expected = devices.sensor_values_series(spark, small_dir)
     assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
+
+
+def test_readings_are_handed_on_without_repeats(spark):
+    schema = "file_id long, line_no long, time_text string, value_text string"
+    given = []
+
+    def compute(readings):
+        given.append(sorted(map(tuple, readings.collect()), key=str))
+        return readings
+
+    sink = ss.SeriesUpsert(tempfile.mkdtemp(prefix="stream-out-"), spark.createDataFrame([(1,), (1,), (2,)], "file_id long"), compute)
+    sink(spark.createDataFrame([(1, 1, "a", "5"), (1, 2, "a", "5"), (1, 3, None, None), (1, 4, None, None), (3, 1, "a", "5")], schema), 0)
+    sink(spark.createDataFrame([(1, 5, None, None), (1, 6, "a", None), (2, 1, "a", "5"), (2, 2, "a", "5")], schema), 1)
+    first = [(1, "a", "5"), (1, None, None)]
+    assert given == [sorted(first, key=str), sorted([*first, (1, "a", None), (2, "a", "5")], key=str)]
+
+
+def test_stored_readings_are_not_searched_for_repeats_again(spark, small_dir):
+    sink = ss.sensor_values_sink(spark, small_dir, tempfile.mkdtemp(prefix="stream-out-"))
+    series = sink.compute(loggers.load_readings(spark, small_dir).drop("line_no"))
+    grouped = [line for line in series._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert grouped and not any("value_text" in line for line in grouped)
