@@ -110,12 +110,14 @@ def parse_with_election(readings: DataFrame, files: DataFrame, dedupe: bool = Fa
     """Elect the format of each of ``files`` (one row a file) over all its readings, then parse them by it.
 
     With ``dedupe``, repeated (time_text, value_text) within a file count once; repeats don't change the vote. The
-    election is one small row a file and is written once. Returns (parsed readings with logger_type, reading_time and
-    value; the election table).
+    election is one small row a file and is written once. Repeats are dropped before readings get their file's type, so
+    that branches for several types share one scan and shuffle of the readings. Returns (parsed readings with
+    logger_type, reading_time and value; the election table).
     """
     elected = materialize(elect_time_format(readings, files), "time-formats")
-    rows = with_file_facts(readings, elected.select("file_id", "logger_type", "format_index"))
-    return _parse(rows.drop("line_no").distinct() if dedupe else rows), elected
+    if dedupe:
+        readings = with_file_facts(readings, elected.select("file_id").distinct()).drop("line_no").distinct()
+    return parse_readings(readings, elected), elected
 
 
 def with_file_facts(rows: DataFrame, files: DataFrame, few: int = FEW_FILES, parts: int = FILE_PARTS) -> DataFrame:
